@@ -1,0 +1,2 @@
+SELECT c_custkey AS customer_id, c_name AS customer_name FROM customer
+UNION ALL SELECT -1, 'customer isn''t known'
