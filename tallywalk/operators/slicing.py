@@ -46,26 +46,15 @@ class Slicing:
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add `SLICE`: the number of cuts at or before the row."""
-        df = df.withColumn(SLICE, F.lit(0))
-        for bit in reversed(range(self.n_cuts.bit_length())):
-            further = F.col(SLICE) + 2**bit
-            passed = F.get(self.cuts, further - 1)["start"] <= self._position()
-            df = df.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return df
+        return self._searched(df).select(*df.columns, F.explode(F.array("_passed")).alias(SLICE))
 
     def assign_with_overlap(self, df: DataFrame) -> DataFrame:
         """Like `assign`, plus copies of the rows that the next slice needs, marked `IS_OVERLAP`."""
-        if not self.n_cuts:
-            return self.assign(df).withColumn(IS_OVERLAP, F.lit(False))
-        needed_next = F.get(self.cuts, F.col(SLICE))["overlap_start"] <= self._position()
-        copies = F.when(needed_next, F.lit([False, True])).otherwise(F.lit([False]))
-        return (
-            self.assign(df)
-            .withColumn("_copies", copies)
-            .withColumn(IS_OVERLAP, F.explode("_copies"))
-            .withColumn(SLICE, F.col(SLICE) + F.col(IS_OVERLAP).cast("int"))
-            .drop("_copies")
-        )
+        own = F.col("_passed")
+        is_needed_next = F.get(self.cuts, own)["overlap_start"] <= F.col("_position")
+        slices = F.when(is_needed_next, F.array(own, own + 1)).otherwise(F.array(own))
+        copies = self._searched(df).select(*df.columns, F.posexplode(slices).alias("_copy", SLICE))
+        return copies.withColumn(IS_OVERLAP, F.col("_copy") > 0).drop("_copy")
 
     def cut_groups(self, df: DataFrame) -> DataFrame:
         """`assign`, keeping only groups that are cut. They have at most two slices per cut."""
@@ -80,8 +69,18 @@ class Slicing:
 
         return sliced.where(same_group(F.col(SLICE) - 1) | same_group(F.col(SLICE)))
 
-    def _position(self) -> Column:
-        return F.struct(*self.keys, *self.order)
+    def _searched(self, df: DataFrame) -> DataFrame:
+        """A binary search with one projection per step, which Spark compiles into the scan's loop.
+
+        Callers hand the outcome on through a generator. A filter cannot be pushed below one,
+        and so never repeats the steps inside each other.
+        """
+        df = df.withColumns({"_position": F.struct(*self.keys, *self.order), "_passed": F.lit(0)})
+        for bit in reversed(range(self.n_cuts.bit_length())):
+            further = F.col("_passed") + 2**bit
+            is_passed = F.get(self.cuts, further - 1)["start"] <= F.col("_position")
+            df = df.withColumn("_passed", F.when(is_passed, further).otherwise(F.col("_passed")))
+        return df
 
 
 def plan_slicing(

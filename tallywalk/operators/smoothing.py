@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import sys
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywalk.operators.slicing import MIN_SAMPLES_PER_SLICE, SLICE, Slicing
@@ -49,24 +49,28 @@ def exponential_smoothing(df: DataFrame, slicing: Slicing, value: str, weight: f
 def _seeds(df: DataFrame, slicing: Slicing, value: str, decay: float, memory: int) -> DataFrame:
     """One leading row for each later slice of a cut group, whose value is the level reached so far."""
     newest_first = Window.partitionBy(*slicing.keys, SLICE).orderBy(*map(F.desc, slicing.order))
+    step = F.col(value) - F.lead(value).over(newest_first)
+    summary = F.struct(
+        F.max_by(value, "_age").alias("first"),
+        F.min_by(value, "_age").alias("last"),
+        F.pow(decay, F.count("*")).alias("fade"),
+        F.sum(F.pow(decay, "_age") * F.col("_step")).alias("own_distance"),
+    )
     slices = (
         slicing.cut_groups(df)
-        .withColumn("_age", F.row_number().over(newest_first) - 1)
+        .withColumns({"_age": F.row_number().over(newest_first), "_step": F.coalesce(step, F.lit(0.0))})
         .groupBy(*slicing.keys, SLICE)
-        .agg(
-            F.struct(
-                F.max_by(value, "_age").alias("first"),
-                F.pow(F.lit(decay), F.count("*")).alias("fade"),
-                F.sum((1 - decay) * F.pow(F.lit(decay), "_age") * F.col(value)).alias("gain"),
-            ).alias("_slice")
-        )
+        .agg(summary.alias("_summary"))
     )
-    remembered = math.ceil(memory / MIN_SAMPLES_PER_SLICE)
+
+    def level_after(level: Column, part: Column) -> Column:
+        return part["last"] - part["own_distance"] - part["fade"] * (part["first"] - level)
+
+    remembered = Window.partitionBy(*slicing.keys).orderBy(SLICE).rowsBetween(-memory // MIN_SAMPLES_PER_SLICE, -1)
     earlier = F.col("_earlier")
-    level = F.aggregate(earlier, earlier[0]["first"], lambda so_far, part: so_far * part["fade"] + part["gain"])
-    frame = Window.partitionBy(*slicing.keys).orderBy(SLICE).rowsBetween(-remembered, -1)
     return (
-        slices.withColumn("_earlier", F.collect_list("_slice").over(frame))
+        slices.withColumn("_earlier", F.collect_list("_summary").over(remembered))
         .where(F.size(earlier) > 0)
-        .select(*slicing.keys, SLICE, level.alias(value), F.lit(True).alias("_is_seed"))
+        .withColumn(value, F.aggregate(earlier, earlier[0]["first"], level_after))
+        .select(*slicing.keys, SLICE, value, F.lit(True).alias("_is_seed"))
     )

@@ -2,12 +2,11 @@
 
 Spark can only analyse a query against a live catalog, one view at a time. This job works on
 crawls instead, for all views at once, by matching names: it cuts each select list into items,
-takes the names an item mentions, and looks them up among the columns of what the view reads.
+takes the names that an item mentions, and looks them up among the columns of what the view reads.
 
 It follows aliases, expressions, stars, unions, subqueries, ``WITH`` clauses and views on views.
 Where a name could come from several sources it reports all, which is the safe side for judging
-the impact of a change. Columns that only filter or join rows are not sources, and tables joined
-by a comma instead of ``JOIN`` are not seen.
+the impact of a change. Columns that only filter or join rows are not sources.
 """
 
 from __future__ import annotations
@@ -18,156 +17,170 @@ from pyspark.sql import functions as F
 from tallywalk.operators.graphs import shortest_paths
 from tallywalk.operators.joins import join_on
 from tallywalk.operators.windows import rows_so_far
-from tallywalk.plans.catalog.descriptions import column_rows, describe, detail, read_descriptions
+from tallywalk.plans.catalog.descriptions import describe, detail, read_descriptions
 from tallywalk.plans.catalog.views import VIEW, VIEW_TEXT, object_name, qualified
 from tallywalk.sources.crawls import RUN
 from tallywalk.workspace import materialize
 
 WORD = r"(?:`(?:[^`]++|``)*+`|[\p{L}\p{N}_]++)"
-NAME = rf"{WORD}(?:\.{WORD})*+(?:\.\*)?"
-TEXT_OR_COMMENT = r"'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\"|--[^\n]*+|/\*.*?\*/"
-CLAUSES = ("select", "from", "where", "group", "having", "order", "limit", "union", "intersect", "except", "window")
-NOT_AN_ALIAS = (*CLAUSES, "join", "left", "right", "full", "inner", "cross", "natural", "on", "using", "lateral", "end")
+QUOTED_TEXT = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+COMMENT = r"--[^\n]*+|/\*.*?\*/"
+TOKEN = rf"(?s){QUOTED_TEXT}|{COMMENT}|{WORD}(?:\.{WORD})*+(?:\.\*)?|\S"
+
+CLAUSES = ("with", "select", "from", "join", "where", "group", "having", "order", "union", "intersect", "except")
+NOT_ALIASES = ("left", "right", "full", "inner", "cross", "natural", "on", "using", "lateral", "limit", "end")
 OPERATOR_WORDS = ("distinct", "all", "and", "or", "not", "like", "is", "between", "div")
+STAR = "*"
 
+# The ``item`` of a node that is a column of a table or view, and not a select item inside a view.
+WHOLE_COLUMN = -1
+
+
+def _node(name: Column | str, column: Column | str, item: Column | int = WHOLE_COLUMN) -> Column:
+    return F.named_struct(F.lit("name"), name, F.lit("column"), column, F.lit("item"), F.lit(item))
 
-def _parts(name: Column) -> Column:
-    """The dot-separated parts of a name, without their backquotes."""
-    words = F.regexp_extract_all(name, F.lit(rf"{WORD}|\*"), 0)
-    return F.transform(words, lambda word: F.replace(F.regexp_replace(word, r"\A`|`\z", ""), F.lit("``"), F.lit("`")))
+
+def _word(index: int) -> Column:
+    """A segment's word, counted from 1 at its start or from -1 at its end; null if there is none."""
+    return F.try_element_at("words", F.lit(index))
 
 
 def _is_name(token: Column) -> Column:
-    return token.rlike(r"\A[`\p{L}\p{N}_]") & ~token.rlike(r"\A[0-9.]+\z")
+    return token.rlike(r"\A(?![0-9.]+\z)[`\p{L}\p{N}_]")
 
 
-def _node(name: Column | str, column: Column | str, item: Column | None = None) -> Column:
-    """A column of a table or view, or with ``item`` a select item inside a view."""
-    name, column = (F.col(part) if isinstance(part, str) else part for part in (name, column))
-    return F.struct(name.alias("name"), column.alias("column"), (F.lit(-1) if item is None else item).alias("item"))
+def _parts(name: Column) -> Column:
+    """The dot-separated parts of a name, without their backquotes."""
+    parts = F.regexp_extract_all(name, F.lit(rf"{WORD}|\*"), 0)
+    return F.transform(parts, lambda part: F.regexp_replace(part, "`(`?)", "$1"))
 
 
-def _tokens(views: DataFrame) -> DataFrame:
-    """Each view's names and punctuation in order. Quoted texts become one mark, and comments go."""
-    found = F.regexp_extract_all(F.lower("text"), F.lit(rf"(?s){TEXT_OR_COMMENT}|{NAME}|\S"), 0)
-    code = F.filter(found, lambda token: ~token.startswith("--") & ~token.startswith("/*"))
-    return views.select(*VIEW, "owner", F.transform(code, lambda token: F.when(token.rlike("\\A['\"]"), "0").otherwise(token)).alias("tokens"))
+def _last_part(name: Column) -> Column:
+    return F.try_element_at(_parts(name), F.lit(-1))
 
 
-def _relations(tokens: DataFrame) -> DataFrame:
-    """The ``source`` of every name after ``from`` or ``join``, and the ``qualifier`` it goes by."""
+def _segments(views: DataFrame) -> DataFrame:
+    """The ``words`` from each clause keyword or comma up to the next one at the same bracket ``depth``."""
+    token, at = F.col("token"), F.col("at")
+    found = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
+    texts = views.withColumn("tokens", F.filter(found, lambda word: ~word.substr(1, 2).isin("--", "/*")))
+    opened, closed = (F.count_if(token == bracket).over(rows_so_far(VIEW, [at])) for bracket in "()")
+    same_depth = Window.partitionBy(*VIEW, "depth").orderBy(at)
+    marks = (
+        texts.select(*VIEW, F.posexplode("tokens").alias("at", "token"))
+        .where(token.isin(*CLAUSES, ",", "(", ")"))
+        .withColumn("depth", opened - closed + (token == ")").cast("int"))
+        .withColumn("clause", F.last(F.when(token != ",", token), ignorenulls=True).over(same_depth))
+        .withColumn("clause_at", F.max(F.when(token != ",", at)).over(same_depth))
+        .withColumn("end", F.lead(at).over(same_depth))
+    )
+    words = F.slice("tokens", at + 2, F.coalesce("end", F.size("tokens")) - at - 1)
+    return marks.join(texts, list(VIEW)).select(*VIEW, "owner", at, "depth", "clause", "clause_at", words.alias("words"))
 
-    def after(offset: int) -> Column:
-        return F.get("tokens", F.col("at") + offset)
 
-    alias = F.when(after(2) == "as", after(3)).when(_is_name(after(2)) & ~after(2).isin(*NOT_AN_ALIAS), after(2))
-    parts = _parts(after(1))
-    name = F.array_join(F.slice(parts, -F.least(F.size(parts), F.lit(2)), 2), ".")
+def _relations(segments: DataFrame) -> DataFrame:
+    """Each ``source`` that a view reads, and the ``qualifier`` by which its columns are addressed."""
+    alias = F.when(_word(2) == "as", _word(3)).when(_is_name(_word(2)) & ~_word(2).isin(*NOT_ALIASES), _word(2))
+    name = F.substring_index(F.array_join(_parts(_word(1)), "."), ".", -2)
+    local_names = segments.where(F.col("clause") == "with").select(*VIEW, name.alias("name"))
     return (
-        tokens.select("*", F.posexplode("tokens").alias("at", "token"))
-        .where(F.col("token").isin("from", "join") & _is_name(after(1)))
-        .select(*VIEW, qualified(name).alias("source"), F.element_at(_parts(F.coalesce(alias, after(1))), -1).alias("qualifier"))
+        segments.where(F.col("clause").isin("from", "join") & _is_name(_word(1)))
+        .withColumn("name", name)
+        .join(local_names, [*VIEW, "name"], "left_anti")
+        .withColumns({"source": qualified(F.col("name")), "qualifier": _last_part(F.coalesce(alias, _word(1)))})
+        .select(*VIEW, "source", "qualifier")
         .distinct()
     )
 
 
-def _select_items(tokens: DataFrame) -> DataFrame:
-    """The items of all select lists: their ``words``, ``label``, ``depth`` and ``place`` in the list."""
-    token, at, words = F.col("token"), F.col("at"), F.col("words")
-    brackets = F.count_if(token == "(").over(rows_so_far(VIEW, ["at"])) - F.count_if(token == ")").over(rows_so_far(VIEW, ["at"]))
-    level = rows_so_far([*VIEW, "depth"], ["at"])
-    marks = (
-        tokens.select(*VIEW, F.posexplode("tokens").alias("at", "token"))
-        .where(token.isin(*CLAUSES, ",", "(", ")"))
-        .withColumn("depth", brackets + (token == ")").cast("int"))
-        .withColumn("clause", F.last(F.when(token != ",", F.struct(at, token)), True).over(level))
-        .withColumn("end", F.lead(at).over(Window.partitionBy(*VIEW, "depth").orderBy(at)))
-        .where(F.col("clause.token") == "select")
-        .withColumn("place", F.row_number().over(Window.partitionBy(*VIEW, "clause.at").orderBy(at)))
-        .withColumn("is_outermost", F.col("depth") == F.min("depth").over(Window.partitionBy(*VIEW)))
-    )
-    last, before_last = (F.try_element_at(words, F.lit(-i)) for i in (1, 2))
-    follows_value = (_is_name(before_last) & ~before_last.isin(*OPERATOR_WORDS)) | before_last.rlike(r"\A[0-9)]")
-    has_alias = F.coalesce(_is_name(last) & ~last.isin(*NOT_AN_ALIAS) & follows_value, F.lit(False))
+def _select_items(segments: DataFrame) -> DataFrame:
+    """The items of all select lists, with their ``label``, their ``place`` and the ``names`` they mention."""
+    words, last, before_last = F.col("words"), _word(-1), _word(-2)
+    follows_value = before_last.rlike(r"""\A[`'")\p{L}\p{N}_]""") & ~before_last.isin(*OPERATOR_WORDS)
+    has_alias = F.coalesce(_is_name(last) & ~last.isin(*NOT_ALIASES) & follows_value, F.lit(False))
+    is_star = _last_part(last).eqNullSafe(STAR)
+
+    def is_mention(word: Column, index: Column) -> Column:
+        is_alias = F.col("has_alias") & (index == F.size(words) - 1)
+        return _is_name(word) & ~is_alias & ~F.get(words, index + 1).eqNullSafe("(")
+
     return (
-        marks.join(tokens, list(VIEW))
-        .withColumn("words", F.slice("tokens", at + 2, F.coalesce("end", F.size("tokens")) - at - 1))
-        .select(
-            *VIEW,
-            at.alias("item"),
-            "depth",
-            "place",
-            "is_outermost",
-            has_alias.alias("has_alias"),
-            F.try_element_at(_parts(last), F.lit(-1)).alias("label"),
-            F.when(has_alias, F.slice(words, 1, F.size(words) - 1)).otherwise(words).alias("words"),
-        )
+        segments.where(F.col("clause") == "select")
+        .withColumns({"has_alias": has_alias, "label": _last_part(last)})
+        .withColumn("place", F.row_number().over(Window.partitionBy(*VIEW, "clause_at").orderBy("at")))
+        .withColumn("is_outermost", F.col("depth") == F.min("depth").over(Window.partitionBy(*VIEW)))
+        .withColumn("names", F.when(is_star, F.array(last)).otherwise(F.filter(words, is_mention)))
+        .select(*VIEW, "at", "depth", "place", "is_outermost", "label", "names")
     )
 
 
-def _mentions(items: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The names that each node (``src``) is computed from, as arrays of ``parts``."""
-    words = F.col("words")
-    names = F.filter(words, lambda word, i: _is_name(word) & ~F.get(words, i + 1).eqNullSafe("("))
-    in_items = items.where(~F.col("label").eqNullSafe("*")).select(
-        *VIEW, _node("view_name", F.lit(""), F.col("item")).alias("src"), "depth", F.explode(F.transform(names, _parts)).alias("parts")
-    )
-    star_parts = _parts(F.element_at(words, -1))
-    stars = items.where(F.col("is_outermost") & (F.col("label") == "*")).select(
-        *VIEW, "depth", F.slice(star_parts, 1, F.size(star_parts) - 1).alias("prefix")
+def _view_columns_of(outermost: DataFrame, views: DataFrame) -> DataFrame:
+    """The outermost items, each with every view ``column`` that it fills.
+
+    An item fills the column that is named like it, or like its counterpart in the first branch
+    of a union. Failing that it fills the column in its own place, and a star fills all the rest.
+    """
+    view, label, columns = Window.partitionBy(*VIEW), F.col("first_label"), F.col("columns")
+    fits_by_place = (F.max("place").over(view) == F.size(columns)) & ~F.array_contains("labels", STAR)
+    filled = (
+        F.when(F.col("label") == STAR, F.array_except(columns, "labels"))
+        .when(F.array_contains(columns, label), F.array(label))
+        .when(fits_by_place, F.array_except(F.slice(columns, "place", 1), "labels"))
     )
-    through_stars = outputs.join(stars, list(VIEW)).select(
-        *VIEW, _node("view_name", "column").alias("src"), "depth", F.array_append("prefix", F.col("column")).alias("parts")
+    return (
+        outermost.withColumn("first_label", F.first("label").over(Window.partitionBy(*VIEW, "place").orderBy("at")))
+        .withColumn("labels", F.collect_set(label).over(view))
+        .join(views.select(*VIEW, "columns"), list(VIEW))
+        .withColumn("filled", filled)
+        .select(*outermost.columns, F.explode("filled").alias("column"))
     )
-    return in_items.unionByName(through_stars)
 
 
-def _edges(views: DataFrame, columns: DataFrame) -> DataFrame:
-    """View column to select item, item to an inner item that it names, and item to a source's column."""
-    tokens = materialize(_tokens(views))
-    items, relations = materialize(_select_items(tokens)), materialize(_relations(tokens))
-    outputs = columns.where("is_view").select(RUN, F.col("name").alias("view_name"), "column", "column_order_id")
-
-    has_star = F.bool_or(F.col("label").eqNullSafe("*")).over(Window.partitionBy(*VIEW))
-    outermost = items.where("is_outermost").withColumn("slot", F.when(has_star, F.concat(F.lit("."), "label")).otherwise(F.col("place").cast("string")))
-    slots = outputs.withColumn("slot", F.explode(F.array(F.concat(F.lit("."), "column"), F.col("column_order_id").cast("string"))))
-    to_items = slots.join(outermost, [*VIEW, "slot"]).select(
-        RUN, _node("view_name", "column").alias("src"), _node("view_name", F.lit(""), F.col("item")).alias("dst")
-    )
+def _mentions(items: DataFrame, views: DataFrame, relations: DataFrame) -> DataFrame:
+    """Each ``column`` that a node (``src``) mentions, with the qualifier ``wanted`` if a source has it.
 
-    # A name is qualified if one of its parts is a source's qualifier; the next part is the column.
-    parts = F.col("parts")
+    Without one, the name's first part is a column, or else the alias of a subquery before one.
+    """
+    outer = _view_columns_of(items.where("is_outermost"), views).withColumn("src", _node("view_name", "column"))
+    inner = items.where(~F.col("is_outermost")).withColumn("src", _node("view_name", F.lit(""), F.col("at")))
     qualifiers = relations.groupBy(*VIEW).agg(F.collect_set("qualifier").alias("qualifiers"))
-    found_at = F.array_position(F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda part: F.array_contains("qualifiers", part)), True).cast("int")
-    mentions = materialize(
-        _mentions(items, outputs)
+    parts, found_at = F.col("parts"), F.col("found_at")
+    named = F.transform(_parts(F.col("name")), lambda part: F.when(part == STAR, F.col("column")).otherwise(part))
+    is_qualifier = F.transform(parts, lambda part, i: F.array_contains("qualifiers", part) & (i < F.size(parts) - 1))
+    candidates = F.when(found_at > 0, F.slice(parts, found_at + 1, 1)).otherwise(F.slice(parts, 1, 2))
+    return (
+        outer.unionByName(inner, allowMissingColumns=True)
+        .withColumn("name", F.explode("names"))
+        .withColumn("parts", named)
         .join(qualifiers, list(VIEW), "left")
-        .withColumn("found_at", F.coalesce(found_at, F.lit(0)))
-        .select(
-            *VIEW,
-            "src",
-            "depth",
-            F.get(parts, F.col("found_at") - 1).alias("wanted"),
-            F.explode(F.when(F.col("found_at") > 0, F.slice(parts, F.col("found_at") + 1, 1)).otherwise(F.slice(parts, 1, 2))).alias("column"),
-        )
-        .distinct()
-    )
-    inner = items.where(~F.col("is_outermost") & ~F.col("label").eqNullSafe("*")).select(
-        *VIEW, F.col("label").alias("column"), F.col("depth").alias("inner_depth"), "item"
+        .withColumn("found_at", F.array_position(is_qualifier, True).cast("int"))
+        .withColumn("wanted", F.get(parts, found_at - 1))
+        .select(*VIEW, "src", "at", "depth", "label", "wanted", F.explode(candidates).alias("column"))
     )
-    to_inner = (
-        mentions.join(inner, [*VIEW, "column"])
-        .where((F.col("inner_depth") > F.col("depth")) | ((F.col("inner_depth") == F.col("depth")) & (F.col("item") < F.col("src.item"))))
-        .select(RUN, "src", _node("view_name", F.lit(""), F.col("item")).alias("dst"), "wanted")
+
+
+def _edges(views: DataFrame, columns: DataFrame) -> DataFrame:
+    """From each node to the inner select items, and the columns of sources, that it mentions."""
+    segments = materialize(_segments(views))
+    items, relations = materialize(_select_items(segments)), materialize(_relations(segments))
+    mentions = materialize(_mentions(items, views, relations))
+
+    inner = items.where(~F.col("is_outermost")).select(*VIEW, "label", "depth", "at")
+    is_visible = (F.col("inner_depth") > F.col("depth")) | (F.col("inner_at") < F.col("at"))
+    to_items = (
+        mentions.join(inner.toDF(*VIEW, "column", "inner_depth", "inner_at"), [*VIEW, "column"])
+        .where(F.col("wanted").isNull() & is_visible)
+        .select(RUN, "src", _node("view_name", F.lit(""), F.col("inner_at")).alias("dst"))
     )
-    known = columns.select(RUN, F.col("name").alias("source"), "column", F.lit(True).alias("is_known")).distinct()
-    candidates = mentions.join(relations, list(VIEW)).where(F.col("wanted").isNull() | (F.col("wanted") == F.col("qualifier")))
+
+    is_addressed = F.col("wanted").eqNullSafe(F.col("qualifier"))
+    possible = mentions.join(relations, list(VIEW)).where(F.col("wanted").isNull() | is_addressed)
     to_sources = (
-        join_on(candidates, known, [RUN, "source", "column"], "left")
-        .where(F.col("is_known") | (F.col("wanted").isNotNull() & (F.col("src.item") >= 0)))
+        join_on(possible, columns.withColumnRenamed("name", "source"), [RUN, "source", "column"], "left")
+        .where(F.col("in_view").isNotNull() | (is_addressed & (F.col("label") != STAR)))
         .select(RUN, "src", _node("source", "column").alias("dst"))
     )
-    return to_items.union(to_inner.drop("wanted")).union(to_sources)
+    return to_items.union(to_sources)
 
 
 def trace_columns(descriptions: DataFrame) -> DataFrame:
@@ -177,24 +190,28 @@ def trace_columns(descriptions: DataFrame) -> DataFrame:
     column that the crawl does not have. A view column with no source at all, such as a constant
     or one on a cycle, has one row with the status ``none``.
     """
-    records = materialize(describe(descriptions).select(RUN, "owner", "table_name", "columns", detail(VIEW_TEXT).alias("text")))
-    columns = column_rows(records, F.col("text").isNotNull().alias("is_view")).select(
-        RUN, object_name().alias("name"), F.lower("col_name").alias("column"), "col_name", "column_order_id", "is_view"
+    names = F.transform("columns.col_name", lambda name: F.lower(name))
+    objects = materialize(
+        describe(descriptions)
+        .groupBy(RUN, object_name().alias("name"))
+        .agg(F.max(F.struct(detail(VIEW_TEXT).alias("text"), "owner", names.alias("columns"))).alias("object"))
+        .select(RUN, "name", "object.*")
     )
-    views = records.where(F.col("text").isNotNull()).groupBy(RUN, object_name().alias("view_name")).agg(F.min("owner").alias("owner"), F.min("text").alias("text"))
-    paths = shortest_paths(_edges(views, columns), [RUN]).where((F.col("src.item") < 0) & (F.col("dst.item") < 0))
-
-    kinds = columns.groupBy(RUN, F.col("name").alias("source_name"), F.col("column").alias("source_column")).agg(F.bool_and("is_view").alias("in_view"))
-    ends = paths.select(RUN, "src.name", "src.column", F.col("dst.name").alias("source_name"), F.col("dst.column").alias("source_column"))
-    sources = join_on(ends, kinds, [RUN, "source_name", "source_column"], "left").where(~F.col("in_view").eqNullSafe(True))
-    status = F.when(F.col("source_name").isNull(), "none").when(F.col("in_view").isNull(), "missing").otherwise("found")
-    return (
-        columns.where("is_view")
-        .select(RUN, "name", "column")
-        .distinct()
-        .join(sources, [RUN, "name", "column"], "left")
-        .select(RUN, F.col("name").alias("view_name"), F.col("column").alias("column_name"), "source_name", "source_column", status.alias("status"))
+    is_view = F.col("text").isNotNull()
+    views = objects.where(is_view).withColumnRenamed("name", "view_name")
+    columns = objects.select(RUN, "name", F.explode(F.array_distinct("columns")).alias("column"), is_view.alias("in_view"))
+
+    ends = (
+        shortest_paths(_edges(views, columns), [RUN])
+        .where((F.col("src.item") == WHOLE_COLUMN) & (F.col("dst.item") == WHOLE_COLUMN))
+        .select(RUN, "src.name", "src.column", "dst.name", "dst.column")
+        .toDF(*VIEW, "column_name", "source_name", "source_column")
     )
+    source = [RUN, "source_name", "source_column"]
+    sources = join_on(ends, columns.toDF(*source, "in_view"), source, "left").where(~F.col("in_view").eqNullSafe(True))
+    status = F.when(F.col("source_name").isNull(), "none").when(F.col("in_view").isNull(), "missing").otherwise("found")
+    view_columns = columns.where("in_view").drop("in_view").toDF(*VIEW, "column_name")
+    return view_columns.join(sources, view_columns.columns, "left").withColumn("status", status).drop("in_view")
 
 
 def view_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ FROM (
            PARTITION BY func_id, country_cd, slice_no
            ORDER BY year_month, row_id
            ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW) AS trailing_amt
-  FROM (SELECT /*+ REPARTITION_BY_RANGE(func_id, country_cd, slice_no) */ * FROM {sliced_view})
-)
+  FROM (SELECT /*+ REPARTITION_BY_RANGE(func_id, country_cd, slice_no) */ * FROM {sliced_view} series) series
+) series
 WHERE NOT is_overlap
 ORDER BY func_id, country_cd, slice_no, year_month, row_id
 """

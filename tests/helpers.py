@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallywalk.sources.tables import SCHEMAS
+from tallywalk.sources import tables
 from tallywalk.specifications import specification
 
+SCHEMAS = tables.SCHEMAS | {
+    "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz, o_orderpriority string",
+    "customer": "c_custkey bigint, c_name string, c_nationkey int",
+    "part": "p_partkey bigint, p_name string, p_type string, p_brand string",
+    "supplier": "s_suppkey bigint, s_name string",
+}
+
 
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -71,11 +78,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
 
 
-def assert_meets_specification(job: Callable, result: DataFrame, data_dir: str | Path) -> None:
-    """``result`` has the columns, types and rows that the job's SQL gives on the same tables."""
+def assert_meets_specification(job: Callable, result: DataFrame, data_dir: str | Path) -> int:
+    """``result`` has the columns, types and rows that the job's SQL gives. Returns how many rows."""
     actual, expected = result.toArrow(), run_sql(specification(job), data_dir)
     assert [(f.name, str(f.type)) for f in actual.schema] == [(f.name, str(f.type)) for f in expected.schema]
     assert_same_rows(rows_of(actual), rows_of(expected))
+    return actual.num_rows
 
 
 def executed_plan(df: DataFrame) -> str:
