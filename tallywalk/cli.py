@@ -21,6 +21,11 @@ from tallywalk.sources.live_catalog import crawl_catalog
 from tallywalk.sources.series_files import DATE_FORMAT, read_lines
 
 
+def _output_database(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Without Hive the catalog ends with the session, so its tables go to the shared folder."""
+    return args.into or ("default" if args.hive else scratch_database(spark, args.command))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     report = run_report(spark, args.files, args.show)
     if args.output:
@@ -28,16 +33,15 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    for table in load_lines(read_lines(spark, args.files), args.into):
+    for table in load_lines(read_lines(spark, args.files), _output_database(spark, args), args.folder):
         print(f"{table.full_name}: {table.read().count()} rows")
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
-    # Without Hive the catalog ends with the session, so its tables go to the shared folder.
-    database = args.into or ("default" if args.hive else scratch_database(spark, "inventory"))
-    inventory, selection = Inventory(spark, args.target, database), Selection(args.database, args.initials)
+    inventory = Inventory(spark, args.target, _output_database(spark, args))
+    selection = Selection(args.database, args.initials)
     if args.crawls:
-        runs = inventory.publish_all(Crawls.read(spark, args.crawls), selection)
+        runs = inventory.publish(Crawls.read(spark, args.crawls), selection)
     else:
         runs = [inventory.publish_live(selection, args.threads)]
     for name in INVENTORY_SCHEMAS:
@@ -79,7 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="load delivered files and quarantine their bad lines")
     load.add_argument("files", help="a file, folder or pattern")
-    load.add_argument("--into", required=True, help="the database of the two tables")
+    load.add_argument("folder", help="where the two tables keep their files")
+    load.add_argument("--into", help="the database of the two tables")
     load.set_defaults(action=_load)
 
     inventory = commands.add_parser("inventory", parents=[walk], help="rebuild and export the catalog inventory")

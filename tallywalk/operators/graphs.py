@@ -80,5 +80,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that links to a lower one does so once and has no other link."""
-    ends = links.select(F.col("high").alias("node"), F.lit(True).alias("is_high")).union(links.select("low", F.lit(False)))
-    return ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    ends = links.unpivot([], ["high", "low"], "end", "node")
+    is_open = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_open.alias("is_open")).where("is_open").isEmpty()

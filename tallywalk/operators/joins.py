@@ -27,9 +27,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a narrow ``df``; broadcast it if it proves small, else leave it to be shuffled."""
-    df = materialize(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    """Count a narrow, stored or materialized join side; broadcast it if small, else have it shuffled."""
+    return df.hint("broadcast" if df.count() <= max_rows else "merge")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -49,11 +48,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         )
         .where(F.col("_left_tiles") * F.col("_right_tiles") > 1)
     )
-    n_crowded = crowded.count()
-    if not n_crowded:
+    if crowded.isEmpty():
         return left.join(right, list(keys))
-    if n_crowded <= MAX_BROADCAST_ROWS:
-        crowded = F.broadcast(crowded)
+    crowded = broadcast_if_small(crowded)
     tile = [*keys, "_left_tile", "_right_tile"]
 
     def deal(df: DataFrame, own: str, other: str) -> DataFrame:

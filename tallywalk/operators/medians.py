@@ -32,7 +32,7 @@ def trailing_median(
     busy_days = materialize(df.groupBy(*day).count().where(F.col("count") > max_per_day).select(*day))
     if busy_days.isEmpty():
         return _gathered_medians(df, keys, date, value, days)
-    busy_frames = broadcast_if_small(busy_days.withColumn(date, frame_ends(date, days)).distinct())
+    busy_frames = broadcast_if_small(materialize(busy_days.withColumn(date, frame_ends(date, days)).distinct()))
     quiet_rows = join_on(df, broadcast_if_small(busy_days), day, "left_anti")
     quiet = join_on(_gathered_medians(quiet_rows, keys, date, value, days), busy_frames, day, "left_anti")
 

@@ -126,4 +126,5 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
 def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "set_id")
-    return rows.join(components, "set_id", "left").withColumn("group_id", F.coalesce("component", "set_id")).drop("component")
+    labelled = rows.join(components, "set_id", "left")
+    return labelled.withColumn("group_id", F.coalesce("component", "set_id")).drop("component")

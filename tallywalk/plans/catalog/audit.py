@@ -10,19 +10,14 @@ from tallywalk.plans.catalog.descriptions import describe, detail, gather, lengt
 from tallywalk.sources.crawls import DATABASE, TABLE, Crawls
 
 
-def listed_names(column_listing: DataFrame) -> DataFrame:
-    """Per table, its column ``names`` in order, and whether any of their rows ``is_repeated``."""
-    distinct = F.collect_set(F.struct("pos", "col_name"))
-    return column_listing.groupBy(*TABLE).agg(
-        F.sort_array(distinct)["col_name"].alias("names"), (F.count("*") > F.size(distinct)).alias("is_repeated")
-    )
-
-
 def find_problems(crawls: Crawls) -> DataFrame:
     """One row per table and way in which its listing, column list and description disagree."""
     repeats = (F.count("*") > F.size(F.collect_set("pos"))).alias("has_repeated_lines")
     described = with_sections(gather(crawls.table_descriptions, extra=[repeats])).select(
-        *TABLE, F.col("columns.col_name").alias("described_names"), length_of("details").alias("n_details"), "has_repeated_lines"
+        *TABLE,
+        F.col("columns.col_name").alias("described_names"),
+        length_of("details").alias("n_details"),
+        "has_repeated_lines",
     )
     is_listed, is_described = F.col("is_listed").isNotNull(), F.col("n_details").isNotNull()
     problems = {
@@ -34,7 +29,7 @@ def find_problems(crawls: Crawls) -> DataFrame:
     }
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items())))
     return (
-        described.join(listed_names(crawls.column_listing), list(TABLE), "full")
+        described.join(crawls.listed_names(), list(TABLE), "full")
         .join(crawls.listed_tables().withColumn("is_listed", F.lit(True)), list(TABLE), "full")
         .where(F.col("owner") != "")
         .select(*TABLE, F.explode(found).alias("problem"))

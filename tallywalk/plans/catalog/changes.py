@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywalk.functions.text import fingerprint
-from tallywalk.operators.joins import join_on
 from tallywalk.plans.catalog.descriptions import (
     describe,
     detail,
@@ -31,33 +30,29 @@ def in_neighbouring_run(value: Column, runs: Sequence[int], offset: int) -> Colu
     return F.when(is_adjacent, F.lead(value, offset).over(history))
 
 
-def _appearances(tables: DataFrame, runs: Sequence[int]) -> DataFrame:
-    """Add ``is_new`` and ``is_gone``: absent from the run before, or from the run after, if there is one."""
-    absent = {
+def _appearances(runs: Sequence[int]) -> dict[str, Column]:
+    """``is_new`` and ``is_gone``: there is a run before, or after, and the table is not in it."""
+    return {
         name: neighbouring_run(runs, offset).isNotNull() & in_neighbouring_run(F.col(RUN), runs, offset).isNull()
         for name, offset in (("is_new", -1), ("is_gone", 1))
     }
-    return tables.withColumns(absent)
 
 
 def column_drift(descriptions: DataFrame) -> DataFrame:
     """Columns added, dropped, retyped or recommented in tables that have columns in both runs."""
-    runs = run_starts(descriptions)
-    declared = F.transform(
-        first_of_each_name(), lambda c: F.struct(*(c[field].alias(field) for field in ("col_name", "data_type", "comment")))
-    )
+    before, after, old, new = F.col("before"), F.col("after"), F.col("old"), F.col("new")
+    declared = F.transform(first_of_each_name(), lambda line: line.dropFields("pos"))
     altered = (
         describe(descriptions, comments=True)
         .select(*TABLE, declared.alias("after"))
-        .withColumn("before", in_neighbouring_run(F.col("after"), runs, -1))
-        .where((F.size("before") > 0) & (F.size("after") > 0) & (F.col("before") != F.col("after")))
+        .withColumn("before", in_neighbouring_run(after, run_starts(descriptions), -1))
+        .where((F.size(before) > 0) & (F.size(after) > 0) & (before != after))
     )
 
-    def named(side: str) -> Column:
-        return F.get(F.filter(side, lambda column: column["col_name"] == F.col("column_name")), 0)
+    def named(columns: Column) -> Column:
+        return F.get(F.filter(columns, lambda column: column["col_name"] == F.col("column_name")), 0)
 
-    differing = F.array_union(F.array_except("before", "after")["col_name"], F.array_except("after", "before")["col_name"])
-    old, new = F.col("old"), F.col("new")
+    differing = F.array_except(F.array_union(before, after), F.array_intersect(before, after))
     change = (
         F.when(old.isNull(), "added")
         .when(new.isNull(), "dropped")
@@ -65,54 +60,59 @@ def column_drift(descriptions: DataFrame) -> DataFrame:
         .otherwise("recommented")
     )
     return (
-        altered.withColumn("column_name", F.explode(differing))
-        .withColumns({"old": named("before"), "new": named("after")})
-        .select(*TABLE, "column_name", change.alias("change"), old["data_type"].alias("old_type"), new["data_type"].alias("new_type"))
+        altered.withColumn("column_name", F.explode(F.array_distinct(differing["col_name"])))
+        .withColumns({"old": named(before), "new": named(after)})
+        .withColumns({"change": change, "old_type": old["data_type"], "new_type": new["data_type"]})
+        .select(*TABLE, "column_name", "change", "old_type", "new_type")
     )
 
 
 def changed_tables(crawls: Crawls) -> DataFrame:
     """Tables created or dropped, and attributes that changed, in databases that both runs visited."""
     runs, labels = run_starts(crawls.db_listing), list(ATTRIBUTE_LABELS.values())
+    before, after, nothing = F.col("before"), F.col("after"), F.lit(None).cast("string")
     values = F.when(length_of("details") > 0, F.array(*map(detail_or_missing, labels)))
-    tables = table_records(crawls.visited_tables(), crawls.table_descriptions).select(*TABLE, values.alias("after"))
-    tables = _appearances(tables, runs).withColumn("before", in_neighbouring_run(F.col("after"), runs, -1))
-
-    def event(applies: Column, change: str, old: Column, new: Column, compared_with: int = -1) -> Column:
-        other_run = neighbouring_run(runs, compared_with)
-        fields = {RUN: F.greatest(RUN, other_run), "other_run": other_run, "change": F.lit(change), "old_value": old, "new_value": new}
-        return F.when(applies, F.struct(*(value.alias(name) for name, value in fields.items())))
-
-    nothing, before, after = F.lit(None).cast("string"), F.col("before"), F.col("after")
-    events = [
-        event(F.col("is_new"), "created", nothing, nothing),
-        event(F.col("is_gone"), "dropped", nothing, nothing, compared_with=1),
+    tables = (
+        table_records(crawls.visited_tables(), crawls.table_descriptions)
+        .select(*TABLE, values.alias("after"))
+        .withColumns(_appearances(runs) | {"before": in_neighbouring_run(after, runs, -1)})
+    )
+
+    def event(applies: Column, change: str, old: Column = nothing, new: Column = nothing) -> Column:
+        return F.when(applies, F.struct(F.lit(change).alias("change"), old.alias("old_value"), new.alias("new_value")))
+
+    events = F.array(
+        event(F.col("is_new"), "created"),
+        event(F.col("is_gone"), "dropped"),
         *(event(before[i] != after[i], label, before[i], after[i]) for i, label in enumerate(labels)),
-    ]
-    found = tables.select("owner", "table_name", F.inline(F.array_compact(F.array(*events))))
-    visited = crawls.databases().withColumnRenamed(RUN, "other_run")
-    return join_on(found, visited, ["other_run", "owner"], "left_semi").select(*TABLE, "change", "old_value", "new_value")
+    )
+    other_run = F.when(F.col("change") == "dropped", neighbouring_run(runs, 1)).otherwise(neighbouring_run(runs, -1))
+    return (
+        tables.select(*TABLE, F.inline(F.array_compact(events)))
+        .withColumn("other_run", other_run)
+        .join(crawls.db_listing.withColumnRenamed(RUN, "other_run"), ["other_run", "owner"], "left_semi")
+        .select(F.greatest(RUN, "other_run").alias(RUN), "owner", "table_name", "change", "old_value", "new_value")
+    )
 
 
 def find_renames(descriptions: DataFrame) -> DataFrame:
     """Pairs of one vanished and one new table that alone share database, creation time and columns."""
     runs, created = run_starts(descriptions), detail("Created Time")
-    signature = F.when(
-        created.isNotNull() & (length_of("columns") > 0),
-        fingerprint(created.alias("created"), F.col("columns.col_name"), F.col("columns.data_type")),
-    )
-    tables = describe(descriptions).select(*TABLE, signature.alias("signature"), length_of("columns").alias("n_columns"))
-    name, is_new = F.col("table_name"), F.col("counts_as_new")
+    signature = fingerprint(created.alias("created"), F.col("columns.col_name"), F.col("columns.data_type"))
+    name, came = F.col("table_name"), F.col("came")
     return (
-        _appearances(tables, runs)
-        .withColumn("counts_as_new", F.explode(F.array(F.when(F.col("is_new"), True), F.when(F.col("is_gone"), False))))
-        .where(is_new.isNotNull() & F.col("signature").isNotNull())
-        .withColumn(RUN, F.when(is_new, F.col(RUN)).otherwise(neighbouring_run(runs, 1)))
+        describe(descriptions)
+        .withColumn("n_columns", length_of("columns"))
+        .withColumn("signature", F.when(created.isNotNull() & (F.col("n_columns") > 0), signature))
+        .withColumns(_appearances(runs))
+        .withColumn("came", F.explode(F.array(F.when(F.col("is_new"), True), F.when(F.col("is_gone"), False))))
+        .where(came.isNotNull() & F.col("signature").isNotNull())
+        .withColumn(RUN, F.when(came, F.col(RUN)).otherwise(neighbouring_run(runs, 1)))
         .groupBy(*DATABASE, "signature", "n_columns")
         .agg(
-            F.max(F.when(~is_new, name)).alias("old_name"),
-            F.max(F.when(is_new, name)).alias("new_name"),
-            ((F.count_if(is_new) == 1) & (F.count_if(~is_new) == 1)).alias("is_unique"),
+            F.max(F.when(~came, name)).alias("old_name"),
+            F.max(F.when(came, name)).alias("new_name"),
+            ((F.count_if(came) == 1) & (F.count_if(~came) == 1)).alias("is_unique"),
         )
         .where("is_unique")
         .select(*DATABASE, "old_name", "new_name", "n_columns")

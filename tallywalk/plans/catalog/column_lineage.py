@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallywalk.operators.graphs import shortest_paths
 from tallywalk.operators.joins import join_on
 from tallywalk.operators.windows import rows_so_far
-from tallywalk.plans.catalog.descriptions import describe, detail, read_descriptions
+from tallywalk.plans.catalog.descriptions import describe, detail, lower_names, read_descriptions
 from tallywalk.plans.catalog.views import VIEW, VIEW_TEXT, object_name, qualified
 from tallywalk.sources.crawls import RUN
 from tallywalk.workspace import materialize
@@ -75,7 +75,8 @@ def _segments(views: DataFrame) -> DataFrame:
         .withColumn("end", F.lead(at).over(same_depth))
     )
     words = F.slice("tokens", at + 2, F.coalesce("end", F.size("tokens")) - at - 1)
-    return marks.join(texts, list(VIEW)).select(*VIEW, "owner", at, "depth", "clause", "clause_at", words.alias("words"))
+    segments = marks.join(texts, list(VIEW)).withColumn("words", words)
+    return segments.select(*VIEW, "owner", "at", "depth", "clause", "clause_at", "words")
 
 
 def _relations(segments: DataFrame) -> DataFrame:
@@ -159,7 +160,14 @@ def _mentions(items: DataFrame, views: DataFrame, relations: DataFrame) -> DataF
     )
 
 
-def _edges(views: DataFrame, columns: DataFrame) -> DataFrame:
+def _with_kind(rows: DataFrame, objects: DataFrame, name: str, column: str) -> DataFrame:
+    """Add ``in_view``: whether the named column is a view's or a table's, and null if it is unknown."""
+    kinds = objects.select(RUN, F.col("name").alias(name), "columns", F.col("text").isNotNull().alias("is_view"))
+    in_view = F.when(F.array_contains("columns", F.col(column)), F.col("is_view"))
+    return join_on(rows, kinds.hint("merge"), [RUN, name], "left").select(*rows.columns, in_view.alias("in_view"))
+
+
+def _edges(views: DataFrame, objects: DataFrame) -> DataFrame:
     """From each node to the inner select items, and the columns of sources, that it mentions."""
     segments = materialize(_segments(views))
     items, relations = materialize(_select_items(segments)), materialize(_relations(segments))
@@ -176,7 +184,7 @@ def _edges(views: DataFrame, columns: DataFrame) -> DataFrame:
     is_addressed = F.col("wanted").eqNullSafe(F.col("qualifier"))
     possible = mentions.join(relations, list(VIEW)).where(F.col("wanted").isNull() | is_addressed)
     to_sources = (
-        join_on(possible, columns.withColumnRenamed("name", "source"), [RUN, "source", "column"], "left")
+        _with_kind(possible, objects, "source", "column")
         .where(F.col("in_view").isNotNull() | (is_addressed & (F.col("label") != STAR)))
         .select(RUN, "src", _node("source", "column").alias("dst"))
     )
@@ -190,28 +198,24 @@ def trace_columns(descriptions: DataFrame) -> DataFrame:
     column that the crawl does not have. A view column with no source at all, such as a constant
     or one on a cycle, has one row with the status ``none``.
     """
-    names = F.transform("columns.col_name", lambda name: F.lower(name))
     objects = materialize(
         describe(descriptions)
         .groupBy(RUN, object_name().alias("name"))
-        .agg(F.max(F.struct(detail(VIEW_TEXT).alias("text"), "owner", names.alias("columns"))).alias("object"))
+        .agg(F.max(F.struct(detail(VIEW_TEXT).alias("text"), "owner", lower_names().alias("columns"))).alias("object"))
         .select(RUN, "name", "object.*")
     )
-    is_view = F.col("text").isNotNull()
-    views = objects.where(is_view).withColumnRenamed("name", "view_name")
-    columns = objects.select(RUN, "name", F.explode(F.array_distinct("columns")).alias("column"), is_view.alias("in_view"))
-
+    views = materialize(objects.where(F.col("text").isNotNull()).withColumnRenamed("name", "view_name"))
     ends = (
-        shortest_paths(_edges(views, columns), [RUN])
+        shortest_paths(_edges(views, objects), [RUN])
         .where((F.col("src.item") == WHOLE_COLUMN) & (F.col("dst.item") == WHOLE_COLUMN))
         .select(RUN, "src.name", "src.column", "dst.name", "dst.column")
         .toDF(*VIEW, "column_name", "source_name", "source_column")
     )
-    source = [RUN, "source_name", "source_column"]
-    sources = join_on(ends, columns.toDF(*source, "in_view"), source, "left").where(~F.col("in_view").eqNullSafe(True))
-    status = F.when(F.col("source_name").isNull(), "none").when(F.col("in_view").isNull(), "missing").otherwise("found")
-    view_columns = columns.where("in_view").drop("in_view").toDF(*VIEW, "column_name")
-    return view_columns.join(sources, view_columns.columns, "left").withColumn("status", status).drop("in_view")
+    sources = _with_kind(ends, objects, "source_name", "source_column").where(~F.col("in_view").eqNullSafe(True))
+    is_unknown = F.col("in_view").isNull()
+    status = F.when(F.col("source_name").isNull(), "none").when(is_unknown, "missing").otherwise("found")
+    columns = views.select(*VIEW, F.explode(F.array_distinct("columns")).alias("column_name"))
+    return columns.join(sources, columns.columns, "left").withColumn("status", status).drop("in_view")
 
 
 def view_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

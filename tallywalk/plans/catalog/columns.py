@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallywalk.functions.text import without_spaces
 from tallywalk.functions.type_text import NESTED_TYPE, type_leaves
-from tallywalk.operators.joins import broadcast_if_small, join_on
+from tallywalk.operators.joins import join_on
 from tallywalk.plans.catalog.descriptions import column_rows, describe, is_header, read_descriptions
-from tallywalk.sources.crawls import RUN, TABLE, Crawls
+from tallywalk.sources.crawls import RUN, TABLE, Crawls, with_run_total
 from tallywalk.workspace import materialize
 
 SEARCH_TERMS = ("email", "phone", "unitprice", "customer_id", "größe")
@@ -29,7 +29,8 @@ def search_columns(descriptions: DataFrame, terms: Sequence[str]) -> DataFrame:
 
     return (
         column_rows(describe(descriptions, comments=True))
-        .withColumns({"name_text": without_spaces(F.lower("col_name")), "comment_text": without_spaces(F.lower("comment"))})
+        .withColumn("name_text", without_spaces(F.lower("col_name")))
+        .withColumn("comment_text", without_spaces(F.lower("comment")))
         .withColumns({"name_terms": terms_in("name_text"), "comment_terms": terms_in("comment_text")})
         .withColumn("term", F.explode(F.array_union("name_terms", "comment_terms")))
         .select(
@@ -53,14 +54,16 @@ def find_type_conflicts(descriptions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_columns"), F.count_distinct("owner").alias("n_databases"))
     )
     usual = F.min(F.struct(-F.col("n_columns"), "data_type"))["data_type"]
-    conflicts = types.groupBy(*name).agg(F.when(F.count("*") > 1, usual).alias("usual")).where(F.col("usual").isNotNull())
+    conflicts = types.groupBy(*name).agg(F.when(F.count("*") > 1, usual).alias("usual")).dropna(subset="usual")
     return join_on(types, conflicts, name).withColumn("is_usual", F.col("data_type") == F.col("usual")).drop("usual")
 
 
 def nested_leaves(descriptions: DataFrame) -> DataFrame:
     """Every leaf of the struct, array and map columns, with its path. Other lines stop at the scan."""
-    nested = column_rows(describe(descriptions.where(is_header() | F.col("data_type").rlike(NESTED_TYPE))))
-    return nested.select(*TABLE, "pos", "col_name", F.posexplode(type_leaves(F.col("data_type"))).alias("index", "leaf")).select(
+    data_type = F.col("data_type")
+    nested = column_rows(describe(descriptions.where(is_header() | data_type.rlike(NESTED_TYPE))))
+    leaves = nested.select(*TABLE, "pos", "col_name", F.posexplode(type_leaves(data_type)).alias("index", "leaf"))
+    return leaves.select(
         *TABLE,
         "pos",
         (F.col("index") + 1).alias("leaf_no"),
@@ -70,18 +73,15 @@ def nested_leaves(descriptions: DataFrame) -> DataFrame:
     )
 
 
-def common_names(column_listing: DataFrame, min_share: Fraction = COMMON_SHARE) -> DataFrame:
+def common_names(crawls: Crawls, min_share: Fraction = COMMON_SHARE) -> DataFrame:
     """The lower-cased names that make up at least ``min_share`` of a run's columns.
 
     Repeated rows must be removed by a shuffle in any case. Counting what is left combines
     before the next one, so the counts are exact at about the price of a sketch.
     """
-    counts = materialize(
-        column_listing.distinct().groupBy(RUN, F.lower("col_name").alias("column_name")).agg(F.count("*").alias("n_columns"))
-    )
-    totals = counts.groupBy(RUN).agg(F.sum("n_columns").alias("n_total"))
+    names = crawls.listed_columns().groupBy(RUN, F.lower("col_name").alias("column_name"))
     is_common = F.col("n_columns") * min_share.denominator >= F.col("n_total") * min_share.numerator
-    return join_on(counts, broadcast_if_small(totals), [RUN]).where(is_common)
+    return with_run_total(names.agg(F.count("*").alias("n_columns")), "n_columns").where(is_common)
 
 
 def column_search(spark: SparkSession, data_dir: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
@@ -101,4 +101,4 @@ def nested_type_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_common_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most widely used column names, as candidates for naming standards and shared keys."""
-    return common_names(Crawls.read(spark, data_dir).column_listing)
+    return common_names(Crawls.read(spark, data_dir))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tallywalk.functions.text import fingerprint
 from tallywalk.operators.joins import join_on, tiled_join
 from tallywalk.operators.similarity import similar_groups, similar_pairs
-from tallywalk.plans.catalog.audit import listed_names
-from tallywalk.plans.catalog.descriptions import describe, length_of, read_descriptions
-from tallywalk.sources.crawls import DATABASE, RUN, TABLE, Crawls
+from tallywalk.plans.catalog.descriptions import describe, length_of, lower_names, read_descriptions
+from tallywalk.sources.crawls import DATABASE, RUN, TABLE, Crawls, join_by_table, table_id
 from tallywalk.workspace import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -20,21 +19,16 @@ MIN_NAMES = 5
 NUMBERED_NAME = r"(?s)\A(.+)_([0-9]{1,9})\z"
 
 
-def _table() -> Column:
-    """A table's name as one value, ordered by owner first."""
-    return F.struct("owner", "table_name")
-
-
 def _leader_columns() -> list[Column]:
     return [F.col("leader.owner").alias("leader_owner"), F.col("leader.table_name").alias("leader_table")]
 
 
 def group_identical(descriptions: DataFrame) -> DataFrame:
     """Tables with the same column names, whatever their case, and types, under their first as leader."""
-    layout = fingerprint(F.transform("columns.col_name", lambda name: F.lower(name)).alias("names"), F.col("columns.data_type"))
+    layout = fingerprint(lower_names().alias("names"), F.col("columns.data_type"))
     tables = describe(descriptions).select(*TABLE, layout.alias("layout"), length_of("columns").alias("n_columns"))
     tables = materialize(tables).where(F.col("n_columns") > 0)
-    groups = tables.groupBy(RUN, "layout").agg(F.min(_table()).alias("leader"), F.count("*").alias("group_size"))
+    groups = tables.groupBy(RUN, "layout").agg(F.min(table_id()).alias("leader"), F.count("*").alias("group_size"))
     copies = join_on(tables, groups.where(F.col("group_size") > 1), [RUN, "layout"])
     return copies.select(*TABLE, *_leader_columns(), "group_size", "n_columns")
 
@@ -42,11 +36,8 @@ def group_identical(descriptions: DataFrame) -> DataFrame:
 def fold_numbered(crawls: Crawls) -> DataFrame:
     """Families of tables named ``<stem>_<number>``, with their missing numbers and distinct column lists."""
     is_numbered, number = F.col("table_name").rlike(NUMBERED_NAME), F.col("number")
-    layouts = listed_names(crawls.column_listing.where(is_numbered))
     return (
-        crawls.listed_tables()
-        .where(is_numbered)
-        .join(layouts, list(TABLE), "left")
+        join_by_table(crawls.listed_tables().where(is_numbered), crawls.listed_names().where(is_numbered), "left")
         .select(
             *DATABASE,
             F.regexp_extract("table_name", NUMBERED_NAME, 1).alias("stem"),
@@ -78,10 +69,11 @@ def _name_sets(column_listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     sets = materialize(
         tables.groupBy(RUN, "digest")
-        .agg(F.first("tokens").alias("tokens"), F.min(_table()).alias("leader"), F.count("*").alias("n_tables"))
+        .agg(F.first("tokens").alias("tokens"), F.min(table_id()).alias("leader"), F.count("*").alias("n_tables"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    return join_on(tables.drop("tokens"), sets.select("digest", "set_id"), ["digest"]).drop("digest"), sets.drop("digest")
+    members = join_on(tables.drop("tokens"), sets.select("digest", "set_id"), ["digest"])
+    return members.drop("digest"), sets.drop("digest")
 
 
 def pair_similar(column_listing: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
@@ -91,7 +83,7 @@ def pair_similar(column_listing: DataFrame, threshold: Fraction = MIN_SIMILARITY
     many tasks; `cluster_similar` gives the same picture in one row per table.
     """
     tables, sets = _name_sets(column_listing)
-    tables = materialize(tables.select(RUN, "set_id", _table().alias("table")))
+    tables = materialize(tables.select(RUN, "set_id", table_id().alias("table")))
     equal = sets.where(F.col("n_tables") > 1).select("set_id", "set_id", F.size("tokens"), F.size("tokens"))
     links = materialize(similar_pairs(sets, [RUN], threshold).union(equal))
     halves = materialize(tiled_join(links, tables.toDF(RUN, "src", "one"), ["src"]))

@@ -27,7 +27,7 @@ DETAIL_HEADER = "# Detailed Table Information"
 
 COLUMN_SECTION = "Columns"
 MISSING = "NA"
-LAST_POSITION = 2**31 - 1
+FIRST_POSITION, LAST_POSITION = -(2**31), 2**31 - 1
 
 
 def read_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,11 @@ def is_view() -> Column:
     return detail("Type").eqNullSafe("VIEW")
 
 
+def lower_names() -> Column:
+    """The names in ``columns``, lower-cased."""
+    return F.transform("columns.col_name", lambda name: F.lower(name))
+
+
 def first_of_each_name() -> Column:
     """``columns`` less any that repeat an earlier one's name."""
     columns, names = F.col("columns"), F.col("columns.col_name")
@@ -116,20 +121,19 @@ def column_rows(records: DataFrame, *carried: Column | str) -> DataFrame:
 
 def sectioned_lines(lines: DataFrame) -> DataFrame:
     """Every line but headers and filler, with the name of its ``section`` and its ``seq`` there."""
-    headers, start = F.col("headers"), F.col("header.pos")
-    opening = F.struct(F.lit(-LAST_POSITION - 1).alias("pos"), F.lit(HEADER_MARK + COLUMN_SECTION).alias("col_name"))
-    sections = (
+    headers, start, end = F.col("headers"), F.col("header.pos"), F.col("end")
+    opening = F.struct(F.lit(FIRST_POSITION).alias("pos"), F.lit(HEADER_MARK + COLUMN_SECTION).alias("col_name"))
+    members = F.filter("lines", lambda line: (line["pos"] >= start) & (end.isNull() | (line["pos"] < end)))
+    name = F.substr(F.col("header.col_name"), F.lit(len(HEADER_MARK) + 1))
+    return (
         gather(lines, comments=True)
         .withColumn("headers", F.sort_array(F.array_prepend(headers, opening)))
         .select("*", F.posexplode(headers).alias("header_no", "header"))
         .withColumn("end", F.get(headers, F.col("header_no") + 1)["pos"])
-    )
-    members = F.filter("lines", lambda line: (line["pos"] >= start) & F.coalesce(line["pos"] < F.col("end"), F.lit(True)))
-    name = F.substr(F.col("header.col_name"), F.lit(len(HEADER_MARK) + 1))
-    return (
-        sections.select(*TABLE, name.alias("section"), F.sort_array(members).alias("members"))
+        .select(*TABLE, name.alias("section"), F.sort_array(members).alias("members"))
         .select(*TABLE, "section", F.posexplode("members").alias("index", "line"))
-        .select(*TABLE, "line.pos", "section", (F.col("index") + 1).alias("seq"), "line.col_name", "line.data_type", "line.comment")
+        .withColumn("seq", F.col("index") + 1)
+        .select(*TABLE, "line.pos", "section", "seq", "line.col_name", "line.data_type", "line.comment")
     )
 
 

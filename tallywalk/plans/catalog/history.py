@@ -6,14 +6,13 @@ or not at all, and applying it again, or an older one, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywalk.operators.joins import join_on
 from tallywalk.plans.catalog.descriptions import column_rows, describe, first_of_each_name, length_of, read_descriptions
 from tallywalk.plans.catalog.inventory import attributes, table_records
 from tallywalk.sinks.keyed_table import KeyedTable
-from tallywalk.sources.crawls import RUN, TABLE, Crawls, run_starts
+from tallywalk.sources.crawls import RUN, TABLE, Crawls, join_by_table, run_starts
 from tallywalk.workspace import new_folder
 
 COLUMN = ("owner", "table_name", "column_name")
@@ -21,7 +20,9 @@ HISTORY_COLUMNS = (
     "owner string, table_name string, column_name string, version int, "
     "data_type string, comment string, valid_from_ms bigint, valid_to_ms bigint"
 )
-CURRENT_COLUMNS = "owner string, table_name string, run_ms bigint, table_type string, table_location string, n_columns bigint"
+CURRENT_COLUMNS = (
+    "owner string, table_name string, run_ms bigint, table_type string, table_location string, n_columns bigint"
+)
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -32,15 +33,17 @@ def current_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["owner", "table_name"], CURRENT_COLUMNS)
 
 
-def merge_columns(history: KeyedTable, descriptions: DataFrame, run_ms: int) -> None:
-    """Close the versions that the run no longer shows as they were, and open one for each new state."""
-    records = describe(descriptions.where(F.col(RUN) == run_ms), comments=True)
-    shown = column_rows(records.withColumn("columns", first_of_each_name())).withColumnRenamed("col_name", "column_name")
-    declared = F.struct("data_type", "comment")
-    is_stored, is_open = F.col("version").isNotNull(), F.col("version").isNotNull() & F.col("valid_to_ms").isNull()
-    states = (
-        history.read()
-        .unionByName(shown.select(*COLUMN, "data_type", "comment"), allowMissingColumns=True)
+def _new_runs(table: KeyedTable, rows: DataFrame) -> list[int]:
+    last = table.last_step()
+    return run_starts(rows if last is None else rows.where(F.col(RUN) > last))
+
+
+def _version_changes(stored: DataFrame, shown: DataFrame, run_ms: int) -> DataFrame:
+    """The versions that ``shown`` closes, with their end, and the versions that it opens."""
+    declared, is_stored = F.struct("data_type", "comment"), F.col("version").isNotNull()
+    is_open = is_stored & F.col("valid_to_ms").isNull()
+    changed = (
+        stored.unionByName(shown, allowMissingColumns=True)
         .groupBy(*COLUMN)
         .agg(
             F.coalesce(F.max("version"), F.lit(0)).alias("last_version"),
@@ -50,48 +53,49 @@ def merge_columns(history: KeyedTable, descriptions: DataFrame, run_ms: int) ->
         )
         .where(~F.col("was").eqNullSafe(F.col("now")))
     )
+    start, no_end = F.lit(run_ms).cast("long"), F.lit(None).cast("long")
+    closed = (F.col("last_version"), F.col("was"), F.col("open_since"), start)
+    opened = (F.col("last_version") + 1, F.col("now"), start, no_end)
+    versions = F.stack(F.lit(2), *closed, *opened).alias("version", "declared", "valid_from_ms", "valid_to_ms")
+    return changed.select(*COLUMN, versions).where(F.col("declared").isNotNull()).select("*", "declared.*")
 
-    def version(number: Column, state: str, since: Column, until: int | None) -> Column:
-        row = F.struct(
-            number.alias("version"),
-            F.col(state)["data_type"].alias("data_type"),
-            F.col(state)["comment"].alias("comment"),
-            since.cast("long").alias("valid_from_ms"),
-            F.lit(until).cast("long").alias("valid_to_ms"),
-        )
-        return F.when(F.col(state).isNotNull(), row)
 
-    closed = version(F.col("last_version"), "was", F.col("open_since"), run_ms)
-    opened = version(F.col("last_version") + 1, "now", F.lit(run_ms), None)
-    history.commit(run_ms, states.select(*COLUMN, F.inline(F.array_compact(F.array(closed, opened)))))
+def merge_columns(history: KeyedTable, descriptions: DataFrame) -> None:
+    """Merge in each new run: close the versions it no longer shows, and open one for each new state."""
+    records = describe(descriptions, comments=True).withColumn("columns", first_of_each_name())
+    shown = column_rows(records).withColumnRenamed("col_name", "column_name")
+    for run_ms in _new_runs(history, descriptions):
+        in_run = shown.where(F.col(RUN) == run_ms).select(*COLUMN, "data_type", "comment")
+        history.commit(run_ms, _version_changes(history.read(), in_run, run_ms))
 
 
 def columns_as_of(history: DataFrame, time_ms: int) -> DataFrame:
     """The columns that the last crawl at or before ``time_ms`` showed."""
-    return history.where((F.col("valid_from_ms") <= time_ms) & F.coalesce(F.col("valid_to_ms") > time_ms, F.lit(True)))
+    end = F.col("valid_to_ms")
+    return history.where((F.col("valid_from_ms") <= time_ms) & (end.isNull() | (end > time_ms)))
 
 
-def apply_run(current: KeyedTable, crawls: Crawls, run_ms: int) -> None:
-    """Replace the tables of the databases that the run visited, and keep those of all others."""
-    run = crawls.of_run(run_ms)
-    tables = table_records(run.visited_tables(), run.table_descriptions).select(
+def apply_runs(current: KeyedTable, crawls: Crawls) -> None:
+    """Let each new run replace the tables of the databases it visited, and keep those of all others."""
+    tables = table_records(crawls.visited_tables(), crawls.table_descriptions).select(
         *TABLE, *attributes("table_type", "table_location"), length_of("columns").alias("n_columns")
     )
-    revisited = join_on(current.read(), run.databases().drop(RUN), ["owner"], "left_semi")
-    current.commit(run_ms, tables, deletes=revisited.join(run.listed_tables(), list(current.key), "left_anti"))
+    for run_ms in _new_runs(current, crawls.db_listing):
+        in_run = F.col(RUN) == run_ms
+        revisited = current.read().join(crawls.db_listing.where(in_run), "owner", "left_semi")
+        vanished = join_by_table(revisited, crawls.table_listing.where(in_run), "left_anti", current.key)
+        current.commit(run_ms, tables.where(in_run), deletes=vanished)
 
 
 def column_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every column, with the crawls between which it held."""
-    history, descriptions = history_table(spark, new_folder(spark, "column_history")), read_descriptions(spark, data_dir)
-    for run_ms in run_starts(descriptions):
-        merge_columns(history, descriptions, run_ms)
+    history = history_table(spark, new_folder(spark, "column_history"))
+    merge_columns(history, read_descriptions(spark, data_dir))
     return history.read()
 
 
 def inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current inventory from crawls that each visited only some databases."""
-    current, crawls = current_table(spark, new_folder(spark, "current_inventory")), Crawls.read(spark, data_dir)
-    for run_ms in run_starts(crawls.db_listing):
-        apply_run(current, crawls, run_ms)
+    current = current_table(spark, new_folder(spark, "current_inventory"))
+    apply_runs(current, Crawls.read(spark, data_dir))
     return current.read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallywalk.operators.joins import join_on
 from tallywalk.plans.catalog.descriptions import MISSING, column_rows, describe, detail_or_missing, is_view, length_of
 from tallywalk.sinks.managed import Table, scratch_database
-from tallywalk.sources.crawls import DATABASE, NO_FILTER, RUN, TABLE, Crawls, run_starts
+from tallywalk.sources.crawls import DATABASE, NO_FILTER, RUN, TABLE, Crawls, join_by_table, run_array, run_starts
 from tallywalk.sources.tables import read_table
 
 # The published format: the label behind each attribute, the type given to a table without
@@ -55,7 +55,7 @@ def yes_or_no(condition: Column) -> Column:
 
 def table_records(tables: DataFrame, descriptions: DataFrame, comments: bool = False) -> DataFrame:
     """Each of ``tables`` with its description's record, whose arrays are null if it has none."""
-    return tables.join(describe(descriptions, comments), list(TABLE), "left")
+    return join_by_table(tables, describe(descriptions, comments), "left")
 
 
 def table_inventory(records: DataFrame) -> DataFrame:
@@ -111,19 +111,24 @@ def count_selections(crawls: Crawls, requests: DataFrame) -> DataFrame:
     The catalog is first counted by run, database and initial, with null standing for "any".
     Each request then looks its few cells up, however many tables they cover.
     """
-    tables = crawls.visited_tables().select(*DATABASE, F.substring("table_name", 1, 1).alias("initial"))
-    table_counts = tables.groupingSets(
-        [[RUN, "owner", "initial"], [RUN, "owner"], [RUN, "initial"], [RUN]], RUN, "owner", "initial"
-    ).agg(F.count("*").alias("n_tables"))
-    database_counts = crawls.databases().groupingSets([DATABASE, [RUN]], *DATABASE).agg(F.count("*").alias("n_databases"))
+    cell, initial = [*DATABASE, "initial"], F.col("initial")
+    table_counts = (
+        crawls.visited_tables()
+        .withColumn("initial", F.substring("table_name", 1, 1))
+        .groupingSets([cell, DATABASE, [RUN, "initial"], [RUN]], *cell)
+        .agg(F.count("*").alias("n_tables"))
+        .where(~initial.eqNullSafe(""))
+    )
+    databases = crawls.databases().groupingSets([DATABASE, [RUN]], *DATABASE)
+    database_counts = databases.agg(F.count("*").alias("n_databases"))
 
     pieces = F.split(F.coalesce("table_initials", F.lit(NO_FILTER)), ",")
-    initials = F.when(pieces[0] == NO_FILTER, F.array(F.lit(None).cast("string"))).otherwise(F.array_distinct(pieces))
     cells = (
-        requests.select("request_id", F.nullif("db_name", F.lit(NO_FILTER)).alias("owner"), F.explode(initials).alias("initial"))
-        .withColumn(RUN, F.explode(F.lit(run_starts(crawls.db_listing)).cast("array<bigint>")))
+        requests.withColumn("owner", F.nullif("db_name", F.lit(NO_FILTER)))
+        .withColumn("initial", F.explode_outer(F.when(pieces[0] != NO_FILTER, F.array_distinct(pieces))))
+        .withColumn(RUN, F.explode(run_array(run_starts(crawls.db_listing))))
     )
-    counted = join_on(cells, table_counts.where(~F.col("initial").eqNullSafe("")), [*DATABASE, "initial"], "left")
+    counted = join_on(cells, table_counts, cell, "left")
     return (
         join_on(counted, database_counts, DATABASE, "left")
         .groupBy("request_id", RUN)

@@ -10,14 +10,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywalk.functions.text import without_spaces
 from tallywalk.plans.catalog.descriptions import MISSING
 from tallywalk.plans.catalog.inventory import with_fallback, yes_or_no
 from tallywalk.sinks.managed import Table, scratch_database
-from tallywalk.sources.crawls import RUN, TABLE, Crawls, run_starts
+from tallywalk.sources.crawls import RUN, TABLE, Crawls, join_by_table, run_starts
 
 NAME = (*TABLE, "col_name")
 
@@ -49,20 +49,9 @@ def matching_any_label(rows: DataFrame) -> DataFrame:
     return rows.where(reduce(or_, label_matches().values()))
 
 
-def numbered_columns(column_listing: DataFrame) -> DataFrame:
-    """The distinct listed columns, numbered 1, 2, 3 within each table as ``column_order_id``."""
-    number = F.row_number().over(Window.partitionBy(*TABLE).orderBy("pos"))
-    return column_listing.distinct().select(*NAME, number.alias("column_order_id"))
-
-
-def counted_lines(descriptions: DataFrame) -> DataFrame:
-    """How many of a description's lines have each combination of name, type and comment."""
-    return descriptions.groupBy(*NAME, "data_type", "comment").agg(F.count_distinct("pos").alias("n_lines"))
-
-
 def unmatched_lines(descriptions: DataFrame, column_listing: DataFrame) -> DataFrame:
     """The lines whose name is none of their table's listed columns."""
-    return descriptions.join(column_listing, list(NAME), "left_anti")
+    return join_by_table(descriptions, column_listing, "left_anti", NAME)
 
 
 def first_label_matches(lines: DataFrame) -> DataFrame:
@@ -76,28 +65,25 @@ def attributes_by_pattern(crawls: Crawls) -> DataFrame:
     lines = unmatched_lines(matching_any_label(crawls.table_descriptions), matching_any_label(crawls.column_listing))
     with_columns = crawls.column_listing.select(*TABLE).distinct().withColumn("has_columns", F.lit(True))
     values = {name: F.coalesce(name, F.lit(MISSING)) for name in LABEL_PATTERNS}
-    return (
-        crawls.listed_tables()
-        .join(with_columns, list(TABLE), "left")
-        .join(first_label_matches(lines), list(TABLE), "left")
-        .select(*TABLE, *with_fallback(values, F.col("has_columns")))
-    )
+    tables = join_by_table(crawls.listed_tables(), with_columns, "left")
+    attributes = with_fallback(values, F.col("has_columns"))
+    return join_by_table(tables, first_label_matches(lines), "left").select(*TABLE, *attributes)
 
 
 def columns_by_name(crawls: Crawls) -> DataFrame:
-    """The column inventory by name: a column described twice alike is taken for a partition column."""
+    """The column inventory by name: a column described twice alike is taken for a partition column.
+
+    Both sides are gathered per table, which is their only shuffle; names are matched within it.
+    """
+    line = F.struct("pos", "col_name", "data_type", "comment")
+    described = crawls.table_descriptions.groupBy(*TABLE).agg(F.collect_set(line).alias("lines"))
+    same_name = F.filter("lines", lambda candidate: candidate["col_name"] == F.col("column_name"))
     return (
-        numbered_columns(crawls.column_listing)
-        .join(counted_lines(crawls.table_descriptions), list(NAME))
-        .select(
-            *TABLE,
-            F.col("col_name").alias("column_name"),
-            "column_order_id",
-            "data_type",
-            "comment",
-            yes_or_no(F.col("n_lines") > 1).alias("partition_column_ind"),
-            "n_lines",
-        )
+        join_by_table(crawls.listed_names(), described)
+        .select(*TABLE, "lines", F.posexplode("names").alias("index", "column_name"))
+        .select(*TABLE, "column_name", (F.col("index") + 1).alias("column_order_id"), F.inline(same_name))
+        .groupBy(*TABLE, "column_name", "column_order_id", "data_type", "comment")
+        .agg(yes_or_no(F.count("*") > 1).alias("partition_column_ind"), F.count("*").alias("n_lines"))
     )
 
 
@@ -110,12 +96,12 @@ def with_column_ids(columns: DataFrame, first_id: int = 1) -> DataFrame:
     return ordered.select((F.monotonically_increasing_id() + first_id).alias("column_id"), "*")
 
 
-def append_column_list(stored: Table, column_listing: DataFrame, run_ms: int) -> None:
-    """Append one run's numbered columns under new ids, unless the table has that run."""
-    last_id, has_run = stored.read().agg(F.max("column_id"), F.bool_or(F.col(RUN) == run_ms)).first()
-    if not has_run:
-        columns = numbered_columns(column_listing.where(F.col(RUN) == run_ms))
-        stored.append(with_column_ids(columns, (last_id or 0) + 1))
+def append_column_lists(stored: Table, crawls: Crawls) -> None:
+    """Append the numbered columns of each run that the table lacks, under new ids."""
+    columns, known = crawls.listed_columns(), run_starts(stored.read())
+    for run_ms in run_starts(crawls.column_listing.where(~F.col(RUN).isin(known))):
+        last_id = stored.read().agg(F.max("column_id")).first()[0] or 0
+        stored.append(with_column_ids(columns.where(F.col(RUN) == run_ms), last_id + 1))
 
 
 def table_attributes_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +116,6 @@ def columns_by_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_list_sorted_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each crawl's numbered columns, sorted, to one emptied table, and read it back."""
-    listing = Crawls.read(spark, data_dir).column_listing
     stored = Table(spark, scratch_database(spark, "inventory"), "column_list", COLUMN_LIST_SCHEMA).reset()
-    for run_ms in run_starts(listing):
-        append_column_list(stored, listing, run_ms)
+    append_column_lists(stored, Crawls.read(spark, data_dir))
     return stored.read()

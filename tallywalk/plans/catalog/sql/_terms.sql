@@ -9,6 +9,10 @@ listed_columns AS (
          CAST(row_number() OVER (PARTITION BY run_ms, owner, table_name ORDER BY pos) AS INTEGER) AS column_order_id
   FROM (SELECT DISTINCT * FROM column_listing)
 ),
+listed_sequences AS (
+  SELECT run_ms, owner, table_name, list(col_name ORDER BY column_order_id) AS listed_names
+  FROM listed_columns GROUP BY ALL
+),
 description_lines AS (
   SELECT DISTINCT * FROM table_descriptions
 ),

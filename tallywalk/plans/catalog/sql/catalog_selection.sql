@@ -5,6 +5,7 @@ SELECT request_id, run_ms,
 FROM (
   SELECT *, coalesce(db_name, 'N.A.') IN ('N.A.', owner) AS is_chosen,
          string_split(coalesce(table_initials, 'N.A.'), ',') AS pieces
-  FROM inventory_requests, (SELECT * FROM (SELECT DISTINCT * FROM db_listing) LEFT JOIN listed_tables USING (run_ms, owner))
+  FROM inventory_requests,
+       (SELECT * FROM (SELECT DISTINCT * FROM db_listing) LEFT JOIN listed_tables USING (run_ms, owner))
 )
 GROUP BY ALL

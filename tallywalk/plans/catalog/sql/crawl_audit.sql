@@ -1,7 +1,7 @@
 SELECT *, 'not_described' AS problem FROM listed_tables ANTI JOIN table_descriptions USING (run_ms, owner, table_name)
 UNION
 SELECT run_ms, owner, table_name, 'not_listed'
-FROM (SELECT run_ms, owner, table_name FROM column_listing UNION SELECT run_ms, owner, table_name FROM table_descriptions)
+FROM (SELECT run_ms, owner, table_name FROM column_listing UNION SELECT run_ms, owner, table_name FROM described)
 ANTI JOIN table_listing USING (run_ms, owner, table_name)
 WHERE owner <> ''
 UNION
@@ -9,9 +9,8 @@ SELECT run_ms, owner, table_name, 'no_details' FROM described WHERE detail IS NU
 UNION
 SELECT run_ms, owner, table_name, 'columns_differ'
 FROM described
-LEFT JOIN (SELECT run_ms, owner, table_name, list(col_name ORDER BY column_order_id) AS listed FROM listed_columns GROUP BY ALL)
-  USING (run_ms, owner, table_name)
-WHERE names IS DISTINCT FROM listed AND owner <> ''
+LEFT JOIN listed_sequences USING (run_ms, owner, table_name)
+WHERE names IS DISTINCT FROM listed_names AND owner <> ''
 UNION
 SELECT run_ms, owner, table_name, 'saved_twice'
 FROM (

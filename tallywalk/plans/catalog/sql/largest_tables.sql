@@ -5,7 +5,8 @@ WITH sized AS (
   FROM details WHERE label = 'Statistics' AND regexp_matches(value, '^[0-9]{1,18} bytes')
 )
 SELECT s.run_ms, s.owner,
-       CAST(row_number() OVER (PARTITION BY s.run_ms, s.owner ORDER BY s.size_bytes DESC, s.table_name) AS INTEGER) AS place,
+       CAST(row_number() OVER (
+         PARTITION BY s.run_ms, s.owner ORDER BY s.size_bytes DESC, s.table_name) AS INTEGER) AS place,
        s.table_name, s.size_bytes, s.n_rows, s.size_bytes - p.size_bytes AS growth_bytes
 FROM sized s
 JOIN described_runs r USING (run_ms)

@@ -2,7 +2,8 @@ SELECT run_ms, owner, table_name,
        concat(
          'CREATE TABLE `', replace(owner, '`', '``'), '`.`', replace(table_name, '`', '``'), '` (', definitions, ')',
          ' USING ' || detail['Provider'],
-         ' PARTITIONED BY (' || array_to_string(['`' || replace(name, '`', '``') || '`' FOR name IN partition_names], ', ') || ')',
+         ' PARTITIONED BY (' || array_to_string(
+           ['`' || replace(name, '`', '``') || '`' FOR name IN partition_names], ', ') || ')',
          CASE WHEN detail['Type'] = 'EXTERNAL'
               THEN ' LOCATION ''' || replace(replace(detail['Location'], '\', '\\'), '''', '\''') || '''' END
        ) AS ddl

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallywalk.functions.text import without_spaces
 from tallywalk.plans.catalog.descriptions import column_rows, describe, detail_or_missing, length_of, read_descriptions
-from tallywalk.plans.catalog.export import INTAKE_SELECTION, Inventory
+from tallywalk.plans.catalog.export import INTAKE_SELECTION, export_and_read_back
 from tallywalk.plans.catalog.inventory import (
     ALL_TABLES,
     ATTRIBUTE_LABELS,
@@ -23,17 +23,14 @@ from tallywalk.plans.catalog.inventory import (
 )
 from tallywalk.plans.catalog.name_matching import (
     NAME,
-    counted_lines,
     first_label_matches,
     matching_any_label,
-    numbered_columns,
     unmatched_lines,
     with_column_ids,
 )
-from tallywalk.session import map_concurrently
 from tallywalk.sinks.csv_files import read_export, write_export
 from tallywalk.sinks.managed import Table, scratch_database
-from tallywalk.sources.crawls import CRAWL_TABLES, RUN, TABLE, Crawls, Selection, run_starts
+from tallywalk.sources.crawls import CRAWL_TABLES, RUN, TABLE, Crawls, Selection, join_by_table, run_starts
 from tallywalk.workspace import materialize, new_folder
 
 TABLE_LIST_SCHEMA = "run_ms bigint, owner string, table_name string"
@@ -72,7 +69,7 @@ def column_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description lines of the listed tables."""
     crawls = Crawls.read(spark, data_dir)
-    return crawls.table_descriptions.distinct().join(crawls.listed_tables(), list(TABLE), "left_semi")
+    return join_by_table(crawls.table_descriptions.distinct(), crawls.listed_tables(), "left_semi")
 
 
 def saved_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +88,7 @@ def crawled_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed columns numbered from 1 without gaps."""
-    return numbered_columns(Crawls.read(spark, data_dir).column_listing)
+    return Crawls.read(spark, data_dir).listed_columns()
 
 
 def column_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +99,8 @@ def column_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description line with the number of the listed column of its name, if there is one."""
     lines = read_descriptions(spark, data_dir).distinct()
-    return lines.join(column_positions(spark, data_dir), list(NAME), "left").select(*lines.columns, "column_order_id")
+    matched = join_by_table(lines, column_positions(spark, data_dir), "left", NAME)
+    return matched.select(*lines.columns, "column_order_id")
 
 
 def lines_naming_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +111,14 @@ def lines_naming_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_naming_no_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description lines among which name matching looks for attributes."""
     crawls = Crawls.read(spark, data_dir)
-    return unmatched_lines(crawls.table_descriptions, crawls.column_listing).select(*crawls.table_descriptions.columns).distinct()
+    lines = crawls.table_descriptions
+    return unmatched_lines(lines.distinct(), crawls.column_listing).select(*lines.columns)
 
 
 def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each description has the same name, type and comment."""
-    return counted_lines(read_descriptions(spark, data_dir))
+    lines = read_descriptions(spark, data_dir).groupBy(*NAME, "data_type", "comment")
+    return lines.agg(F.count_distinct("pos").alias("n_lines"))
 
 
 def repeated_line_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +128,14 @@ def repeated_line_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lower_cased_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name that occurs in a description, with its lower-cased form."""
-    return read_descriptions(spark, data_dir).select("col_name").distinct().withColumn("lower_label", F.lower("col_name"))
+    labels = read_descriptions(spark, data_dir).select("col_name").distinct()
+    return labels.withColumn("lower_label", F.lower("col_name"))
 
 
 def compact_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same names without spaces too, as most label patterns see them."""
-    return lower_cased_labels(spark, data_dir).select("col_name", without_spaces(F.col("lower_label")).alias("compact_label"))
+    labels = lower_cased_labels(spark, data_dir)
+    return labels.select("col_name", without_spaces(F.col("lower_label")).alias("compact_label"))
 
 
 def lines_matching_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +157,8 @@ def described_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def columnless_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The placeholder rows that the inventory has for listed tables without columns."""
     crawls = Crawls.read(spark, data_dir)
-    return table_inventory(table_records(crawls.listed_tables(), crawls.table_descriptions).where(length_of("columns") == 0))
+    records = table_records(crawls.listed_tables(), crawls.table_descriptions)
+    return table_inventory(records.where(length_of("columns") == 0))
 
 
 def partition_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +204,4 @@ def exported_table_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exported_table_inventories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each crawl's table inventory under its own start time, and read all folders back."""
-    crawls, inventory = Crawls.read(spark, data_dir), Inventory(spark, new_folder(spark, "exports"))
-    tables = materialize(table_inventory(table_records(crawls.listed_tables(), crawls.table_descriptions)))
-    runs = run_starts(crawls.table_listing)
-    map_concurrently(spark, lambda run_ms: inventory.export(tables.where(F.col(RUN) == run_ms).drop(RUN), run_ms, ALL_TABLES), runs)
-    return inventory.read_exports(ALL_TABLES, runs)
+    return export_and_read_back(Crawls.read(spark, data_dir), ALL_TABLES, new_folder(spark, "exports"))

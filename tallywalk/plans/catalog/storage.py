@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywalk.operators.joins import broadcast_if_small, join_on, tiled_join
+from tallywalk.operators.joins import join_on, tiled_join
 from tallywalk.operators.windows import top_per_group
 from tallywalk.plans.catalog.changes import in_neighbouring_run
 from tallywalk.plans.catalog.descriptions import (
@@ -18,7 +18,7 @@ from tallywalk.plans.catalog.descriptions import (
     length_of,
     read_descriptions,
 )
-from tallywalk.sources.crawls import DATABASE, RUN, TABLE, run_starts
+from tallywalk.sources.crawls import DATABASE, RUN, TABLE, run_starts, table_id, with_run_total
 from tallywalk.workspace import materialize
 
 PROPERTY_LABELS = ("Table Properties", "Storage Properties")
@@ -91,26 +91,27 @@ def property_pairs(descriptions: DataFrame) -> DataFrame:
 def count_partition_layouts(descriptions: DataFrame) -> DataFrame:
     """Per run, how many tables and databases use each sequence of partition columns."""
     parts = F.transform("partitions", lambda line: F.concat_ws(" ", F.lower(line["col_name"]), line["data_type"]))
-    layouts = materialize(
+    layouts = (
         describe(descriptions)
         .where((length_of("columns") > 0) & ~is_view())
         .groupBy(RUN, F.array_join(parts, ", ").alias("layout"))
         .agg(F.count("*").alias("n_tables"), F.count_distinct("owner").alias("n_databases"))
     )
-    totals = layouts.groupBy(RUN).agg(F.sum("n_tables").alias("n_total"))
-    shares = join_on(layouts, broadcast_if_small(totals), [RUN]).withColumn("share", F.col("n_tables") / F.col("n_total"))
-    return shares.drop("n_total")
+    return with_run_total(layouts, "n_tables").withColumn("share", F.col("n_tables") / F.col("n_total")).drop("n_total")
 
 
 def _table_paths(descriptions: DataFrame) -> DataFrame:
-    path = F.rtrim(detail("Location"), F.lit("/"))
-    return materialize(describe_details(descriptions, "Location").select(*TABLE, path.alias("path")).where(F.col("path") != ""))
+    """Each ``table`` that has a location, with that as ``path``, less any trailing slashes."""
+    path = F.rtrim(detail("Location"), F.lit("/")).alias("path")
+    paths = describe_details(descriptions, "Location").select(RUN, table_id().alias("table"), path)
+    return paths.where(F.col("path") != "")
 
 
 def _enclosing_paths() -> Column:
     """A row for the table's own ``path`` and for each folder above it."""
-    depths = F.sequence(F.lit(1), F.regexp_count("path", F.lit("/")) + 1)
-    return F.explode(F.transform(depths, lambda depth: F.call_function("substring_index", F.col("path"), F.lit("/"), depth)))
+    path, slash = F.col("path"), F.lit("/")
+    depths = F.sequence(F.lit(1), F.regexp_count(path, slash) + 1)
+    return F.explode(F.transform(depths, lambda depth: F.call_function("substring_index", path, slash, depth)))
 
 
 def find_overlaps(descriptions: DataFrame) -> DataFrame:
@@ -119,27 +120,23 @@ def find_overlaps(descriptions: DataFrame) -> DataFrame:
     Each table looks up the few folders above it, so only real overlaps are ever formed. A
     folder that n tables share has n(n-1)/2 of them; `find_folders_at_risk` has one row instead.
     """
-    paths = _table_paths(descriptions)
-    outer = paths.toDF(RUN, "outer_owner", "outer_table", "outer_path")
-    inner = paths.withColumn("outer_path", _enclosing_paths()).withColumnsRenamed({"owner": "inner_owner", "table_name": "inner_table"})
-    occupied = outer.select(RUN, "outer_path").distinct()
-    inner = materialize(join_on(inner, occupied, [RUN, "outer_path"], "left_semi"))
+    paths, folder = materialize(_table_paths(descriptions)), [RUN, "outer_path"]
+    outer = paths.toDF(RUN, "outer", "outer_path")
+    inner = paths.withColumnRenamed("table", "inner").withColumn("outer_path", _enclosing_paths())
+    inner = materialize(join_on(inner, outer.select(*folder).distinct(), folder, "left_semi"))
     is_same = F.col("path") == F.col("outer_path")
-    outer_is_smaller = F.struct(F.col("outer_owner").alias("o"), F.col("outer_table").alias("t")) < F.struct(
-        F.col("inner_owner").alias("o"), F.col("inner_table").alias("t")
-    )
-    relation = F.when(is_same, "same").otherwise("inside").alias("relation")
     return (
-        tiled_join(outer, inner, [RUN, "outer_path"])
-        .where(~is_same | outer_is_smaller)
-        .select(RUN, "outer_owner", "outer_table", "inner_owner", "inner_table", relation, "outer_path")
+        tiled_join(outer, inner, folder)
+        .where(~is_same | (F.col("outer") < F.col("inner")))
+        .select(RUN, "outer.*", "inner.*", F.when(is_same, "same").otherwise("inside"), "outer_path")
+        .toDF(RUN, "outer_owner", "outer_table", "inner_owner", "inner_table", "relation", "outer_path")
     )
 
 
 def find_folders_at_risk(descriptions: DataFrame) -> DataFrame:
     """Table folders that hold other tables' data too, with the numbers of tables at and below them."""
     is_same = F.col("path") == F.col("folder")
-    first = F.min(F.when(is_same, F.struct("owner", "table_name")))
+    first = F.min(F.when(is_same, F.col("table")))
     return (
         _table_paths(descriptions)
         .withColumn("folder", _enclosing_paths())

@@ -47,7 +47,8 @@ def suggest_families(columns: DataFrame, habits: DataFrame) -> DataFrame:
     return (
         join_on(columns.withColumn("clue", _clues()), habits, ["clue"], "left")
         .groupBy(*columns.columns)
-        .agg(best["suggested_family"].alias("suggested_family"), F.coalesce(best["confidence"], F.lit(0.0)).alias("confidence"))
+        .agg(best["suggested_family"].alias("suggested_family"), best["confidence"].alias("confidence"))
+        .fillna(0.0, "confidence")
     )
 
 

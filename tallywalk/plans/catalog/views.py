@@ -36,7 +36,8 @@ def view_sources(descriptions: DataFrame) -> DataFrame:
         describe_details(descriptions, VIEW_TEXT)
         .withColumn("text", detail(VIEW_TEXT))
         .where(F.col("text").isNotNull())
-        .select(RUN, object_name().alias("view_name"), F.explode_outer(F.transform(names, qualified)).alias("source_name"))
+        .withColumn("source_name", F.explode_outer(F.transform(names, qualified)))
+        .select(RUN, object_name().alias("view_name"), "source_name")
         .distinct()
     )
 
@@ -48,7 +49,8 @@ def _edges(sources: DataFrame) -> DataFrame:
 def find_broken(crawls: Crawls) -> DataFrame:
     """Views that read an object which their run does not list, with the last earlier run that did."""
     reads = _edges(view_sources(crawls.table_descriptions)).toDF(*VIEW, "missing_name")
-    sightings = crawls.listed_tables().groupBy(object_name().alias("missing_name")).agg(F.collect_set(RUN).alias("runs"))
+    listed = crawls.table_listing.where(F.col("owner") != "")
+    sightings = listed.groupBy(object_name().alias("missing_name")).agg(F.collect_set(RUN).alias("runs"))
     last_seen = F.array_max(F.filter("runs", lambda run_ms: run_ms < F.col(RUN)))
     return (
         join_on(reads, sightings, ["missing_name"], "left")
@@ -82,7 +84,11 @@ def count_dependents(descriptions: DataFrame) -> DataFrame:
         shortest_paths(_edges(view_sources(descriptions)), [RUN])
         .where(F.col("src") != F.col("dst"))
         .groupBy(RUN, F.col("dst").alias("source_name"))
-        .agg(F.count_if(depth == 1).alias("n_direct"), F.count("*").alias("n_dependent"), F.max(depth).alias("max_depth"))
+        .agg(
+            F.count_if(depth == 1).alias("n_direct"),
+            F.count("*").alias("n_dependent"),
+            F.max(depth).alias("max_depth"),
+        )
     )
 
 

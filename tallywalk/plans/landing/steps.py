@@ -34,7 +34,8 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the customer table and add the placeholder to which rows without a customer can point."""
-    return _empty(spark, "customer").append(read_entity_sources(spark, data_dir)["customer"]).append_values(*UNKNOWN_CUSTOMER).read()
+    customers = _empty(spark, "customer").append(read_entity_sources(spark, data_dir)["customer"])
+    return customers.append_values(*UNKNOWN_CUSTOMER).read()
 
 
 def load_organizations(spark: SparkSession, data_dir: str) -> DataFrame:

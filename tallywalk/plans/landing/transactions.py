@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywalk.functions.text import literal
 from tallywalk.session import map_concurrently
 from tallywalk.sinks.managed import Table, scratch_database
 from tallywalk.sources.tables import read_table
@@ -20,7 +19,9 @@ from tallywalk.sources.transaction_files import (
 )
 from tallywalk.workspace import bounded_values, new_folder
 
-TRANSACTION_COLUMNS = f"transaction_id int, transaction_name string, transaction_desc string, transaction_cd varchar({CODE_LENGTH})"
+TRANSACTION_COLUMNS = (
+    f"transaction_id int, transaction_name string, transaction_desc string, transaction_cd varchar({CODE_LENGTH})"
+)
 QUARANTINE_COLUMNS = "line_id bigint, line string, problem string"
 MAX_PERIODS = 100_000
 
@@ -46,20 +47,20 @@ class TransactionStore:
             F.length("transaction_cd") > CODE_LENGTH, "transaction_cd"
         )
         rows = with_transaction_fields(lines).withColumn("problem", problem)
-        is_sound = F.col("problem").isNull()
-        outputs = [(self.accepted.create(), is_sound), (self.rejected.create(), ~is_sound)]
-        coverage = rows.groupBy(PERIOD).agg(F.array(*(F.bool_or(belongs) for _, belongs in outputs)).alias("has_rows"))
-        periods = bounded_values(coverage.select(F.struct(F.col(PERIOD).cast("string"), "has_rows")), MAX_PERIODS, "periods")
-
-        def replace(number: int) -> None:
-            table, belongs = outputs[number]
-            table.overwrite(rows.where(belongs).select(*table.read().columns).hint("rebalance", PERIOD))
+        rows = rows.withColumn("is_sound", F.col("problem").isNull())
+        outcomes = rows.select(F.struct(F.col(PERIOD).cast("string"), "is_sound")).distinct()
+        found = set(map(tuple, bounded_values(outcomes, 2 * MAX_PERIODS, "periods")))
+        tables = {True: self.accepted.create(), False: self.rejected.create()}
+
+        def replace(is_sound: bool) -> None:
+            table = tables[is_sound]
+            own_rows = rows.where(F.col("is_sound") == is_sound).select(*table.read().columns)
+            table.overwrite(own_rows.hint("rebalance", PERIOD))
             # An overwrite only replaces the periods that it has rows for.
-            for period in (period for period, has_rows in periods if not has_rows[number]):
-                value = "NULL" if period is None else literal(period)
-                self.spark.sql(f"ALTER TABLE {table.full_name} DROP IF EXISTS PARTITION ({PERIOD} = {value})")
+            for period in {period for period, _ in found if (period, is_sound) not in found}:
+                table.drop_partition(period)
 
-        map_concurrently(self.spark, replace, range(len(outputs)))
+        map_concurrently(self.spark, replace, tables)
 
     def summary(self) -> DataFrame:
         """Per period, the stored rows and their ids, and the rejected lines."""

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from tallywalk.operators.joins import join_on
 from tallywalk.operators.windows import last_days, top_per_group
-from tallywalk.plans.series.model import AMOUNT, DATE, DAY, FRAME, SERIES, daily_totals, month_start, read_amounts, usable
+from tallywalk.plans.series.model import (
+    AMOUNT,
+    DATE,
+    DAY,
+    FRAME,
+    SERIES,
+    daily_totals,
+    month_start,
+    read_amounts,
+    usable,
+)
 
 COUNTRY = "country_cd"
 HALF_A_CENT = 0.005
@@ -22,8 +32,14 @@ def _series_sums(amounts: DataFrame, days: int) -> DataFrame:
 
 def peak_windows(amounts: DataFrame, places: int = 3, days: int = FRAME) -> DataFrame:
     """Per country, the functions with the highest trailing sum, and the first date they reached it."""
-    peak = F.min(F.struct((-F.round("series_amt", 2)).alias("negated"), DATE))
-    peaks = _series_sums(amounts, days).groupBy(*SERIES).agg(peak[DATE].alias("peak_date"), (0 - peak["negated"]).alias("peak_amt"))
+    # The first rounding removes the noise of adding doubles, which could tip a half cent.
+    rounded = F.round(F.round("series_amt", 7), 2)
+    peak = F.min(F.struct((-rounded).alias("negated"), DATE))
+    peaks = (
+        _series_sums(amounts, days)
+        .groupBy(*SERIES)
+        .agg(peak[DATE].alias("peak_date"), (0 - peak["negated"]).alias("peak_amt"))
+    )
     ranked = top_per_group(peaks, [COUNTRY], [F.desc("peak_amt"), "func_id"], places)
     return ranked.select(COUNTRY, "place", "func_id", "peak_date", "peak_amt")
 

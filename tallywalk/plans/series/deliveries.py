@@ -9,7 +9,15 @@ from tallywalk.operators.slicing import plan_slicing
 from tallywalk.operators.windows import trailing_rows
 from tallywalk.plans.series.model import AMOUNT, DATE, PRECEDING, ROW, SERIES, read_amounts, rows_near
 from tallywalk.sinks.managed import Table, scratch_database
-from tallywalk.sources.series_files import FILE_SCHEMA, LINE, data_rows, is_data_line, is_known_header, read_lines, with_fields
+from tallywalk.sources.series_files import (
+    FILE_SCHEMA,
+    LINE,
+    data_rows,
+    is_data_line,
+    is_known_header,
+    read_lines,
+    with_fields,
+)
 from tallywalk.sources.tables import table_path
 from tallywalk.workspace import materialize
 
@@ -32,15 +40,19 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_lines(lines: DataFrame, database: str) -> tuple[Table, Table]:
+def load_lines(lines: DataFrame, database: str, folder: str | None = None) -> tuple[Table, Table]:
     """Add sound lines to ``series_rows`` and the others, with their text, to ``series_quarantine``.
 
     Each table takes only the lines it lacks, so a load can be repeated or resumed at any point.
+    With a ``folder`` the tables are external, and outlive a catalog that ends with the session.
     """
-    spark = lines.sparkSession
     position = ", ".join(f"{name} {dict(lines.dtypes)[name]}" for name in LINE)
-    accepted = Table(spark, database, "series_rows", f"{position}, {FILE_SCHEMA}")
-    rejected = Table(spark, database, "series_quarantine", f"{position}, {FILE_SCHEMA}, problem string, line string")
+
+    def declared(name: str, columns: str) -> Table:
+        return Table(lines.sparkSession, database, name, columns, location=folder and f"{folder}/{name}")
+
+    accepted = declared("series_rows", f"{position}, {FILE_SCHEMA}")
+    rejected = declared("series_quarantine", f"{position}, {FILE_SCHEMA}, problem string, line string")
     is_sound = F.col("problem").isNull()
     rows = materialize(data_rows(lines).withColumn("line", F.when(~is_sound, F.col("line"))))
     for table, belongs in ((accepted, is_sound), (rejected, ~is_sound)):

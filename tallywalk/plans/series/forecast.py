@@ -18,52 +18,67 @@ from tallywalk.workspace import materialize, new_folder
 
 FIRST_FORECAST_DAY = "2024-10-01"
 RECENT_TOTALS = 7
-MAX_LOG_RATIO = 1.0
-N_FEATURES = RECENT_TOTALS + 7 + 12
+MAX_RATIO = 2.5
+COUNT_BITS = RECENT_TOTALS.bit_length()
+FEATURES = [f"feature_{i}" for i in range(RECENT_TOTALS + 7 + 12)]
 
 
 def _log_ratio(amount: Column) -> Column:
     """An amount relative to the level, clipped so that spikes weigh little; null if the signs differ."""
-    log_ratio = F.log(F.try_divide(amount, F.col("level")))
-    return F.when(F.abs(log_ratio) > MAX_LOG_RATIO, F.signum(log_ratio) * MAX_LOG_RATIO).otherwise(log_ratio)
+    ratio = F.try_divide(amount, F.col("level"))
+    return F.when(ratio > 0, F.log(F.greatest(F.lit(1 / MAX_RATIO), F.least(ratio, F.lit(MAX_RATIO)))))
+
+
+def _contrasts(period: str, n_periods: int) -> list[Column]:
+    """For each weekday or month: whether it is the day's own, less its share among the recent totals."""
+    own, recent = F.col(period), F.col(f"recent_{period}")
+    return [
+        (F.shiftright(own, COUNT_BITS * i) % 2**COUNT_BITS)
+        - (F.shiftright(recent, COUNT_BITS * i) % 2**COUNT_BITS) / F.size("recent")
+        for i in range(n_periods)
+    ]
 
 
 def _examples(totals: DataFrame) -> DataFrame:
-    """Each total that has a full frame before it, with features drawn from earlier totals alone."""
+    """Each total that has a full frame before it, with ``FEATURES`` drawn from earlier totals alone."""
     by_date = Window.partitionBy(*SERIES).orderBy(DATE)
     recent_rows, recent = by_date.rowsBetween(-RECENT_TOTALS, -1), F.col("recent")
-    calendar = [F.weekday(DATE) == day for day in range(7)] + [F.month(DATE) == month for month in range(1, 13)]
-    contrasts = [flag.cast("double") - F.avg(flag.cast("double")).over(recent_rows) for flag in calendar]
-    lags = [F.coalesce(_log_ratio(F.try_element_at(recent, F.lit(-i))), F.lit(0.0)) for i in range(1, RECENT_TOTALS + 1)]
+    # A period is a 1 in its own few bits of a long, so that one sum counts all periods of a frame.
+    periods = {"weekday": F.weekday(DATE), "month": F.month(DATE) - 1}
+    periods = {name: F.pow(2**COUNT_BITS, index).cast("long") for name, index in periods.items()}
+    lags = [_log_ratio(F.get(recent, F.size(recent) - age)) for age in range(1, RECENT_TOTALS + 1)]
+    features = [*(F.coalesce(lag, F.lit(0.0)) for lag in lags), *_contrasts("weekday", 7), *_contrasts("month", 12)]
     return (
-        totals.select(
+        totals.withColumns(periods)
+        .select(
             *DAY,
+            *periods,
             F.col("day_amt").alias("actual_amt"),
             F.avg("day_amt").over(by_date.rowsBetween(-FRAME, -1)).alias("baseline_amt"),
             F.collect_list("day_amt").over(recent_rows).alias("recent"),
-            F.array(*contrasts).alias("contrasts"),
+            *(F.sum(name).over(recent_rows).alias(f"recent_{name}") for name in periods),
         )
         .where(F.size(recent) >= FRAME)
         .withColumn("level", F.sort_array(recent)[F.shiftright(F.size(recent), 1)])
-        .withColumn("features", F.concat(F.array(*lags), "contrasts"))
-        .drop("recent", "contrasts")
+        .withColumns(dict(zip(FEATURES, features)))
     )
 
 
 def train_forecast(totals: DataFrame, model_path: str) -> None:
     """Fit the model to daily totals and save it at ``model_path``, which must be new."""
-    examples = _examples(totals).select("features", _log_ratio(F.col("actual_amt")).alias("label")).dropna()
+    label = _log_ratio(F.col("actual_amt"))
+    examples = _examples(totals).where(label.isNotNull()).select(*FEATURES, label.alias("label"))
     # One neutral example lets the model fall back to the plain median when there are no others.
-    neutral = totals.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), N_FEATURES), F.lit(0.0))
-    training = materialize(examples.union(neutral)).withColumn("features", array_to_vector("features"))
+    neutral = totals.sparkSession.range(1).select(*(F.lit(0.0).alias(name) for name in examples.columns))
+    training = materialize(examples.union(neutral)).withColumn("features", array_to_vector(F.array(*FEATURES)))
     LinearRegression(solver="normal", regParam=1e-3).fit(training).save(model_path)
 
 
 def forecast_totals(totals: DataFrame, model_path: str, first_day: str) -> DataFrame:
     """Forecast the totals from ``first_day`` on with a saved model, beside the five-row average."""
     model = LinearRegressionModel.load(model_path)
-    features = F.col("features")
-    log_ratio = sum((features[i] * float(w) for i, w in enumerate(model.coefficients)), F.lit(model.intercept))
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    log_ratio = sum(terms, F.lit(model.intercept))
     forecast = F.coalesce(finite_or_null(F.col("level") * F.exp(log_ratio)), F.lit(0.0))
     examples = _examples(totals).where(F.col(DATE) >= F.to_date(F.lit(first_day)))
     return examples.select(*DAY, "actual_amt", "baseline_amt", forecast.alias("forecast_amt"))

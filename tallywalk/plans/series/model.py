@@ -9,6 +9,7 @@ from tallywalk.functions.fields import is_finite
 from tallywalk.operators.joins import broadcast_if_small, join_on
 from tallywalk.operators.windows import rows_so_far
 from tallywalk.sources.tables import read_table
+from tallywalk.workspace import materialize
 
 SERIES = ("func_id", "country_cd")
 DATE = "year_month"
@@ -64,4 +65,5 @@ def rows_near(stored: DataFrame, new: DataFrame, before: int, after: int) -> Dat
         .withColumn("rows_until_new", F.min(F.when(has_new, start)).over(backwards) - end)
         .where((F.col("n_stored") > 0) & ((F.col("rows_until_new") < before) | (F.col("rows_since_new") < after)))
     )
-    return join_on(stored, broadcast_if_small(cells.select(*cell)), cell, "left_semi").drop("_month")
+    needed = broadcast_if_small(materialize(cells.select(*cell)))
+    return join_on(stored, needed, cell, "left_semi").drop("_month")

@@ -11,7 +11,7 @@ from tallywalk.functions.text import identifier
 from tallywalk.operators.slicing import IS_OVERLAP, SLICE, plan_slicing
 from tallywalk.operators.windows import rolling_sum_rows, slice_carries, trailing_rows
 from tallywalk.plans.series.model import AMOUNT, DATE, PRECEDING, ROW, ROW_ORDER, SERIES, read_amounts
-from tallywalk.sinks.csv_files import DIALECT
+from tallywalk.sinks.csv_files import DIALECT, replace_export
 from tallywalk.sources.series_files import DATE_FORMAT, LINE, data_rows, read_lines
 from tallywalk.sources.tables import read_table, table_path
 from tallywalk.workspace import materialize, new_folder
@@ -108,7 +108,7 @@ def numbered_report(amounts: DataFrame) -> DataFrame:
 
 def export_report(amounts: DataFrame, folder: str) -> None:
     """Replace ``folder`` with the numbered report. Files in name order hold it in report order."""
-    numbered_report(amounts).write.csv(folder, mode="overwrite", dateFormat=DATE_FORMAT, **DIALECT)
+    replace_export(numbered_report(amounts), folder, dateFormat=DATE_FORMAT)
 
 
 def read_report_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,18 @@ from tallywalk.functions.fields import finite_or_null
 from tallywalk.operators.slicing import plan_slicing
 from tallywalk.operators.smoothing import exponential_smoothing
 from tallywalk.operators.windows import trailing_rows
-from tallywalk.plans.series.model import AMOUNT, DATE, DAY, FRAME, PRECEDING, ROW, ROW_ORDER, SERIES, read_amounts, usable
+from tallywalk.plans.series.model import (
+    AMOUNT,
+    DATE,
+    DAY,
+    FRAME,
+    PRECEDING,
+    ROW,
+    ROW_ORDER,
+    SERIES,
+    read_amounts,
+    usable,
+)
 
 SPIKE_FACTOR = 5
 

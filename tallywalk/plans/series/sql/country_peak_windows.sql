@@ -1,5 +1,6 @@
 SELECT country_cd,
-       CAST(row_number() OVER (PARTITION BY country_cd ORDER BY peak_amt DESC, func_id NULLS FIRST) AS INTEGER) AS place,
+       CAST(row_number() OVER (
+         PARTITION BY country_cd ORDER BY peak_amt DESC, func_id NULLS FIRST) AS INTEGER) AS place,
        func_id, peak_date, peak_amt
 FROM (
   SELECT *

@@ -4,5 +4,6 @@ SELECT row_id, year_month, func_id, country_cd,
        sum(local_amt) OVER frame AS new_amt
 FROM (SELECT *, loaded_at >= TIMESTAMP '2024-12-01' AS is_new FROM series_amounts)
 WINDOW frame AS (PARTITION BY func_id, country_cd ORDER BY year_month NULLS FIRST, row_id ROWS 4 PRECEDING),
-       among_its_kind AS (PARTITION BY func_id, country_cd, is_new ORDER BY year_month NULLS FIRST, row_id ROWS 4 PRECEDING)
+       among_its_kind AS (
+         PARTITION BY func_id, country_cd, is_new ORDER BY year_month NULLS FIRST, row_id ROWS 4 PRECEDING)
 QUALIFY bool_or(is_new) OVER frame

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallywalk.operators.joins import join_on
-from tallywalk.workspace import unique_name
+from tallywalk.operators.joins import broadcast_if_small, join_on
+from tallywalk.workspace import exists, list_folder, materialize, unique_name
 
 _MARKER = "_SUCCESS"
 
@@ -49,47 +51,53 @@ class KeyedTable:
             changed = self._scan(changes)
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_step")))
             newest = changed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-            rows = join_on(rows, changed.select(*self.key), self.key, "left_anti").unionByName(newest)
+            replaced = broadcast_if_small(changed.select(*self.key))
+            rows = join_on(rows, replaced, self.key, "left_anti").unionByName(newest)
         return rows.where(~F.col("_deleted")).drop("_step", "_deleted")
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        return join_on(self.read(), keys.select(*self.key), self.key, "left_semi")
+        """The current rows whose key occurs in ``keys``. For few keys the table is not shuffled."""
+        if self.last_step() is None:
+            return self.read()
+        wanted = broadcast_if_small(materialize(keys.select(*self.key).distinct()))
+        return join_on(self.read(), wanted, self.key, "left_semi")
 
     def commit(self, step: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Upsert rows and delete keys as ``step``, unless the table has got that far already.
 
         No key may occur twice among the upserts and deletes together.
         """
-        if self.has_step(step):
+        folders = self._folders()
+        if folders and step <= folders[-1][0]:
             return
-        changes = upserts.select(*self._scan([]).columns[:-2]).withColumn("_deleted", F.lit(False))
+        changes = upserts.select(*self._schema.names[:-2]).withColumn("_deleted", F.lit(False))
         if deletes is not None:
             gone = deletes.select(*self.key).withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._write(changes, step, "changes")
-        if len(self._folders()) > self.snapshot_every:
+        if len(folders) >= self.snapshot_every:
             whole = self.read().sortWithinPartitions(*self.key)
             self._write(whole.withColumn("_deleted", F.lit(False)), step, "snapshot")
 
+    @cached_property
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.columns}, _step bigint, _deleted boolean")
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.columns}, _step bigint, _deleted boolean")
-        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
+        rows = self.spark.read.schema(self._schema).parquet(*paths)
+        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+        return rows if paths else rows.limit(0)
 
     def _write(self, rows: DataFrame, step: int, kind: str) -> None:
-        stored = rows.withColumn("_step", F.lit(step)).to(self._scan([]).schema)
+        stored = rows.withColumn("_step", F.lit(step)).to(self._schema)
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{unique_name(f'{step:020d}_{kind}')}")
 
     def _folders(self) -> list[tuple[int, str]]:
         """Step and path of the complete folders that make up the table, oldest first."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.path)
-        storage = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        names = [entry.getPath().getName() for entry in storage.listStatus(root)] if storage.exists(root) else []
         folders = []
-        for name in sorted((name for name in names if name[0].isdigit()), reverse=True):
-            if storage.exists(hadoop_path(f"{self.path}/{name}/{_MARKER}")):
+        for name in sorted(list_folder(self.spark, self.path), reverse=True):
+            if name[0].isdigit() and exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 step, kind, _ = name.split("_")
                 folders.append((int(step), f"{self.path}/{name}"))
                 if kind == "snapshot":

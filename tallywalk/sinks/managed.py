@@ -58,6 +58,12 @@ class Table:
         """Drop the table if it exists. An external table's files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
 
+    def drop_partition(self, *values: str | None) -> None:
+        """Drop the partition with these values of the partition columns, if it exists."""
+        pairs = zip(map(identifier, self.partition_by), ("NULL" if v is None else literal(v) for v in values))
+        partition = ", ".join(f"{column} = {value}" for column, value in pairs)
+        self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS PARTITION ({partition})")
+
     def reset(self) -> Table:
         """Leave the table empty and under the declared schema, whatever it was before."""
         self.drop()

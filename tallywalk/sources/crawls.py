@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywalk.operators.joins import broadcast_if_small
 from tallywalk.sources.tables import read_table, table_path
-from tallywalk.workspace import bounded_values
+from tallywalk.workspace import bounded_values, materialize
 
 RUN = "run_ms"
 DATABASE = (RUN, "owner")
@@ -76,17 +77,53 @@ class Crawls:
         """The tables and persistent views of each run. Temporary views have an empty owner."""
         return self.table_listing.where(F.col("owner") != "").select(*TABLE).distinct()
 
+    def listed_names(self) -> DataFrame:
+        """Per table, its listed column ``names`` in order, and whether any of their rows ``is_repeated``."""
+        distinct = F.collect_set(F.struct("pos", "col_name"))
+        return self.column_listing.groupBy(*TABLE).agg(
+            F.sort_array(distinct)["col_name"].alias("names"), (F.count("*") > F.size(distinct)).alias("is_repeated")
+        )
+
+    def listed_columns(self) -> DataFrame:
+        """The distinct listed columns, numbered 1, 2, 3 within each table as ``column_order_id``."""
+        columns = self.listed_names().select(*TABLE, F.posexplode("names").alias("index", "col_name"))
+        return columns.select(*TABLE, "col_name", (F.col("index") + 1).alias("column_order_id"))
+
     def visited_tables(self) -> DataFrame:
         """The listed tables of the databases that the run visited."""
         return self.listed_tables().join(self.db_listing, list(DATABASE), "left_semi")
 
 
+def table_id() -> Column:
+    """A table's database and name as one value, which sorts by database first."""
+    return F.struct("owner", "table_name")
+
+
+def join_by_table(left: DataFrame, right: DataFrame, how: str = "inner", keys: Sequence[str] = TABLE) -> DataFrame:
+    """Join two sides that both grow with the catalog.
+
+    Crawls compress so well that Spark, judging by file sizes, would broadcast millions of rows.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
+def with_run_total(counts: DataFrame, column: str) -> DataFrame:
+    """Add ``n_total``, the sum of ``column`` over the row's run, without gathering a run in one task."""
+    counts = materialize(counts)
+    totals = materialize(counts.groupBy(RUN).agg(F.sum(column).alias("n_total")))
+    return counts.join(broadcast_if_small(totals), RUN)
+
+
 def run_starts(rows: DataFrame) -> list[int]:
     """The runs that occur in ``rows``, oldest first."""
     return sorted(bounded_values(rows.select(RUN).distinct(), MAX_RUNS, "runs"))
 
 
+def run_array(runs: Sequence[int]) -> Column:
+    return F.lit(list(runs)).cast("array<bigint>")
+
+
 def neighbouring_run(runs: Sequence[int], offset: int) -> Column:
     """The run ``offset`` places after the row's own among ``runs``, or null if there is none."""
-    starts = F.lit(list(runs)).cast("array<bigint>")
+    starts = run_array(runs)
     return F.get(starts, (F.array_position(starts, F.col(RUN)) - 1 + offset).cast("int"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 import time
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.errors import PySparkException
@@ -63,7 +64,9 @@ def crawl_catalog(
     """
     run_ms = now_ms() if run_ms is None else run_ms
     folder = new_folder(spark, "crawl")
-    commands = {"table_descriptions": "DESCRIBE FORMATTED"} | ({"column_listing": "SHOW COLUMNS IN"} if list_columns else {})
+    commands = {"table_descriptions": "DESCRIBE FORMATTED"}
+    if list_columns:
+        commands["column_listing"] = "SHOW COLUMNS IN"
     databases = list_databases(spark, selection)
 
     def save(name: str, rows: Iterable[tuple]) -> None:
@@ -74,7 +77,7 @@ def crawl_catalog(
     with setting(spark, "spark.sql.debug.maxToStringFields", UNLIMITED_FIELDS):
         for chunk in _chunks(_walk(spark, databases, selection)):
             for name, command in commands.items():
-                answers = map_concurrently(spark, lambda table: _ask(spark, command, *table), chunk, threads)
+                answers = map_concurrently(spark, partial(_ask, spark, command), chunk, threads)
                 save(name, itertools.chain.from_iterable(answers))
             save("table_listing", ((*table, False) for table in chunk))
             saved = {*commands, "table_listing"}
@@ -98,12 +101,12 @@ def _chunks(tables: Iterator[tuple[str, str]]) -> Iterator[list[tuple[str, str]]
         yield chunk
 
 
-def _ask(spark: SparkSession, command: str, database: str, table: str) -> list[tuple]:
+def _ask(spark: SparkSession, command: str, table: tuple[str, str]) -> list[tuple]:
     try:
-        lines = spark.sql(f"{command} {identifier(database, table)}").collect()
+        lines = spark.sql(f"{command} {identifier(*table)}").collect()
     except PySparkException as error:
-        raise UnreadableTableError(f"Cannot describe {identifier(database, table)}: {error}") from error
-    return [(database, table, pos, *line) for pos, line in enumerate(lines)]
+        raise UnreadableTableError(f"Cannot describe {identifier(*table)}: {error}") from error
+    return [(*table, pos, *line) for pos, line in enumerate(lines)]
 
 
 def _as_frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:

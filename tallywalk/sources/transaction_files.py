@@ -48,8 +48,16 @@ class ExternalTransactions:
 
     @property
     def lines(self) -> Table:
-        columns = f"line string, {PERIOD} timestamp_ntz"
-        return Table(self.spark, self.database, f"{self.name}_lines", columns, [PERIOD], "text", {"lineSep": "\n"}, self.folder)
+        return Table(
+            self.spark,
+            self.database,
+            f"{self.name}_lines",
+            f"line string, {PERIOD} timestamp_ntz",
+            partition_by=[PERIOD],
+            provider="text",
+            options={"lineSep": "\n"},
+            location=self.folder,
+        )
 
     def declare(self) -> DataFrame:
         """Create what is missing, register every period folder there is, and return the typed rows."""

@@ -31,7 +31,7 @@ class DailyTotals(Upkeep):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_dated = F.col(DATE).isNotNull()
-        rows = materialize(with_fields(batch).select(*LINE, *DAY, AMOUNT, F.when(~is_dated, F.col("line")).alias("line")))
+        rows = materialize(with_fields(batch).withColumn("line", F.when(~is_dated, F.col("line"))).drop("problem"))
         self.quarantine.commit(batch_id, rows.where(~is_dated))
         days = (
             rows.where(is_dated)

@@ -36,7 +36,7 @@ class CurrentInventory(Upkeep):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = gather(batch).withColumn("runs", F.array(RUN))
-        stored = self.tables.matching(batch.select(*NAME).distinct()).select(F.col("last_run_ms").alias(RUN), *NAME, *STATE)
+        stored = self.tables.matching(batch).select(F.col("last_run_ms").alias(RUN), *NAME, *STATE)
 
         def merged(part: Column) -> Column:
             return F.array_distinct(F.flatten(F.collect_list(part)))

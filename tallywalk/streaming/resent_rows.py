@@ -40,14 +40,16 @@ class ResentRows(Upkeep):
             )
         )
         repeated = originals.where(F.col("n_rows") > 1).select(*CONTENT, F.col("row_id").alias("original_row_id"))
+        copies = join_on(rows, repeated, CONTENT).where(F.col("row_id") != F.col("original_row_id"))
         # Copies go first: a replay can only find them while the originals are as before the batch.
-        self.copies.commit(batch_id, join_on(rows, repeated, CONTENT).where(F.col("row_id") != F.col("original_row_id")))
+        self.copies.commit(batch_id, copies)
         self.originals.commit(batch_id, originals)
 
     def result(self) -> DataFrame:
-        originals = self.originals.read().withColumnsRenamed({"row_id": "original_row_id", "loaded_at": "first_loaded_at"})
+        renamed = {"row_id": "original_row_id", "loaded_at": "first_loaded_at"}
+        copies = join_on(self.copies.read(), self.originals.read().withColumnsRenamed(renamed), CONTENT)
         delay = (F.col("loaded_at") - F.col("first_loaded_at")).cast("interval second").cast("long")
-        return join_on(self.copies.read(), originals, CONTENT).select(*ROW, "original_row_id", delay.alias("delay_seconds"))
+        return copies.select(*ROW, "original_row_id", delay.alias("delay_seconds"))
 
 
 def stream_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:

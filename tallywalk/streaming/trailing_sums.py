@@ -31,28 +31,23 @@ class LatestSums(Upkeep):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(*SERIES).agg(F.count("*").alias("n_rows"))
         newest = top_per_group(batch, SERIES, [F.desc(column) for column in ROW_ORDER], FRAME)
+        arrived = newest.select(*SERIES, F.array(F.struct(*ROW_ORDER, AMOUNT)).alias("tail"))
         parts = (
             self.series.matching(counts)
             .select(*SERIES, "n_rows", "tail")
             .unionByName(counts, allowMissingColumns=True)
-            .unionByName(newest.select(*SERIES, F.array(F.struct(*ROW_ORDER, AMOUNT)).alias("tail")), allowMissingColumns=True)
+            .unionByName(arrived, allowMissingColumns=True)
         )
         last_rows = F.reverse(F.slice(F.sort_array(F.flatten(F.collect_list("tail")), asc=False), 1, FRAME))
-        tail, nothing = F.col("tail"), F.lit(None).cast("double")
-        total = F.aggregate(F.array_compact(tail[AMOUNT]), nothing, lambda so_far, amount: F.coalesce(so_far + amount, amount))
-        changed = (
-            parts.groupBy(*SERIES)
-            .agg(F.sum("n_rows").alias("n_rows"), last_rows.alias("tail"))
-            .withColumns(
-                {
-                    "last_row_id": F.element_at(tail, -1)["row_id"],
-                    "last_date": F.element_at(tail, -1)[DATE],
-                    "from_date": tail[0][DATE],
-                    "trailing_amt": total,
-                }
-            )
-        )
-        self.series.commit(batch_id, changed)
+        tail, amounts = F.col("tail"), F.array_compact(F.col("tail")[AMOUNT])
+        derived = {
+            "last_row_id": F.element_at(tail, -1)["row_id"],
+            "last_date": F.element_at(tail, -1)[DATE],
+            "from_date": tail[0][DATE],
+            "trailing_amt": F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0.0), lambda a, b: a + b)),
+        }
+        changed = parts.groupBy(*SERIES).agg(F.sum("n_rows").alias("n_rows"), last_rows.alias("tail"))
+        self.series.commit(batch_id, changed.withColumns(derived))
 
     def result(self) -> DataFrame:
         return self.series.read().drop("tail")
@@ -67,7 +62,8 @@ class SlidingSums(Upkeep):
 
     @property
     def windows(self) -> KeyedTable:
-        return self.table("windows", WINDOW, "func_id int, country_cd int, window_end date, n_rows bigint, trailing_amt double")
+        columns = "func_id int, country_cd int, window_end date, n_rows bigint, trailing_amt double"
+        return self.table("windows", WINDOW, columns)
 
     @property
     def late_rows(self) -> KeyedTable:
@@ -76,8 +72,8 @@ class SlidingSums(Upkeep):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.datediff(F.col("loaded_at").cast("date"), DATE) > MAX_DAYS_LATE
         self.late_rows.commit(batch_id, usable(batch).where(is_late))
-        days = materialize(daily_totals(batch.where(~is_late)))
-        increments = days.select(*SERIES, frame_ends(DATE, FRAME).alias("window_end"), "n_rows", F.col("day_amt").alias("trailing_amt"))
+        days = materialize(daily_totals(batch.where(~is_late)).withColumnRenamed("day_amt", "trailing_amt"))
+        increments = days.withColumn("window_end", frame_ends(DATE, FRAME)).drop(DATE)
         # The filter reaches the stored files, so closed windows are not read again.
         first_open = F.lit(days.agg(F.min(DATE).cast("string")).first()[0]).cast("date")
         stored = self.windows.matching(increments).where(F.col("window_end") >= first_open)
@@ -94,4 +90,5 @@ def stream_latest_trailing_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_five_day_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding five-day sums of the amounts read as a stream, without those that came too late."""
-    return SlidingSums(spark, new_folder(spark, "sliding_sums")).catch_up(stream_table(spark, data_dir, "series_amounts"))
+    job = SlidingSums(spark, new_folder(spark, "sliding_sums"))
+    return job.catch_up(stream_table(spark, data_dir, "series_amounts"))

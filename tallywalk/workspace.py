@@ -29,6 +29,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder of any storage that Spark can reach; none if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in storage.listStatus(path)] if storage.exists(path) else []
+
+
+def exists(spark: SparkSession, file: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(file)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, keeping the rows in the shared folder."""
     shared_folder(df.sparkSession)

@@ -18,7 +18,9 @@ from tallywalk.sources import tables
 from tallywalk.specifications import specification
 
 SCHEMAS = tables.SCHEMAS | {
-    "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz, o_orderpriority string",
+    "orders": (
+        "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz, o_orderpriority string"
+    ),
     "customer": "c_custkey bigint, c_name string, c_nationkey int",
     "part": "p_partkey bigint, p_name string, p_type string, p_brand string",
     "supplier": "s_suppkey bigint, s_name string",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections.abc import Sequence
@@ -51,10 +52,12 @@ def _amounts(rng: random.Random) -> list[tuple]:
 
 
 def _series_lines(rng: random.Random) -> list[tuple]:
-    dates = ["20250101", "20241201", "20240229", '"20250102"', "20250230", "2025-01-01", "", " ", "00000101", "２０２５０１０１"]
+    dates = ["20250101", "20241201", "20240229", '"20250102"', "", " "]
+    dates += ["20250230", "2025-01-01", "00000101", "２０２５０１０１"]
     numbers = ["7", "+0007", "1", "-3", '"2"', "", " 1", "1.0", "2147483647", "2147483648", '"', "x"]
     amounts = ["1", "-2.50", " 3e2 ", ".5", "5.", '"4"', '""', "", " ", "1,5", "NaN", "1e999", "1d", "0x10", "1e"]
-    headers = ["YM;FUNC_ID;COUNTRY_CD;LOCAL_AMT", "\ufeffyearmonth;func_id;country_cd;local_amt", "A;B;C;D", "20250101;7;10;9"]
+    headers = ["YM;FUNC_ID;COUNTRY_CD;LOCAL_AMT", "\ufeffyearmonth;func_id;country_cd;local_amt"]
+    headers += ["A;B;C;D", "20250101;7;10;9"]
     rows = []
     for file_id in range(8):
         rows.append((file_id, 1, headers[file_id % 4]))
@@ -79,17 +82,21 @@ def _random_table(rng: random.Random, names: Sequence[str]) -> dict:
     plain = ["id", "ID", "name", "unit price", "customer_id", "GRÖßE", "email", "load_ts", "a", "b"]
     tricky = ["Type", "Location", "Provider", "# of units", "odd`name", " padded", "Table Properties", "name"]
     types = ["int", "string", "varchar(10)", "varchar(50)", "struct<a:int,b:array<string>>", "map<string,int>"]
-    chosen = rng.choice([plain[:8], plain[1:9], rng.sample(plain, rng.randrange(9))]) + rng.sample(tricky, rng.randrange(3))
+    chosen = rng.choice([plain[:8], plain[1:9], rng.sample(plain, rng.randrange(9))])
+    chosen += rng.sample(tricky, rng.randrange(3))
     columns = [(name, rng.choice(types) if rng.random() < 0.1 else "int", rng.choice(AWKWARD_TEXTS)) for name in chosen]
-    reads = [rng.choice(["{0}", "`raw_intake`.`{0}`", "Other.{0}"]).format(rng.choice(names)) for _ in range(rng.randrange(3))]
+    forms = ["{0}", "`raw_intake`.`{0}`", "Other.{0}"]
+    reads = [rng.choice(forms).format(rng.choice(names)) for _ in range(rng.randrange(3))]
+    locations = ["/a", "/a/", "/a/b", "/a/b_bak", "/a//b/c", "/", "", "s3://x/it's", "s3:", "/A"]
+    sizes = ["5 bytes", "7 bytes, 2 rows", "7 bytes, many rows", "9" * 18 + " bytes", "9" * 19 + " bytes", "?"]
     details = {
         "Created Time": rng.choice(["Monday", "Tuesday"]),
         "Partition Provider": "Catalog",
         "Type": rng.choice(["MANAGED", "EXTERNAL", "EXTERNAL", "VIEW", "XML"]),
         "Provider": rng.choice(["hive", "Parquet", "parquet"]),
         "Comment": rng.choice(AWKWARD_TEXTS[1:]),
-        "Location": rng.choice(["/a", "/a/", "/a/b", "/a/b_bak", "/a//b/c", "/", "", "s3://x/it's", "s3:", "/A", f"/t/{rng.random()}"]),
-        "Statistics": rng.choice(["5 bytes", "7 bytes, 2 rows", "7 bytes, many rows", "9" * 18 + " bytes", "9" * 19 + " bytes", "?"]),
+        "Location": rng.choice([*locations, f"/t/{rng.random()}"]),
+        "Statistics": rng.choice(sizes),
         "Table Properties": rng.choice(["[]", "[", "[a=1, b=x, y, a=, c.d-e=[1=2]]", "[junk, k=it's\t]", "a=1"]),
         "Storage Properties": "[sep=,, quote=\"]",
         "Serde Library": "some.SerDe",
@@ -104,13 +111,15 @@ def _random_table(rng: random.Random, names: Sequence[str]) -> dict:
 
 def _crawls(rng: random.Random) -> dict[str, list[tuple]]:
     owners = ["raw_intake", "raw_intake", "raw_intake", "other", "Other", "it's `odd`"]
-    names = ["a", "a_1", "a_01", "a_4", "A_2", "c", "c_1", "c_1234567890", "_1", "", "über", "🙂", " pad", "v1", "v2", "v3", "x;y"]
+    names = ["a", "a_1", "a_01", "a_4", "A_2", "c", "c_1", "c_1234567890", "_1"]
+    names += ["", "über", "🙂", " pad", "v1", "v2", "v3", "x;y"]
     catalog = {(rng.choice(owners), rng.choice(names)): _random_table(rng, names) for _ in range(70)}
     tables = {name: [] for name in ("db_listing", "table_listing", "column_listing", "table_descriptions")}
     for run_ms in RUNS:
         for key in rng.sample(sorted(catalog), 12):
             table, other = catalog.pop(key), _random_table(rng, names)
-            edited = table | {"columns": [rng.choice([c, c, (c[0], "bigint", c[2]), (*c[:2], "new")]) for c in table["columns"][1:]]}
+            columns = [rng.choice([c, c, (c[0], "bigint", c[2]), (*c[:2], "new")]) for c in table["columns"][1:]]
+            edited = table | {"columns": columns}
             new_key, new_table = rng.choice([(key, other), (key, edited), ((key[0], f"r{run_ms}{key[1]}"), table)])
             catalog[new_key] = new_table
         tables["db_listing"] += [(run_ms, owner) for owner in [*owners, "empty"] if rng.random() < 0.8]
@@ -119,19 +128,21 @@ def _crawls(rng: random.Random) -> dict[str, list[tuple]]:
         for key, table in catalog.items():
             lines = description(**table)
             if rng.random() < 0.15:
-                lines[len(table["columns"]) : len(table["columns"])] = [("# Clustering Information", "", ""), *table["columns"][:1]]
+                width = len(table["columns"])
+                lines[width:width] = [("# Clustering Information", "", ""), *table["columns"][:1]]
             lines = lines[: rng.choice([0, 3, 99, 99, 99, 99, 99, 99])]
             listed = [name for name, _, _ in table["columns"]][rng.random() < 0.1 :]
             copies, step = rng.choice([1, 1, 1, 2]), rng.choice([1, 3])
             tables["table_listing"] += [(run_ms, *key, False)] * rng.choice([0, 1, 1, 1, 1, 1, 1, 2])
             tables["column_listing"] += [(run_ms, *key, step * pos, name) for pos, name in enumerate(listed)] * copies
-            tables["table_descriptions"] += [(run_ms, *key, step * pos, *line) for pos, line in enumerate(lines)] * copies
+            rows = [(run_ms, *key, step * pos, *line) for pos, line in enumerate(lines)]
+            tables["table_descriptions"] += rows * copies
     return tables
 
 
 def odd_tables(seed: int = 11) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
-    filters = [(db, initials) for db in (None, "N.A.", "raw_intake", "OTHER", "") for initials in (None, "N.A.,a", "a,a,🙂", "", "a_1, c")]
+    filters = itertools.product((None, "N.A.", "raw_intake", "OTHER", ""), (None, "N.A.,a", "a,a,🙂", "", "a_1, c"))
     priorities = ["1-URGENT", "1-URGENT", "2-HIGH", " 3", "", None, "٣", "x"]
     days = [None, datetime(2020, 1, 1, 23), datetime(2020, 1, 1, 1), datetime(2020, 1, 3), datetime(2020, 1, 9)]
     tables = {
@@ -140,7 +151,9 @@ def odd_tables(seed: int = 11) -> dict[str, list[tuple]]:
         "transaction_lines": _transaction_lines(rng),
         **_crawls(rng),
         "inventory_requests": [(request_id, *pair) for request_id, pair in enumerate(filters)],
-        "orders": [(i, rng.choice([0, 0, 1, 2, 99, None]), rng.choice([None, i / 4]), rng.choice(days), rng.choice(priorities)) for i in range(900)],
+        "orders": [
+            (i, *map(rng.choice, ([0, 0, 1, 2, 99, None], [None, i / 4], days, priorities))) for i in range(900)
+        ],
         "customer": [(i, text, i % 2 or None) for i, text in enumerate(AWKWARD_TEXTS)],
         "part": [(i, text, text, text and text * 30) for i, text in enumerate(AWKWARD_TEXTS)],
         "supplier": list(enumerate(AWKWARD_TEXTS)),

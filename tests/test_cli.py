@@ -32,7 +32,9 @@ def test_report_and_load(run, tmp_path, database):
     delivery.write_text("YM;FUNC_ID;COUNTRY_CD;LOCAL_AMT\n20240102;1;2;4\n20240101;1;2;3\nEND\n")
     assert "7.0" in run("report", delivery, "--output", tmp_path / "report")
     assert ";20240102;1;2;4.0;7.0" in "".join(part.read_text() for part in (tmp_path / "report").glob("part-*"))
-    assert [line.split(": ")[1] for line in run("load", delivery, "--into", database).splitlines()] == ["2 rows", "1 rows"]
+    for options in (["--into", database], []):
+        printed = run("load", delivery, tmp_path / "tables", *options)
+        assert [line.split(": ")[1] for line in printed.splitlines()] == ["2 rows", "1 rows"]
 
 
 def test_crawl_then_publish_and_query_it(run, spark, tmp_path, database):
@@ -40,5 +42,6 @@ def test_crawl_then_publish_and_query_it(run, spark, tmp_path, database):
     run("crawl", tmp_path / "crawls", "--database", database)
     assert "contacts" in run("run", "column_search", tmp_path / "crawls")
     assert "contacts" in run("inventory", tmp_path / "exports", "--crawls", tmp_path / "crawls", "--show", 5)
-    assert "contacts" not in run("inventory", tmp_path / "exports", "--database", database, "--initials", "x", "--show", 5)
+    filters = ["--database", database, "--initials", "x"]
+    assert "contacts" not in run("inventory", tmp_path / "exports", *filters, "--show", 5)
     assert len(list((tmp_path / "exports").glob("ts*/metadata/*/part-*"))) == 4

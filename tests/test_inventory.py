@@ -13,7 +13,7 @@ from tallywalk.plans.catalog.inventory import ALL_TABLE_COLUMNS, ALL_TABLES
 from tallywalk.sinks.managed import Table, scratch_database
 from tallywalk.sources import live_catalog
 from tallywalk.sources.crawls import Crawls, Selection
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of
 from tests.odd_tables import RUNS
 
 WIDE_TYPE = "struct<" + ",".join(f"f{i}:int" for i in range(40)) + ">"
@@ -51,10 +51,10 @@ def test_a_target_folder_is_required(spark, target):
 
 def test_each_run_has_its_own_sorted_export_and_can_be_repeated(spark, inventory, odd_dir):
     crawls = Crawls.read(spark, odd_dir)
-    inventory.publish(crawls, RUNS[0])
+    inventory.publish(crawls.of_run(RUNS[0]))
     first = exported(inventory, RUNS[0], ALL_TABLE_COLUMNS)
-    inventory.publish(crawls, RUNS[1])
-    inventory.publish(crawls, RUNS[0])
+    inventory.publish(crawls.of_run(RUNS[1]))
+    inventory.publish(crawls.of_run(RUNS[0]))
     folders = {str(path.relative_to(inventory.target)) for path in Path(inventory.target).glob("*/*/*")}
     assert folders == {f"ts{run}/metadata/{name}" for run in RUNS[:2] for name in (ALL_TABLES, ALL_TABLE_COLUMNS)}
     assert exported(inventory, RUNS[0], ALL_TABLE_COLUMNS) == first
@@ -77,9 +77,9 @@ def test_each_run_has_its_own_sorted_export_and_can_be_repeated(spark, inventory
     ],
 )
 def test_filters_compare_exactly(spark, selection, tables):
-    rows = [("landing", "customer"), ("landing", "product"), ("landing", "Country"), ("landing", ""), ("other", "city")]
-    listing = spark.sql("SELECT inline(:rows)", args={"rows": F.array(*(F.struct(*map(F.lit, row)) for row in rows))})
-    assert listing.toDF("owner", "table_name").where(selection.keeps_database() & selection.keeps_table()).count() == tables
+    rows = [("landing", name) for name in ("customer", "product", "Country", "")] + [("other", "city")]
+    listing = frame(spark, rows, "owner string, table_name string")
+    assert listing.where(selection.keeps_database() & selection.keeps_table()).count() == tables
 
 
 def test_the_live_inventory(spark, inventory, live):
@@ -142,19 +142,19 @@ def test_rebuilt_statements_recreate_the_tables(spark, live, database):
         spark.sql(row["ddl"].replace(live, database))
     copied = ddl.create_statements(live_catalog.crawl_catalog(spark, Selection(database)).table_descriptions)
     assert statements.count() == 2
-    assert {row["ddl"].replace(database, live) for row in copied.collect()} == {row["ddl"] for row in statements.collect()}
+    assert_same_rows(copied.select(F.replace("ddl", F.lit(database), F.lit(live))), statements.select("ddl"))
 
 
 def test_appending_a_run_keeps_earlier_rows_and_gives_new_ids(spark, odd_dir, database):
-    listing = Crawls.read(spark, odd_dir).column_listing
+    crawls = Crawls.read(spark, odd_dir)
     stored = Table(spark, database, "column_list", name_matching.COLUMN_LIST_SCHEMA).reset()
-    name_matching.append_column_list(stored, listing, RUNS[1])
+    name_matching.append_column_lists(stored, crawls.of_run(RUNS[1]))
     first = rows_of(stored.read())
-    for run_ms in RUNS:
-        name_matching.append_column_list(stored, listing, run_ms)
+    name_matching.append_column_lists(stored, crawls)
     assert [row[1:4] + row[5:] for row in first] == sorted(row[1:4] + row[5:] for row in first)
     assert_same_rows(stored.read().where(F.col("run_ms") == RUNS[1]), first)
-    for result in (stored.read(), name_matching.column_list_sorted_append(spark, odd_dir), steps.column_ids(spark, odd_dir)):
+    jobs = (name_matching.column_list_sorted_append, steps.column_ids)
+    for result in (stored.read(), *(job(spark, odd_dir) for job in jobs)):
         ids = [row[0] for row in rows_of(result)]
         assert min(ids) > 0 and len(set(ids)) == len(ids)
         assert_same_rows(result.drop("column_id"), steps.column_positions(spark, odd_dir))
@@ -162,12 +162,13 @@ def test_appending_a_run_keeps_earlier_rows_and_gives_new_ids(spark, odd_dir, da
 
 def test_applying_a_run_again_or_an_older_one_changes_nothing(spark, odd_dir, tmp_path):
     crawls = Crawls.read(spark, odd_dir)
-    current, versions = history.current_table(spark, str(tmp_path / "a")), history.history_table(spark, str(tmp_path / "b"))
+    current = history.current_table(spark, str(tmp_path / "current"))
+    versions = history.history_table(spark, str(tmp_path / "versions"))
 
     def state_after(*runs):
-        for run_ms in runs:
-            history.apply_run(current, crawls, run_ms)
-            history.merge_columns(versions, crawls.table_descriptions, run_ms)
+        for run in map(crawls.of_run, runs):
+            history.apply_runs(current, run)
+            history.merge_columns(versions, run.table_descriptions)
         return [set(rows_of(table.read())) for table in (current, versions)]
 
     assert state_after(RUNS[1], RUNS[2]) == state_after(RUNS[2], RUNS[0])

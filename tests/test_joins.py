@@ -19,7 +19,7 @@ def test_null_keys_match_each_other_and_not_zero(spark):
 
 
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark):
-    rows = spark.range(0, 300_000, 1, 8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999).alias("k"), F.hash("id"))
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 999) AS k", "hash(id)")
     small_sizes = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -34,7 +34,8 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark):
 
 def test_only_a_small_side_is_broadcast(spark):
     with setting(spark, *NEVER_BROADCAST):
-        plans = [executed_plan(spark.range(99).join(broadcast_if_small(spark.range(10), limit), "id")) for limit in (10, 9)]
+        sides = [broadcast_if_small(spark.range(10), limit) for limit in (10, 9)]
+        plans = [executed_plan(spark.range(99).join(side, "id")) for side in sides]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 

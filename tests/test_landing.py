@@ -43,7 +43,8 @@ def test_a_reload_replaces_its_period_and_no_other(spark, database, period):
 
     def assert_holds(accepted, rejected):
         assert_same_rows(store.accepted.read().select("reporting_dt", "transaction_id"), [(JANUARY, 1), *accepted])
-        assert_same_rows(store.rejected.read().select("reporting_dt", "line_id", "line"), [(JANUARY, 1, "x"), *rejected])
+        quarantined = store.rejected.read().select("reporting_dt", "line_id", "line")
+        assert_same_rows(quarantined, [(JANUARY, 1, "x"), *rejected])
 
     store.load(lines(spark, (JANUARY, "1"), (JANUARY, "x"), (period, "2"), (period, "y")))
     store.load(lines(spark, (period, "3"), (period, "3")))

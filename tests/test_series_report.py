@@ -53,7 +53,8 @@ def test_split_text_files_give_the_report_of_their_archive(spark, delivered_file
 
 
 @pytest.mark.parametrize(
-    "job", [report.trailing_sum_report, report.trailing_sum_sql, steps.amounts_in_report_order, steps.delivery_layout_sorted]
+    "job",
+    [report.trailing_sum_report, report.trailing_sum_sql, steps.amounts_in_report_order, steps.delivery_layout_sorted],
 )
 def test_results_come_sorted_from_one_shuffle(spark, job):
     result = job(spark, sample_dir("sf0.01"))
@@ -85,7 +86,8 @@ def test_loading_again_adds_nothing_and_bad_lines_keep_their_text(spark, deliver
     for _ in range(2):
         accepted, rejected = (table.read() for table in deliveries.load_lines(lines, database))
         data_lines = lines.where("line_no > 1 AND trim(line) <> ''")
-        assert_same_rows(accepted.select("file_id", "line_no").union(rejected.select("file_id", "line_no")), data_lines.drop("line"))
+        stored = accepted.unionByName(rejected, allowMissingColumns=True)
+        assert_same_rows(stored.select("file_id", "line_no"), data_lines.drop("line"))
     assert rejected.select("file_id", "line_no", "line").subtract(lines).isEmpty()
     assert rejected.where("problem IS NULL").isEmpty()
 
@@ -106,10 +108,11 @@ def test_merging_gives_the_report_built_from_scratch(spark, odd_dir, tmp_path, m
 
 
 def test_new_rows_draw_in_only_the_months_around_them(spark):
-    days = F.date_add(F.lit(date(2020, 1, 1)), (F.col("id") / 2).cast("int")).alias("year_month")
-    stored = spark.range(2_000).select(days, (F.col("id") % 2).cast("int").alias("func_id"), F.lit(1).alias("country_cd"))
+    days = "date_add(DATE '2020-01-01', int(id / 2)) AS year_month"
+    stored = spark.range(2_000).selectExpr(days, "int(id % 2) AS func_id", "1 AS country_cd")
     new = frame(spark, [(date(2021, 6, 15), 0, 1), (None, 0, 1)], "year_month date, func_id int, country_cd int")
-    months = rows_near(stored, new, before=4, after=4).select("func_id", F.date_format("year_month", "yyyy-MM")).distinct()
+    near = rows_near(stored, new, before=4, after=4)
+    months = near.select("func_id", F.date_format("year_month", "yyyy-MM")).distinct()
     assert_same_rows(months, [(0, "2020-01"), (0, "2021-05"), (0, "2021-06"), (0, "2021-07")])
 
 

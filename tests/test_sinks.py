@@ -21,8 +21,9 @@ PAIR = "k int, v string"
 def texts():
     """Random strings of the characters that trouble CSV, made up for the test."""
     rng = random.Random(5)
-    alphabet = ["a", ";", '"', "\\", "\n", "\r", " ", "\t", "N", "#", "%", "25", "🙂", "\0", "﻿", " "]
-    values = [*AWKWARD_TEXTS, "long " * 100_000, *("".join(rng.choices(alphabet, k=rng.randrange(7))) for _ in range(3_000))]
+    alphabet = ["a", ";", '"', "\\", "\n", "\r", " ", "\t", "N", "#", "%", "25", "🙂", "\0", "\ufeff", "\u2028"]
+    values = [*AWKWARD_TEXTS, "long " * 100_000]
+    values += ["".join(rng.choices(alphabet, k=rng.randrange(7))) for _ in range(3_000)]
     return [(value, i, i % 2, values[-i]) for i, value in enumerate(values)]
 
 
@@ -52,6 +53,13 @@ def test_an_export_is_one_sorted_file_with_a_header(spark, tmp_path):
     assert [part.read_text() for part in parts(tmp_path)] == ["k;v\n"]
 
 
+def test_an_export_does_not_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_export(frame(spark, [], PAIR), str(tmp_path), ["k"])
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_large_export_is_split_in_order(spark, tmp_path):
     rows = spark.range(400_000).select(F.xxhash64("id").alias("k"))
     write_export(rows, str(tmp_path), ["k"], max_single_file=1_000)

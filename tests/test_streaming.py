@@ -22,7 +22,8 @@ SET_ASIDE = {
     deliveries.DailyTotals: (
         "quarantine",
         r"""SELECT DISTINCT * FROM series_lines
-        WHERE line_no > 1 AND trim(line, ' ') <> '' AND NOT regexp_matches(line, '^"?(2025010.|20241201|20240229)"?(;|$)')""",
+        WHERE line_no > 1 AND trim(line, ' ') <> ''
+          AND NOT regexp_matches(line, '^"?(2025010.|20241201|20240229)"?(;|$)')""",
     ),
     trailing_sums.SlidingSums: (
         "late_rows",
@@ -42,7 +43,7 @@ def stop_after_next_commit(monkeypatch):
 
 
 @pytest.mark.parametrize(("kind", "query", "table"), JOBS, ids=[kind.__name__ for kind, _, _ in JOBS])
-def test_shuffled_batches_with_a_stop_in_the_middle(spark, odd_rows, odd_dir, tmp_path, monkeypatch, kind, query, table):
+def test_shuffled_batches_and_a_stop(spark, odd_rows, odd_dir, tmp_path, monkeypatch, kind, query, table):
     job, arrivals = kind(spark, str(tmp_path / "job")), tmp_path / "in" / f"{table}.parquet"
 
     def catch_up():

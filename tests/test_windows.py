@@ -85,7 +85,8 @@ def test_a_hot_group_on_one_date_is_cut_evenly(spark, partitions):
     df = df.withColumn("d", F.lit(date(2024, 1, 1)))
     with setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
         slicing = plan_slicing(df, ["k"], ["d", "id"], overlap=4)
-    sizes = slicing.assign_with_overlap(df).groupBy("k", SLICE).agg(F.count("*").alias("n"), F.count_if(IS_OVERLAP).alias("copies"))
+    slices = slicing.assign_with_overlap(df).groupBy("k", SLICE)
+    sizes = slices.agg(F.count("*").alias("n"), F.count_if(IS_OVERLAP).alias("copies"))
     largest, copies = sizes.agg(F.max("n"), F.sum("copies")).first()
     assert largest < n / partitions / 2
     assert copies < n / 3 * 0.15
@@ -102,11 +103,12 @@ def test_sorted_sums_need_one_shuffle(spark, rows):
 @pytest.mark.parametrize("weight", [1 / 3, 0.01])
 def test_smoothing_matches_the_recursion(spark, rows, weight):
     rows = [(*row[:3], 1e30 if row[2] % 1_000 == 0 else row[3]) for row in rows]
-    expected = [
-        (*row, level)
-        for group in in_order(rows)
-        for row, level in zip(group, itertools.accumulate((r[3] for r in group), lambda s, v: weight * v + (1 - weight) * s))
-    ]
+    expected = []
+    for group in in_order(rows):
+        level = group[0][3]
+        for row in group:
+            level = weight * row[3] + (1 - weight) * level
+            expected.append((*row, level))
     df = frame(spark, rows, SCHEMA)
     assert_same_rows(exponential_smoothing(df, plan_slicing(df, ["k"], ["d", "id"]), "v", weight, "level"), expected)
 
