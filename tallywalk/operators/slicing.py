@@ -15,16 +15,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallywalk.operators.joins import join_on
 from tallywalk.session import shuffle_partitions
 
 SLICE = "slice_no"
 IS_OVERLAP = "is_overlap"
 
 ROWS_PER_SLICE = 2_000_000
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 MIN_SAMPLES_PER_SLICE = 64
 SAMPLES_PER_OVERLAP_ROW = 16
 MAX_SAMPLES = 2**21
@@ -32,13 +33,16 @@ MAX_SAMPLES = 2**21
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the groups of one DataFrame are cut. Slice numbers rise with (keys, order)."""
+    """Where the groups of one DataFrame are cut. Slice numbers rise with (keys, order).
+
+    ``cuts`` is one row with an array of at most 2 * `MAX_SAMPLES` / `MIN_SAMPLES_PER_SLICE` cuts.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     overlap: int
     n_cuts: int
-    cuts: Column
+    cuts: DataFrame
 
     def window(self) -> WindowSpec:
         """One slice of one group, in order."""
@@ -51,23 +55,22 @@ class Slicing:
     def assign_with_overlap(self, df: DataFrame) -> DataFrame:
         """Like `assign`, plus copies of the rows that the next slice needs, marked `IS_OVERLAP`."""
         own = F.col("_passed")
-        is_needed_next = F.get(self.cuts, own)["overlap_start"] <= F.col("_position")
+        is_needed_next = F.get(self.cuts.scalar(), own)["overlap_start"] <= F.col("_position")
         slices = F.when(is_needed_next, F.array(own, own + 1)).otherwise(F.array(own))
         copies = self._searched(df).select(*df.columns, F.posexplode(slices).alias("_copy", SLICE))
         return copies.withColumn(IS_OVERLAP, F.col("_copy") > 0).drop("_copy")
 
     def cut_groups(self, df: DataFrame) -> DataFrame:
-        """`assign`, keeping only groups that are cut. They have at most two slices per cut."""
-        sliced = self.assign(df)
-        if not self.keys:
-            return sliced
+        """The rows of the groups that are cut. There are no more of these groups than cuts."""
+        return self._matching_cuts(df, "left_semi") if self.keys else df
 
-        def same_group(cut_no: Column) -> Column:
-            start = F.get(self.cuts, cut_no)["start"]
-            start_keys = F.struct(*(start[key].alias(key) for key in self.keys))
-            return start.isNotNull() & (start_keys == F.struct(*self.keys))
+    def whole_groups(self, df: DataFrame) -> DataFrame:
+        """The rows of all other groups, none of which is much larger than a slice."""
+        return self._matching_cuts(df, "left_anti") if self.keys else df.limit(0)
 
-        return sliced.where(same_group(F.col(SLICE) - 1) | same_group(F.col(SLICE)))
+    def _matching_cuts(self, df: DataFrame, how: str) -> DataFrame:
+        starts = self.cuts.select(F.inline("cuts")).select("start.*")
+        return join_on(df, F.broadcast(starts.select(*self.keys)), self.keys, how)
 
     def _searched(self, df: DataFrame) -> DataFrame:
         """A binary search with one projection per step, which Spark compiles into the scan's loop.
@@ -78,7 +81,7 @@ class Slicing:
         df = df.withColumns({"_position": F.struct(*self.keys, *self.order), "_passed": F.lit(0)})
         for bit in reversed(range(self.n_cuts.bit_length())):
             further = F.col("_passed") + 2**bit
-            is_passed = F.get(self.cuts, further - 1)["start"] <= F.col("_position")
+            is_passed = F.get(self.cuts.scalar(), further - 1)["start"] <= F.col("_position")
             df = df.withColumn("_passed", F.when(is_passed, further).otherwise(F.col("_passed")))
         return df
 
@@ -127,5 +130,5 @@ def plan_slicing(
         .agg(F.sort_array(F.flatten(F.collect_list(group_cuts))).alias("cuts"))
     )
     found = cuts.toArrow()
-    constant = spark.createDataFrame(found, cuts.schema).scalar()
+    constant = spark.createDataFrame(found, cuts.schema)
     return Slicing(tuple(keys), tuple(order), overlap, len(found["cuts"][0]), constant)

@@ -57,7 +57,7 @@ def _seeds(df: DataFrame, slicing: Slicing, value: str, decay: float, memory: in
         F.sum(F.pow(decay, "_age") * F.col("_step")).alias("own_distance"),
     )
     slices = (
-        slicing.cut_groups(df)
+        slicing.assign(slicing.cut_groups(df))
         .withColumns({"_age": F.row_number().over(newest_first), "_step": F.coalesce(step, F.lit(0.0))})
         .groupBy(*slicing.keys, SLICE)
         .agg(summary.alias("_summary"))

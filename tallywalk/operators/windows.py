@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallywalk.operators.joins import join_on
+from tallywalk.operators.joins import broadcast_if_small, join_on
 from tallywalk.operators.slicing import IS_OVERLAP, SLICE, Slicing, plan_slicing
+from tallywalk.workspace import materialize
 
 
 def trailing_rows(
@@ -60,7 +61,7 @@ def rows_so_far(keys: Sequence[Column | str], order: Sequence[Column | str]) ->
 def last_days(keys: Sequence[str], date: str, days: int) -> WindowSpec:
     """The frame of the ``days`` calendar days that end on a row's date.
 
-    Meant for rows already reduced to one per key and date, so the calendar bounds each group.
+    Meant for small groups, such as those reduced to one row per date, which the calendar bounds.
     """
     return Window.partitionBy(*keys).orderBy(F.unix_date(date)).rangeBetween(1 - days, 0)
 
@@ -70,16 +71,22 @@ def rolling_sum_range(
 ) -> DataFrame:
     """Sum ``value`` over each row's date and the ``days`` days before; ``n_rows`` counts the frame.
 
-    Undated rows of a group form a frame of their own. The window runs on daily totals, which
-    are then joined back, so a busy date is added up once and not once per row.
+    Undated rows of a group form a frame of their own. Small groups take a plain window. Large
+    ones are reduced to daily totals, whose sums are then looked up, so their rows stay where they are.
     """
     frame = last_days(keys, date, days + 1)
-    sums = (
-        df.groupBy(*keys, date)
-        .agg(F.count("*").alias("n_rows"), F.sum(value).alias(name))
-        .withColumns({column: F.sum(column).over(frame) for column in ("n_rows", name)})
+    slicing = plan_slicing(df.withColumn("_row", F.monotonically_increasing_id()), keys, ["_row"])
+    measures = {"n_rows": F.count("*"), name: F.sum(value)}
+    small = slicing.whole_groups(df).withColumns({column: each.over(frame) for column, each in measures.items()})
+    if not slicing.n_cuts:
+        return small
+    large = slicing.cut_groups(df)
+    sums = materialize(
+        large.groupBy(*keys, date)
+        .agg(*(each.alias(column) for column, each in measures.items()))
+        .withColumns({column: F.sum(column).over(frame) for column in measures})
     )
-    return join_on(df, sums, [*keys, date])
+    return small.unionByName(join_on(large, broadcast_if_small(sums), [*keys, date]))
 
 
 def slice_carries(df: DataFrame, slicing: Slicing, values: Sequence[str]) -> DataFrame:
@@ -90,7 +97,8 @@ def slice_carries(df: DataFrame, slicing: Slicing, values: Sequence[str]) -> Dat
     group = Window.partitionBy(*slicing.keys).orderBy(SLICE)
     before = group.rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*slicing.keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    totals = slicing.cut_groups(df).groupBy(*slicing.keys, SLICE).agg(*(F.sum(v).alias(v) for v in values))
+    slices = slicing.assign(slicing.cut_groups(df)).groupBy(*slicing.keys, SLICE)
+    totals = slices.agg(*(F.sum(v).alias(v) for v in values))
     return F.broadcast(
         totals.select(
             *slicing.keys,

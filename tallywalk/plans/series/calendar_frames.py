@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywalk.operators.joins import join_on
 from tallywalk.operators.medians import frame_ends, trailing_median
 from tallywalk.operators.slicing import plan_slicing
 from tallywalk.operators.windows import last_days, rolling_sum_range, rows_so_far, running_sums
@@ -82,30 +81,26 @@ def sums_as_known(amounts: DataFrame, days: int = FRAME) -> DataFrame:
     """Each row's trailing sum as it stood when the row was loaded, beside its final value.
 
     What one load brought for one date is added to every frame that holds the date. A running
-    sum in load order then replays each frame's history.
+    sum in load order then replays each frame's history, and each row reads it off at its own time.
     """
-    rows, load = usable(amounts), (*DAY, "loaded_at")
-    is_own = F.col(DATE) == F.col("frame_end")
-    spread = (
-        rows.groupBy(*load)
+    rows, frame = usable(amounts), (*SERIES, "frame_end")
+    arrivals = (
+        rows.groupBy(*DAY, "loaded_at")
         .agg(F.count("*").alias("n"), F.sum(AMOUNT).alias("amt"))
         .withColumn("frame_end", frame_ends(DATE, days))
     )
-    # Within one instant the frame's own date sorts last, so its running sum covers the instant.
-    slicing = plan_slicing(
-        spread, (*SERIES, "frame_end"), ("loaded_at", DATE), sample_by=load, n_rows=days * amounts.count()
-    )
-    known = (
-        running_sums(spread, slicing, ["n", "amt"])
-        .where(is_own)
-        .select(
-            *load,
-            F.col("running_amt").alias("known_amt"),
-            F.col("total_amt").alias("final_amt"),
-            (F.col("total_n") - F.col("running_n")).alias("n_later"),
-        )
+    readings = rows.drop(AMOUNT).withColumns({"frame_end": F.col(DATE), "n": F.lit(0), "amt": F.lit(0.0)})
+    events = arrivals.unionByName(readings, allowMissingColumns=True)
+    # Arrivals have no row_id and nulls sort first, so a row sees all that came at its own instant.
+    order = ("loaded_at", "row_id", DATE)
+    slicing = plan_slicing(events, frame, order, sample_by=(*SERIES, *order), n_rows=(days + 1) * amounts.count())
+    return (
+        running_sums(events, slicing, ["n", "amt"])
+        .where(F.col("row_id").isNotNull())
+        .withColumnsRenamed({"running_amt": "known_amt", "total_amt": "final_amt"})
+        .withColumn("n_later", F.col("total_n") - F.col("running_n"))
+        .select("row_id", DATE, *SERIES, "known_amt", "final_amt", "n_later")
     )
-    return join_on(rows, known, load).select("row_id", DATE, *SERIES, "known_amt", "final_amt", "n_later")
 
 
 def trailing_sum_days(spark: SparkSession, data_dir: str) -> DataFrame:

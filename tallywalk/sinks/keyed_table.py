@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,12 +43,12 @@ class KeyedTable:
         last = self.last_step()
         return last is not None and step <= last
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays valid, and the same, after later steps."""
-        paths = [path for _, path in self._folders()]
-        rows = self._scan(paths[:1])
+    def read(self, key_filter: Column | None = None) -> DataFrame:
+        """The current rows, or those whose key passes a filter. Later steps do not alter the result."""
+        paths, wanted = [path for _, path in self._folders()], F.lit(True) if key_filter is None else key_filter
+        rows = self._scan(paths[:1]).where(wanted)
         if changes := paths[1:]:
-            changed = self._scan(changes)
+            changed = self._scan(changes).where(wanted)
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_step")))
             newest = changed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
             replaced = broadcast_if_small(changed.select(*self.key))
@@ -56,11 +56,18 @@ class KeyedTable:
         return rows.where(~F.col("_deleted")).drop("_step", "_deleted")
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``. For few keys the table is not shuffled."""
+        """The current rows whose key occurs in ``keys``.
+
+        For few keys the table is not shuffled. The range of their first column reaches the scan,
+        so a key that leads with a date or a rising id lets old files go unread.
+        """
         if self.last_step() is None:
             return self.read()
-        wanted = broadcast_if_small(materialize(keys.select(*self.key).distinct()))
-        return join_on(self.read(), wanted, self.key, "left_semi")
+        wanted, lead = materialize(keys.select(*self.key).distinct()), F.col(self.key[0])
+        bounds = wanted.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
+        low, high = (F.lit(bound).cast(self._schema[self.key[0]].dataType) for bound in bounds)
+        nearby = self.read(lead.between(low, high) | lead.isNull())
+        return join_on(nearby, broadcast_if_small(wanted), self.key, "left_semi")
 
     def commit(self, step: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Upsert rows and delete keys as ``step``, unless the table has got that far already.

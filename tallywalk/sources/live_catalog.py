@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywalk.functions.text import identifier
-from tallywalk.session import map_concurrently, setting
+from tallywalk.session import map_concurrently, using_settings
 from tallywalk.sources.crawls import RUN, Crawls, Selection
 from tallywalk.sources.tables import SCHEMAS, table_path
 from tallywalk.workspace import new_folder
 
 TABLES_PER_CHUNK = 2_000
-UNLIMITED_FIELDS = str(2**31 - 1)
+
+# Spark abbreviates wide struct types unless it is told not to.
+COMPLETE_TYPES = {"spark.sql.debug.maxToStringFields": str(2**31 - 1)}
 
 
 class UnreadableTableError(RuntimeError):
@@ -73,8 +75,7 @@ def crawl_catalog(
         _as_frame(spark, name, [(run_ms, *row) for row in rows]).write.parquet(table_path(folder, name), mode="append")
 
     saved = set()
-    # Spark abbreviates wide struct types unless it is told not to.
-    with setting(spark, "spark.sql.debug.maxToStringFields", UNLIMITED_FIELDS):
+    with using_settings(spark, COMPLETE_TYPES):
         for chunk in _chunks(_walk(spark, databases, selection)):
             for name, command in commands.items():
                 answers = map_concurrently(spark, partial(_ask, spark, command), chunk, threads)

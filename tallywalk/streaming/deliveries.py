@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywalk.operators.joins import join_on
 from tallywalk.plans.series.model import AMOUNT, DATE, DAY, SERIES
 from tallywalk.sinks.keyed_table import KeyedTable
-from tallywalk.sources.series_files import LINE, is_data_line, with_fields
+from tallywalk.sources.series_files import LINE, data_rows
 from tallywalk.sources.tables import SCHEMAS, stream_table
-from tallywalk.streaming.upkeep import Upkeep, added_up
+from tallywalk.streaming.upkeep import Upkeep, add_to
 from tallywalk.workspace import materialize, new_folder
 
 
@@ -25,20 +26,23 @@ class DailyTotals(Upkeep):
     def quarantine(self) -> KeyedTable:
         return self.table("quarantine", LINE, SCHEMAS["series_lines"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """No watermark: a file can return at any time, so its line numbers stay in the state."""
-        return stream.where(is_data_line()).dropDuplicates(list(LINE))
+    @property
+    def seen(self) -> KeyedTable:
+        return self.table("seen", LINE, "file_id bigint, line_no int")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_dated = F.col(DATE).isNotNull()
-        rows = materialize(with_fields(batch).withColumn("line", F.when(~is_dated, F.col("line"))).drop("problem"))
-        self.quarantine.commit(batch_id, rows.where(~is_dated))
+        new = join_on(data_rows(batch), self.seen.matching(batch), LINE, "left_anti")
+        rows = materialize(new.withColumn("line", F.when(~is_dated, F.col("line"))).drop("problem"))
         days = (
             rows.where(is_dated)
             .groupBy(*DAY)
             .agg(F.count("*").alias("n_rows"), F.count(AMOUNT).alias("n_amounts"), F.sum(AMOUNT).alias("day_amt"))
         )
-        self.totals.commit(batch_id, added_up(days, self.totals.matching(days), DAY))
+        self.quarantine.commit(batch_id, rows.where(~is_dated))
+        add_to(self.totals, batch_id, days)
+        # This goes last: a replay can only find the batch's new lines while they count as unseen.
+        self.seen.commit(batch_id, rows)
 
     def result(self) -> DataFrame:
         return self.totals.read()

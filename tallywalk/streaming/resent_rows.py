@@ -24,7 +24,7 @@ class ResentRows(Upkeep):
 
     @property
     def originals(self) -> KeyedTable:
-        return self.table("originals", CONTENT, SCHEMAS["series_amounts"])
+        return self.table("originals", CONTENT, SCHEMAS["series_amounts"] + ", has_copies boolean")
 
     @property
     def copies(self) -> KeyedTable:
@@ -32,14 +32,16 @@ class ResentRows(Upkeep):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = usable(batch)
-        rows = arrived.unionByName(self.originals.matching(arrived))
+        rows = arrived.unionByName(self.originals.matching(arrived).drop("has_copies"))
         first = F.min(F.struct("loaded_at", "row_id"))
         originals = materialize(
             rows.groupBy(*CONTENT).agg(
-                first["row_id"].alias("row_id"), first["loaded_at"].alias("loaded_at"), F.count("*").alias("n_rows")
+                first["row_id"].alias("row_id"),
+                first["loaded_at"].alias("loaded_at"),
+                (F.count("*") > 1).alias("has_copies"),
             )
         )
-        repeated = originals.where(F.col("n_rows") > 1).select(*CONTENT, F.col("row_id").alias("original_row_id"))
+        repeated = originals.where("has_copies").select(*CONTENT, F.col("row_id").alias("original_row_id"))
         copies = join_on(rows, repeated, CONTENT).where(F.col("row_id") != F.col("original_row_id"))
         # Copies go first: a replay can only find them while the originals are as before the batch.
         self.copies.commit(batch_id, copies)
@@ -47,7 +49,8 @@ class ResentRows(Upkeep):
 
     def result(self) -> DataFrame:
         renamed = {"row_id": "original_row_id", "loaded_at": "first_loaded_at"}
-        copies = join_on(self.copies.read(), self.originals.read().withColumnsRenamed(renamed), CONTENT)
+        repeated = self.originals.read().where("has_copies").withColumnsRenamed(renamed)
+        copies = join_on(self.copies.read(), repeated, CONTENT)
         delay = (F.col("loaded_at") - F.col("first_loaded_at")).cast("interval second").cast("long")
         return copies.select(*ROW, "original_row_id", delay.alias("delay_seconds"))
 

@@ -10,8 +10,8 @@ from tallywalk.operators.windows import top_per_group
 from tallywalk.plans.series.model import AMOUNT, DATE, FRAME, ROW_ORDER, SERIES, daily_totals, usable
 from tallywalk.sinks.keyed_table import KeyedTable
 from tallywalk.sources.tables import SCHEMAS, stream_table
-from tallywalk.streaming.upkeep import Upkeep, added_up
-from tallywalk.workspace import materialize, new_folder
+from tallywalk.streaming.upkeep import Upkeep, add_to
+from tallywalk.workspace import new_folder
 
 MAX_DAYS_LATE = 14
 WINDOW = ("window_end", *SERIES)
@@ -57,7 +57,8 @@ class SlidingSums(Upkeep):
     """Five-day sums ending on every day. A date closes to rows loaded over two weeks after it.
 
     Lateness is judged on each row's own load time and not by a watermark, which would make the
-    result depend on batch boundaries and on rows dated in the future.
+    result depend on batch boundaries and on rows dated in the future. Closed windows lie before
+    all that a batch looks up, so their files are not read again.
     """
 
     @property
@@ -72,12 +73,8 @@ class SlidingSums(Upkeep):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.datediff(F.col("loaded_at").cast("date"), DATE) > MAX_DAYS_LATE
         self.late_rows.commit(batch_id, usable(batch).where(is_late))
-        days = materialize(daily_totals(batch.where(~is_late)).withColumnRenamed("day_amt", "trailing_amt"))
-        increments = days.withColumn("window_end", frame_ends(DATE, FRAME)).drop(DATE)
-        # The filter reaches the stored files, so closed windows are not read again.
-        first_open = F.lit(days.agg(F.min(DATE).cast("string")).first()[0]).cast("date")
-        stored = self.windows.matching(increments).where(F.col("window_end") >= first_open)
-        self.windows.commit(batch_id, added_up(increments, stored, WINDOW))
+        days = daily_totals(batch.where(~is_late)).withColumnRenamed("day_amt", "trailing_amt")
+        add_to(self.windows, batch_id, days.withColumn("window_end", frame_ends(DATE, FRAME)).drop(DATE))
 
     def result(self) -> DataFrame:
         return self.windows.read()

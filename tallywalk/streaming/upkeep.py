@@ -10,12 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywalk.session import setting
 from tallywalk.sinks.keyed_table import KeyedTable
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Upkeep(ABC):
@@ -23,7 +19,10 @@ class Upkeep(ABC):
 
     Each batch is one step of each table, numbered by the batch id. After a stop Spark replays
     the last batch with the same id and rows, and tables that have it already skip it, so no row
-    is lost or counted twice. Batches are reduced before they meet the stored rows.
+    is lost or counted twice.
+
+    The tables are the only state. Rows may come arbitrarily late, so no watermark could bound a
+    copy of them in Spark's state store. Each batch is combined first and then looks up its keys.
     """
 
     spark: SparkSession
@@ -37,16 +36,11 @@ class Upkeep(ABC):
     def result(self) -> DataFrame:
         """The outcome of the batches so far."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs on the stream itself."""
-        return stream
-
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume the stream: a batch every ``interval``, or until what has arrived is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.apply).trigger(**trigger)
-        with setting(self.spark, STATE_STORE, ON_DISK_STATE):
-            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived and return the result."""
@@ -57,7 +51,7 @@ class Upkeep(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", key, columns)
 
 
-def added_up(increments: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the sums of all other columns over new increments and their stored rows."""
-    sums = (F.sum(column).alias(column) for column in increments.columns if column not in key)
-    return increments.unionByName(stored).groupBy(*key).agg(*sums)
+def add_to(table: KeyedTable, step: int, increments: DataFrame) -> None:
+    """Add ``increments`` to the stored rows with their keys, summing all other columns."""
+    sums = (F.sum(column).alias(column) for column in increments.columns if column not in table.key)
+    table.commit(step, increments.unionByName(table.matching(increments)).groupBy(*table.key).agg(*sums))

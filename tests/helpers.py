@@ -91,4 +91,4 @@ def assert_meets_specification(job: Callable, result: DataFrame, data_dir: str |
 def executed_plan(df: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution."""
     df.toArrow()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

@@ -1,14 +1,12 @@
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import functions as F
 
 from tallywalk.operators.joins import broadcast_if_small, join_on, tiled_join
-from tallywalk.session import setting
+from tallywalk.session import using_settings
 from tests.helpers import assert_same_rows, executed_plan, frame
 
-NEVER_BROADCAST = ("spark.sql.autoBroadcastJoinThreshold", "-1")
+NEVER_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
 def test_null_keys_match_each_other_and_not_zero(spark):
@@ -26,14 +24,12 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with ExitStack() as stack:
-        for name, value in [NEVER_BROADCAST, *small_sizes.items()]:
-            stack.enter_context(setting(spark, name, value))
+    with using_settings(spark, NEVER_BROADCAST | small_sizes):
         assert "skew=true" in executed_plan(join_on(rows, rows.groupBy("k").count(), ["k"]))
 
 
 def test_only_a_small_side_is_broadcast(spark):
-    with setting(spark, *NEVER_BROADCAST):
+    with using_settings(spark, NEVER_BROADCAST):
         sides = [broadcast_if_small(spark.range(10), limit) for limit in (10, 9)]
         plans = [executed_plan(spark.range(99).join(side, "id")) for side in sides]
     assert ["Broadcast" in plan for plan in plans] == [True, False]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywalk.plans.series import deliveries, report, row_frames, steps, stored_report
 from tallywalk.plans.series.model import read_amounts, rows_near
-from tallywalk.session import setting
+from tallywalk.session import using_settings
 from tallywalk.sinks.keyed_table import KeyedTable
 from tallywalk.sources.series_files import read_lines, read_series_csv
 from tests.helpers import assert_same_rows, executed_plan, frame, rows_of, sample_dir
@@ -46,7 +46,7 @@ def test_the_report_on_a_small_file(spark, tmp_path, capsys):
 
 
 def test_split_text_files_give_the_report_of_their_archive(spark, delivered_files, odd_dir):
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         from_files = report.run_report(spark, delivered_files, show=0)
     file_no = F.regexp_extract("file_id", r"([0-9]{2})\.csv", 1).cast("long")
     assert_same_rows(from_files.withColumn("file_id", file_no), report.trailing_sum_report(spark, odd_dir))
@@ -70,7 +70,7 @@ def test_the_first_lines_need_no_shuffle(spark):
 def test_export_files_in_name_order_hold_the_report_in_order(spark, tmp_path):
     amounts = read_amounts(spark, sample_dir("sf0.01"))
     report.export_report(amounts.limit(5), str(tmp_path))
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         report.export_report(amounts, str(tmp_path))
     files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("part-*"))]
     records = [line.split(";") for lines in files for line in lines[1:]]

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallywalk.session import using_settings
 from tallywalk.sinks.csv_files import read_archive, read_export, write_archive, write_export
 from tallywalk.sinks.keyed_table import KeyedTable
 from tallywalk.sinks.managed import Table
 from tallywalk.workspace import bounded_values, shared_folder
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, executed_plan, frame
 from tests.odd_tables import AWKWARD_TEXTS
 
 PAIR = "k int, v string"
@@ -105,6 +106,16 @@ def test_a_keyed_table_ignores_repeated_and_unfinished_steps(spark, tmp_path):
     assert_same_rows(before, [(1, "kept")])
 
 
+def test_a_lookup_passes_the_range_of_its_keys_to_the_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], PAIR)
+    table.commit(0, frame(spark, [(None, "a"), (1, "b"), (7, "c"), (8, "d"), (9, "e")], PAIR))
+    table.commit(1, frame(spark, [(9, "f"), (20, "g")], PAIR))
+    found = table.matching(frame(spark, [(None,), (7,), (9,), (9,), (10,)], "k int"))
+    assert_same_rows(found, [(None, "a"), (7, "c"), (9, "f")])
+    with using_settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        assert executed_plan(found).count("And(GreaterThanOrEqual(k,7),LessThanOrEqual(k,10))") == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -32,18 +34,19 @@ SET_ASIDE = {
 }
 
 
-def stop_after_next_commit(monkeypatch):
-    commit = KeyedTable.commit
+def stop_after_commit(monkeypatch, count):
+    commit, numbers = KeyedTable.commit, itertools.count(1)
 
     def commit_and_stop(*arguments):
         commit(*arguments)
-        raise InterruptedError
+        if next(numbers) == count:
+            raise InterruptedError
 
     monkeypatch.setattr(KeyedTable, "commit", commit_and_stop)
 
 
 @pytest.mark.parametrize(("kind", "query", "table"), JOBS, ids=[kind.__name__ for kind, _, _ in JOBS])
-def test_shuffled_batches_and_a_stop(spark, odd_rows, odd_dir, tmp_path, monkeypatch, kind, query, table):
+def test_shuffled_batches_and_stops(spark, odd_rows, odd_dir, tmp_path, monkeypatch, kind, query, table):
     job, arrivals = kind(spark, str(tmp_path / "job")), tmp_path / "in" / f"{table}.parquet"
 
     def catch_up():
@@ -52,9 +55,11 @@ def test_shuffled_batches_and_a_stop(spark, odd_rows, odd_dir, tmp_path, monkeyp
     write_table(arrivals / "0.parquet", odd_rows[table][0::3], table)
     catch_up()
     write_table(arrivals / "1.parquet", odd_rows[table][1::3], table)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        stop_after_next_commit(patch)
-        catch_up()
+    n_tables = sum(isinstance(getattr(job, name), KeyedTable) for name in dir(job))
+    for count in range(1, n_tables + 1):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+            stop_after_commit(patch, count)
+            catch_up()
     write_table(arrivals / "2.parquet", odd_rows[table][2::3], table)
     write_table(arrivals / "3.parquet", [], table)
     assert_meets_specification(query, catch_up(), odd_dir)

@@ -15,7 +15,7 @@ from tallywalk.operators.medians import trailing_median
 from tallywalk.operators.slicing import IS_OVERLAP, SLICE, plan_slicing
 from tallywalk.operators.smoothing import exponential_smoothing
 from tallywalk.operators.windows import rolling_sum_range, rolling_sum_rows, running_sums, top_per_group
-from tallywalk.session import setting
+from tallywalk.session import using_settings
 from tests.helpers import assert_same_rows, executed_plan, frame, rows_of
 
 SCHEMA = "k string, d date, id int, v double"
@@ -67,6 +67,17 @@ def test_row_sums_match_brute_force(spark, rows, preceding):
     assert_same_rows(rolling_sum_rows(frame(spark, rows, SCHEMA), ["k"], ["d", "id"], "v", preceding), expected)
 
 
+def test_day_sums_match_brute_force_without_shuffling_hot_rows(spark, rows):
+    expected = []
+    for group in in_order(rows):
+        for day in {row[1] for row in group}:
+            values = [v for _, d, _, v in group if d == day or (d and day and 0 < (day - d).days <= 4)]
+            expected += [(*row, len(values), sum(values)) for row in group if row[1] == day]
+    result = rolling_sum_range(frame(spark, rows, SCHEMA), ["k"], "d", "v")
+    assert_same_rows(result, expected)
+    assert executed_plan(result).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("n_rows", [1, 6_000, 10**12])
 def test_running_sums_do_not_depend_on_the_row_estimate(spark, rows, n_rows):
     df = frame(spark, rows, SCHEMA)
@@ -83,7 +94,7 @@ def test_a_hot_group_on_one_date_is_cut_evenly(spark, partitions):
     n = 600_000
     df = spark.range(n).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50_000).alias("k"), "id")
     df = df.withColumn("d", F.lit(date(2024, 1, 1)))
-    with setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         slicing = plan_slicing(df, ["k"], ["d", "id"], overlap=4)
     slices = slicing.assign_with_overlap(df).groupBy("k", SLICE)
     sizes = slices.agg(F.count("*").alias("n"), F.count_if(IS_OVERLAP).alias("copies"))
