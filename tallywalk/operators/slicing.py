@@ -15,13 +15,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywalk.operators.joins import join_on
 from tallywalk.session import shuffle_partitions
 
 SLICE = "slice_no"
+NEEDED_NEXT = "is_needed_next"
 IS_OVERLAP = "is_overlap"
 
 ROWS_PER_SLICE = 2_000_000
@@ -48,15 +49,19 @@ class Slicing:
         """One slice of one group, in order."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
+    def locate(self, df: DataFrame) -> DataFrame:
+        """Add `SLICE`, the number of cuts at or before the row, and `NEEDED_NEXT`: the next slice's frames reach it."""
+        place = F.struct(F.col("_passed").alias(SLICE), self._is_needed_next().alias(NEEDED_NEXT))
+        return self._searched(df).select(*df.columns, F.inline(F.array(place)))
+
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add `SLICE`: the number of cuts at or before the row."""
+        """Add `SLICE` alone, for windows that do not look back across a cut."""
         return self._searched(df).select(*df.columns, F.explode(F.array("_passed")).alias(SLICE))
 
     def assign_with_overlap(self, df: DataFrame) -> DataFrame:
         """Like `assign`, plus copies of the rows that the next slice needs, marked `IS_OVERLAP`."""
         own = F.col("_passed")
-        is_needed_next = F.get(self.cuts.scalar(), own)["overlap_start"] <= F.col("_position")
-        slices = F.when(is_needed_next, F.array(own, own + 1)).otherwise(F.array(own))
+        slices = F.when(self._is_needed_next(), F.array(own, own + 1)).otherwise(F.array(own))
         copies = self._searched(df).select(*df.columns, F.posexplode(slices).alias("_copy", SLICE))
         return copies.withColumn(IS_OVERLAP, F.col("_copy") > 0).drop("_copy")
 
@@ -72,6 +77,10 @@ class Slicing:
         starts = self.cuts.select(F.inline("cuts")).select("start.*")
         return join_on(df, F.broadcast(starts.select(*self.keys)), self.keys, how)
 
+    def _is_needed_next(self) -> Column:
+        next_cut = F.get(self.cuts.scalar(), F.col("_passed"))
+        return F.coalesce(next_cut["overlap_start"] <= F.col("_position"), F.lit(False))
+
     def _searched(self, df: DataFrame) -> DataFrame:
         """A binary search with one projection per step, which Spark compiles into the scan's loop.
 
@@ -105,8 +114,8 @@ def plan_slicing(
             the source lets Spark take the sample before any join or aggregation.
         n_rows: a rough row count, if one is cheaper to get than ``df.count()``.
 
-    The sample never exceeds twice `MAX_SAMPLES` rows, and only the cuts leave the cluster: one
-    per `MIN_SAMPLES_PER_SLICE` sampled rows at most, a few megabytes.
+    The sample only places the cuts; every row of ``df`` is processed. It is held to twice
+    `MAX_SAMPLES` rows, so the cuts, which alone leave the cluster, are a few megabytes at most.
     """
     spark = df.sparkSession
     n_rows = df.count() if n_rows is None else n_rows

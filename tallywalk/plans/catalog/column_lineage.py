@@ -5,7 +5,7 @@ crawls instead, for all views at once, by matching names: it cuts each select li
 takes the names that an item mentions, and looks them up among the columns of what the view reads.
 
 It follows aliases, expressions, stars, unions, subqueries, ``WITH`` clauses and views on views.
-Where a name could come from several sources it reports all, which is the safe side for judging
+Where a name could come from several sources it reports all, which is the safe side for weighing
 the impact of a change. Columns that only filter or join rows are not sources.
 """
 

@@ -13,7 +13,7 @@ from tallywalk.plans.catalog.descriptions import column_rows, describe, first_of
 from tallywalk.plans.catalog.inventory import attributes, table_records
 from tallywalk.sinks.keyed_table import KeyedTable
 from tallywalk.sources.crawls import RUN, TABLE, Crawls, join_by_table, run_starts
-from tallywalk.workspace import new_folder
+from tallywalk.workspace import materialize, new_folder
 
 COLUMN = ("owner", "table_name", "column_name")
 HISTORY_COLUMNS = (
@@ -62,9 +62,11 @@ def _version_changes(stored: DataFrame, shown: DataFrame, run_ms: int) -> DataFr
 
 def merge_columns(history: KeyedTable, descriptions: DataFrame) -> None:
     """Merge in each new run: close the versions it no longer shows, and open one for each new state."""
-    records = describe(descriptions, comments=True).withColumn("columns", first_of_each_name())
+    runs = _new_runs(history, descriptions)
+    records = describe(descriptions.where(F.col(RUN).isin(runs)), comments=True)
+    records = materialize(records.select(*TABLE, first_of_each_name().alias("columns")))
     shown = column_rows(records).withColumnRenamed("col_name", "column_name")
-    for run_ms in _new_runs(history, descriptions):
+    for run_ms in runs:
         in_run = shown.where(F.col(RUN) == run_ms).select(*COLUMN, "data_type", "comment")
         history.commit(run_ms, _version_changes(history.read(), in_run, run_ms))
 
@@ -77,13 +79,15 @@ def columns_as_of(history: DataFrame, time_ms: int) -> DataFrame:
 
 def apply_runs(current: KeyedTable, crawls: Crawls) -> None:
     """Let each new run replace the tables of the databases it visited, and keep those of all others."""
-    tables = table_records(crawls.visited_tables(), crawls.table_descriptions).select(
-        *TABLE, *attributes("table_type", "table_location"), length_of("columns").alias("n_columns")
+    runs, key = _new_runs(current, crawls.db_listing), list(current.key)
+    records = table_records(crawls.visited_tables(), crawls.table_descriptions).where(F.col(RUN).isin(runs))
+    tables = materialize(
+        records.select(*TABLE, *attributes("table_type", "table_location"), length_of("columns").alias("n_columns"))
     )
-    for run_ms in _new_runs(current, crawls.db_listing):
+    for run_ms in runs:
         in_run = F.col(RUN) == run_ms
         revisited = current.read().join(crawls.db_listing.where(in_run), "owner", "left_semi")
-        vanished = join_by_table(revisited, crawls.table_listing.where(in_run), "left_anti", current.key)
+        vanished = join_by_table(revisited, tables.where(in_run), "left_anti", key)
         current.commit(run_ms, tables.where(in_run), deletes=vanished)
 
 

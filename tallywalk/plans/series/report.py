@@ -26,15 +26,19 @@ EXPORT_SCHEMA = (
 )
 
 TRAILING_SUM_STATEMENT = """
-SELECT row_id, year_month, func_id, country_cd, local_amt, trailing_amt
-FROM (
+WITH sliced AS (
+  SELECT row_id, year_month, func_id, country_cd, local_amt, slice_no + shift AS slice_no, shift
+  FROM {view} LATERAL VIEW explode(if(is_needed_next, array(0, 1), array(0))) AS shift
+), summed AS (
   SELECT *, SUM(local_amt) OVER (
            PARTITION BY func_id, country_cd, slice_no
            ORDER BY year_month, row_id
            ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW) AS trailing_amt
-  FROM (SELECT /*+ REPARTITION_BY_RANGE(func_id, country_cd, slice_no) */ * FROM {sliced_view} series) series
-) series
-WHERE NOT is_overlap
+  FROM (SELECT /*+ REPARTITION_BY_RANGE(func_id, country_cd, slice_no) */ * FROM sliced series) series
+)
+SELECT row_id, year_month, func_id, country_cd, local_amt, trailing_amt
+FROM summed series
+WHERE shift = 0
 ORDER BY func_id, country_cd, slice_no, year_month, row_id
 """
 
@@ -73,15 +77,11 @@ def run_report(spark: SparkSession, path: str, show: int = SHOWN_ROWS) -> DataFr
 def sums_by_statement(amounts: DataFrame, view: str = LOADED_VIEW) -> DataFrame:
     """Publish the amounts as ``global_temp.<view>`` and compute the sorted report in SQL.
 
-    The statement reads ``<view>_sliced``, the same view with its large series cut up. SQL users
-    can run any five-row frame on it by adding ``slice_no`` to the partition and dropping the
-    ``is_overlap`` rows afterwards.
+    The view has one row per amount, and two more columns that say where large series are cut.
+    With them SQL users can keep any five-row frame parallel, as `TRAILING_SUM_STATEMENT` does.
     """
-    spark = amounts.sparkSession
-    series = spark.table(publish(amounts, view))
-    sliced = plan_slicing(series, SERIES, ROW_ORDER, overlap=PRECEDING).assign_with_overlap(series)
-    sliced_view = publish(sliced, f"{view}_sliced")
-    return spark.sql(TRAILING_SUM_STATEMENT.format(preceding=PRECEDING, sliced_view=sliced_view))
+    name = publish(plan_slicing(amounts, SERIES, ROW_ORDER, overlap=PRECEDING).locate(amounts), view)
+    return amounts.sparkSession.sql(TRAILING_SUM_STATEMENT.format(view=name, preceding=PRECEDING))
 
 
 def numbered_report(amounts: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def table_id() -> Column:
 def join_by_table(left: DataFrame, right: DataFrame, how: str = "inner", keys: Sequence[str] = TABLE) -> DataFrame:
     """Join two sides that both grow with the catalog.
 
-    Crawls compress so well that Spark, judging by file sizes, would broadcast millions of rows.
+    Crawls compress so well that Spark, going by file sizes, would broadcast millions of rows.
     """
     return left.join(right.hint("merge"), list(keys), how)
 

@@ -56,7 +56,7 @@ class LatestSums(Upkeep):
 class SlidingSums(Upkeep):
     """Five-day sums ending on every day. A date closes to rows loaded over two weeks after it.
 
-    Lateness is judged on each row's own load time and not by a watermark, which would make the
+    Lateness follows from each row's own load time and not by a watermark, which would make the
     result depend on batch boundaries and on rows dated in the future. Closed windows lie before
     all that a batch looks up, so their files are not read again.
     """

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallywalk.plans.catalog import audit, ddl, history, name_matching, steps
 from tallywalk.plans.catalog.export import Inventory
 from tallywalk.plans.catalog.inventory import ALL_TABLE_COLUMNS, ALL_TABLES
+from tallywalk.plans.landing.entities import ENTITY_SCHEMAS, entity_table
+from tallywalk.plans.landing.transactions import TRANSACTION_COLUMNS
 from tallywalk.sinks.managed import Table, scratch_database
 from tallywalk.sources import live_catalog
 from tallywalk.sources.crawls import Crawls, Selection
@@ -109,6 +111,18 @@ def test_the_live_inventory(spark, inventory, live):
     assert spark.conf.get("spark.sql.debug.maxToStringFields") == "25"
 
 
+def test_a_landing_database_of_ninety_tables(spark, inventory):
+    landing = scratch_database(spark, "landing")
+    for name in ENTITY_SCHEMAS:
+        entity_table(spark, landing, name).create()
+    for name in ["transaction", *(f"transaction_{number}" for number in range(11, 97))]:
+        Table(spark, landing, name, f"{TRANSACTION_COLUMNS}, reporting_dt timestamp", ["reporting_dt"]).create()
+    for initials, expected in {"N.A.": (90, 445, 87), "c,p": (2, 6, 0), "t": (87, 435, 87)}.items():
+        inventory.publish_live(Selection(landing, initials))
+        tables, columns = (inventory.table(name).read() for name in (ALL_TABLES, ALL_TABLE_COLUMNS))
+        assert (tables.count(), columns.count(), columns.where("partition_column_ind = 'Y'").count()) == expected
+
+
 def test_an_unreadable_table_stops_the_run_before_any_output_changes(spark, inventory, live, monkeypatch):
     list_tables = live_catalog.list_tables
     vanished = spark.sql(f"SELECT '{live}' AS owner, 'vanished' AS table_name, false AS is_temporary")

@@ -63,6 +63,13 @@ def test_results_come_sorted_from_one_shuffle(spark, job):
     assert executed_plan(result).count("Exchange") == 1
 
 
+def test_the_published_view_has_each_amount_once(spark, odd_dir):
+    for _ in range(2):
+        report.trailing_sum_sql(spark, odd_dir)
+    amounts = read_amounts(spark, odd_dir)
+    assert_same_rows(spark.newSession().table("global_temp.loaded_series").select(*amounts.columns), amounts)
+
+
 def test_the_first_lines_need_no_shuffle(spark):
     assert "Exchange" not in executed_plan(report.trailing_sum_first_100(spark, sample_dir("sf0.01")))
 
@@ -128,7 +135,7 @@ def test_new_rows_draw_in_only_the_months_around_them(spark):
         ([1e40, 1.0, 1.0, 1.0], 1e40, False),
     ],
 )
-def test_spikes_are_judged_in_whole_cents(spark, before, amount, is_spike):
+def test_spikes_are_compared_in_whole_cents(spark, before, amount, is_spike):
     rows = [(i, date(2024, 1, 1), 1, 1, value, None) for i, value in enumerate([*before, amount])]
     assert row_frames.spikes(frame(spark, rows, "series_amounts")).count() == is_spike
 
