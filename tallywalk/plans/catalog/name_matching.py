@@ -8,6 +8,7 @@ provider, and clustering columns count as partition columns.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallywalk.functions.text import without_spaces
 from tallywalk.plans.catalog.descriptions import MISSING
-from tallywalk.plans.catalog.inventory import with_fallback, yes_or_no
+from tallywalk.plans.catalog.inventory import table_inventory, table_records, with_fallback, yes_or_no
 from tallywalk.sinks.managed import Table, scratch_database
 from tallywalk.sources.crawls import RUN, TABLE, Crawls, join_by_table, run_starts
 
@@ -70,6 +71,19 @@ def attributes_by_pattern(crawls: Crawls) -> DataFrame:
     return join_by_table(tables, first_label_matches(lines), "left").select(*TABLE, *attributes)
 
 
+def attribute_differences(crawls: Crawls) -> DataFrame:
+    """One row per table and attribute on which matching by name and reading by section disagree."""
+
+    def by_attribute(inventory: DataFrame, way: str) -> DataFrame:
+        return inventory.select(*TABLE, F.struct(*LABEL_PATTERNS).alias(way))
+
+    by_section = table_inventory(table_records(crawls.listed_tables(), crawls.table_descriptions))
+    both = join_by_table(by_attribute(attributes_by_pattern(crawls), "by_name"), by_attribute(by_section, "by_section"))
+    values = ((F.lit(name), F.col("by_name")[name], F.col("by_section")[name]) for name in LABEL_PATTERNS)
+    rows = F.stack(F.lit(len(LABEL_PATTERNS)), *chain.from_iterable(values)).alias("attribute", "by_name", "by_section")
+    return both.select(*TABLE, rows).where(F.col("by_name") != F.col("by_section"))
+
+
 def columns_by_name(crawls: Crawls) -> DataFrame:
     """The column inventory by name: a column described twice alike is taken for a partition column.
 
@@ -109,6 +123,11 @@ def table_attributes_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame
     return attributes_by_pattern(Crawls.read(spark, data_dir))
 
 
+def inventory_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribute values that change for those who move from matching by name to the inventory proper."""
+    return attribute_differences(Crawls.read(spark, data_dir))
+
+
 def columns_by_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed columns matched to description lines of the same name, in any section."""
     return columns_by_name(Crawls.read(spark, data_dir))

@@ -132,4 +132,19 @@ label_matches AS (
          contains(replace(lower(col_name), ' ', ''), 'serdelibrary') AS is_serde,
          contains(replace(lower(col_name), ' ', ''), 'storageproperties') AS is_storage
   FROM description_lines
+),
+inventory_by_name AS (
+  SELECT run_ms, owner, table_name,
+         if(listed, coalesce(arg_min(data_type, pos) FILTER (is_type), 'NA'), 'XML') AS table_type,
+         if(listed, coalesce(arg_min(data_type, pos) FILTER (is_provider), 'NA'), 'NA') AS table_provider,
+         if(listed, coalesce(arg_min(data_type, pos) FILTER (is_properties), 'NA'), 'NA') AS table_properties,
+         if(listed, coalesce(arg_min(data_type, pos) FILTER (is_location), 'NA'), 'NA') AS table_location,
+         if(listed, coalesce(arg_min(data_type, pos) FILTER (is_serde), 'NA'), 'NA') AS table_serde_properties,
+         if(listed, coalesce(arg_min(data_type, pos) FILTER (is_storage), 'NA'), 'NA') AS table_storage_properties
+  FROM listed_tables
+  LEFT JOIN (SELECT DISTINCT run_ms, owner, table_name, true AS listed FROM column_listing)
+    USING (run_ms, owner, table_name)
+  LEFT JOIN (SELECT * FROM label_matches ANTI JOIN column_listing USING (run_ms, owner, table_name, col_name))
+    USING (run_ms, owner, table_name)
+  GROUP BY run_ms, owner, table_name, listed
 )

@@ -1,13 +1 @@
-SELECT run_ms, owner, table_name,
-       if(has_columns, coalesce(arg_min(data_type, pos) FILTER (is_type), 'NA'), 'XML') AS table_type,
-       if(has_columns, coalesce(arg_min(data_type, pos) FILTER (is_provider), 'NA'), 'NA') AS table_provider,
-       if(has_columns, coalesce(arg_min(data_type, pos) FILTER (is_properties), 'NA'), 'NA') AS table_properties,
-       if(has_columns, coalesce(arg_min(data_type, pos) FILTER (is_location), 'NA'), 'NA') AS table_location,
-       if(has_columns, coalesce(arg_min(data_type, pos) FILTER (is_serde), 'NA'), 'NA') AS table_serde_properties,
-       if(has_columns, coalesce(arg_min(data_type, pos) FILTER (is_storage), 'NA'), 'NA') AS table_storage_properties
-FROM listed_tables
-LEFT JOIN (SELECT DISTINCT run_ms, owner, table_name, true AS has_columns FROM column_listing)
-  USING (run_ms, owner, table_name)
-LEFT JOIN (SELECT * FROM label_matches ANTI JOIN column_listing USING (run_ms, owner, table_name, col_name))
-  USING (run_ms, owner, table_name)
-GROUP BY run_ms, owner, table_name, has_columns
+SELECT * FROM inventory_by_name

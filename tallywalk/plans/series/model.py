@@ -44,6 +44,11 @@ def month_start() -> Column:
     return F.trunc(DATE, "month")
 
 
+def days_late() -> Column:
+    """The calendar days from a row's date to its load; negative for a row that came early."""
+    return F.datediff(F.col("loaded_at").cast("date"), DATE)
+
+
 def rows_near(stored: DataFrame, new: DataFrame, before: int, after: int) -> DataFrame:
     """The stored rows that can share a frame with a new row, and few others.
 

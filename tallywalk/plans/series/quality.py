@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywalk.functions.fields import finite_or_null
-from tallywalk.plans.series.model import AMOUNT, DATE, DAY, SERIES, read_amounts
+from tallywalk.operators.joins import broadcast_if_small, join_on
+from tallywalk.operators.slicing import plan_slicing
+from tallywalk.operators.windows import running_sums
+from tallywalk.plans.series.model import AMOUNT, DATE, DAY, SERIES, days_late, read_amounts, usable
+from tallywalk.workspace import materialize
 
 GAP_FACTOR = 3
 
@@ -50,6 +54,40 @@ def gaps(amounts: DataFrame, factor: int = GAP_FACTOR) -> DataFrame:
     )
 
 
+def lateness(amounts: DataFrame) -> DataFrame:
+    """Per country and delay in days, the rows loaded that late, and the share of rows known by then."""
+    n_rows, country = F.sum("n_rows"), Window.partitionBy("country_cd")
+    return (
+        amounts.where(F.col(DATE).isNotNull())
+        .groupBy("country_cd", days_late().alias("days_late"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("share_known", n_rows.over(country.orderBy("days_late")) / n_rows.over(country))
+    )
+
+
+def reversals(amounts: DataFrame) -> DataFrame:
+    """Negative amounts, each with the opposite amount of its series and date that it cancels.
+
+    Among equal amounts the first reversal loaded cancels the first original, the second the
+    second, and so on. Matching by that rank never forms all pairs of a group of equal amounts.
+    """
+    size, is_reversal = [*DAY, "size"], F.col(AMOUNT) < 0
+    rows = usable(amounts).withColumn("size", F.abs(AMOUNT))
+    reversed_sizes = materialize(rows.where(is_reversal).select(*size).distinct())
+    involved = materialize(join_on(rows, broadcast_if_small(reversed_sizes), size, "left_semi"))
+    slicing = plan_slicing(involved, [*DAY, AMOUNT], ["loaded_at", "row_id"])
+    return (
+        running_sums(involved.withColumn("n", F.lit(1)), slicing, ["n"])
+        .groupBy(*size, "running_n")
+        .agg(
+            F.max(F.when(is_reversal, F.col("row_id"))).alias("row_id"),
+            F.max(F.when(~is_reversal, F.col("row_id"))).alias("original_row_id"),
+        )
+        .dropna(subset=["row_id", "original_row_id"])
+        .select("row_id", DATE, *SERIES, (-F.col("size")).alias(AMOUNT), "original_row_id")
+    )
+
+
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per loaded series, including the tied dates that make row frames depend on order."""
     return profile(read_amounts(spark, data_dir))
@@ -58,3 +96,13 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages, across which a five-row sum silently reaches far back."""
     return gaps(read_amounts(spark, data_dir))
+
+
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each country's amounts arrive, which shows how long a date must be kept open."""
+    return lateness(read_amounts(spark, data_dir))
+
+
+def reversed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings that were taken back. A pair adds up to nothing, yet fills two places of a row frame."""
+    return reversals(read_amounts(spark, data_dir))

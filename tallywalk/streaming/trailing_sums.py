@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywalk.operators.medians import frame_ends
 from tallywalk.operators.windows import top_per_group
-from tallywalk.plans.series.model import AMOUNT, DATE, FRAME, ROW_ORDER, SERIES, daily_totals, usable
+from tallywalk.plans.series.model import AMOUNT, DATE, FRAME, ROW_ORDER, SERIES, daily_totals, days_late, usable
 from tallywalk.sinks.keyed_table import KeyedTable
 from tallywalk.sources.tables import SCHEMAS, stream_table
 from tallywalk.streaming.upkeep import Upkeep, add_to
@@ -71,7 +71,7 @@ class SlidingSums(Upkeep):
         return self.table("late_rows", ["row_id"], SCHEMAS["series_amounts"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.datediff(F.col("loaded_at").cast("date"), DATE) > MAX_DAYS_LATE
+        is_late = days_late() > MAX_DAYS_LATE
         self.late_rows.commit(batch_id, usable(batch).where(is_late))
         days = daily_totals(batch.where(~is_late)).withColumnRenamed("day_amt", "trailing_amt")
         add_to(self.windows, batch_id, days.withColumn("window_end", frame_ends(DATE, FRAME)).drop(DATE))
