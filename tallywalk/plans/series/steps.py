@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywalk.operators.windows import rolling_sum_range, rolling_sum_rows
 from tallywalk.plans.series.model import AMOUNT, DATE, DAY, PRECEDING, ROW, ROW_ORDER, SERIES, read_amounts, usable
-from tallywalk.plans.series.report import LOADED_VIEW, SHOWN_ROWS, order_series, publish, sums_by_statement
+from tallywalk.plans.series.report import SHOWN_ROWS, order_series, publish, sums_by_statement
 from tallywalk.sources.series_files import FIELD_READERS, HEADERS, SEPARATOR
 from tallywalk.sources.tables import read_table
 from tallywalk.workspace import materialize
@@ -29,7 +29,7 @@ def amounts_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amounts_by_view_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the loaded amounts to the whole application and read them by that name."""
-    return spark.table(publish(read_amounts(spark, data_dir), LOADED_VIEW))
+    return spark.table(publish(read_amounts(spark, data_dir), "series_amounts"))
 
 
 def amounts_in_report_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,12 +80,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
 
 
-def assert_meets_specification(job: Callable, result: DataFrame, data_dir: str | Path) -> int:
-    """``result`` has the columns, types and rows that the job's SQL gives. Returns how many rows."""
-    actual, expected = result.toArrow(), run_sql(specification(job), data_dir)
+def assert_meets_specification(job: Callable, result: DataFrame | pa.Table, data_dir: str | Path) -> None:
+    """``result`` has the columns, types and rows that the job's SQL gives on the same tables."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(specification(job), data_dir)
     assert [(f.name, str(f.type)) for f in actual.schema] == [(f.name, str(f.type)) for f in expected.schema]
     assert_same_rows(rows_of(actual), rows_of(expected))
-    return actual.num_rows
 
 
 def executed_plan(df: DataFrame) -> str:

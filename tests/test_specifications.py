@@ -1,7 +1,9 @@
-"""Every job that SQL can state gives what its statement gives."""
+"""Every job runs on sample, odd and empty tables, and gives what its SQL statement gives."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallywalk.jobs import find_jobs
@@ -9,25 +11,34 @@ from tallywalk.specifications import specification
 from tests.helpers import assert_meets_specification, sample_dir
 
 JOBS = find_jobs()
-SPECIFIED = [name for name, job in JOBS.items() if specification(job)]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, name):
-    folder = sample_dir("sf0.001")
-    assert_meets_specification(JOBS[name], JOBS[name](spark, folder), folder)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def folder(tables, odd_dir, empty_dir):
+    return {"odd": odd_dir, "empty": empty_dir}.get(tables) or sample_dir("sf0.001")
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_odd_tables(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
-    assert assert_meets_specification(JOBS[name], result, odd_dir) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, tables, folder):
+    """The selected jobs, run side by side: on small tables they mostly wait for Spark's planning."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["tables"] == tables]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in SPECIFIED:
-        assert_meets_specification(JOBS[name], result, empty_dir)
-    else:
-        assert result.collect() == []
+def test_job(results, tables, folder, name):
+    result = results[name].result()
+    if specification(JOBS[name]):
+        assert_meets_specification(JOBS[name], result, folder)
+    elif tables == "empty":
+        assert result.num_rows == 0
+    if tables == "odd":
+        assert result.num_rows > 0
