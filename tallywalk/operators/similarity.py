@@ -2,7 +2,9 @@
 
 Uses the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (2008). With every set's tokens ordered from rare to common, two similar
-sets share one of their first few tokens, so common tokens hardly ever make a candidate.
+sets share one of their first few tokens, so common tokens hardly ever make a candidate. A 64-bit
+parity mask per set then rules out most chance matches before any tokens are compared: each token
+flips one bit, so two masks cannot differ in more bits than their sets differ in tokens.
 
 The input has a unique long ``set_id``, an array ``tokens`` without repeats, and the ``scope``
 columns within which sets are compared. It is read several times, so pass a materialized one, and
@@ -29,8 +31,7 @@ PIVOTS_PER_BUCKET = 4
 def similar_pairs(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
     """Each pair ``src``, ``dst`` at or above ``threshold`` once, with ``n_shared`` and ``n_union``."""
     entries = _prefix_entries(sets, scope, threshold)
-    matches = tiled_join(_as_probes(entries), _as_indexed(entries), ["bucket"])
-    return _verified(_plausible(matches, threshold), sets, threshold)
+    return _verified(_candidates(entries, entries, threshold), sets, threshold)
 
 
 def similar_groups(
@@ -45,12 +46,11 @@ def similar_groups(
     entries = _prefix_entries(sets, scope, threshold)
     crowded = materialize(entries.where("is_indexed").groupBy("bucket").count().where(F.col("count") > crowded_bucket))
     if crowded.isEmpty():
-        matches = tiled_join(_as_probes(entries), _as_indexed(entries), ["bucket"])
-        return _with_groups(sets, _verified(_plausible(matches, threshold), sets, threshold))
+        return _with_groups(sets, _verified(_candidates(entries, entries, threshold), sets, threshold))
 
     in_crowd = entries.join(crowded, "bucket", "left_semi")
     pivots = top_per_group(in_crowd.where("is_indexed"), ["bucket"], [F.xxhash64("set_id")], PIVOTS_PER_BUCKET)
-    pivot_pairs = join_on(_as_probes(in_crowd), _as_indexed(pivots), ["bucket"])
+    pivot_pairs = join_on(_as_end(in_crowd, "src"), _as_end(pivots, "dst"), ["bucket"])
     first_links = materialize(_verified(pivot_pairs, sets, threshold))
 
     grouped = materialize(_with_groups(entries, first_links))
@@ -63,10 +63,8 @@ def similar_groups(
     )
     inside = materialize(join_on(grouped, largest, ["bucket", "group_id"], "left_semi"))
     outside = materialize(join_on(grouped, largest, ["bucket", "group_id"], "left_anti"))
-    matches = tiled_join(_as_probes(outside), _as_indexed(grouped), ["bucket"]).unionByName(
-        tiled_join(_as_probes(inside), _as_indexed(outside), ["bucket"])
-    )
-    return _with_groups(sets, first_links.unionByName(_verified(_plausible(matches, threshold), sets, threshold)))
+    remaining = _candidates(outside, grouped, threshold).unionByName(_candidates(inside, outside, threshold))
+    return _with_groups(sets, first_links.unionByName(_verified(remaining, sets, threshold)))
 
 
 def _at_least(size: Column, share: Fraction) -> Column:
@@ -75,7 +73,7 @@ def _at_least(size: Column, share: Fraction) -> Column:
 
 
 def _prefix_entries(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
-    """The rarest tokens of each set; ``rest`` counts a token and all that follow it in its set.
+    """The rarest tokens of each set; ``rest`` counts a token and all commoner ones of its set.
 
     The larger set of a pair probes with all its entries. For the smaller one, the shorter
     prefix marked ``is_indexed`` is enough. A ``bucket`` is one token in one scope.
@@ -83,33 +81,34 @@ def _prefix_entries(sets: DataFrame, scope: Sequence[str], threshold: Fraction)
     tokens = sets.select("set_id", F.size("tokens").alias("size"), *scope, F.explode("tokens").alias("token"))
     tokens = tokens.select("set_id", "size", F.struct(*scope, "token").alias("bucket"))
     frequency = tokens.groupBy("bucket").count()
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("bucket"))
+    one_set = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("bucket"))
+    whole_set = one_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    mask = F.bit_xor(F.expr("shiftleft(1L, pmod(hash(bucket), 64))")).over(whole_set)
     size, rest = F.col("size"), F.col("rest")
     is_indexed = rest >= _at_least(size, 2 * threshold / (1 + threshold))
     return materialize(
         join_on(tokens, frequency, ["bucket"])
-        .withColumn("rest", F.row_number().over(commonest_first))
+        .withColumns({"rest": F.row_number().over(one_set), "mask": mask})
         .where((rest >= _at_least(size, threshold)) & (F.col("count") > 1))
-        .select("bucket", "set_id", "size", "rest", is_indexed.alias("is_indexed"))
+        .select("bucket", "set_id", "size", "rest", "mask", is_indexed.alias("is_indexed"))
     )
 
 
-def _as_probes(entries: DataFrame) -> DataFrame:
-    return entries.select("bucket", "set_id", "size", "rest").toDF("bucket", "src", "src_size", "src_rest")
-
-
-def _as_indexed(entries: DataFrame) -> DataFrame:
-    indexed = entries.where("is_indexed")
-    return indexed.select("bucket", "set_id", "size", "rest").toDF("bucket", "dst", "dst_size", "dst_rest")
+def _as_end(entries: DataFrame, end: str) -> DataFrame:
+    features = (F.col(name).alias(f"{end}_{name}") for name in ("size", "rest", "mask"))
+    return entries.select("bucket", F.col("set_id").alias(end), *features)
 
 
-def _plausible(matches: DataFrame, threshold: Fraction) -> DataFrame:
-    """The matches that could reach the threshold if the shared token is the pair's rarest."""
-    needed = _at_least(F.col("src_size") + F.col("dst_size"), threshold / (1 + threshold))
-    src_is_larger = (F.col("src_size") > F.col("dst_size")) | (
-        (F.col("src_size") == F.col("dst_size")) & (F.col("src") > F.col("dst"))
+def _candidates(probes: DataFrame, indexed: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries of one bucket that could reach the threshold if its token is the pair's rarest."""
+    sizes, src, dst = F.col("src_size") + F.col("dst_size"), F.col("src"), F.col("dst")
+    needed = _at_least(sizes, threshold / (1 + threshold))
+    src_is_larger = (F.col("src_size") > F.col("dst_size")) | ((F.col("src_size") == F.col("dst_size")) & (src > dst))
+    differing_bits = F.bit_count(F.col("src_mask").bitwiseXOR(F.col("dst_mask")))
+    matches = tiled_join(_as_end(probes, "src"), _as_end(indexed.where("is_indexed"), "dst"), ["bucket"])
+    return matches.where(
+        src_is_larger & (F.least("src_rest", "dst_rest") >= needed) & (differing_bits <= sizes - 2 * needed)
     )
-    return matches.where(src_is_larger & (F.least("src_rest", "dst_rest") >= needed))
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

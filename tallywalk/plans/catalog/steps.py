@@ -75,7 +75,7 @@ def listed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each crawl saved in each of its four tables."""
     crawls = Crawls.read(spark, data_dir)
-    tagged = (getattr(crawls, name).select(RUN, F.lit(name).alias("saved_table")) for name in CRAWL_TABLES)
+    tagged = (crawls.load(name).select(RUN, F.lit(name).alias("saved_table")) for name in CRAWL_TABLES)
     return reduce(DataFrame.union, tagged).groupBy(RUN, "saved_table").agg(F.count("*").alias("n_rows"))
 
 

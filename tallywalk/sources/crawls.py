@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,29 +46,50 @@ class Selection:
 
 @dataclass(frozen=True)
 class Crawls:
-    """One or more crawls. ``owner`` names the database, and retried commands may repeat rows."""
+    """One or more crawls. ``owner`` names the database, and retried commands may repeat rows.
 
-    db_listing: DataFrame
-    table_listing: DataFrame
-    column_listing: DataFrame
-    table_descriptions: DataFrame
+    ``load`` gives each of the `CRAWL_TABLES` by name. It is called on first use, so a job needs
+    only the tables that it reads.
+    """
+
+    load: Callable[[str], DataFrame]
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Crawls:
-        return cls(*(read_table(spark, data_dir, name) for name in CRAWL_TABLES))
+        return cls(cache(partial(read_table, spark, data_dir)))
+
+    @property
+    def db_listing(self) -> DataFrame:
+        return self.load("db_listing")
+
+    @property
+    def table_listing(self) -> DataFrame:
+        return self.load("table_listing")
+
+    @property
+    def column_listing(self) -> DataFrame:
+        return self.load("column_listing")
+
+    @property
+    def table_descriptions(self) -> DataFrame:
+        return self.load("table_descriptions")
 
     def append_to(self, data_dir: str) -> None:
         """Add these crawls to a data folder. The database listing, which announces a run, goes last."""
         for name in reversed(CRAWL_TABLES):
-            getattr(self, name).write.parquet(table_path(data_dir, name), mode="append")
+            self.load(name).write.parquet(table_path(data_dir, name), mode="append")
 
     def of_run(self, run_ms: int) -> Crawls:
-        return Crawls(*(getattr(self, name).where(F.col(RUN) == run_ms) for name in CRAWL_TABLES))
+        return Crawls(lambda name: self.load(name).where(F.col(RUN) == run_ms))
 
     def selected(self, selection: Selection) -> Crawls:
         """The selected tables alone; the filters reach the scans."""
-        databases, *others = (getattr(self, name).where(selection.keeps_database()) for name in CRAWL_TABLES)
-        return Crawls(databases, *(rows.where(selection.keeps_table()) for rows in others))
+
+        def load(name: str) -> DataFrame:
+            rows = self.load(name).where(selection.keeps_database())
+            return rows if name == "db_listing" else rows.where(selection.keeps_table())
+
+        return Crawls(load)
 
     def databases(self) -> DataFrame:
         """The databases that each run visited."""

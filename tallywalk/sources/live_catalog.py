@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tallywalk.functions.text import identifier
 from tallywalk.session import map_concurrently, using_settings
 from tallywalk.sources.crawls import RUN, Crawls, Selection
-from tallywalk.sources.tables import SCHEMAS, table_path
+from tallywalk.sources.tables import SCHEMAS, read_table, table_path
 from tallywalk.workspace import new_folder
 
 TABLES_PER_CHUNK = 2_000
@@ -83,12 +83,12 @@ def crawl_catalog(
             save("table_listing", ((*table, False) for table in chunk))
             saved = {*commands, "table_listing"}
 
-    def read(name: str) -> DataFrame:
-        paths = [table_path(folder, name)] if name in saved else []
-        return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+    def load(name: str) -> DataFrame:
+        if name == "db_listing":
+            return databases.select(F.lit(run_ms).cast("long").alias(RUN), "owner")
+        return read_table(spark, folder, name) if name in saved else _as_frame(spark, name, [])
 
-    visited = databases.select(F.lit(run_ms).cast("long").alias(RUN), "owner")
-    return Crawls(visited, read("table_listing"), read("column_listing"), read("table_descriptions"))
+    return Crawls(load)
 
 
 def _walk(spark: SparkSession, databases: DataFrame, selection: Selection) -> Iterator[tuple[str, str]]:

@@ -15,7 +15,7 @@ from tallywalk.plans.landing.transactions import TRANSACTION_COLUMNS
 from tallywalk.sinks.managed import Table, scratch_database
 from tallywalk.sources import live_catalog
 from tallywalk.sources.crawls import Crawls, Selection
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of, write_table
 from tests.odd_tables import RUNS
 
 WIDE_TYPE = "struct<" + ",".join(f"f{i}:int" for i in range(40)) + ">"
@@ -84,6 +84,11 @@ def test_filters_compare_exactly(spark, selection, tables):
     assert listing.where(selection.keeps_database() & selection.keeps_table()).count() == tables
 
 
+def test_a_job_needs_only_the_tables_it_reads(spark, odd_rows, tmp_path):
+    write_table(tmp_path / "column_listing.parquet", odd_rows["column_listing"], "column_listing")
+    assert not steps.column_positions(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_live_inventory(spark, inventory, live):
     runs = [inventory.publish_live(Selection(live)) for _ in range(2)]
     tables = {row["table_name"]: row for row in inventory.table(ALL_TABLES).read().collect()}
