@@ -40,7 +40,7 @@ def _appearances(runs: Sequence[int]) -> dict[str, Column]:
 
 def column_drift(descriptions: DataFrame) -> DataFrame:
     """Columns added, dropped, retyped or recommented in tables that have columns in both runs."""
-    before, after, old, new = F.col("before"), F.col("after"), F.col("old"), F.col("new")
+    before, after, old, new = F.col("before"), F.col("after"), F.col("sides.old"), F.col("sides.new")
     declared = F.transform(first_of_each_name(), lambda line: line.dropFields("pos"))
     altered = (
         describe(descriptions, comments=True)
@@ -49,10 +49,10 @@ def column_drift(descriptions: DataFrame) -> DataFrame:
         .where((F.size(before) > 0) & (F.size(after) > 0) & (before != after))
     )
 
-    def named(columns: Column) -> Column:
-        return F.get(F.filter(columns, lambda column: column["col_name"] == F.col("column_name")), 0)
+    def by_name(columns: Column) -> Column:
+        return F.map_from_arrays(columns["col_name"], columns)
 
-    differing = F.array_except(F.array_union(before, after), F.array_intersect(before, after))
+    sides = F.map_zip_with(by_name(before), by_name(after), lambda _, a, b: F.struct(a.alias("old"), b.alias("new")))
     change = (
         F.when(old.isNull(), "added")
         .when(new.isNull(), "dropped")
@@ -60,8 +60,8 @@ def column_drift(descriptions: DataFrame) -> DataFrame:
         .otherwise("recommented")
     )
     return (
-        altered.withColumn("column_name", F.explode(F.array_distinct(differing["col_name"])))
-        .withColumns({"old": named(before), "new": named(after)})
+        altered.select(*TABLE, F.explode(sides).alias("column_name", "sides"))
+        .where(~old.eqNullSafe(new))
         .withColumns({"change": change, "old_type": old["data_type"], "new_type": new["data_type"]})
         .select(*TABLE, "column_name", "change", "old_type", "new_type")
     )

@@ -106,9 +106,15 @@ def lower_names() -> Column:
 
 def first_of_each_name() -> Column:
     """``columns`` less any that repeat an earlier one's name."""
-    columns, names = F.col("columns"), F.col("columns.col_name")
-    firsts = F.filter(columns, lambda column, i: F.array_position(names, column["col_name"]) == i + 1)
-    return F.when(F.size(F.array_distinct(names)) == F.size(columns), columns).otherwise(firsts)
+    columns = F.col("columns")
+    by_name = F.sort_array(F.transform(columns, lambda line: F.struct(line["col_name"], line.alias("line"))))
+    firsts = F.zip_with(
+        by_name,
+        F.array_prepend(by_name, F.lit(None)),
+        lambda this, previous: F.when(~this["col_name"].eqNullSafe(previous["col_name"]), this["line"]),
+    )
+    has_repeats = F.size(F.array_distinct(columns["col_name"])) < F.size(columns)
+    return F.when(has_repeats, F.sort_array(F.array_compact(firsts))).otherwise(columns)
 
 
 def column_rows(records: DataFrame, *carried: Column | str) -> DataFrame:

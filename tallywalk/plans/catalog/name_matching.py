@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import chain
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywalk.functions.text import without_spaces
@@ -91,11 +91,17 @@ def columns_by_name(crawls: Crawls) -> DataFrame:
     """
     line = F.struct("pos", "col_name", "data_type", "comment")
     described = crawls.table_descriptions.groupBy(*TABLE).agg(F.collect_set(line).alias("lines"))
-    same_name = F.filter("lines", lambda candidate: candidate["col_name"] == F.col("column_name"))
+    no_number, no_line = F.lit(None).cast("int").alias("number"), F.lit(None).alias("line")
+    entries = F.concat(
+        F.transform("names", lambda name, i: F.struct(name.alias("column_name"), (i + 1).alias("number"), no_line)),
+        F.transform("lines", lambda one: F.struct(one["col_name"].alias("column_name"), no_number, one.alias("line"))),
+    )
     return (
         join_by_table(crawls.listed_names(), described)
-        .select(*TABLE, "lines", F.posexplode("names").alias("index", "column_name"))
-        .select(*TABLE, "column_name", (F.col("index") + 1).alias("column_order_id"), F.inline(same_name))
+        .select(*TABLE, F.inline(entries))
+        .withColumn("numbers", F.collect_list("number").over(Window.partitionBy(*TABLE, "column_name")))
+        .where(F.col("line").isNotNull())
+        .select(*TABLE, "column_name", F.explode("numbers").alias("column_order_id"), "line.data_type", "line.comment")
         .groupBy(*TABLE, "column_name", "column_order_id", "data_type", "comment")
         .agg(yes_or_no(F.count("*") > 1).alias("partition_column_ind"), F.count("*").alias("n_lines"))
     )

@@ -12,8 +12,6 @@ from tallywalk.sources.tables import SCHEMAS
 from tallywalk.sources.transaction_files import PERIOD
 from tallywalk.workspace import new_folder, unique_name
 
-UNKNOWN_CUSTOMER = (-1, "customer isn't known")
-
 
 def _empty(spark: SparkSession, name: str) -> Table:
     return entity_table(spark, scratch_database(spark, "landing"), name).create()
@@ -32,12 +30,6 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _empty(spark, "product").append(read_entity_sources(spark, data_dir)["product"]).read()
 
 
-def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the customer table and add the placeholder to which rows without a customer can point."""
-    customers = _empty(spark, "customer").append(read_entity_sources(spark, data_dir)["customer"])
-    return customers.append_values(*UNKNOWN_CUSTOMER).read()
-
-
 def load_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append suppliers to the organization table by column position; their own column names differ."""
     return _empty(spark, "organization").append(read_entity_sources(spark, data_dir)["organization"]).read()

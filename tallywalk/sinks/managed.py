@@ -14,7 +14,8 @@ from tallywalk.workspace import shared_folder, unique_name
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
     place = f" LOCATION {literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)}{place}")
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)}{place}")
 
 
 def scratch_database(spark: SparkSession, label: str) -> str:

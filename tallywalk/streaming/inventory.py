@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywalk.plans.catalog.descriptions import gather, length_of, with_sections
 from tallywalk.plans.catalog.inventory import attributes
 from tallywalk.sinks.keyed_table import KeyedTable
-from tallywalk.sources.crawls import RUN
+from tallywalk.sources.crawls import RUN, TABLE
 from tallywalk.sources.tables import stream_table
 from tallywalk.streaming.upkeep import Upkeep
 from tallywalk.workspace import new_folder
 
 NAME = ("owner", "table_name")
-STATE = ("runs", "headers", "lines")
 
 
 class CurrentInventory(Upkeep):
@@ -29,29 +28,25 @@ class CurrentInventory(Upkeep):
         columns = (
             "owner string, table_name string, first_run_ms bigint, last_run_ms bigint, n_runs bigint, "
             "n_columns bigint, table_type string, table_provider string, table_location string, "
-            "runs array<bigint>, headers array<struct<pos: int, col_name: string>>, "
-            "lines array<struct<pos: int, col_name: string, data_type: string>>"
+            "runs array<bigint>, description array<struct<pos: int, col_name: string, data_type: string>>"
         )
         return self.table("tables", NAME, columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = gather(batch).withColumn("runs", F.array(RUN))
-        stored = self.tables.matching(batch).select(F.col("last_run_ms").alias(RUN), *NAME, *STATE)
-
-        def merged(part: Column) -> Column:
-            return F.array_distinct(F.flatten(F.collect_list(part)))
-
-        is_newest = F.col("is_newest")
+        stored = self.tables.matching(batch).withColumnRenamed("last_run_ms", RUN)
+        stored_lines = stored.select(*TABLE, "runs", F.inline_outer("description"))
+        lines = batch.unionByName(stored_lines, allowMissingColumns=True)
+        known_runs = F.first("runs", ignorenulls=True)
         states = (
-            arrived.unionByName(stored)
-            .withColumn("is_newest", F.col(RUN) == F.max(RUN).over(Window.partitionBy(*NAME)))
+            gather(lines, extra=[known_runs.alias("runs")])
             .groupBy(*NAME)
             .agg(
-                merged(F.col("runs")).alias("runs"),
-                merged(F.when(is_newest, F.col("headers"))).alias("headers"),
-                merged(F.when(is_newest, F.col("lines"))).alias("lines"),
+                F.array_union(F.collect_set(RUN), F.coalesce(known_runs, F.array())).alias("runs"),
+                F.max_by("headers", RUN).alias("headers"),
+                F.max_by("lines", RUN).alias("lines"),
             )
         )
+        header_lines = F.transform("headers", lambda header: header.withField("data_type", F.lit("")))
         rows = with_sections(states).select(
             *NAME,
             F.array_min("runs").alias("first_run_ms"),
@@ -59,12 +54,13 @@ class CurrentInventory(Upkeep):
             length_of("runs").alias("n_runs"),
             length_of("columns").alias("n_columns"),
             *attributes("table_type", "table_provider", "table_location"),
-            *STATE,
+            "runs",
+            F.concat(header_lines, "lines").alias("description"),
         )
         self.tables.commit(batch_id, rows)
 
     def result(self) -> DataFrame:
-        return self.tables.read().drop(*STATE)
+        return self.tables.read().drop("runs", "description")
 
 
 def stream_catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallywalk.plans.catalog import audit, ddl, history, name_matching, steps
+from tallywalk.plans.catalog import audit, changes, ddl, history, name_matching, steps
 from tallywalk.plans.catalog.export import Inventory
 from tallywalk.plans.catalog.inventory import ALL_TABLE_COLUMNS, ALL_TABLES
 from tallywalk.plans.landing.entities import ENTITY_SCHEMAS, entity_table
@@ -15,7 +15,7 @@ from tallywalk.plans.landing.transactions import TRANSACTION_COLUMNS
 from tallywalk.sinks.managed import Table, scratch_database
 from tallywalk.sources import live_catalog
 from tallywalk.sources.crawls import Crawls, Selection
-from tests.helpers import assert_same_rows, frame, rows_of, write_table
+from tests.helpers import assert_meets_specification, assert_same_rows, frame, rows_of, write_table
 from tests.odd_tables import RUNS
 
 WIDE_TYPE = "struct<" + ",".join(f"f{i}:int" for i in range(40)) + ">"
@@ -89,6 +89,18 @@ def test_a_job_needs_only_the_tables_it_reads(spark, odd_rows, tmp_path):
     assert not steps.column_positions(spark, str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize("job", [changes.schema_drift, name_matching.columns_by_name_match])
+def test_a_very_wide_table(spark, tmp_path, job):
+    lines = [
+        (run_ms, "d", "t", pos, f"c{pos % 19_990}", "int" if pos % 3 == run_ms else "date", None)
+        for run_ms in (1, 2)
+        for pos in range(20_000)
+    ]
+    write_table(tmp_path / "table_descriptions.parquet", lines, "table_descriptions")
+    write_table(tmp_path / "column_listing.parquet", [line[:5] for line in lines], "column_listing")
+    assert_meets_specification(job, job(spark, str(tmp_path)), tmp_path)
+
+
 def test_the_live_inventory(spark, inventory, live):
     runs = [inventory.publish_live(Selection(live)) for _ in range(2)]
     tables = {row["table_name"]: row for row in inventory.table(ALL_TABLES).read().collect()}
