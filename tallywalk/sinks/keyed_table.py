@@ -74,6 +74,8 @@ class KeyedTable:
 
         No key may occur twice among the upserts and deletes together.
         """
+        if step < 0:
+            raise ValueError(f"Steps are numbered from 0, so there is no step {step}.")
         folders = self._folders()
         if folders and step <= folders[-1][0]:
             return

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -67,3 +68,20 @@ def test_shuffled_batches_and_stops(spark, odd_rows, odd_dir, tmp_path, monkeypa
     if kind in SET_ASIDE:
         name, statement = SET_ASIDE[kind]
         assert_same_rows(getattr(job, name).read(), rows_of(run_sql(statement, odd_dir)))
+
+
+def test_a_running_stream_updates_its_table_as_files_arrive(spark, tmp_path):
+    job, arrivals = trailing_sums.LatestSums(spark, str(tmp_path / "job")), tmp_path / "series_amounts.parquet"
+    arrivals.mkdir()
+    query = job.start(stream_table(spark, str(tmp_path), "series_amounts"), interval="100 milliseconds")
+    try:
+        sums = []
+        for days in ([3, 4, 5, 6], [1], [2], [1]):
+            rows = [(10 * len(sums) + day, date(2024, 1, day), 1, None, 10.0**day, None) for day in days]
+            write_table(tmp_path / "incoming.parquet", rows, "series_amounts")
+            (tmp_path / "incoming.parquet").rename(arrivals / f"{len(sums)}.parquet")
+            query.processAllAvailable()
+            sums.append(job.result().first()["trailing_amt"])
+    finally:
+        query.stop()
+    assert sums == [1_111_000, 1_111_010, 1_111_100, 1_111_100]
