@@ -15,6 +15,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
+    """Every job under its own name, in the order of the modules."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -35,6 +35,7 @@ def read_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_header() -> Column:
+    """A header has no type, which tells it from a column whose name starts with the same mark."""
     return F.col("col_name").startswith(HEADER_MARK) & (F.col("data_type") == "")
 
 

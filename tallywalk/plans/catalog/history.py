@@ -26,10 +26,12 @@ CURRENT_COLUMNS = (
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored versions of all columns. An open version has no ``valid_to_ms``."""
     return KeyedTable(spark, path, [*COLUMN, "version"], HISTORY_COLUMNS)
 
 
 def current_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored inventory, each table as of the last run that visited its database."""
     return KeyedTable(spark, path, ["owner", "table_name"], CURRENT_COLUMNS)
 
 

@@ -59,6 +59,7 @@ def table_records(tables: DataFrame, descriptions: DataFrame, comments: bool = F
 
 
 def table_inventory(records: DataFrame) -> DataFrame:
+    """One row of ``all_tables`` per record, led by its run."""
     return records.select(*TABLE, *attributes())
 
 

@@ -47,6 +47,7 @@ def label_matches() -> dict[str, Column]:
 
 
 def matching_any_label(rows: DataFrame) -> DataFrame:
+    """The rows whose ``col_name`` could supply some attribute."""
     return rows.where(reduce(or_, label_matches().values()))
 
 

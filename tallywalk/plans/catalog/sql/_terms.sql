@@ -94,10 +94,13 @@ views AS (
 view_reads AS (
   SELECT DISTINCT run_ms, view_name, if(contains(name, '.'), name, owner || '.' || name) AS source_name
   FROM (
-    SELECT *, unnest(regexp_extract_all(
-      replace(lower(text), '`', ''), '\b(?:from|join)\s+([a-z0-9_]+(?:\.[a-z0-9_]+)?)', 1)) AS name
-    FROM views
+    SELECT *, regexp_extract(plain[start:], '^\W(?:from|join)\s+([a-z0-9_]+(?:\.[a-z0-9_]+)?)', 1) AS name
+    FROM (
+      SELECT *, unnest([i FOR i IN range(1, length(plain)) IF plain[i + 1:i + 4] IN ('from', 'join')]) AS start
+      FROM (SELECT *, ' ' || replace(lower(text), '`', '') AS plain FROM views)
+    )
   )
+  WHERE name <> ''
 ),
 view_walks AS (
   SELECT *, 1 AS depth, [source_name] AS seen FROM view_reads

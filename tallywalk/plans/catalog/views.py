@@ -21,6 +21,7 @@ VIEW = (RUN, "view_name")
 
 
 def object_name() -> Column:
+    """The row's table as views name it."""
     return F.lower(F.concat_ws(".", "owner", "table_name"))
 
 

@@ -23,6 +23,7 @@ ENTITY_COLUMNS = ("entity_id", "entity_name", "entity_desc", "entity_cd")
 
 
 def entity_table(spark: SparkSession, database: str, name: str, provider: str = "parquet") -> Table:
+    """The declaration of one of the three tables."""
     return Table(spark, database, name, ENTITY_SCHEMAS[name], provider=provider)
 
 

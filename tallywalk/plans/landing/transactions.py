@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywalk.session import map_concurrently
+from tallywalk.session import map_concurrently, using_settings
 from tallywalk.sinks.managed import Table, scratch_database
 from tallywalk.sources.tables import read_table
 from tallywalk.sources.transaction_files import (
@@ -60,7 +60,9 @@ class TransactionStore:
             for period in {period for period, _ in found if (period, is_sound) not in found}:
                 table.drop_partition(period)
 
-        map_concurrently(self.spark, replace, tables)
+        # The tables ask for this themselves, but one that existed before may not.
+        with using_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            map_concurrently(self.spark, replace, tables)
 
     def summary(self) -> DataFrame:
         """Per period, the stored rows and their ids, and the rejected lines."""

@@ -112,6 +112,7 @@ def export_report(amounts: DataFrame, folder: str) -> None:
 
 
 def read_report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what `export_report` wrote. A record that does not fit stops the job."""
     return spark.read.csv(folder, schema=EXPORT_SCHEMA, dateFormat=DATE_FORMAT, mode="FAILFAST", **DIALECT)
 
 

@@ -29,15 +29,18 @@ def moving_averages(amounts: DataFrame, preceding: int = PRECEDING) -> DataFrame
     """Count, mean, least and greatest of the finite amounts in each row's frame."""
     rows = amounts.select(*ROW)
     finite = finite_or_null(F.col(AMOUNT))
+    # Dividing by a power of two loses nothing and keeps the frame's sum from overflowing.
+    scale = 2 ** preceding.bit_length()
     measures = {
         "n_amounts": F.count(finite),
-        "moving_avg": F.avg(finite),
+        "moving_avg": F.avg(finite / scale),
         "moving_min": F.min(finite),
         "moving_max": F.max(finite),
     }
     framed = trailing_rows(rows, plan_slicing(rows, SERIES, ROW_ORDER, overlap=preceding), measures)
     # Rounding can push the mean of equal amounts just past them.
-    return framed.withColumn("moving_avg", F.greatest("moving_min", F.least("moving_avg", "moving_max")))
+    mean = F.greatest("moving_min", F.least(F.col("moving_avg") * scale, "moving_max"))
+    return framed.withColumn("moving_avg", mean)
 
 
 def smoothed_levels(amounts: DataFrame, span: int = FRAME) -> DataFrame:

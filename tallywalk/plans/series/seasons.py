@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywalk.functions.fields import is_finite
 from tallywalk.operators.clustering import refine_clusters
 from tallywalk.plans.series.model import AMOUNT, DATE, SERIES, read_amounts, usable
 from tallywalk.workspace import materialize
@@ -21,7 +22,7 @@ def year_profiles(amounts: DataFrame) -> DataFrame:
         .groupBy(*SERIES)
         .agg(*means)
         .withColumn("total", sum(map(F.col, MONTHS)))
-        .where(F.col("total") > 0)
+        .where((F.col("total") > 0) & is_finite(F.col("total")))
         .select(*SERIES, *((F.col(name) / F.col("total")).alias(name) for name in MONTHS))
     )
 

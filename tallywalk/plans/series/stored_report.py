@@ -16,6 +16,7 @@ MERGE_CUTOFF = "2024-12-01 00:00:00"
 
 
 def report_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored report, one row per amount."""
     return KeyedTable(spark, path, ["row_id"], REPORT_COLUMNS)
 
 

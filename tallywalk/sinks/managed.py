@@ -81,7 +81,7 @@ class Table:
         return self
 
     def overwrite(self, rows: DataFrame) -> Table:
-        """Replace the rows, matching columns by position."""
+        """Replace the rows, by position. In dynamic overwrite mode, only the partitions at hand."""
         rows.write.insertInto(self.full_name, overwrite=True)
         return self
 

@@ -142,6 +142,7 @@ def run_starts(rows: DataFrame) -> list[int]:
 
 
 def run_array(runs: Sequence[int]) -> Column:
+    """The runs as a constant array column."""
     return F.lit(list(runs)).cast("array<bigint>")
 
 

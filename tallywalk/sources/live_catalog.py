@@ -39,6 +39,7 @@ def now_ms() -> int:
 
 
 def list_databases(spark: SparkSession, selection: Selection = Selection()) -> DataFrame:
+    """The selected databases, as ``owner``."""
     return spark.sql("SHOW DATABASES").toDF("owner").where(selection.keeps_database())
 
 

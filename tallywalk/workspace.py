@@ -37,6 +37,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 
 def exists(spark: SparkSession, file: str) -> bool:
+    """Whether a file is there, in any storage that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(file)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 

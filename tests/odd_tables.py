@@ -125,6 +125,8 @@ def _crawls(rng: random.Random) -> dict[str, list[tuple]]:
         tables["db_listing"] += [(run_ms, owner) for owner in [*owners, "empty"] if rng.random() < 0.8]
         tables["table_listing"] += [(run_ms, "", "scratch", True)] * 3
         tables["table_descriptions"] += described(run_ms, "", "scratch", [("id", "int", None)])
+        keywords = description([], details=[("View Text", "from JOIN v1.x.y rejoin a, from(c) join\nv2.")])
+        tables["table_descriptions"] += described(run_ms, "other", "keywords", keywords)
         for key, table in catalog.items():
             lines = description(**table)
             if rng.random() < 0.15:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import dataclasses
 from datetime import datetime
 
 import pytest
@@ -37,9 +38,11 @@ def test_an_external_table_sees_new_folders_and_leaves_them_when_dropped(spark,
     assert_same_rows(table.declare(), expected)
 
 
-@pytest.mark.parametrize("period", [FEBRUARY, None])
-def test_a_reload_replaces_its_period_and_no_other(spark, database, period):
+@pytest.mark.parametrize(("period", "exists_without_options"), [(FEBRUARY, False), (None, False), (FEBRUARY, True)])
+def test_a_reload_replaces_its_period_and_no_other(spark, database, period, exists_without_options):
     store = TransactionStore(spark, database)
+    if exists_without_options:
+        dataclasses.replace(store.accepted, options={}).create()
 
     def assert_holds(accepted, rejected):
         assert_same_rows(store.accepted.read().select("reporting_dt", "transaction_id"), [(JANUARY, 1), *accepted])

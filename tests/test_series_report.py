@@ -140,6 +140,14 @@ def test_spikes_are_compared_in_whole_cents(spark, before, amount, is_spike):
     assert row_frames.spikes(frame(spark, rows, "series_amounts")).count() == is_spike
 
 
+@pytest.mark.parametrize(("amounts", "mean"), [([0.1] * 3, 0.1), ([1.5e308] * 4 + [-1.5e308], 9e307)])
+def test_the_mean_neither_leaves_its_range_nor_overflows(spark, amounts, mean):
+    rows = [(i, None, 1, 1, amount, None) for i, amount in enumerate(amounts)]
+    last = row_frames.moving_averages(frame(spark, rows, "series_amounts")).orderBy(F.desc("row_id")).first()
+    assert last["moving_min"] <= last["moving_avg"] <= last["moving_max"]
+    assert last["moving_avg"] == pytest.approx(mean)
+
+
 def test_smoothed_levels_follow_the_recursion(spark, odd_dir, odd_rows):
     usable = [row for row in odd_rows["series_amounts"] if row[1] and row[4] is not None and abs(row[4]) < 1e300]
     levels, expected = {}, []
