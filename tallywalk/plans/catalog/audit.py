@@ -2,36 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywalk.functions.text import is_filled
+from tallywalk.functions.text import fingerprint, is_filled
 from tallywalk.plans.catalog.descriptions import describe, detail, gather, length_of, read_descriptions, with_sections
 from tallywalk.sources.crawls import DATABASE, TABLE, Crawls
 
 
+def _digest(names: Column) -> Column:
+    """A short stand-in for a sequence of names; null for an empty one."""
+    return F.when(F.size(names) > 0, fingerprint(names.alias("names")))
+
+
 def find_problems(crawls: Crawls) -> DataFrame:
-    """One row per table and way in which its listing, column list and description disagree."""
-    repeats = (F.count("*") > F.size(F.collect_set("pos"))).alias("has_repeated_lines")
+    """One row per table and way in which its listing, column list and description disagree.
+
+    Each of the three is reduced to a few facts per table, and only those are brought together.
+    """
+    repeats = (F.count("*") > F.size(F.collect_set("pos"))).alias("is_repeated")
     described = with_sections(gather(crawls.table_descriptions, extra=[repeats])).select(
         *TABLE,
-        F.col("columns.col_name").alias("described_names"),
+        _digest(F.col("columns.col_name")).alias("described_names"),
         length_of("details").alias("n_details"),
-        "has_repeated_lines",
+        "is_repeated",
     )
+    column_lists = crawls.listed_names().select(*TABLE, _digest(F.col("names")).alias("listed_names"), "is_repeated")
+    listed = crawls.table_listing.select(*TABLE, F.lit(True).alias("is_listed"))
+    facts = described.unionByName(column_lists, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)
+
     is_listed, is_described = F.col("is_listed").isNotNull(), F.col("n_details").isNotNull()
     problems = {
         "not_described": is_listed & ~is_described,
         "not_listed": ~is_listed,
         "no_details": F.col("n_details") == 0,
-        "columns_differ": F.col("described_names") != F.coalesce("names", F.array()),
-        "saved_twice": F.col("has_repeated_lines") | F.col("is_repeated"),
+        "columns_differ": is_described & ~F.col("described_names").eqNullSafe(F.col("listed_names")),
+        "saved_twice": F.col("is_repeated"),
     }
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items())))
     return (
-        described.join(crawls.listed_names(), list(TABLE), "full")
-        .join(crawls.listed_tables().withColumn("is_listed", F.lit(True)), list(TABLE), "full")
-        .where(F.col("owner") != "")
+        facts.where(F.col("owner") != "")
+        .groupBy(*TABLE)
+        .agg(*(F.max(fact).alias(fact) for fact in facts.columns if fact not in TABLE))
         .select(*TABLE, F.explode(found).alias("problem"))
     )
 

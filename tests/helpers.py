@@ -88,7 +88,11 @@ def assert_meets_specification(job: Callable, result: DataFrame | pa.Table, data
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
 def executed_plan(df: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution."""
     df.toArrow()
-    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    return physical_plan(df)

@@ -8,9 +8,10 @@ import pytest
 
 from tallywalk.jobs import find_jobs
 from tallywalk.specifications import specification
-from tests.helpers import assert_meets_specification, sample_dir
+from tests.helpers import assert_meets_specification, physical_plan, sample_dir
 
 JOBS = find_jobs()
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -28,14 +29,20 @@ def results(request, spark, tables, folder):
     """The selected jobs, run side by side: on small tables they mostly wait for Spark's planning."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [params["name"] for params in selected if params["tables"] == tables]
+
+    def run(job):
+        result = job(spark, folder)
+        return result.toArrow(), physical_plan(result)
+
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+        yield {name: pool.submit(run, JOBS[name]) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job(results, tables, folder, name):
-    result = results[name].result()
+    result, plan = results[name].result()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
     if specification(JOBS[name]):
         assert_meets_specification(JOBS[name], result, folder)
     elif tables == "empty":
