@@ -1,30 +1,33 @@
 """Token ids from a ``tokenizers`` file, exactly as the library gives them but many times faster.
 
-Tokenizers that split at white space never merge across it. So texts are cut before each white
-space, only the distinct pieces go to the library, and their ids are gathered back by NumPy.
+Tokenizers that split texts into words never merge across a word's end. So texts are cut there,
+only pieces not seen before go to the library, and their ids are gathered back by NumPy.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tallywalk.llm.arrays import as_binaries, byte_mask, bytes_of, offsets_of, ranges, text_chunks
+from tallywalk.llm.arrays import as_binaries, byte_mask, bytes_of, is_among, offsets_of, ranges, text_chunks
 from tallywalk.llm.corpus import on_workers, texts_of
 
 ID_TYPE = np.dtype("<u4")
-MAX_KNOWN_BYTES = 2**25
-ENTRY_BYTES = 160
+# Pieces and ids together, which take about 60 MB.
+MAX_REMEMBERED = 2**23
 PIECES_PER_CALL = 2048
-PROBE = "It's  one, two\tand 3 4 in the end .\n\nÉté à Zürich! \n of the  \r\n"
+PROBE = "It's  one, two\tand 3 4 in the end.\n\nU.S. e.g. http://a.com Été à Zürich! \n of the  \r\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,14 +41,16 @@ def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Where ASCII white space follows a character that is certainly not white space."""
+    """Where ASCII white space follows what is certainly none, or punctuation follows an ASCII letter."""
     spaces = np.flatnonzero(byte_mask(data, r"[ \t\r\n]")[2:]) + 2
     last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    marks = np.flatnonzero(byte_mask(data, "[!#$%&*,.:;?]")[1:]) + 1
+    after_word = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    return np.concatenate([spaces[after_word], marks[byte_mask(data[marks - 1], "[A-Za-z]")]])
 
 
 class Encoder:
-    """One tokenizer with a bounded memory of the pieces it has seen.
+    """One tokenizer with a bounded memory of the pieces it has seen, held in arrays by 64-bit hash.
 
     A tokenizer that gives other ids for ``PROBE`` when it is cut gets whole texts. The spelling of
     a special token in a text is ordinary text, so no document can forge a boundary.
@@ -57,22 +62,38 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
         probe = pa.array([PROBE])
         self._splits = np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
 
-    def _ids_of(self, pieces: np.ndarray) -> list[bytes]:
-        if self._known_bytes > MAX_KNOWN_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        for first in range(0, len(new), PIECES_PER_CALL):
-            some = new[first : first + PIECES_PER_CALL]
-            strings = [piece.decode("utf-8", "replace") for piece in some]
-            for piece, found in zip(some, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                self._known[piece] = ids = np.array(found.ids, ID_TYPE).tobytes()
-                self._known_bytes += len(piece) + len(ids) + ENTRY_BYTES
-        return list(map(self._known.__getitem__, pieces))
+    def _forget(self) -> None:
+        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, ID_TYPE)
+        self._starts, self._sizes = np.empty(0, np.int32), np.empty(0, np.int32)
+
+    def _learn(self, pieces: np.ndarray, hashes: np.ndarray) -> None:
+        """Ask the library for the ids of new pieces, given by ascending hash."""
+        sizes, ids = [], array("I")
+        for first in range(0, len(pieces), PIECES_PER_CALL):
+            strings = [piece.decode("utf-8", "replace") for piece in pieces[first : first + PIECES_PER_CALL]]
+            found = [own.ids for own in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            sizes.extend(map(len, found))
+            ids.extend(chain.from_iterable(found))
+        places = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._starts = np.insert(self._starts, places, len(self._ids) + offsets_of(sizes)[:-1])
+        self._sizes = np.insert(self._sizes, places, sizes)
+        self._ids = np.concatenate([self._ids, np.asarray(ids, ID_TYPE)])
+
+    def _places(self, pieces: np.ndarray) -> np.ndarray:
+        """Where the memory holds each of distinct pieces, after it has learnt the new ones."""
+        if len(self._hashes) + len(self._ids) > MAX_REMEMBERED:
+            self._forget()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
+        order, places = np.argsort(hashes), np.empty(len(pieces), np.int64)
+        new = order[~is_among(hashes[order], self._hashes)]
+        self._learn(pieces[new], hashes[new])
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        return places
 
     def _encode(self, texts: pa.Array, split: bool) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = bytes_of(texts)
@@ -82,10 +103,9 @@ class Encoder:
             is_cut[_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = as_binaries(data, cuts).dictionary_encode()
-        known, known_offsets = bytes_of(pa.array(self._ids_of(pieces.dictionary.to_numpy(False)), pa.binary()))
-        which, known_offsets = pieces.indices.to_numpy(), known_offsets // ID_TYPE.itemsize
-        sizes = np.diff(known_offsets)[which]
-        return known.view(ID_TYPE)[ranges(known_offsets[which], sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
+        places = self._places(pieces.dictionary.to_numpy(zero_copy_only=False))[pieces.indices.to_numpy()]
+        sizes = self._sizes[places]
+        return self._ids[ranges(self._starts[places], sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets between the texts."""
@@ -106,6 +126,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             ids, offsets = encoder_for(definition.value).encode(chunk["text"], end_id)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "doc_tokens": np.diff(offsets), "ids": as_binaries(ids, offsets)})
+            columns = {"doc_id": chunk["doc_id"], "doc_tokens": np.diff(offsets), "ids": as_binaries(ids, offsets)}
+            yield pa.record_batch(columns)
 
     return on_workers(texts_of(docs)).mapInArrow(encode, "doc_id long, doc_tokens long, ids binary")

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallywalk.llm import simple8b
+from tallywalk.llm import simple8b, tokenizing
 from tallywalk.llm.packing import pack_documents
 from tallywalk.llm.token_files import read_frames, read_token_files, write_token_files
 from tallywalk.llm.tokenizing import Encoder, tokenizer_path
@@ -23,7 +23,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import by_id, documents, odd_documents, sample_documents
 
 NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　́aZ9.'sΣİéß漢😀", "  ", "'ll", "<|endoftext|>"]
+AWKWARD = [*",!#?×\u0338 \n\t\r\x0b\x1c\x85\xa0 　́aZ9.'sΣİéß漢😀", "  ", "'ll", "<|endoftext|>"]
 
 
 @cache
@@ -50,6 +50,12 @@ def test_cut_texts_get_the_ids_of_whole_ones(name, texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [ids_of(name, text, 1) for text in texts]
 
 
+def test_a_full_memory_is_started_anew(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED", 50)
+    for _, text in sample_documents()[:5]:
+        assert encoder(NAMES[0]).encode(pa.array([text]), 2)[0].tolist() == ids_of(NAMES[0], text, 2)
+
+
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     definition = json.loads(Path(tokenizer_path(NAMES[0])).read_text("utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
