@@ -38,7 +38,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
-    inventory = Inventory(spark, args.target, _output_database(spark, args))
+    inventory = Inventory(spark, args.target, _output_database(spark, args), single_file=not args.parts)
     selection = Selection(args.database, args.initials)
     if args.crawls:
         runs = inventory.publish(Crawls.read(spark, args.crawls), selection)
@@ -89,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     inventory = commands.add_parser("inventory", parents=[walk], help="rebuild and export the catalog inventory")
     inventory.add_argument("target", help="the folder under which each run's exports go")
+    inventory.add_argument("--parts", action="store_true", help="write each export in parallel parts, not as one file")
     inventory.add_argument("--crawls", help="publish the crawls saved in this data folder, not the live catalog")
     inventory.add_argument("--into", help="the database of the two inventory tables")
     inventory.add_argument("--show", type=int, default=0, help="rows of each table to print")

@@ -5,8 +5,6 @@ Tables are compared with their own earlier records in a window, whose groups hav
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,20 +18,25 @@ from tallywalk.plans.catalog.descriptions import (
     read_descriptions,
 )
 from tallywalk.plans.catalog.inventory import ATTRIBUTE_LABELS, table_records
-from tallywalk.sources.crawls import DATABASE, RUN, TABLE, Crawls, neighbouring_run, run_starts
+from tallywalk.sources.crawls import DATABASE, NEXT_RUN, PREVIOUS_RUN, RUN, TABLE, Crawls, with_neighbouring_runs
+
+NEIGHBOURS = {-1: PREVIOUS_RUN, 1: NEXT_RUN}
+
 
+def in_neighbouring_run(value: Column, offset: int) -> Column:
+    """The same table's ``value`` in the run before (-1) or after (1), or null if it is not there.
 
-def in_neighbouring_run(value: Column, runs: Sequence[int], offset: int) -> Column:
-    """The same table's ``value`` in the run before (-1) or after (1), or null if it is not there."""
+    The rows must have passed through `with_neighbouring_runs`.
+    """
     history = Window.partitionBy("owner", "table_name").orderBy(RUN)
-    is_adjacent = F.lead(RUN, offset).over(history) == neighbouring_run(runs, offset)
+    is_adjacent = F.lead(RUN, offset).over(history) == F.col(NEIGHBOURS[offset])
     return F.when(is_adjacent, F.lead(value, offset).over(history))
 
 
-def _appearances(runs: Sequence[int]) -> dict[str, Column]:
+def _appearances() -> dict[str, Column]:
     """``is_new`` and ``is_gone``: there is a run before, or after, and the table is not in it."""
     return {
-        name: neighbouring_run(runs, offset).isNotNull() & in_neighbouring_run(F.col(RUN), runs, offset).isNull()
+        name: F.col(NEIGHBOURS[offset]).isNotNull() & in_neighbouring_run(F.col(RUN), offset).isNull()
         for name, offset in (("is_new", -1), ("is_gone", 1))
     }
 
@@ -45,7 +48,8 @@ def column_drift(descriptions: DataFrame) -> DataFrame:
     altered = (
         describe(descriptions, comments=True)
         .select(*TABLE, declared.alias("after"))
-        .withColumn("before", in_neighbouring_run(after, run_starts(descriptions), -1))
+        .transform(with_neighbouring_runs, descriptions)
+        .withColumn("before", in_neighbouring_run(after, -1))
         .where((F.size(before) > 0) & (F.size(after) > 0) & (before != after))
     )
 
@@ -69,13 +73,14 @@ def column_drift(descriptions: DataFrame) -> DataFrame:
 
 def changed_tables(crawls: Crawls) -> DataFrame:
     """Tables created or dropped, and attributes that changed, in databases that both runs visited."""
-    runs, labels = run_starts(crawls.db_listing), list(ATTRIBUTE_LABELS.values())
+    labels = list(ATTRIBUTE_LABELS.values())
     before, after, nothing = F.col("before"), F.col("after"), F.lit(None).cast("string")
     values = F.when(length_of("details") > 0, F.array(*map(detail_or_missing, labels)))
     tables = (
         table_records(crawls.visited_tables(), crawls.table_descriptions)
         .select(*TABLE, values.alias("after"))
-        .withColumns(_appearances(runs) | {"before": in_neighbouring_run(after, runs, -1)})
+        .transform(with_neighbouring_runs, crawls.db_listing)
+        .withColumns(_appearances() | {"before": in_neighbouring_run(after, -1)})
     )
 
     def event(applies: Column, change: str, old: Column = nothing, new: Column = nothing) -> Column:
@@ -86,9 +91,9 @@ def changed_tables(crawls: Crawls) -> DataFrame:
         event(F.col("is_gone"), "dropped"),
         *(event(before[i] != after[i], label, before[i], after[i]) for i, label in enumerate(labels)),
     )
-    other_run = F.when(F.col("change") == "dropped", neighbouring_run(runs, 1)).otherwise(neighbouring_run(runs, -1))
+    other_run = F.when(F.col("change") == "dropped", F.col(NEXT_RUN)).otherwise(F.col(PREVIOUS_RUN))
     return (
-        tables.select(*TABLE, F.inline(F.array_compact(events)))
+        tables.select(*TABLE, PREVIOUS_RUN, NEXT_RUN, F.inline(F.array_compact(events)))
         .withColumn("other_run", other_run)
         .join(crawls.db_listing.withColumnRenamed(RUN, "other_run"), ["other_run", "owner"], "left_semi")
         .select(F.greatest(RUN, "other_run").alias(RUN), "owner", "table_name", "change", "old_value", "new_value")
@@ -97,17 +102,18 @@ def changed_tables(crawls: Crawls) -> DataFrame:
 
 def find_renames(descriptions: DataFrame) -> DataFrame:
     """Pairs of one vanished and one new table that alone share database, creation time and columns."""
-    runs, created = run_starts(descriptions), detail("Created Time")
+    created = detail("Created Time")
     signature = fingerprint(created.alias("created"), F.col("columns.col_name"), F.col("columns.data_type"))
     name, came = F.col("table_name"), F.col("came")
     return (
         describe(descriptions)
         .withColumn("n_columns", length_of("columns"))
         .withColumn("signature", F.when(created.isNotNull() & (F.col("n_columns") > 0), signature))
-        .withColumns(_appearances(runs))
+        .transform(with_neighbouring_runs, descriptions)
+        .withColumns(_appearances())
         .withColumn("came", F.explode(F.array(F.when(F.col("is_new"), True), F.when(F.col("is_gone"), False))))
         .where(came.isNotNull() & F.col("signature").isNotNull())
-        .withColumn(RUN, F.when(came, F.col(RUN)).otherwise(neighbouring_run(runs, 1)))
+        .withColumn(RUN, F.when(came, F.col(RUN)).otherwise(F.col(NEXT_RUN)))
         .groupBy(*DATABASE, "signature", "n_columns")
         .agg(
             F.max(F.when(~came, name)).alias("old_name"),

@@ -6,14 +6,14 @@ or not at all, and applying it again, or an older one, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywalk.plans.catalog.descriptions import column_rows, describe, first_of_each_name, length_of, read_descriptions
 from tallywalk.plans.catalog.inventory import attributes, table_records
 from tallywalk.sinks.keyed_table import KeyedTable
-from tallywalk.sources.crawls import RUN, TABLE, Crawls, join_by_table, run_starts
-from tallywalk.workspace import materialize, new_folder
+from tallywalk.sources.crawls import RUN, TABLE, Crawls, join_by_table, run_starts, split_by_run
+from tallywalk.workspace import new_folder
 
 COLUMN = ("owner", "table_name", "column_name")
 HISTORY_COLUMNS = (
@@ -35,9 +35,9 @@ def current_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["owner", "table_name"], CURRENT_COLUMNS)
 
 
-def _new_runs(table: KeyedTable, rows: DataFrame) -> list[int]:
+def _is_new_run(table: KeyedTable) -> Column:
     last = table.last_step()
-    return run_starts(rows if last is None else rows.where(F.col(RUN) > last))
+    return F.lit(True) if last is None else F.col(RUN) > last
 
 
 def _version_changes(stored: DataFrame, shown: DataFrame, run_ms: int) -> DataFrame:
@@ -64,11 +64,10 @@ def _version_changes(stored: DataFrame, shown: DataFrame, run_ms: int) -> DataFr
 
 def merge_columns(history: KeyedTable, descriptions: DataFrame) -> None:
     """Merge in each new run: close the versions it no longer shows, and open one for each new state."""
-    runs = _new_runs(history, descriptions)
-    records = describe(descriptions.where(F.col(RUN).isin(runs)), comments=True)
-    records = materialize(records.select(*TABLE, first_of_each_name().alias("columns")))
+    records = describe(descriptions.where(_is_new_run(history)), comments=True)
+    records = split_by_run(records.select(*TABLE, first_of_each_name().alias("columns")))
     shown = column_rows(records).withColumnRenamed("col_name", "column_name")
-    for run_ms in runs:
+    for run_ms in run_starts(records):
         in_run = shown.where(F.col(RUN) == run_ms).select(*COLUMN, "data_type", "comment")
         history.commit(run_ms, _version_changes(history.read(), in_run, run_ms))
 
@@ -81,14 +80,15 @@ def columns_as_of(history: DataFrame, time_ms: int) -> DataFrame:
 
 def apply_runs(current: KeyedTable, crawls: Crawls) -> None:
     """Let each new run replace the tables of the databases it visited, and keep those of all others."""
-    runs, key = _new_runs(current, crawls.db_listing), list(current.key)
-    records = table_records(crawls.visited_tables(), crawls.table_descriptions).where(F.col(RUN).isin(runs))
-    tables = materialize(
+    is_new, key = _is_new_run(current), list(current.key)
+    records = table_records(crawls.visited_tables(), crawls.table_descriptions).where(is_new)
+    tables = split_by_run(
         records.select(*TABLE, *attributes("table_type", "table_location"), length_of("columns").alias("n_columns"))
     )
-    for run_ms in runs:
+    visited = split_by_run(crawls.databases().where(is_new))
+    for run_ms in run_starts(visited):
         in_run = F.col(RUN) == run_ms
-        revisited = current.read().join(crawls.db_listing.where(in_run), "owner", "left_semi")
+        revisited = current.read().join(visited.where(in_run), "owner", "left_semi")
         vanished = join_by_table(revisited, tables.where(in_run), "left_anti", key)
         current.commit(run_ms, tables.where(in_run), deletes=vanished)
 

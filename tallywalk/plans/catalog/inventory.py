@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallywalk.operators.joins import join_on
 from tallywalk.plans.catalog.descriptions import MISSING, column_rows, describe, detail_or_missing, is_view, length_of
 from tallywalk.sinks.managed import Table, scratch_database
-from tallywalk.sources.crawls import DATABASE, NO_FILTER, RUN, TABLE, Crawls, join_by_table, run_array, run_starts
+from tallywalk.sources.crawls import DATABASE, NO_FILTER, RUN, TABLE, Crawls, join_by_table
 from tallywalk.sources.tables import read_table
 
 # The published format: the label behind each attribute, the type given to a table without
@@ -127,7 +127,7 @@ def count_selections(crawls: Crawls, requests: DataFrame) -> DataFrame:
     cells = (
         requests.withColumn("owner", F.nullif("db_name", F.lit(NO_FILTER)))
         .withColumn("initial", F.explode_outer(F.when(pieces[0] != NO_FILTER, F.array_distinct(pieces))))
-        .withColumn(RUN, F.explode(run_array(run_starts(crawls.db_listing))))
+        .withColumn(RUN, F.explode(crawls.db_listing.agg(F.collect_set(RUN)).scalar()))
     )
     counted = join_on(cells, table_counts, cell, "left")
     return (

@@ -18,7 +18,8 @@ from tallywalk.functions.text import without_spaces
 from tallywalk.plans.catalog.descriptions import MISSING
 from tallywalk.plans.catalog.inventory import table_inventory, table_records, with_fallback, yes_or_no
 from tallywalk.sinks.managed import Table, scratch_database
-from tallywalk.sources.crawls import RUN, TABLE, Crawls, join_by_table, run_starts
+from tallywalk.sources.crawls import RUN, TABLE, Crawls, join_by_table, run_starts, split_by_run
+from tallywalk.workspace import materialize
 
 NAME = (*TABLE, "col_name")
 
@@ -119,10 +120,12 @@ def with_column_ids(columns: DataFrame, first_id: int = 1) -> DataFrame:
 
 def append_column_lists(stored: Table, crawls: Crawls) -> None:
     """Append the numbered columns of each run that the table lacks, under new ids."""
-    columns, known = crawls.listed_columns(), run_starts(stored.read())
-    for run_ms in run_starts(crawls.column_listing.where(~F.col(RUN).isin(known))):
-        last_id = stored.read().agg(F.max("column_id")).first()[0] or 0
-        stored.append(with_column_ids(columns.where(F.col(RUN) == run_ms), last_id + 1))
+    columns = split_by_run(crawls.listed_columns().join(stored.read().select(RUN).distinct(), RUN, "left_anti"))
+    last_id = stored.read().agg(F.max("column_id")).first()[0] or 0
+    for run_ms in run_starts(columns):
+        numbered = materialize(with_column_ids(columns.where(F.col(RUN) == run_ms), last_id + 1))
+        stored.append(numbered)
+        last_id = numbered.agg(F.max("column_id")).first()[0]
 
 
 def table_attributes_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,17 @@ from tallywalk.plans.catalog.name_matching import (
 )
 from tallywalk.sinks.csv_files import read_export, write_export
 from tallywalk.sinks.managed import Table, scratch_database
-from tallywalk.sources.crawls import CRAWL_TABLES, RUN, TABLE, Crawls, Selection, join_by_table, run_starts
-from tallywalk.workspace import materialize, new_folder
+from tallywalk.sources.crawls import (
+    CRAWL_TABLES,
+    RUN,
+    TABLE,
+    Crawls,
+    Selection,
+    join_by_table,
+    run_starts,
+    split_by_run,
+)
+from tallywalk.workspace import new_folder
 
 TABLE_LIST_SCHEMA = "run_ms bigint, owner string, table_name string"
 
@@ -179,8 +188,9 @@ def _table_list(spark: SparkSession) -> Table:
 def newest_table_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset and refill one table for crawl after crawl, which leaves the newest listing in it."""
     crawls, stored = Crawls.read(spark, data_dir), _table_list(spark).create()
+    listed = split_by_run(crawls.listed_tables())
     for run_ms in run_starts(crawls.table_listing):
-        stored.reset().append(crawls.of_run(run_ms).listed_tables())
+        stored.reset().append(listed.where(F.col(RUN) == run_ms))
     return stored.read()
 
 
@@ -198,7 +208,7 @@ def stored_database_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def exported_table_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the listed tables as one sorted file with a header, and read it back."""
     folder = new_folder(spark, "table_list")
-    write_export(materialize(persistent_tables(spark, data_dir)), folder, TABLE)
+    write_export(persistent_tables(spark, data_dir), folder, TABLE)
     return read_export(spark, folder, TABLE_LIST_SCHEMA)
 
 

@@ -18,7 +18,7 @@ from tallywalk.plans.catalog.descriptions import (
     length_of,
     read_descriptions,
 )
-from tallywalk.sources.crawls import DATABASE, RUN, TABLE, run_starts, table_id, with_run_total
+from tallywalk.sources.crawls import DATABASE, RUN, TABLE, with_neighbouring_runs, table_id, with_run_total
 from tallywalk.workspace import materialize
 
 PROPERTY_LABELS = ("Table Properties", "Storage Properties")
@@ -38,7 +38,8 @@ def rank_by_size(descriptions: DataFrame, places: int = 5) -> DataFrame:
         describe_details(descriptions, "Statistics")
         .select(*TABLE, _statistic(SIZE).alias("size_bytes"), _statistic(ROW_COUNT).alias("n_rows"))
         .where(size.isNotNull())
-        .withColumn("growth_bytes", size - in_neighbouring_run(size, run_starts(descriptions), -1))
+        .transform(with_neighbouring_runs, descriptions)
+        .withColumn("growth_bytes", size - in_neighbouring_run(size, -1))
     )
     ranked = top_per_group(sized, DATABASE, [size.desc(), "table_name"], places)
     return ranked.select(*DATABASE, "place", "table_name", "size_bytes", "n_rows", "growth_bytes")

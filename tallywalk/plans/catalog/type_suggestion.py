@@ -13,24 +13,25 @@ from pyspark.sql import functions as F
 from tallywalk.operators.joins import join_on
 from tallywalk.plans.catalog.descriptions import column_rows, describe, first_of_each_name, read_descriptions
 from tallywalk.plans.catalog.history import COLUMN
-from tallywalk.sources.crawls import RUN, run_starts
+from tallywalk.sources.crawls import RUN
 from tallywalk.workspace import materialize
 
 # A clue is scored as if this many more columns had contradicted it, which discounts rare clues.
 PRIOR_DOUBT = 1
+EMPTY_CLUE = ""
 
 
-def _clues() -> Column:
+def _clues(*further: Column) -> Column:
     name = F.lower("column_name")
     endings = (F.concat(F.lit(f"{words}:"), F.substring_index(name, "_", -words)) for words in (1, 2))
-    return F.explode(F.array(F.concat(F.lit("name:"), name), *endings, F.lit("")))
+    return F.explode(F.array(F.concat(F.lit("name:"), name), *endings, *further))
 
 
 def learn_habits(columns: DataFrame) -> DataFrame:
     """Per ``clue``, the commonest family among ``columns`` and the ``confidence`` it deserves."""
     best = F.min(F.struct((-F.col("count")).alias("negated"), "actual_family"))
     return (
-        columns.select(_clues().alias("clue"), "actual_family")
+        columns.select(_clues(F.lit(EMPTY_CLUE)).alias("clue"), "actual_family")
         .groupBy("clue", "actual_family")
         .count()
         .groupBy("clue")
@@ -42,12 +43,19 @@ def learn_habits(columns: DataFrame) -> DataFrame:
 
 
 def suggest_families(columns: DataFrame, habits: DataFrame) -> DataFrame:
-    """Add ``suggested_family`` and ``confidence`` to distinct rows that have a ``column_name``."""
-    best = F.max(F.struct("confidence", "suggested_family"))
+    """Add ``suggested_family`` and ``confidence`` to distinct rows that have a ``column_name``.
+
+    The empty clue fits every row, so it is looked up once and not joined on. ``habits`` is read twice.
+    """
+    guess = F.struct("confidence", "suggested_family")
+    fallback = habits.where(F.col("clue") == EMPTY_CLUE).agg(F.max(guess)).scalar()
+    best = F.greatest("best", fallback)
     return (
         join_on(columns.withColumn("clue", _clues()), habits, ["clue"], "left")
         .groupBy(*columns.columns)
-        .agg(best["suggested_family"].alias("suggested_family"), best["confidence"].alias("confidence"))
+        .agg(F.max(guess).alias("best"))
+        .withColumns({"suggested_family": best["suggested_family"], "confidence": best["confidence"]})
+        .drop("best")
         .fillna(0.0, "confidence")
     )
 
@@ -67,6 +75,6 @@ def first_appearances(descriptions: DataFrame) -> DataFrame:
 def column_type_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a type for every column that appeared after the first crawl, learning from that one alone."""
     descriptions = read_descriptions(spark, data_dir)
-    is_earliest = F.col(RUN).isin(run_starts(descriptions)[:1])
+    is_earliest = F.col(RUN) == descriptions.agg(F.min(RUN)).first()[0]
     columns = materialize(first_appearances(descriptions))
-    return suggest_families(columns.where(~is_earliest), learn_habits(columns.where(is_earliest)))
+    return suggest_families(columns.where(~is_earliest), materialize(learn_habits(columns.where(is_earliest))))

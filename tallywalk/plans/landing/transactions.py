@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ from tallywalk.sources.transaction_files import (
     with_transaction_fields,
     write_period_folders,
 )
-from tallywalk.workspace import bounded_values, new_folder
+from tallywalk.workspace import materialize, new_folder, pages
 
 TRANSACTION_COLUMNS = (
     f"transaction_id int, transaction_name string, transaction_desc string, transaction_cd varchar({CODE_LENGTH})"
 )
 QUARANTINE_COLUMNS = "line_id bigint, line string, problem string"
-MAX_PERIODS = 100_000
+UNKNOWN_PERIOD = ""
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,8 @@ class TransactionStore:
         )
         rows = with_transaction_fields(lines).withColumn("problem", problem)
         rows = rows.withColumn("is_sound", F.col("problem").isNull())
-        outcomes = rows.select(F.struct(F.col(PERIOD).cast("string"), "is_sound")).distinct()
-        found = set(map(tuple, bounded_values(outcomes, 2 * MAX_PERIODS, "periods")))
+        period = F.coalesce(F.col(PERIOD).cast("string"), F.lit(UNKNOWN_PERIOD)).alias("period")
+        outcomes = materialize(rows.select(period, "is_sound").distinct())
         tables = {True: self.accepted.create(), False: self.rejected.create()}
 
         def replace(is_sound: bool) -> None:
@@ -57,8 +58,9 @@ class TransactionStore:
             own_rows = rows.where(F.col("is_sound") == is_sound).select(*table.read().columns)
             table.overwrite(own_rows.hint("rebalance", PERIOD))
             # An overwrite only replaces the periods that it has rows for.
-            for period in {period for period, _ in found if (period, is_sound) not in found}:
-                table.drop_partition(period)
+            emptied = outcomes.join(outcomes.where(F.col("is_sound") == is_sound), "period", "left_anti")
+            for name in chain.from_iterable(pages(emptied.select("period"))):
+                table.drop_partition(None if name == UNKNOWN_PERIOD else name)
 
         # The tables ask for this themselves, but one that existed before may not.
         with using_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywalk.operators.joins import broadcast_if_small
 from tallywalk.sources.tables import read_table, table_path
-from tallywalk.workspace import bounded_values, materialize
+from tallywalk.workspace import materialize, new_folder, pages
 
-RUN = "run_ms"
+RUN, PREVIOUS_RUN, NEXT_RUN = "run_ms", "previous_run_ms", "next_run_ms"
 DATABASE = (RUN, "owner")
 TABLE = (*DATABASE, "table_name")
 
 CRAWL_TABLES = ("db_listing", "table_listing", "column_listing", "table_descriptions")
-MAX_RUNS = 10_000
 
 # The argument that turns a filter off.
 NO_FILTER = "N.A."
@@ -136,17 +136,21 @@ def with_run_total(counts: DataFrame, column: str) -> DataFrame:
     return counts.join(broadcast_if_small(totals), RUN)
 
 
-def run_starts(rows: DataFrame) -> list[int]:
-    """The runs that occur in ``rows``, oldest first."""
-    return sorted(bounded_values(rows.select(RUN).distinct(), MAX_RUNS, "runs"))
+def run_starts(rows: DataFrame) -> Iterator[int]:
+    """The runs that occur in ``rows``, oldest first, fetched page by page."""
+    return chain.from_iterable(pages(rows.select(RUN)))
 
 
-def run_array(runs: Sequence[int]) -> Column:
-    """The runs as a constant array column."""
-    return F.lit(list(runs)).cast("array<bigint>")
+def with_neighbouring_runs(df: DataFrame, crawled: DataFrame) -> DataFrame:
+    """Add `PREVIOUS_RUN` and `NEXT_RUN` among the runs that occur in ``crawled``; null if there is none."""
+    in_order = Window.orderBy(RUN)
+    neighbours = {PREVIOUS_RUN: F.lag(RUN).over(in_order), NEXT_RUN: F.lead(RUN).over(in_order)}
+    runs = materialize(crawled.select(RUN).distinct().withColumns(neighbours))
+    return df.join(broadcast_if_small(runs), RUN, "left")
 
 
-def neighbouring_run(runs: Sequence[int], offset: int) -> Column:
-    """The run ``offset`` places after the row's own among ``runs``, or null if there is none."""
-    starts = run_array(runs)
-    return F.get(starts, (F.array_position(starts, F.col(RUN)) - 1 + offset).cast("int"))
+def split_by_run(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them in a folder per run, so that reading one run skips all others."""
+    folder = new_folder(rows.sparkSession, "runs")
+    rows.write.partitionBy(RUN).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

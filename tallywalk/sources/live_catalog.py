@@ -77,7 +77,7 @@ def crawl_catalog(
 
     saved = set()
     with using_settings(spark, COMPLETE_TYPES):
-        for chunk in _chunks(_walk(spark, databases, selection)):
+        for chunk in table_chunks(spark, selection):
             for name, command in commands.items():
                 answers = map_concurrently(spark, partial(_ask, spark, command), chunk, threads)
                 save(name, itertools.chain.from_iterable(answers))
@@ -92,13 +92,13 @@ def crawl_catalog(
     return Crawls(load)
 
 
-def _walk(spark: SparkSession, databases: DataFrame, selection: Selection) -> Iterator[tuple[str, str]]:
-    for (database,) in databases.collect():
-        for table in list_tables(spark, database, selection).collect():
-            yield database, table["table_name"]
-
-
-def _chunks(tables: Iterator[tuple[str, str]]) -> Iterator[list[tuple[str, str]]]:
+def table_chunks(spark: SparkSession, selection: Selection = Selection()) -> Iterator[list[tuple[str, str]]]:
+    """The database and name of the selected tables, `TABLES_PER_CHUNK` at a time."""
+    tables = (
+        (database, table["table_name"])
+        for (database,) in list_databases(spark, selection).collect()
+        for table in list_tables(spark, database, selection).collect()
+    )
     while chunk := list(itertools.islice(tables, TABLES_PER_CHUNK)):
         yield chunk
 

@@ -18,6 +18,7 @@ SCHEMAS = {
     ),
     "inventory_requests": "request_id bigint, db_name string, table_initials string",
 }
+SCHEMAS["view_descriptions"] = SCHEMAS["table_descriptions"]
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 

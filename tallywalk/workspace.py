@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PAGE_SIZE = 1_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,9 +54,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def bounded_values(df: DataFrame, limit: int, what: str) -> list:
-    """The values of a one-column result that steers a job, refused if there are over ``limit``."""
-    values = [row[0] for row in df.limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"Found more than {limit} {what}; process them in several calls.")
-    return values
+def pages(df: DataFrame) -> Iterator[list]:
+    """The distinct non-null values of a one-column result that steers a job, ascending, `PAGE_SIZE` at a time."""
+    value = F.col("value")
+    values = rest = materialize(df.toDF("value").where(value.isNotNull()).distinct())
+    while page := [row[0] for row in rest.orderBy(value).limit(PAGE_SIZE).collect()]:
+        yield page
+        if len(page) < PAGE_SIZE:
+            return
+        rest = values.where(value > page[-1])
+
+
+def on_workers(df: DataFrame) -> DataFrame:
+    """``df``, after telling Python workers where this library lies, should it not be installed."""
+    environment = df.sparkSession.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    root = str(Path(__file__).resolve().parents[1])
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    return df

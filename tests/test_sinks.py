@@ -11,7 +11,7 @@ from tallywalk.session import using_settings
 from tallywalk.sinks.csv_files import read_archive, read_export, write_archive, write_export
 from tallywalk.sinks.keyed_table import KeyedTable
 from tallywalk.sinks.managed import Table
-from tallywalk.workspace import bounded_values, shared_folder
+from tallywalk.workspace import pages, shared_folder
 from tests.helpers import assert_same_rows, executed_plan, frame
 from tests.odd_tables import AWKWARD_TEXTS
 
@@ -61,11 +61,12 @@ def test_an_export_does_not_replace_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_a_large_export_is_split_in_order(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [True, False])
+def test_the_argument_alone_decides_the_layout_of_an_export(spark, tmp_path, single_file):
     rows = spark.range(400_000).select(F.xxhash64("id").alias("k"))
-    write_export(rows, str(tmp_path), ["k"], max_single_file=1_000)
+    write_export(rows, str(tmp_path), ["k"], single_file)
     keys = [int(line) for part in parts(tmp_path) for line in part.read_text().splitlines()[1:]]
-    assert len(parts(tmp_path)) > 1
+    assert (len(parts(tmp_path)) == 1) == single_file
     assert len(keys) == 400_000 and keys == sorted(keys)
 
 
@@ -122,7 +123,8 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_too_many_steering_values_are_refused_and_not_cut(spark):
-    assert sorted(bounded_values(spark.range(3), 3, "ids")) == [0, 1, 2]
-    with pytest.raises(ValueError, match="more than 3 ids"):
-        bounded_values(spark.range(4), 3, "ids")
+@pytest.mark.parametrize("count", [0, 999, 1000, 2001])
+def test_steering_values_come_whole_and_in_order_across_pages(spark, count):
+    found = list(pages(spark.range(2 * count).select((F.col("id") % max(count, 1)).alias("value"))))
+    assert [value for page in found for value in page] == list(range(count))
+    assert all(0 < len(page) <= 1000 for page in found)
