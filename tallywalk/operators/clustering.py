@@ -5,6 +5,7 @@ MLlib's k-means picks its own starting centres and cannot give that guarantee.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +17,20 @@ MAX_PASSES = 20
 MIN_GAIN = 1e-3
 
 
-def refine_clusters(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+class NotConvergedWarning(RuntimeWarning):
+    """The passes ran out while the clusters were still improving."""
+
+
+def refine_clusters(points: DataFrame, features: Sequence[str], k: int, max_passes: int = MAX_PASSES) -> DataFrame:
     """Improve the ``cluster`` column (0 to k - 1) and add the squared ``distance`` to its mean.
 
     Each pass is one aggregation that returns k centres. Passes end when the sum of distances
-    shrinks by less than `MIN_GAIN`. Pass materialized ``points``; equal points stay together.
+    shrinks by less than `MIN_GAIN`, or with a `NotConvergedWarning` after ``max_passes``.
+    Pass materialized ``points``; equal points stay together.
     """
     assigned = points
     centres, cost = _centres(points, features)
-    for _ in range(MAX_PASSES if centres else 0):
+    for _ in range(max_passes if centres else 0):
         for unused in set(range(k)) - set(centres):
             farthest = points.orderBy(_nearest(features, centres)["distance"].desc(), *features).first()
             centres[unused] = [farthest[feature] for feature in features]
@@ -32,6 +38,9 @@ def refine_clusters(points: DataFrame, features: Sequence[str], k: int) -> DataF
         before, (centres, cost) = cost, _centres(assigned, features)
         if cost >= before * (1 - MIN_GAIN):
             break
+    else:
+        if centres:
+            warnings.warn(f"K-means had not converged after {max_passes} passes.", NotConvergedWarning, stacklevel=2)
     distance = F.lit(None).cast("double")
     for cluster, centre in centres.items():
         distance = F.when(F.col("cluster") == cluster, _distance(features, centre)).otherwise(distance)

@@ -15,7 +15,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywalk.operators.joins import join_on
@@ -29,14 +29,13 @@ ROWS_PER_SLICE = 2_000_000
 SLICES_PER_PARTITION = 8
 MIN_SAMPLES_PER_SLICE = 64
 SAMPLES_PER_OVERLAP_ROW = 16
-MAX_SAMPLES = 2**21
 
 
 @dataclass(frozen=True)
 class Slicing:
     """Where the groups of one DataFrame are cut. Slice numbers rise with (keys, order).
 
-    ``cuts`` is one row with an array of at most 2 * `MAX_SAMPLES` / `MIN_SAMPLES_PER_SLICE` cuts.
+    ``cuts`` is one row with an array of cuts: a few per task, or one per `ROWS_PER_SLICE` rows.
     """
 
     keys: tuple[str, ...]
@@ -67,15 +66,8 @@ class Slicing:
 
     def cut_groups(self, df: DataFrame) -> DataFrame:
         """The rows of the groups that are cut. There are no more of these groups than cuts."""
-        return self._matching_cuts(df, "left_semi") if self.keys else df
-
-    def whole_groups(self, df: DataFrame) -> DataFrame:
-        """The rows of all other groups, none of which is much larger than a slice."""
-        return self._matching_cuts(df, "left_anti") if self.keys else df.limit(0)
-
-    def _matching_cuts(self, df: DataFrame, how: str) -> DataFrame:
-        starts = self.cuts.select(F.inline("cuts")).select("start.*")
-        return join_on(df, F.broadcast(starts.select(*self.keys)), self.keys, how)
+        starts = self.cuts.select(F.inline("cuts")).select("start.*").select(*self.keys)
+        return join_on(df, F.broadcast(starts), self.keys, "left_semi") if self.keys else df
 
     def _is_needed_next(self) -> Column:
         next_cut = F.get(self.cuts.scalar(), F.col("_passed"))
@@ -95,6 +87,11 @@ class Slicing:
         return df
 
 
+def slice_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough slices to keep every task busy and every slice small."""
+    return max(SLICES_PER_PARTITION * shuffle_partitions(spark), n_rows // ROWS_PER_SLICE)
+
+
 def plan_slicing(
     df: DataFrame,
     keys: Sequence[str],
@@ -114,14 +111,13 @@ def plan_slicing(
             the source lets Spark take the sample before any join or aggregation.
         n_rows: a rough row count, if one is cheaper to get than ``df.count()``.
 
-    The sample only places the cuts; every row of ``df`` is processed. It is held to twice
-    `MAX_SAMPLES` rows, so the cuts, which alone leave the cluster, are a few megabytes at most.
+    The sample only places the cuts; every row of ``df`` is processed. It is an even share of all
+    rows, so too low an ``n_rows`` gives more and smaller slices, and never leaves a group uncut.
     """
     spark = df.sparkSession
     n_rows = df.count() if n_rows is None else n_rows
     per_slice = max(MIN_SAMPLES_PER_SLICE, SAMPLES_PER_OVERLAP_ROW * overlap)
-    n_slices = max(SLICES_PER_PARTITION * shuffle_partitions(spark), n_rows // ROWS_PER_SLICE)
-    n_samples = min(n_slices * per_slice, MAX_SAMPLES)
+    n_samples = slice_count(spark, n_rows) * per_slice
     stride = max(1, math.ceil(n_rows / n_samples))
 
     sample = F.col("_sample")
@@ -132,7 +128,6 @@ def plan_slicing(
     cuts = (
         df.where(F.pmod(F.xxhash64(*(sample_by or [*keys, *order])), F.lit(stride)) == 0)
         .select(*keys, *order)
-        .limit(2 * n_samples)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(F.struct(*keys, *order))).alias("_sample"))
         .where(F.size(sample) > per_slice)

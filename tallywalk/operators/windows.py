@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywalk.operators.joins import broadcast_if_small, join_on
-from tallywalk.operators.slicing import IS_OVERLAP, SLICE, Slicing, plan_slicing
+from tallywalk.operators.slicing import IS_OVERLAP, SLICE, Slicing, plan_slicing, slice_count
 from tallywalk.workspace import materialize
 
 
@@ -75,12 +75,15 @@ def rolling_sum_range(
     ones are reduced to daily totals, whose sums are then looked up, so their rows stay where they are.
     """
     frame = last_days(keys, date, days + 1)
-    slicing = plan_slicing(df.withColumn("_row", F.monotonically_increasing_id()), keys, ["_row"])
     measures = {"n_rows": F.count("*"), name: F.sum(value)}
-    small = slicing.whole_groups(df).withColumns({column: each.over(frame) for column, each in measures.items()})
-    if not slicing.n_cuts:
-        return small
-    large = slicing.cut_groups(df)
+    small, large = df.limit(0), df
+    if keys:
+        sizes = materialize(df.groupBy(*keys).agg(F.count("*").alias("_size")))
+        total = sizes.agg(F.sum("_size")).first()[0] or 0
+        # There are fewer groups above the size of a slice than slices.
+        crowded = F.broadcast(sizes.where(F.col("_size") * slice_count(df.sparkSession, total) > total))
+        small, large = (join_on(df, crowded, keys, how) for how in ("left_anti", "left_semi"))
+    small = small.withColumns({column: each.over(frame) for column, each in measures.items()})
     sums = materialize(
         large.groupBy(*keys, date)
         .agg(*(each.alias(column) for column, each in measures.items()))
