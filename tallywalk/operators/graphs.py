@@ -34,6 +34,28 @@ def shortest_paths(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return paths
 
 
+def reachable_leaves(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each ``src`` with every ``dst`` marked ``is_leaf`` that it reaches, but none of the nodes between.
+
+    A pair ``is_doubtful`` if each path has an edge that is. Every pass replaces an inner target by
+    that target's own targets, so a chain never holds more rows than it has nodes and leaves.
+    """
+    columns, is_leaf = [*scope, "src", "dst", "is_leaf", "is_doubtful"], F.col("is_leaf")
+    reach, known = materialize(edges.select(*columns).distinct()), -1
+    while True:
+        leaves, inner = reach.agg(F.count_if(is_leaf), F.count_if(~is_leaf)).first()
+        # A pass that finds no new leaf leaves only edges that circle.
+        if not inner or leaves == known:
+            pairs = reach.where(is_leaf).groupBy(*scope, "src", "dst")
+            return pairs.agg(F.bool_and("is_doubtful").alias("is_doubtful"))
+        heads = reach.where(~is_leaf).select(
+            *scope, "src", F.col("dst").alias("_via"), F.col("is_doubtful").alias("_doubt")
+        )
+        longer = heads.join(reach.withColumnRenamed("src", "_via"), [*scope, "_via"])
+        longer = longer.withColumn("is_doubtful", F.col("is_doubtful") | F.col("_doubt")).select(*columns)
+        reach, known = materialize(reach.where(is_leaf).union(longer).distinct()), leaves
+
+
 def dependency_levels(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ``level`` of each ``node``: 1 without edges, else one more than its highest target.
 

@@ -1,223 +1,159 @@
 """Trace the columns of views back to the table columns they are computed from.
 
-Spark can only analyse a query against a live catalog, one view at a time. This job works on
-crawls instead, for all views at once, by matching names: it cuts each select list into items,
-takes the names that an item mentions, and looks them up among the columns of what the view reads.
-
-It follows aliases, expressions, stars, unions, subqueries, ``WITH`` clauses and views on views.
-Where a name could come from several sources it reports all, which is the safe side for weighing
-the impact of a change. Columns that only filter or join rows are not sources.
+Spark can only analyse a query against a live catalog, one view at a time. This job works on crawls
+instead, for all views at once. Each view is joined with the columns of what it reads, its names are
+resolved scope by scope, and table columns are then propagated up through the views on views.
+Columns that only filter or join rows are not sources.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywalk.operators.graphs import shortest_paths
+from tallywalk.functions.view_text import ViewText, column_origins
+from tallywalk.operators.graphs import reachable_leaves
 from tallywalk.operators.joins import join_on
-from tallywalk.operators.windows import rows_so_far
-from tallywalk.plans.catalog.descriptions import describe, detail, lower_names, read_descriptions
-from tallywalk.plans.catalog.views import VIEW, VIEW_TEXT, object_name, qualified
-from tallywalk.sources.crawls import RUN
-from tallywalk.workspace import materialize
-
-WORD = r"(?:`(?:[^`]++|``)*+`|[\p{L}\p{N}_]++)"
-QUOTED_TEXT = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
-COMMENT = r"--[^\n]*+|/\*.*?\*/"
-TOKEN = rf"(?s){QUOTED_TEXT}|{COMMENT}|{WORD}(?:\.{WORD})*+(?:\.\*)?|\S"
-
-CLAUSES = ("with", "select", "from", "join", "where", "group", "having", "order", "union", "intersect", "except")
-NOT_ALIASES = ("left", "right", "full", "inner", "cross", "natural", "on", "using", "lateral", "limit", "end")
-OPERATOR_WORDS = ("distinct", "all", "and", "or", "not", "like", "is", "between", "div")
-STAR = "*"
-
-# The ``item`` of a node that is a column of a table or view, and not a select item inside a view.
-WHOLE_COLUMN = -1
-
-
-def _node(name: Column | str, column: Column | str, item: Column | int = WHOLE_COLUMN) -> Column:
-    return F.named_struct(F.lit("name"), name, F.lit("column"), column, F.lit("item"), F.lit(item))
-
+from tallywalk.plans.catalog.descriptions import describe, detail, first_of_each_name, length_of, read_descriptions
+from tallywalk.plans.catalog.views import VIEW, VIEW_TEXT, object_name
+from tallywalk.sources.crawls import NEXT_RUN, RUN, with_neighbouring_runs
+from tallywalk.sources.tables import read_table
+from tallywalk.workspace import materialize, on_workers
 
-def _word(index: int) -> Column:
-    """A segment's word, counted from 1 at its start or from -1 at its end; null if there is none."""
-    return F.try_element_at("words", F.lit(index))
+ORIGINS = "array<struct<column_name: string, source_name: string, source_column: string, is_doubtful: boolean>>"
+ORIGIN_FIELDS = pa.struct(
+    {"column_name": pa.string(), "source_name": pa.string(), "source_column": pa.string(), "is_doubtful": pa.bool_()}
+)
 
 
-def _is_name(token: Column) -> Column:
-    return token.rlike(r"\A(?![0-9.]+\z)[`\p{L}\p{N}_]")
+def catalog_entries(*descriptions: DataFrame) -> DataFrame:
+    """One entry per run and lower-cased ``name``, with its ``columns``, their ``types`` and a view's ``text``.
 
-
-def _parts(name: Column) -> Column:
-    """The dot-separated parts of a name, without their backquotes."""
-    parts = F.regexp_extract_all(name, F.lit(rf"{WORD}|\*"), 0)
-    return F.transform(parts, lambda part: F.regexp_replace(part, "`(`?)", "$1"))
-
-
-def _last_part(name: Column) -> Column:
-    return F.try_element_at(_parts(name), F.lit(-1))
-
-
-def _segments(views: DataFrame) -> DataFrame:
-    """The ``words`` from each clause keyword or comma up to the next one at the same bracket ``depth``."""
-    token, at = F.col("token"), F.col("at")
-    found = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
-    texts = views.withColumn("tokens", F.filter(found, lambda word: ~word.substr(1, 2).isin("--", "/*")))
-    opened, closed = (F.count_if(token == bracket).over(rows_so_far(VIEW, [at])) for bracket in "()")
-    same_depth = Window.partitionBy(*VIEW, "depth").orderBy(at)
-    marks = (
-        texts.select(*VIEW, F.posexplode("tokens").alias("at", "token"))
-        .where(token.isin(*CLAUSES, ",", "(", ")"))
-        .withColumn("depth", opened - closed + (token == ")").cast("int"))
-        .withColumn("clause", F.last(F.when(token != ",", token), ignorenulls=True).over(same_depth))
-        .withColumn("clause_at", F.max(F.when(token != ",", at)).over(same_depth))
-        .withColumn("end", F.lead(at).over(same_depth))
-    )
-    words = F.slice("tokens", at + 2, F.coalesce("end", F.size("tokens")) - at - 1)
-    segments = marks.join(texts, list(VIEW)).withColumn("words", words)
-    return segments.select(*VIEW, "owner", "at", "depth", "clause", "clause_at", "words")
-
-
-def _relations(segments: DataFrame) -> DataFrame:
-    """Each ``source`` that a view reads, and the ``qualifier`` by which its columns are addressed."""
-    alias = F.when(_word(2) == "as", _word(3)).when(_is_name(_word(2)) & ~_word(2).isin(*NOT_ALIASES), _word(2))
-    name = F.substring_index(F.array_join(_parts(_word(1)), "."), ".", -2)
-    local_names = segments.where(F.col("clause") == "with").select(*VIEW, name.alias("name"))
-    return (
-        segments.where(F.col("clause").isin("from", "join") & _is_name(_word(1)))
-        .withColumn("name", name)
-        .join(local_names, [*VIEW, "name"], "left_anti")
-        .withColumns({"source": qualified(F.col("name")), "qualifier": _last_part(F.coalesce(alias, _word(1)))})
-        .select(*VIEW, "source", "qualifier")
-        .distinct()
+    Of several with one name the first counts: by the order of the arguments, by database, by table.
+    """
+    described = (describe(lines).withColumn("rank", F.lit(rank)) for rank, lines in enumerate(descriptions))
+    lowered = F.transform("columns", lambda line: line.withField("col_name", F.lower(line["col_name"])))
+    entry = F.struct(
+        F.lower("owner").alias("database"),
+        F.lower(detail(VIEW_TEXT)).alias("text"),
+        (length_of("details") > 0).alias("has_details"),
+        F.col("columns.col_name").alias("columns"),
+        F.col("columns.data_type").alias("types"),
     )
-
-
-def _select_items(segments: DataFrame) -> DataFrame:
-    """The items of all select lists, with their ``label``, their ``place`` and the ``names`` they mention."""
-    words, last, before_last = F.col("words"), _word(-1), _word(-2)
-    follows_value = before_last.rlike(r"""\A[`'")\p{L}\p{N}_]""") & ~before_last.isin(*OPERATOR_WORDS)
-    has_alias = F.coalesce(_is_name(last) & ~last.isin(*NOT_ALIASES) & follows_value, F.lit(False))
-    is_star = _last_part(last).eqNullSafe(STAR)
-
-    def is_mention(word: Column, index: Column) -> Column:
-        is_alias = F.col("has_alias") & (index == F.size(words) - 1)
-        return _is_name(word) & ~is_alias & ~F.get(words, index + 1).eqNullSafe("(")
-
-    return (
-        segments.where(F.col("clause") == "select")
-        .withColumns({"has_alias": has_alias, "label": _last_part(last)})
-        .withColumn("place", F.row_number().over(Window.partitionBy(*VIEW, "clause_at").orderBy("at")))
-        .withColumn("is_outermost", F.col("depth") == F.min("depth").over(Window.partitionBy(*VIEW)))
-        .withColumn("names", F.when(is_star, F.array(last)).otherwise(F.filter(words, is_mention)))
-        .select(*VIEW, "at", "depth", "place", "is_outermost", "label", "names")
+    return materialize(
+        reduce(DataFrame.union, described)
+        .withColumn("columns", lowered)
+        .withColumn("columns", first_of_each_name())
+        .groupBy(RUN, object_name().alias("name"))
+        .agg(F.min_by(entry, F.struct("rank", "owner", "table_name")).alias("entry"))
+        .select(RUN, "name", "entry.*")
     )
 
 
-def _view_columns_of(outermost: DataFrame, views: DataFrame) -> DataFrame:
-    """The outermost items, each with every view ``column`` that it fills.
+def _names_read(views: pa.Array) -> pa.Array:
+    found = []
+    for view in views.to_pylist():
+        found.append(set())
+        ViewText(view["database"], found[-1].add).outputs(view["text"])
+    return pa.array(map(sorted, found), pa.list_(pa.string()))
 
-    An item fills the column that is named like it, or like its counterpart in the first branch
-    of a union. Failing that it fills the column in its own place, and a star fills all the rest.
-    """
-    view, label, columns = Window.partitionBy(*VIEW), F.col("first_label"), F.col("columns")
-    fits_by_place = (F.max("place").over(view) == F.size(columns)) & ~F.array_contains("labels", STAR)
-    filled = (
-        F.when(F.col("label") == STAR, F.array_except(columns, "labels"))
-        .when(F.array_contains(columns, label), F.array(label))
-        .when(fits_by_place, F.array_except(F.slice(columns, "place", 1), "labels"))
-    )
-    return (
-        outermost.withColumn("first_label", F.first("label").over(Window.partitionBy(*VIEW, "place").orderBy("at")))
-        .withColumn("labels", F.collect_set(label).over(view))
-        .join(views.select(*VIEW, "columns"), list(VIEW))
-        .withColumn("filled", filled)
-        .select(*outermost.columns, F.explode("filled").alias("column"))
-    )
 
+def _origins(views: pa.Array) -> pa.Array:
+    found = []
+    for view in views.to_pylist():
+        known = {source["source_name"]: source["columns"] for source in view["sources"] or ()}
+        outputs = ViewText(view["database"], known.get).outputs(view["text"])
+        found.append([(column, *origin) for column, origin in column_origins(view["columns"], outputs)])
+    return pa.array(found, pa.list_(ORIGIN_FIELDS))
 
-def _mentions(items: DataFrame, views: DataFrame, relations: DataFrame) -> DataFrame:
-    """Each ``column`` that a node (``src``) mentions, with the qualifier ``wanted`` if a source has it.
 
-    Without one, the name's first part is a column, or else the alias of a subquery before one.
-    """
-    outer = _view_columns_of(items.where("is_outermost"), views).withColumn("src", _node("view_name", "column"))
-    inner = items.where(~F.col("is_outermost")).withColumn("src", _node("view_name", F.lit(""), F.col("at")))
-    qualifiers = relations.groupBy(*VIEW).agg(F.collect_set("qualifier").alias("qualifiers"))
-    parts, found_at = F.col("parts"), F.col("found_at")
-    named = F.transform(_parts(F.col("name")), lambda part: F.when(part == STAR, F.col("column")).otherwise(part))
-    is_qualifier = F.transform(parts, lambda part, i: F.array_contains("qualifiers", part) & (i < F.size(parts) - 1))
-    candidates = F.when(found_at > 0, F.slice(parts, found_at + 1, 1)).otherwise(F.slice(parts, 1, 2))
-    return (
-        outer.unionByName(inner, allowMissingColumns=True)
-        .withColumn("name", F.explode("names"))
-        .withColumn("parts", named)
-        .join(qualifiers, list(VIEW), "left")
-        .withColumn("found_at", F.array_position(is_qualifier, True).cast("int"))
-        .withColumn("wanted", F.get(parts, found_at - 1))
-        .select(*VIEW, "src", "at", "depth", "label", "wanted", F.explode(candidates).alias("column"))
+def _direct_sources(views: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each view column with the columns it mentions; ``in_view`` is null for one that the crawl lacks."""
+    sources = entries.select(RUN, F.col("name").alias("source_name"), "columns", "text").hint("merge")
+    names = F.arrow_udf(_names_read, "array<string>")(F.struct("database", "text"))
+    read = join_on(
+        on_workers(views).select(*VIEW, F.explode(names).alias("source_name")), sources, [RUN, "source_name"]
     )
+    read = read.groupBy(*VIEW).agg(F.collect_list(F.struct("source_name", "columns")).alias("sources"))
+    origins = F.arrow_udf(_origins, ORIGINS)(F.struct("database", "text", "columns", "sources"))
+    mentions = views.join(read, list(VIEW), "left").select(*VIEW, F.inline(origins))
+    in_view = F.when(F.array_contains("columns", F.col("source_column")), F.col("text").isNotNull())
+    return join_on(mentions, sources, [RUN, "source_name"], "left").select(*mentions.columns, in_view.alias("in_view"))
 
 
-def _with_kind(rows: DataFrame, objects: DataFrame, name: str, column: str) -> DataFrame:
-    """Add ``in_view``: whether the named column is a view's or a table's, and null if it is unknown."""
-    kinds = objects.select(RUN, F.col("name").alias(name), "columns", F.col("text").isNotNull().alias("is_view"))
-    in_view = F.when(F.array_contains("columns", F.col(column)), F.col("is_view"))
-    return join_on(rows, kinds.hint("merge"), [RUN, name], "left").select(*rows.columns, in_view.alias("in_view"))
-
+def trace_entries(entries: DataFrame) -> DataFrame:
+    """One row per view column and table column behind it, with a ``status``.
 
-def _edges(views: DataFrame, objects: DataFrame) -> DataFrame:
-    """From each node to the inner select items, and the columns of sources, that it mentions."""
-    segments = materialize(_segments(views))
-    items, relations = materialize(_select_items(segments)), materialize(_relations(segments))
-    mentions = materialize(_mentions(items, views, relations))
+    It is ``found`` for a described column of a table, ``missing`` where the trail ends at a column
+    that the crawl does not have, and ``ambiguous`` where every trail passes a bare name that could mean
+    different columns. A view column with no source at all, such as a constant or one on a
+    cycle, has one row with the status ``none``.
+    """
+    views = entries.where(F.col("text").isNotNull()).withColumnRenamed("name", "view_name")
 
-    inner = items.where(~F.col("is_outermost")).select(*VIEW, "label", "depth", "at")
-    is_visible = (F.col("inner_depth") > F.col("depth")) | (F.col("inner_at") < F.col("at"))
-    to_items = (
-        mentions.join(inner.toDF(*VIEW, "column", "inner_depth", "inner_at"), [*VIEW, "column"])
-        .where(F.col("wanted").isNull() & is_visible)
-        .select(RUN, "src", _node("view_name", F.lit(""), F.col("inner_at")).alias("dst"))
-    )
+    def node(name: str, column: str, is_known: Column) -> Column:
+        return F.struct(F.col(name).alias("name"), F.col(column).alias("column"), is_known.alias("is_known"))
 
-    is_addressed = F.col("wanted").eqNullSafe(F.col("qualifier"))
-    possible = mentions.join(relations, list(VIEW)).where(F.col("wanted").isNull() | is_addressed)
-    to_sources = (
-        _with_kind(possible, objects, "source", "column")
-        .where(F.col("in_view").isNotNull() | (is_addressed & (F.col("label") != STAR)))
-        .select(RUN, "src", _node("source", "column").alias("dst"))
+    edges = _direct_sources(views, entries).select(
+        RUN,
+        node("view_name", "column_name", F.lit(True)).alias("src"),
+        node("source_name", "source_column", F.col("in_view").isNotNull()).alias("dst"),
+        (~F.col("in_view").eqNullSafe(True)).alias("is_leaf"),
+        "is_doubtful",
     )
-    return to_items.union(to_sources)
+    status = F.when(F.col("is_doubtful"), "ambiguous").when(F.col("dst.is_known"), "found").otherwise("missing")
+    ends = reachable_leaves(edges, [RUN]).select(RUN, "src.name", "src.column", "dst.name", "dst.column", status)
+    columns = views.select(*VIEW, F.explode("columns").alias("column_name"))
+    ends = ends.toDF(*columns.columns, "source_name", "source_column", "status")
+    return columns.join(ends, columns.columns, "left").fillna("none", "status")
 
 
 def trace_columns(descriptions: DataFrame) -> DataFrame:
-    """One row per view column and table column behind it, with a ``status``.
+    """`trace_entries` for the tables and views of ``descriptions``."""
+    return trace_entries(catalog_entries(descriptions))
+
 
-    It is ``found`` for a described column of a table, and ``missing`` where the trail ends at a
-    column that the crawl does not have. A view column with no source at all, such as a constant
-    or one on a cycle, has one row with the status ``none``.
+def change_impact(descriptions: DataFrame, further: DataFrame) -> DataFrame:
+    """The view columns that the run before traced to a table column which a run has dropped or retyped.
+
+    The runs are those of ``descriptions``; ``further`` describes more views of the same runs. Only
+    tables with details in both runs are compared, as a description without them was cut short.
     """
-    objects = materialize(
-        describe(descriptions)
-        .groupBy(RUN, object_name().alias("name"))
-        .agg(F.max(F.struct(detail(VIEW_TEXT).alias("text"), "owner", lower_names().alias("columns"))).alias("object"))
-        .select(RUN, "name", "object.*")
+    entries = catalog_entries(descriptions, further)
+    tables = entries.where(F.col("text").isNull() & F.col("has_details"))
+    tables = tables.select(RUN, F.col("name").alias("source_name"), "columns", "types")
+    later = tables.toDF(NEXT_RUN, "source_name", "new_columns", "new_types")
+    new_type = F.get("new_types", F.array_position("new_columns", F.col("source_column")).cast("int") - 1)
+    changes = (
+        with_neighbouring_runs(tables, descriptions)
+        .join(later.hint("merge"), [NEXT_RUN, "source_name"])
+        .where((F.col("columns") != F.col("new_columns")) | (F.col("types") != F.col("new_types")))
+        .select("*", F.inline(F.arrays_zip("columns", "types")).alias("source_column", "old_type"))
+        .select(RUN, NEXT_RUN, "source_name", "source_column", "old_type", new_type.alias("new_type"))
+        .where(~F.col("old_type").eqNullSafe(F.col("new_type")))
     )
-    views = materialize(objects.where(F.col("text").isNotNull()).withColumnRenamed("name", "view_name"))
-    ends = (
-        shortest_paths(_edges(views, objects), [RUN])
-        .where((F.col("src.item") == WHOLE_COLUMN) & (F.col("dst.item") == WHOLE_COLUMN))
-        .select(RUN, "src.name", "src.column", "dst.name", "dst.column")
-        .toDF(*VIEW, "column_name", "source_name", "source_column")
+    traced = trace_entries(entries).where(F.col("status") == "found")
+    change = F.when(F.col("new_type").isNull(), "dropped").otherwise("retyped").alias("change")
+    return changes.join(traced, [RUN, "source_name", "source_column"]).select(
+        F.col(NEXT_RUN).alias(RUN),
+        "source_name",
+        "source_column",
+        change,
+        "old_type",
+        "new_type",
+        *VIEW[1:],
+        "column_name",
     )
-    sources = _with_kind(ends, objects, "source_name", "source_column").where(~F.col("in_view").eqNullSafe(True))
-    is_unknown = F.col("in_view").isNull()
-    status = F.when(F.col("source_name").isNull(), "none").when(is_unknown, "missing").otherwise("found")
-    columns = views.select(*VIEW, F.explode(F.array_distinct("columns")).alias("column_name"))
-    return columns.join(sources, columns.columns, "left").withColumn("status", status).drop("in_view")
 
 
 def view_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table columns behind every column of every view, all names in lower case."""
     return trace_columns(read_descriptions(spark, data_dir))
+
+
+def column_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each crawl, the view columns whose table column has just been dropped or retyped."""
+    return change_impact(read_descriptions(spark, data_dir), read_table(spark, data_dir, "view_descriptions"))

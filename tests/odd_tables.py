@@ -142,6 +142,14 @@ def _crawls(rng: random.Random) -> dict[str, list[tuple]]:
     return tables
 
 
+def _reporting_views() -> list[tuple]:
+    """A view on a table whose column changes its type from run to run."""
+    view = description([("twice", "int", None)], details=[("View Text", "SELECT 2 * n AS twice FROM base")])
+    tables = {run: description([("N", f"char({run})", None)], details=[("Type", "MANAGED")]) for run in RUNS}
+    both = [described(run, "R", "base", tables[run]) + described(run, "R", "v", view) for run in RUNS]
+    return [line for lines in both for line in lines]
+
+
 def odd_tables(seed: int = 11) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     filters = itertools.product((None, "N.A.", "raw_intake", "OTHER", ""), (None, "N.A.,a", "a,a,🙂", "", "a_1, c"))
@@ -152,6 +160,7 @@ def odd_tables(seed: int = 11) -> dict[str, list[tuple]]:
         "series_lines": _series_lines(rng),
         "transaction_lines": _transaction_lines(rng),
         **_crawls(rng),
+        "view_descriptions": _reporting_views(),
         "inventory_requests": [(request_id, *pair) for request_id, pair in enumerate(filters)],
         "orders": [
             (i, *map(rng.choice, ([0, 0, 1, 2, 99, None], [None, i / 4], days, priorities))) for i in range(900)
