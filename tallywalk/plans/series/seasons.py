@@ -1,17 +1,19 @@
-"""Group series by the shape of their year."""
+"""Group series by the shape of their year, and take the weekday pattern out of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywalk.functions.fields import is_finite
-from tallywalk.operators.clustering import refine_clusters
-from tallywalk.plans.series.model import AMOUNT, DATE, SERIES, read_amounts, usable
+from tallywalk.operators.clustering import MAX_PASSES, refine_clusters
+from tallywalk.plans.series.model import AMOUNT, DATE, DAY, SERIES, daily_totals, read_amounts, usable
 from tallywalk.workspace import materialize
 
 MONTHS = [f"month_{month}" for month in range(1, 13)]
 QUARTERS = [MONTHS[first : first + 3] for first in range(0, 12, 3)]
+TREND_REACH_DAYS = 3
+HALF_CENT = 0.005
 
 
 def year_profiles(amounts: DataFrame) -> DataFrame:
@@ -27,14 +29,36 @@ def year_profiles(amounts: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_clusters(amounts: DataFrame) -> DataFrame:
+def seasonal_clusters(amounts: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Four clusters of year profiles, refined from the grouping by strongest quarter."""
     quarters = F.array(*(sum(map(F.col, months)) for months in QUARTERS))
     strongest = (F.array_position(quarters, F.array_max(quarters)) - 1).cast("int")
     profiles = materialize(year_profiles(amounts).withColumn("cluster", strongest))
-    return refine_clusters(profiles, MONTHS, len(QUARTERS)).select(*SERIES, "cluster", "distance")
+    return refine_clusters(profiles, MONTHS, len(QUARTERS), max_passes).select(*SERIES, "cluster", "distance")
 
 
 def seasonal_series_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded series with a similar year, which can share window lengths and alert limits."""
     return seasonal_clusters(read_amounts(spark, data_dir))
+
+
+def adjust_for_weekdays(amounts: DataFrame) -> DataFrame:
+    """Daily totals with their centred seven-day mean, their weekday's factor, and that factor divided out.
+
+    The factor is the ratio of a series' totals to its trend, each summed over one day of the week.
+    It is null unless both sums reach half a cent.
+    """
+    week = Window.partitionBy(*SERIES).orderBy(F.unix_date(DATE)).rangeBetween(-TREND_REACH_DAYS, TREND_REACH_DAYS)
+    weekday = Window.partitionBy(*SERIES, F.dayofweek(DATE))
+    actual, expected = F.sum("day_amt").over(weekday), F.sum("trend_amt").over(weekday)
+    return (
+        daily_totals(amounts)
+        .select(*DAY, "day_amt", F.avg("day_amt").over(week).alias("trend_amt"))
+        .withColumn("weekday_factor", F.when((actual >= HALF_CENT) & (expected >= HALF_CENT), actual / expected))
+        .withColumn("adjusted_amt", F.try_divide("day_amt", "weekday_factor"))
+    )
+
+
+def weekday_adjusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded series without their weekday pattern, so that a Sunday can be compared with a Monday."""
+    return adjust_for_weekdays(read_amounts(spark, data_dir))
