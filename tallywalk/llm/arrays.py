@@ -146,7 +146,9 @@ class Words:
         terms = self.terms.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms))[self.term_ids]
         base = HASH_BASES[variant]
-        powers, inverses = (np.full(len(hashes), factor, np.uint64).cumprod() for factor in (base, pow(base, -1, 2**64)))
+        powers, inverses = (
+            np.full(len(hashes), factor, np.uint64).cumprod() for factor in (base, pow(base, -1, 2**64))
+        )
         sums = np.zeros(len(hashes) + 1, np.uint64)
         np.cumsum(hashes * powers, out=sums[1:])
         return mix((sums[firsts + widths] - sums[firsts]) * inverses[firsts])

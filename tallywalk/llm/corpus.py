@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,16 +44,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def on_workers(df: DataFrame) -> DataFrame:
-    """``df``, after telling Python workers where this package lies, should it not be installed."""
-    environment = df.sparkSession.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    root = str(Path(__file__).resolve().parents[2])
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-    return df
-
-
 def shuffled_positions(df: DataFrame, group: str, keys: Sequence[str], seed: int, rows_per_part: int) -> DataFrame:
     """Add ``position``: 0, 1, ... within each ``group``, in a random order fixed by ``seed`` and the unique ``keys``.
 

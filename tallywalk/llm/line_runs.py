@@ -21,7 +21,9 @@ PADDING = " \t\r"
 def _hashed_lines(text: Column) -> Column:
     """The ``hash`` and the number, ``line``, of every line that is not blank."""
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
-    hashed = F.transform(trimmed, lambda line, i: F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), i.alias("line"))))
+    hashed = F.transform(
+        trimmed, lambda line, i: F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), i.alias("line")))
+    )
     return F.array_compact(hashed)
 
 
@@ -56,7 +58,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1.")
     positions = materialize(fingerprints(texts_of(docs), min_lines))
-    matches = join_on(positions, positions.groupBy("fingerprint").count().where("count > 1"), ["fingerprint"], "left_semi")
+    recurring = positions.groupBy("fingerprint").count().where("count > 1")
+    matches = join_on(positions, recurring, ["fingerprint"], "left_semi")
     around, run = F.col("around"), F.col("run")
     extensions = F.transform(_window_starts(around, min_lines), lambda start: F.slice(around, start, min_lines))
     runs = materialize(

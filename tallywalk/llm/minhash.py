@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywalk.llm.arrays import Words, as_lists, distinct, mix, offsets_of, ranges, text_chunks
-from tallywalk.llm.corpus import on_workers, one_row_per_id, stored, texts_of
+from tallywalk.llm.corpus import one_row_per_id, stored, texts_of
 from tallywalk.llm.tiles import deal_tiles, merge_labels
 from tallywalk.operators.graphs import connected_components
 from tallywalk.operators.joins import broadcast_if_small, join_on
-from tallywalk.workspace import materialize
+from tallywalk.workspace import materialize, on_workers
 
 # A document weighs this much in a tile besides its shingles, which bounds the rows of a tile too.
 ROW_WEIGHT = 512
@@ -172,7 +172,8 @@ def _without_loners(outsiders: DataFrame, members: DataFrame, texts: DataFrame,
         return outsiders
     crowd = texts.join(members.join(crowded, "leader", "left_semi"), "id", "left_semi")
     shingles = on_workers(crowd).mapInArrow(method.list_shingles, "id long, shingle long")
-    private = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("holders")).where("holders = 1")
+    holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+    private = holders.where("holders = 1")
     counted = outsiders.join(crowded, "leader", "left_semi").join(private.groupBy("id").count(), "id")
     loners = counted.where(~method.reaches(F.col("n_shingles") - F.col("count"), F.col("n_shingles")))
     return materialize(outsiders.join(loners, ["leader", "id"], "left_anti"))
@@ -209,7 +210,10 @@ def near_duplicate_classes(docs: DataFrame, method: MinMaxHash = MinMaxHash()) -
     folded = sketches.join(copies, "id", "left").withColumn("node", F.coalesce("original", "id"))
     component = F.coalesce("component", "node")
     return join_on(folded, components, ["node"], "left").select(
-        F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept")
+        F.col("id").alias("doc_id"),
+        "n_shingles",
+        component.alias("component_id"),
+        (F.col("id") == component).alias("kept"),
     )
 
 

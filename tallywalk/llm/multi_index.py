@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywalk.llm.arrays import as_lists, offsets_of
-from tallywalk.llm.corpus import on_workers, one_row_per_id
+from tallywalk.llm.corpus import one_row_per_id
 from tallywalk.llm.tiles import deal_tiles, merge_labels
 from tallywalk.operators.graphs import connected_components
 from tallywalk.operators.joins import join_on
-from tallywalk.workspace import materialize
+from tallywalk.workspace import materialize, on_workers
 
 KMEANS_PASSES = 10
 MIN_POINTS_PER_CENTROID = 8
@@ -92,7 +92,9 @@ class MultiIndex:
     margin: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, centroids: int, threshold: float, target_recall: float, seed: int = 0) -> MultiIndex:
+    def fit(
+        cls, sample: np.ndarray, centroids: int, threshold: float, target_recall: float, seed: int = 0
+    ) -> MultiIndex:
         random = np.random.default_rng(seed)
         codebooks = tuple(_codebook(half, centroids, random) for half in np.array_split(sample, 2, axis=1))
         needed = []
@@ -247,7 +249,8 @@ def measure_recall(
     usable = _comparable(one_row_per_id(vectors, "vec_id", "embedding"), by).withColumn("at_home", F.lit(False))
     queries = usable.where(F.col("id") % every == 0)
     # A query counts for nothing at the other end, so only queries get counts. Each also finds itself.
-    probes, targets = queries.withColumn("copies", F.lit(0).cast("long")), usable.withColumn("copies", F.lit(1).cast("long"))
+    probes = queries.withColumn("copies", F.lit(0).cast("long"))
+    targets = usable.withColumn("copies", F.lit(1).cast("long"))
     true_links = _compare(probes, targets, ["label", "size"], threshold, 4096).agg(F.sum("n_links")).first()[0] or 0
     true_links -= queries.count()
     found = classes.where(F.col("vec_id") % every == 0).agg(F.sum("n_links")).first()[0] or 0

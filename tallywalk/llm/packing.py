@@ -48,7 +48,9 @@ def decompose(tokens: DataFrame, max_length: int = 2048, batch_tokens: int = 2**
     """
     length, width = F.col("length"), ID_TYPE.itemsize
     pieces = tokens.select("doc_id", "doc_tokens", "ids", F.inline(_pieces(F.col("doc_tokens"), max_length)))
-    pieces = pieces.withColumn("ids", F.substr("ids", (F.col("start") * width + 1).cast("int"), (length * width).cast("int")))
+    pieces = pieces.withColumn(
+        "ids", F.substr("ids", (F.col("start") * width + 1).cast("int"), (length * width).cast("int"))
+    )
     lengths, sizes = _bucket_lengths(max_length), dict(pieces.groupBy("length").count().collect())
     first_ids = accumulate((sizes.get(bucket, 0) for bucket in lengths), initial=0)
     first_id = F.create_map(*(F.lit(value).cast("long") for pair in zip(lengths, first_ids) for value in pair))[length]
@@ -65,7 +67,9 @@ def decompose(tokens: DataFrame, max_length: int = 2048, batch_tokens: int = 2**
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048, seed: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048, seed: int = 0
+) -> DataFrame:
     """Tokenize the documents once, end each with ``end_id``, and ``decompose`` them.
 
     A null or empty text gives one sequence that holds only ``end_id``. Null and repeated ids follow

@@ -33,9 +33,9 @@ from tallywalk.llm.arrays import (
     slices_by_weight,
     text_chunks,
 )
-from tallywalk.llm.corpus import bind, on_workers, one_row_per_id, texts_of
+from tallywalk.llm.corpus import bind, one_row_per_id, texts_of
 from tallywalk.operators.joins import broadcast_if_small, join_on
-from tallywalk.workspace import materialize, new_folder
+from tallywalk.workspace import materialize, new_folder, on_workers
 
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 POSTINGS = "segment long, term string, n long, gaps binary, doc_ids array<long>, doc_words array<long>"
@@ -236,5 +236,6 @@ class PhraseIndex:
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The rows of ``docs`` that hold no window of any benchmark item, with all their columns."""
     docs = one_row_per_id(docs)
-    leaks = materialize(PhraseIndex.build(docs).search(benchmark_phrases(items, window), slop).select("doc_id").distinct())
+    matches = PhraseIndex.build(docs).search(benchmark_phrases(items, window), slop)
+    leaks = materialize(matches.select("doc_id").distinct())
     return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))

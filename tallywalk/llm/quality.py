@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywalk.llm.arrays import Words, as_lists, byte_mask, first_of_runs, text_chunks
-from tallywalk.llm.corpus import on_workers, texts_of
+from tallywalk.llm.corpus import texts_of
+from tallywalk.workspace import on_workers
 
 CHARACTER_CLASSES = {
     "capitals": r"[A-Z]",

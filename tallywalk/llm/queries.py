@@ -103,7 +103,9 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those found by pattern."""
     docs, kind = _documents(spark, data_dir), F.col("kind")
-    entry = F.struct("start", F.array_position(F.lit(KINDS), kind), F.concat_ws(":", kind, "start", "end").alias("span"))
+    entry = F.struct(
+        "start", F.array_position(F.lit(KINDS), kind), F.concat_ws(":", kind, "start", "end").alias("span")
+    )
     by_pattern = [name for name in KINDS if name != RANDOM]
 
     def listing(entries: Column) -> Column:

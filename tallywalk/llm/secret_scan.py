@@ -91,11 +91,15 @@ def randomness_tests(values: DataFrame) -> DataFrame:
         return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
     squares = F.transform(F.split(alphabet, ""), lambda c: F.pow(n - F.length(F.replace(value, c, F.lit(""))), 2))
-    classes = F.array(*(F.struct(_count_of(value, c).alias("n"), _count_of(alphabet, c).alias("k")) for c in CHARACTER_CLASSES))
+    classes = F.array(
+        *(F.struct(_count_of(value, c).alias("n"), _count_of(alphabet, c).alias("k")) for c in CHARACTER_CLASSES)
+    )
     classes = F.filter(classes, lambda own: own["k"] > 0)
     class_squares = F.transform(classes, lambda own: F.pow(own["n"], 2) / own["k"])
     centred = F.transform(F.split(value, ""), lambda c: F.position(c, alphabet) - (k + 1) / 2)
-    products = F.zip_with(F.slice(symbols, 1, n.cast("int") - 1), F.slice(symbols, 2, n.cast("int") - 1), lambda a, b: a * b)
+    products = F.zip_with(
+        F.slice(symbols, 1, n.cast("int") - 1), F.slice(symbols, 2, n.cast("int") - 1), lambda a, b: a * b
+    )
     turns = F.size(F.filter(products, lambda product: product < 0))
     tests = {
         "p_symbols": _chi_squared_tail(total(squares) * k / n - n, k - 1),
@@ -121,9 +125,10 @@ def undismissed(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     band = Window.partitionBy("_band")
     share_below = F.sum("count").over(band.orderBy(F.desc("_level"))) / F.sum("count").over(band)
     rejects = F.pow(10, -F.col("_level") / LEVELS_PER_DECADE) <= false_discovery_rate * share_below
+    rejected = histogram.withColumn("rejects", rejects).where("rejects")
     # One row per power of two up to the longest string: at most 31.
-    limits = histogram.withColumn("rejects", rejects).where("rejects").groupBy("_band").agg(F.min("_level").alias("_limit"))
-    kept = graded.join(F.broadcast(limits), "_band", "left").where(F.col("_limit").isNull() | (F.col("_level") < F.col("_limit")))
+    limits = F.broadcast(rejected.groupBy("_band").agg(F.min("_level").alias("_limit")))
+    kept = graded.join(limits, "_band", "left").where(F.col("_limit").isNull() | (F.col("_level") < F.col("_limit")))
     return kept.select(*tested.columns)
 
 
@@ -149,9 +154,13 @@ def _matches(texts: DataFrame) -> DataFrame:
                 ),
             )
 
-        return bind(F.regexp_extract_all(text, F.lit(pattern), 0), lambda wholes: F.when(F.size(wholes) > 0, measured(wholes)))
+        return bind(
+            F.regexp_extract_all(text, F.lit(pattern), 0), lambda wholes: F.when(F.size(wholes) > 0, measured(wholes))
+        )
 
-    found = texts.select("doc_id", F.posexplode(F.flatten(F.array_compact(F.array(*map(scan, KINDS))))).alias("order", "match"))
+    found = texts.select(
+        "doc_id", F.posexplode(F.flatten(F.array_compact(F.array(*map(scan, KINDS))))).alias("order", "match")
+    )
     end = F.sum("advance").over(Window.partitionBy("doc_id", "kind").orderBy("order"))
     least_length = F.create_map(*(F.lit(x) for kind, (_, _, least) in PATTERNS.items() for x in (kind, least)))
     located = found.select("doc_id", "order", "match.*").withColumn("end", end)
@@ -172,7 +181,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     matches = materialize(_matches(texts_of(docs)))
     is_random = F.col("kind") == RANDOM
     tested = materialize(randomness_tests(matches.where(is_random)).select(*matches.columns, "encoding", "p_value"))
-    findings = matches.where(~is_random).unionByName(undismissed(tested, false_discovery_rate), allowMissingColumns=True)
+    findings = matches.where(~is_random).unionByName(
+        undismissed(tested, false_discovery_rate), allowMissingColumns=True
+    )
     covered_to = F.max(F.when(~is_random, F.col("end"))).over(Window.partitionBy("doc_id").orderBy("start"))
     enclosed = is_random & (F.coalesce(covered_to, F.lit(0)) >= F.col("end"))
     return findings.withColumn("enclosed", enclosed).where("NOT enclosed").drop("enclosed", "value")

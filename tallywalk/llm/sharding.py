@@ -33,7 +33,9 @@ def draw_hypergeometric(random: np.random.Generator, good: int, bad: int, sample
     reach = TAIL_WIDTH * (math.sqrt(mean) + TAIL_WIDTH)
     low, high = max(0, sample - bad, int(mean - reach)), min(good, sample, int(mean + reach))
     k = np.arange(low, high, dtype=float)
-    log_weights = np.cumsum(np.concatenate([[0], np.log((good - k) * (sample - k) / ((k + 1) * (bad - sample + k + 1)))]))
+    log_weights = np.cumsum(
+        np.concatenate([[0], np.log((good - k) * (sample - k) / ((k + 1) * (bad - sample + k + 1)))])
+    )
     weights = np.exp(log_weights - log_weights.max())
     return low + int(random.choice(len(weights), p=weights / weights.sum()))
 
@@ -65,7 +67,10 @@ def _count_at_most(ascending: Column, value: Column, size: int) -> Column:
     """How many of ``size`` ascending numbers do not exceed ``value``, by bisection."""
     steps = F.lit([1 << power for power in reversed(range(size.bit_length()))])
     return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+        steps,
+        F.lit(0),
+        lambda count,
+        step: F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count),
     )
 
 

@@ -34,8 +34,9 @@ from tallywalk.llm.arrays import (
     offsets_of,
     ranges,
 )
-from tallywalk.llm.corpus import on_workers, one_row_per_id, texts_of
+from tallywalk.llm.corpus import one_row_per_id, texts_of
 from tallywalk.session import shuffle_partitions
+from tallywalk.workspace import on_workers
 
 PACKETS = "bucket long, chunk long, indexed boolean, prints binary"
 ANSWERS = "chunk long, prints binary"
@@ -121,7 +122,8 @@ class _Passes:
         is_hit[anchors] = is_among(prints, distinct(_prints(hits, ANCHOR_PRINT)[0]))
         hits_before, (firsts, _) = offsets_of(is_hit), words.windows(self.window)
         firsts = firsts[hits_before[firsts + self.window - self.block + 1] > hits_before[firsts]]
-        prints, buckets = words.span_hashes(firsts, self.window), self._bucket(words.span_hashes(firsts, self.window, 1))
+        prints = words.span_hashes(firsts, self.window)
+        buckets = self._bucket(words.span_hashes(firsts, self.window, variant=1))
         order = np.lexsort((prints, buckets))
         order = order[_at_most_twice(prints[order])]
         return _packets(chunk, buckets[order], prints[order], True)
@@ -136,7 +138,9 @@ class _Passes:
         from_byte = words.starts[starts]
         n_bytes = np.minimum(np.append(words.starts, len(words.data))[ends], words.offsets[owners + 1]) - from_byte
         kept = np.delete(words.data, ranges(from_byte, n_bytes))
-        spans = pa.StructArray.from_arrays([starts - words.bounds[owners], ends - words.bounds[owners]], ["start", "end"])
+        spans = pa.StructArray.from_arrays(
+            [starts - words.bounds[owners], ends - words.bounds[owners]], ["start", "end"]
+        )
         return pa.table(
             {
                 "doc_id": chunk["doc_id"],

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from tallywalk.llm import simple8b
 from tallywalk.llm.arrays import CHUNK_BYTES, as_binaries, offsets_of, text_chunks
-from tallywalk.llm.corpus import on_workers, texts_of
+from tallywalk.llm.corpus import texts_of
 from tallywalk.llm.tokenizing import encoder_for, share_tokenizer
 from tallywalk.operators.joins import broadcast_if_small
-from tallywalk.workspace import materialize
+from tallywalk.workspace import materialize, on_workers
 
 MAGIC, END = b"S8B-ids1", b"S8B-end\n"
 WORD = np.dtype("<u8")
@@ -85,7 +85,8 @@ def _write_index(spark: SparkSession, folder: str) -> None:
     tasks = files.groupBy("task").agg(F.min("first_doc_id").alias("first_doc_id"), F.sum(size).alias("n_ids"))
     tasks = tasks.select("task", (F.sum(size).over(Window.orderBy("first_doc_id")) - size).alias("before"))
     start = F.col("before") + F.sum(size).over(Window.partitionBy("task").orderBy("first_doc_id")) - size
-    files.join(tasks, "task").select("file", "first_doc_id", "n_ids", start.alias("start")).write.parquet(f"{folder}/index")
+    index = files.join(tasks, "task").select("file", "first_doc_id", "n_ids", start.alias("start"))
+    index.write.parquet(f"{folder}/index")
 
 
 def write_token_files(

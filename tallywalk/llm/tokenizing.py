@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tallywalk.llm.arrays import as_binaries, byte_mask, bytes_of, is_among, offsets_of, ranges, text_chunks
-from tallywalk.llm.corpus import on_workers, texts_of
+from tallywalk.llm.corpus import texts_of
+from tallywalk.workspace import on_workers
 
 ID_TYPE = np.dtype("<u4")
 # Pieces and ids together, which take about 60 MB.

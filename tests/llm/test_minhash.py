@@ -20,7 +20,9 @@ def brute_force(rows, percent):
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
     common = {(a, b): len(sets[a] & sets[b]) for a, b in pairs}
     links = [(a, b) for (a, b), n in common.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
-    return [(doc_id, len(sets[doc_id]), least, doc_id == least) for doc_id, least in least_reachable(sets, links).items()]
+    return [
+        (doc_id, len(sets[doc_id]), least, doc_id == least) for doc_id, least in least_reachable(sets, links).items()
+    ]
 
 
 def edited(words, seed, edits):

@@ -50,7 +50,9 @@ def corpus(spark):
 def test_contamination_equals_brute_force(spark, corpus, slop):
     rows, index = corpus
     items = [(seed, " ".join(prose(seed + 500, 3 + seed, 7))) for seed in range(12)]
-    items += [(None, "w1 w1 w1"), (20, None), (21, "?!"), (22, "Été à"), (23, "ÉTÉ à"), (24, "x"), (24, "least ID"), items[1]]
+    items += [
+        (None, "w1 w1 w1"), (20, None), (21, "?!"), (22, "Été à"), (23, "ÉTÉ à"), (24, "x"), (24, "least ID"), items[1]
+    ]
     found = index.contamination(frame(spark, items, ITEMS), window=5, slop=slop).drop("spans")
     assert_same_rows(found, brute_force(rows, items, 5, slop))
 
@@ -65,7 +67,9 @@ def test_blocks_of_phrases_find_the_same_documents(spark, corpus):
 def test_a_stored_index_tells_exact_from_near_matches(spark, tmp_path):
     docs = documents(spark, [(1, "so: A b, c"), (2, "a then b c"), (3, "a c b"), (4, "end a"), (5, "b c")]).coalesce(1)
     PhraseIndex.build(docs.orderBy("doc_id"), str(tmp_path / "index"))
-    found = PhraseIndex.open(spark, str(tmp_path / "index")).search(benchmark_phrases(frame(spark, [(7, "a b c")], ITEMS)), 1)
+    found = PhraseIndex.open(spark, str(tmp_path / "index")).search(
+        benchmark_phrases(frame(spark, [(7, "a b c")], ITEMS)), 1
+    )
     assert_same_rows(found, [(1, "7", 1, 4, True), (2, "7", 0, 4, False)])
 
 

@@ -41,7 +41,9 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, folder_of(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.repeated_passages], ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_overlap, queries.repeated_passages], ids=lambda query: query.__name__
+)
 def test_the_query_equals_its_sql(spark, query):
     assert_meets_specification(query, query(spark, sample_dir("sf0.01")), sample_dir("sf0.01"))
 
@@ -90,4 +92,6 @@ def test_a_stage_returns_the_columns_of_odd_documents(spark, tmp_path, name, sta
 
 def test_removed_lines_shorten_the_character_count(spark):
     docs = frame(spark, [(1, "a\nb\nc", 5), (2, "a\nb\nc\né", 7), (3, None, None)], f"{DOCUMENTS}, n_chars bigint")
-    assert sorted(rows_of(corpus_pipeline.deduplicate_lines(spark, docs, ""))) == [(1, "a\nb\nc", 5), (2, "é", 1), (3, None, None)]
+    assert sorted(
+        rows_of(corpus_pipeline.deduplicate_lines(spark, docs, ""))
+    ) == [(1, "a\nb\nc", 5), (2, "é", 1), (3, None, None)]

@@ -36,7 +36,9 @@ def brute_force(doc_id, text):
 
 def test_patterns_equal_brute_force(spark, tmp_path):
     chooser = random.Random(0)
-    parts = ["token", "API_key", "PassWd", "toKenK", "=", " = '", '": "', " ", "😀", "\n", "AKIA", "Z7" * 4, "0a1b2c" * 2]
+    parts = [
+        "token", "API_key", "PassWd", "toKenK", "=", " = '", '": "', " ", "😀", "\n", "AKIA", "Z7" * 4, "0a1b2c" * 2
+    ]
     rows = [(doc_id, "".join(chooser.choices(parts, k=60))) for doc_id in range(1000, 1300)]
     rows += [(2000, "token=token = abcdefg"), (2001, "secret=" + "ab" * 12), (2002, "passwd:abcdef " * 20_000)]
     rows += sample_documents() + odd_documents()
@@ -50,9 +52,12 @@ def test_patterns_equal_brute_force(spark, tmp_path):
 
 def test_random_keys_are_added_and_long_words_are_not(spark):
     chooser = random.Random(1)
-    keys = ["".join(chooser.choices(ENCODINGS[name], k=size)) for name in ENCODINGS for size in (32, 44, 90) for _ in range(9)]
+    sizes = [size for size in (32, 44, 90) for _ in range(9)]
+    keys = ["".join(chooser.choices(ENCODINGS[name], k=size)) for name in ENCODINGS for size in sizes]
     words = ["internationalisations", "AbstractSingletonProxyFactoryBean", "DONAUDAMPFSCHIFFFAHRT", "x1" * 15, "-" * 40]
-    words += ["some_rather_long_identifier_v2", "usr/local/share/applications", "0123456789ABCDEF" * 3, "1" * 9 + "7" * 12]
+    words += [
+        "some_rather_long_identifier_v2", "usr/local/share/applications", "0123456789ABCDEF" * 3, "1" * 9 + "7" * 12
+    ]
     rows = [(doc_id, f"é {text} .") for doc_id, text in enumerate(keys + words)]
     found = find_secrets(documents(spark, rows)).collect()
     assert len({row["doc_id"] for row in found}) == len(found) > 0.97 * len(keys)

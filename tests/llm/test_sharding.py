@@ -15,8 +15,12 @@ from tests.llm.corpora import by_id, documents, odd_documents
 def test_shards_have_exact_sizes_and_gapless_slots(spark, shards):
     rows = [(doc_id, "equal") for doc_id in range(150)] + odd_documents()
     placed = assign_shards(documents(spark, rows), shards).select("doc_id", "shard", "slot", "block").collect()
-    assert sorted(row["doc_id"] for row in placed) == list(by_id(rows)) and {row["block"] for row in placed} == {"block"}
-    assert sorted((row["shard"], row["slot"]) for row in placed) == sorted((i % shards, i // shards) for i in range(len(placed)))
+    assert sorted(
+        row["doc_id"] for row in placed
+    ) == list(by_id(rows)) and {row["block"] for row in placed} == {"block"}
+    assert sorted((row["shard"], row["slot"]) for row in placed) == sorted(
+        (i % shards, i // shards) for i in range(len(placed))
+    )
 
 
 def test_the_order_follows_the_seed_and_not_the_input(spark):

@@ -60,7 +60,9 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     definition = json.loads(Path(tokenizer_path(NAMES[0])).read_text("utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
     text, definition = "one\ntwo three", json.dumps(definition)
-    assert Encoder(definition).encode(pa.array([text]), 0)[0][:-1].tolist() == Tokenizer.from_str(definition).encode(text).ids
+    assert Encoder(definition).encode(
+        pa.array([text]), 0
+    )[0][:-1].tolist() == Tokenizer.from_str(definition).encode(text).ids
 
 
 def test_pieces_restore_every_document(spark):
@@ -86,7 +88,9 @@ def test_lengths_must_be_powers_of_two(spark):
 
 
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), max_size=8), st.integers(0, 3000), st.integers(0, 3000))
+@given(
+    st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), max_size=8), st.integers(0, 3000), st.integers(0, 3000)
+)
 def test_any_range_of_coded_ids_comes_back(runs, start, length):
     random = np.random.default_rng(start)
     ids = np.concatenate([np.empty(0, np.int64), *(random.integers(2**bits, size=size) for bits, size in runs)])
