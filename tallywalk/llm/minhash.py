@@ -165,9 +165,9 @@ def _without_loners(outsiders: DataFrame, members: DataFrame, texts: DataFrame,
     Pages that share a template but little else fill large buckets. This exact bound takes linear
     work, and spares comparing them all with each other.
     """
-    weights = members.join(outsiders, "leader", "left_semi").groupBy("leader")
-    crowded = weights.agg(F.sum(F.col("n_shingles") + ROW_WEIGHT).alias("weight"))
-    crowded = materialize(crowded.where(F.col("weight") > method.tile_weight).select("leader"))
+    weights = members.groupBy("leader").agg(F.sum(F.col("n_shingles") + ROW_WEIGHT).alias("weight"))
+    crowded = weights.where(F.col("weight") > method.tile_weight).select("leader")
+    crowded = materialize(crowded.join(outsiders.select("leader").distinct(), "leader"))
     if crowded.isEmpty():
         return outsiders
     crowd = texts.join(members.join(crowded, "leader", "left_semi"), "id", "left_semi")
