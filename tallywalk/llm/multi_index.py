@@ -213,8 +213,10 @@ def near_duplicate_vectors(
         )
     )
     index = _fit(originals, threshold, target_recall, cell_rows, sample_rows)
-    cells = F.arrow_udf(lambda own: index.cells(own), "array<long>")("vector")
-    placed = materialize(on_workers(originals).drop("digest").withColumn("cells", cells))
+    placed = on_workers(originals).withColumn(
+        "cells", F.arrow_udf(lambda own: index.cells(own), "array<long>")("vector")
+    )
+    placed = materialize(placed.drop("digest"))
     home = F.col("cells")[0]
     # Two vectors from different cells meet once, in the cell with the higher number.
     visits = placed.withColumn("cell", F.explode(F.filter("cells", lambda cell: cell >= home)))
