@@ -75,7 +75,7 @@ def _direct_sources(views: DataFrame, entries: DataFrame) -> DataFrame:
     sources = entries.select(RUN, F.col("name").alias("source_name"), "columns", "text").hint("merge")
     names = F.arrow_udf(_names_read, "array<string>")(F.struct("database", "text"))
     read = join_on(
-        on_workers(views).select(*VIEW, F.explode(names).alias("source_name")), sources, [RUN, "source_name"]
+        views.select(*VIEW, F.explode(names).alias("source_name")), sources, [RUN, "source_name"]
     )
     read = read.groupBy(*VIEW).agg(F.collect_list(F.struct("source_name", "columns")).alias("sources"))
     origins = F.arrow_udf(_origins, ORIGINS)(F.struct("database", "text", "columns", "sources"))
@@ -92,7 +92,7 @@ def trace_entries(entries: DataFrame) -> DataFrame:
     different columns. A view column with no source at all, such as a constant or one on a
     cycle, has one row with the status ``none``.
     """
-    views = entries.where(F.col("text").isNotNull()).withColumnRenamed("name", "view_name")
+    views = on_workers(entries).where(F.col("text").isNotNull()).withColumnRenamed("name", "view_name")
 
     def node(name: str, column: str, is_known: Column) -> Column:
         return F.struct(F.col(name).alias("name"), F.col(column).alias("column"), is_known.alias("is_known"))

@@ -66,7 +66,10 @@ def pages(df: DataFrame) -> Iterator[list]:
 
 
 def on_workers(df: DataFrame) -> DataFrame:
-    """``df``, after telling Python workers where this library lies, should it not be installed."""
+    """``df``, after telling Python workers where this library lies, should it not be installed.
+
+    Call it before a UDF is applied to a column, which fixes the workers' environment.
+    """
     environment = df.sparkSession.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[1])
