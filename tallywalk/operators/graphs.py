@@ -9,29 +9,90 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywalk.operators.joins import join_on
+from tallywalk.operators.joins import join_on, tiled_join
 from tallywalk.workspace import materialize
 
+# A path's length and its number of edges are held in one integer, the edges in the low bits.
+HOP_BITS = 32
+
 
 def _extend(first: DataFrame, rest: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Follow each edge of ``first`` by each edge of ``rest``, keeping the other columns of ``rest``."""
-    heads = first.select(*scope, "src", F.col("dst").alias("_via"))
-    return heads.join(rest.withColumnRenamed("src", "_via"), [*scope, "_via"]).drop("_via")
-
-
-def shortest_paths(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Every pair joined by one or more edges, with the fewest edges between them as ``depth``."""
-    pair = [*scope, "src", "dst"]
-    paths = materialize(edges.select(*pair).distinct().withColumn("depth", F.lit(1)))
-    span = 1
-    while not (longest := paths.where(F.col("depth") == span)).isEmpty():
-        longer = _extend(longest, paths, scope).withColumn("depth", F.col("depth") + span)
-        paths = materialize(paths.unionByName(longer).groupBy(*pair).agg(F.min("depth").alias("depth")))
+    """Follow each edge of ``first`` by each edge of ``rest``, keeping the other columns of both.
+
+    A hub with many edges on both sides is spread over many tasks. Pass materialized inputs.
+    """
+    heads, tails = first.withColumnRenamed("dst", "_via"), rest.withColumnRenamed("src", "_via")
+    return tiled_join(heads, tails, [*scope, "_via"]).drop("_via")
+
+
+def _least_depths(paths: DataFrame, longer: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The least ``depth`` per pair among ``paths`` and ``longer`` ones, which start with ``_before``."""
+    longer = longer.withColumn("depth", F.col("_before") + F.col("depth")).drop("_before")
+    return materialize(paths.unionByName(longer).groupBy(*scope, "src", "dst").agg(F.min("depth").alias("depth")))
+
+
+def shortest_paths(edges: DataFrame, scope: Sequence[str] = (), length: Column | None = None) -> DataFrame:
+    """Every pair joined by one or more edges, with the least sum of their ``length`` as ``depth``.
+
+    Lengths are positive integers, by default 1.
+    """
+    cost = F.shiftleft((F.lit(1) if length is None else length).cast("long"), HOP_BITS) + 1
+    paths, span = materialize(edges.groupBy(*scope, "src", "dst").agg(F.min(cost).alias("depth"))), 1
+    while not (longest := paths.where(F.col("depth") % 2**HOP_BITS == span)).isEmpty():
+        paths = _least_depths(paths, _extend(longest.withColumnRenamed("depth", "_before"), paths, scope), scope)
         span *= 2
-    return paths
+    return paths.withColumn("depth", F.shiftright("depth", HOP_BITS).cast("int"))
+
+
+def _follow_chains(paths: DataFrame, links: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``paths`` continued to every node along ``links``, and each link continued to the end of its chain.
+
+    A node has at most one link, and links never circle. Every pass doubles their reach.
+    """
+    via = [*scope, "_via"]
+    while True:
+        onward = links.withColumnRenamed("src", "_via")
+        heads = paths.withColumnsRenamed({"dst": "_via", "depth": "_before"})
+        paths = _least_depths(paths, join_on(heads, onward, via).drop("_via"), scope)
+        doubled = join_on(links.withColumnsRenamed({"dst": "_via", "depth": "_before"}), onward, via, "left")
+        doubled = materialize(doubled)
+        if doubled.where(F.col("dst").isNotNull()).isEmpty():
+            return paths, links
+        depth = F.col("_before") + F.coalesce("depth", F.lit(0))
+        links = doubled.select(*scope, "src", F.coalesce("dst", "_via").alias("dst"), depth.alias("depth"))
+
+
+def count_reachable(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per ``src``, the other nodes one edge away (``n_direct``) and in reach (``n_reached``), and their ``max_depth``.
+
+    A node with a single edge reaches its target and what that reaches, so its figures are sums
+    along a chain. Pairs are listed only for nodes that branch or lead to a cycle, and a chain
+    therefore costs no more rows than it has nodes.
+    """
+    start, depth = [*scope, "src"], F.col("depth")
+    edges = edges.where(F.col("src") != F.col("dst")).select(*start, "dst").distinct()
+    edges = materialize(edges.withColumn("depth", F.lit(1)))
+    degrees = edges.groupBy(*start).agg(F.count("*").alias("n_direct"), F.min("dst").alias("dst"))
+    nodes = edges.select(*scope, F.explode(F.array("src", "dst")).alias("node")).distinct()
+    acyclic = dependency_levels(nodes, edges, scope).withColumnRenamed("node", "src")
+    links = degrees.where(F.col("n_direct") == 1).join(acyclic, start, "left_semi")
+    links = materialize(links.select(*start, "dst", F.lit(1).alias("depth")))
+    near, chains = _follow_chains(join_on(edges, links.select(*start), start, "left_anti"), links, scope)
+    branching = materialize(
+        shortest_paths(near, scope, depth)
+        .where(F.col("src") != F.col("dst"))
+        .groupBy(*start)
+        .agg(F.count_if(depth == 1).alias("n_direct"), F.count("*").alias("n_reached"), F.max(depth).alias("max_depth"))
+    )
+    chained = join_on(chains, branching.withColumnRenamed("src", "dst"), [*scope, "dst"], "left").select(
+        *start,
+        F.lit(1).cast("long").alias("n_direct"),
+        *((depth + F.coalesce(name, F.lit(0))).alias(name) for name in ("n_reached", "max_depth")),
+    )
+    return branching.unionByName(chained)
 
 
 def reachable_leaves(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -48,10 +109,8 @@ def reachable_leaves(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         if not inner or leaves == known:
             pairs = reach.where(is_leaf).groupBy(*scope, "src", "dst")
             return pairs.agg(F.bool_and("is_doubtful").alias("is_doubtful"))
-        heads = reach.where(~is_leaf).select(
-            *scope, "src", F.col("dst").alias("_via"), F.col("is_doubtful").alias("_doubt")
-        )
-        longer = heads.join(reach.withColumnRenamed("src", "_via"), [*scope, "_via"])
+        heads = reach.where(~is_leaf).select(*scope, "src", "dst", F.col("is_doubtful").alias("_doubt"))
+        longer = _extend(heads, reach, scope)
         longer = longer.withColumn("is_doubtful", F.col("is_doubtful") | F.col("_doubt")).select(*columns)
         reach, known = materialize(reach.where(is_leaf).union(longer).distinct()), leaves
 

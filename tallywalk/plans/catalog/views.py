@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywalk.operators.graphs import dependency_levels, shortest_paths
+from tallywalk.operators.graphs import count_reachable, dependency_levels, shortest_paths
 from tallywalk.operators.joins import join_on
 from tallywalk.plans.catalog.descriptions import describe_details, detail, read_descriptions
 from tallywalk.sources.crawls import RUN, Crawls
@@ -80,17 +80,8 @@ def order_views(descriptions: DataFrame) -> DataFrame:
 
 def count_dependents(descriptions: DataFrame) -> DataFrame:
     """Per object that views read: how many would break without it, directly and in all."""
-    depth = F.col("depth")
-    return (
-        shortest_paths(_edges(view_sources(descriptions)), [RUN])
-        .where(F.col("src") != F.col("dst"))
-        .groupBy(RUN, F.col("dst").alias("source_name"))
-        .agg(
-            F.count_if(depth == 1).alias("n_direct"),
-            F.count("*").alias("n_dependent"),
-            F.max(depth).alias("max_depth"),
-        )
-    )
+    readers = _edges(view_sources(descriptions)).toDF(RUN, "dst", "src")
+    return count_reachable(readers, [RUN]).toDF(RUN, "source_name", "n_direct", "n_dependent", "max_depth")
 
 
 def broken_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallywalk.operators.graphs import connected_components, dependency_levels, shortest_paths
+from tallywalk.operators.graphs import connected_components, count_reachable, dependency_levels, shortest_paths
 from tests.helpers import assert_same_rows, frame
 
 EDGES = "scope int, src int, dst int"
@@ -59,6 +60,35 @@ def test_shortest_paths(graphs, edges):
     assert_same_rows(shortest_paths(edges, ["scope"]), expected)
 
 
+def test_a_detour_of_more_edges_can_be_shorter(spark):
+    rows = [(0, 1, 1), (1, 2, 1), (2, 3, 1), (0, 3, 9), (0, 2, 5), (0, 2, 7), (3, 4, 2)]
+    paths = shortest_paths(frame(spark, rows, "src int, dst int, length int"), length=F.col("length"))
+    assert_same_rows(paths.where("src = 0"), [(0, 1, 1), (0, 2, 2), (0, 3, 3), (0, 4, 5)])
+
+
+def test_paths_through_a_hub_are_all_found(spark):
+    spokes = [(node, 0) for node in range(1, 602)] + [(0, node) for node in range(1000, 1502)]
+    paths = shortest_paths(frame(spark, spokes, "src int, dst int"))
+    assert_same_rows(paths.groupBy("depth").count(), [(1, 601 + 502), (2, 601 * 502)])
+
+
+def test_reach_is_counted(graphs, edges):
+    expected = []
+    for scope, graph in graphs.items():
+        for src in range(100):
+            if depths := [depth for dst, depth in distances(graph, src).items() if dst != src]:
+                expected.append((scope, src, depths.count(1), len(depths), max(depths)))
+    assert_same_rows(count_reachable(edges, ["scope"]), expected)
+
+
+def test_a_chain_is_counted_without_its_fifty_million_pairs(spark):
+    last = 10_000
+    chain = spark.range(last).selectExpr("id AS src", "id + 1 AS dst")
+    shared = spark.range(last + 1).selectExpr("-1L AS src", "id AS dst")
+    expected = [(node, 1, last - node, last - node) for node in range(last)] + [(-1, last + 1, last + 1, 1)]
+    assert_same_rows(count_reachable(chain.union(shared)), expected)
+
+
 def test_dependency_levels(spark, graphs, edges):
     nodes = frame(spark, [(scope, node) for scope in graphs for node in range(101)], "scope int, node int")
     expected = [(scope, *item) for scope, graph in graphs.items() for item in levels(graph, range(101)).items()]

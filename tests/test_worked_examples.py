@@ -17,6 +17,7 @@ from tallywalk.plans.catalog.export import Inventory, count_exports
 from tallywalk.plans.catalog.profile import profile_database
 from tallywalk.plans.catalog.storage import rank_by_size
 from tallywalk.plans.catalog.type_suggestion import learn_habits, suggest_families
+from tallywalk.plans.catalog.views import count_dependents, order_views, trace_sources
 from tallywalk.plans.landing.transactions import TransactionStore
 from tallywalk.plans.series.seasons import adjust_for_weekdays
 from tallywalk.sinks.managed import Table, scratch_database
@@ -55,6 +56,36 @@ def test_dropped_and_retyped_columns_reach_views_of_the_run_before(spark):
     assert_same_rows(change_impact(tables, views), expected)
 
 
+@pytest.fixture
+def views(spark):
+    texts = {
+        "a": "SELECT * FROM t JOIN `D`.`T`",
+        "b": "SELECT * FROM A JOIN other.gone",
+        "c": "select 1 from b join t",
+        "loop": "SELECT 1 FROM loop",
+        "blocked": "SELECT 1 FROM loop",
+        "constant": "SELECT valid_from x",
+    }
+    return descriptions(spark, *(entry(1, name, "x int", View_Text=text) for name, text in texts.items()))
+
+
+def test_a_view_is_built_after_its_deepest_source_and_never_behind_a_cycle(views):
+    expected = [("a", 1, 1), ("b", 2, 2), ("c", 2, 3), ("loop", 1, None), ("blocked", 1, None), ("constant", 0, 1)]
+    assert_same_rows(order_views(views), [(1, f"d.{name}", *rest) for name, *rest in expected])
+
+
+def test_lineage_takes_the_fewest_steps(views):
+    found = trace_sources(views).where("view_name IN ('d.c', 'd.loop')")
+    sources = [("d.b", 1, True), ("d.t", 1, False), ("d.a", 2, True), ("other.gone", 2, False)]
+    expected = [("d.loop", "d.loop", 1, True), *(("d.c", *source) for source in sources)]
+    assert_same_rows(found.select("view_name", "source_name", "depth", "is_view"), expected)
+
+
+def test_a_view_that_depends_twice_or_on_itself_is_not_counted_again(views):
+    expected = [("d.t", 2, 3, 2), ("d.a", 1, 2, 2), ("d.b", 1, 1, 1), ("other.gone", 1, 2, 2), ("d.loop", 1, 1, 1)]
+    assert_same_rows(count_dependents(views), [(1, *row) for row in expected])
+
+
 def test_only_consecutive_runs_are_compared(spark):
     lines = descriptions(
         spark,
