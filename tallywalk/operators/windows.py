@@ -44,12 +44,14 @@ def rolling_sum_rows(
     preceding: int = 4,
     name: str = "trailing_amt",
     ordered: bool = False,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Sum ``value`` over each row and up to ``preceding`` rows before it.
 
     End ``order`` with columns that break ties, or the sums of tied rows are left to chance.
+    A rough ``n_rows`` saves the pass that counts them.
     """
-    slicing = plan_slicing(df, keys, order, overlap=preceding)
+    slicing = plan_slicing(df, keys, order, overlap=preceding, n_rows=n_rows)
     return trailing_rows(df, slicing, {name: F.sum(value)}, ordered=ordered)
 
 

@@ -14,7 +14,7 @@ from tallywalk.plans.series.model import AMOUNT, DATE, PRECEDING, ROW, ROW_ORDER
 from tallywalk.sinks.csv_files import DIALECT, replace_export
 from tallywalk.sources.series_files import DATE_FORMAT, LINE, data_rows, read_lines
 from tallywalk.sources.tables import read_table, table_path
-from tallywalk.workspace import materialize, new_folder
+from tallywalk.workspace import materialize_counted, new_folder
 
 SHOWN_ROWS = 100
 DELIVERED_VIEW = "delivered_series"
@@ -67,11 +67,11 @@ def run_report(spark: SparkSession, path: str, show: int = SHOWN_ROWS) -> DataFr
     Every data line gives a row, even junk, whose unreadable fields are null. Rows of one date
     follow file and line order. The typed rows stay available as ``global_temp.delivered_series``.
     """
-    typed = materialize(data_rows(read_lines(spark, path)).select(*LINE, DATE, *SERIES, AMOUNT))
+    typed, n_rows = materialize_counted(data_rows(read_lines(spark, path)).select(*LINE, DATE, *SERIES, AMOUNT))
     series, order = spark.table(publish(typed, DELIVERED_VIEW)), (DATE, *LINE)
     if show:
         report_head(series, order, show).show(show)
-    return rolling_sum_rows(series, SERIES, order, AMOUNT, PRECEDING, ordered=True)
+    return rolling_sum_rows(series, SERIES, order, AMOUNT, PRECEDING, ordered=True, n_rows=n_rows)
 
 
 def sums_by_statement(amounts: DataFrame, view: str = LOADED_VIEW) -> DataFrame:

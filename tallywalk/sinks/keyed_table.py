@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from tallywalk.operators.joins import broadcast_if_small, join_on
 from tallywalk.workspace import exists, list_folder, materialize, unique_name
 
+MAX_LISTED_VALUES = 1_000
 _MARKER = "_SUCCESS"
+_PRUNABLE_TYPES = (DateType, IntegralType, StringType)
 
 
 @dataclass(frozen=True)
@@ -58,16 +61,14 @@ class KeyedTable:
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``.
 
-        For few keys the table is not shuffled. The range of their first column reaches the scan,
-        so a key that leads with a date or a rising id lets old files go unread.
+        For few keys the table is not shuffled. The range of each key column reaches the scan, and so
+        do the values of the first if they are few. One late date among recent ones thus reads the
+        files of that date, and not all that lie between.
         """
         if self.last_step() is None:
             return self.read()
-        wanted, lead = materialize(keys.select(*self.key).distinct()), F.col(self.key[0])
-        bounds = wanted.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
-        low, high = (F.lit(bound).cast(self._schema[self.key[0]].dataType) for bound in bounds)
-        nearby = self.read(lead.between(low, high) | lead.isNull())
-        return join_on(nearby, broadcast_if_small(wanted), self.key, "left_semi")
+        wanted = materialize(keys.select(*self.key).distinct())
+        return join_on(self.read(self._scan_filter(wanted)), broadcast_if_small(wanted), self.key, "left_semi")
 
     def commit(self, step: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Upsert rows and delete keys as ``step``, unless the table has got that far already.
@@ -92,6 +93,18 @@ class KeyedTable:
     def _schema(self) -> StructType:
         return StructType.fromDDL(f"{self.columns}, _step bigint, _deleted boolean")
 
+    def _scan_filter(self, wanted: DataFrame) -> Column:
+        """A filter that Parquet statistics can answer, and that every key of ``wanted`` passes."""
+        names = [name for name in self.key if isinstance(self._schema[name].dataType, _PRUNABLE_TYPES)]
+        if not names:
+            return F.lit(True)
+        bounds = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+        tests = [(name, F.col(name).between(*ends)) for name, ends in zip(names, bounds)]
+        leads = wanted.select(names[0]).dropna().distinct().limit(MAX_LISTED_VALUES + 1).collect()
+        if len(leads) <= MAX_LISTED_VALUES:
+            tests.append((names[0], F.col(names[0]).isin(sorted(value for (value,) in leads))))
+        return reduce(and_, (test | F.col(name).isNull() for name, test in tests))
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(self._schema).parquet(*paths)
         # The limit tells the optimizer that there are no rows, so it drops the joins with them.

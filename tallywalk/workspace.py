@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 PAGE_SIZE = 1_000
@@ -54,6 +54,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows seen on the way. Repeated tasks can make it too high."""
+    seen = Observation()
+    rows = materialize(df.observe(seen, F.count(F.lit(1)).alias("n_rows")))
+    return rows, seen.get["n_rows"]
+
+
 def pages(df: DataFrame) -> Iterator[list]:
     """The distinct non-null values of a one-column result that steers a job, ascending, `PAGE_SIZE` at a time."""
     value = F.col("value")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from tallywalk.session import using_settings
 from tallywalk.sinks.csv_files import read_archive, read_export, write_archive, write_export
 from tallywalk.sinks.keyed_table import KeyedTable
 from tallywalk.sinks.managed import Table
-from tallywalk.workspace import pages, shared_folder
+from tallywalk.workspace import materialize_counted, pages, shared_folder
 from tests.helpers import assert_same_rows, executed_plan, frame
 from tests.odd_tables import AWKWARD_TEXTS
 
@@ -117,6 +118,26 @@ def test_a_lookup_passes_the_range_of_its_keys_to_the_scan(spark, tmp_path):
         assert executed_plan(found).count("And(GreaterThanOrEqual(k,7),LessThanOrEqual(k,10))") == 3
 
 
+def test_one_late_key_does_not_scan_the_days_between(spark, tmp_path):
+    table, columns = KeyedTable(spark, str(tmp_path), ["day", "k"], "day date, k int"), "day date, k int"
+    days = [date(2024, 1, number) for number in range(1, 31)]
+    table.commit(0, frame(spark, [(day, k) for day in [None, *days] for k in (None, 1, 2, 3)], columns))
+    keys = [(days[0], 2), (days[-1], 3), (days[-1], None), (None, 2)]
+    with using_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        found = table.matching(frame(spark, keys, columns))
+        plan = executed_plan(found)
+    assert_same_rows(found, keys)
+    assert "In(day, [2024-01-01,2024-01-30])" in plan and "And(GreaterThanOrEqual(k,2),LessThanOrEqual(k,3))" in plan
+    assert_same_rows(table.matching(frame(spark, [(None, None)], columns)), [(None, None)])
+    assert table.matching(frame(spark, [], columns)).isEmpty()
+
+
+@pytest.mark.parametrize("count", [0, 1000])
+def test_rows_are_counted_while_they_are_stored(spark, count):
+    rows, n_rows = materialize_counted(spark.range(count).union(spark.range(count)).distinct())
+    assert n_rows == rows.count() == count
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
