@@ -44,19 +44,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def shuffled_positions(df: DataFrame, group: str, keys: Sequence[str], seed: int, rows_per_part: int) -> DataFrame:
+def shuffled_positions(
+    df: DataFrame, group: str, keys: Sequence[str], seed: int, rows_per_part: int, outline: DataFrame | None = None
+) -> DataFrame:
     """Add ``position``: 0, 1, ... within each ``group``, in a random order fixed by ``seed`` and the unique ``keys``.
 
     A group of any size is numbered in parallel: rows fall into random parts, each part is permuted
-    by itself, and the parts' sizes give their offsets. ``df`` is read three times.
+    by itself, and the parts' sizes give their offsets. The rows are counted twice before they are
+    read; ``outline``, the group and keys of the same rows, serves for that if ``df`` is costly.
     """
-    parts = max(MIN_PARTS, -(-df.count() // rows_per_part))
-    dealt = df.withColumn("_part", F.pmod(F.xxhash64(F.lit("part"), F.lit(seed), *keys), F.lit(parts)))
+    outline = df if outline is None else outline
+    parts = max(MIN_PARTS, -(-outline.count() // rows_per_part))
+    part = F.pmod(F.xxhash64(F.lit("part"), F.lit(seed), *keys), F.lit(parts)).alias("_part")
     before = F.sum("count").over(Window.partitionBy(group).orderBy("_part")) - F.col("count")
-    offsets = materialize(dealt.groupBy(group, "_part").count().select(group, "_part", before.alias("_offset")))
+    offsets = materialize(outline.groupBy(group, part).count().select(group, "_part", before.alias("_offset")))
     permuted = Window.partitionBy(group, "_part").orderBy(F.xxhash64(F.lit("order"), F.lit(seed), *keys), *keys)
     return (
-        dealt.join(broadcast_if_small(offsets), [group, "_part"])
+        df.withColumn("_part", part)
+        .join(broadcast_if_small(offsets), [group, "_part"])
         .withColumn("position", F.col("_offset") + F.row_number().over(permuted) - 1)
         .drop("_part", "_offset")
     )

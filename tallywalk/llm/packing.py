@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywalk.llm.corpus import shuffled_positions, stored
+from tallywalk.llm.corpus import bind, shuffled_positions, stored
 from tallywalk.llm.tokenizing import ID_TYPE, tokenize
 
 SEQUENCES_PER_PART = 2**14
@@ -39,6 +39,16 @@ def _pieces(size: Column, max_length: int) -> Column:
     return F.concat(full, F.array_compact(F.array(*rest))) if rest else full
 
 
+def _with_ids(pieces: Column, ids: Column) -> Column:
+    """Give each piece its ids before it becomes a row. Cutting afterwards would copy the whole document per piece."""
+
+    def cut(whole: Column, piece: Column) -> Column:
+        first, size = ((piece[name] * ID_TYPE.itemsize).cast("int") for name in ("start", "length"))
+        return piece.withField("ids", F.substr(whole, first + 1, size))
+
+    return bind(ids, lambda whole: F.transform(pieces, lambda piece: cut(whole, piece)))
+
+
 def decompose(tokens: DataFrame, max_length: int = 2048, batch_tokens: int = 2**19, seed: int = 0) -> DataFrame:
     """The sequences of a stored table of ``doc_id, doc_tokens, ids`` with unique ids.
 
@@ -46,16 +56,14 @@ def decompose(tokens: DataFrame, max_length: int = 2048, batch_tokens: int = 2**
     ``sequence_id`` counts from 0 without gaps, through the buckets from the longest down and in a
     seeded random order within each. ``batch`` counts the batches of a bucket; its last may be short.
     """
-    length, width = F.col("length"), ID_TYPE.itemsize
-    pieces = tokens.select("doc_id", "doc_tokens", "ids", F.inline(_pieces(F.col("doc_tokens"), max_length)))
-    pieces = pieces.withColumn(
-        "ids", F.substr("ids", (F.col("start") * width + 1).cast("int"), (length * width).cast("int"))
-    )
-    lengths, sizes = _bucket_lengths(max_length), dict(pieces.groupBy("length").count().collect())
+    length, layout = F.col("length"), _pieces(F.col("doc_tokens"), max_length)
+    outline = tokens.select("doc_id", F.inline(layout))
+    pieces = tokens.select("doc_id", "doc_tokens", F.inline(_with_ids(layout, F.col("ids"))))
+    lengths, sizes = _bucket_lengths(max_length), dict(outline.groupBy("length").count().collect())
     first_ids = accumulate((sizes.get(bucket, 0) for bucket in lengths), initial=0)
     first_id = F.create_map(*(F.lit(value).cast("long") for pair in zip(lengths, first_ids) for value in pair))[length]
     checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return shuffled_positions(checked, "length", ["doc_id", "start"], seed, SEQUENCES_PER_PART).select(
+    return shuffled_positions(checked, "length", ["doc_id", "start"], seed, SEQUENCES_PER_PART, outline).select(
         "doc_id",
         "start",
         "length",

@@ -16,10 +16,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallywalk.llm import simple8b, tokenizing
-from tallywalk.llm.packing import pack_documents
+from tallywalk.llm.corpus import stored
+from tallywalk.llm.packing import decompose, pack_documents
 from tallywalk.llm.token_files import read_frames, read_token_files, write_token_files
 from tallywalk.llm.tokenizing import Encoder, tokenizer_path
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import by_id, documents, odd_documents, sample_documents
 
 NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
@@ -120,3 +121,13 @@ def test_files_hold_every_id_in_order_of_document(spark, tmp_path):
     assert len(files) > 3 and np.concatenate(decoded).tolist() == stream and sum(map(len, files)) < 2.4 * len(stream)
     with pytest.raises(ValueError):
         list(read_frames(files[0][:-16]))
+
+
+def test_a_document_of_many_pieces_is_cut_in_one_pass(spark):
+    """A copy of these eight megabytes for each piece would amount to a terabyte."""
+    ids = np.arange(2**21 + 5, dtype="<u4").tobytes()
+    tokens = frame(spark, [(7, 2**21 + 5, ids)], "doc_id long, doc_tokens long, ids binary")
+    pieces = decompose(stored(tokens, "tokens"), max_length=16).toArrow().sort_by("start")
+    assert pieces["length"].to_pylist() == [16] * 2**17 + [4, 1]
+    assert b"".join(pieces["ids"].to_pylist()) == ids
+    assert sorted(pieces["sequence_id"].to_pylist()) == list(range(2**17 + 2))
