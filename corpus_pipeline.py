@@ -31,7 +31,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeated runs of lines and update ``n_chars``. A document that this leaves blank goes."""
+    """Delete later repeats of lines and runs and update ``n_chars``. A document that this leaves blank goes."""
     count = unique_name("removed")
     cleaned, changed = remove_repeated_lines(docs, count_column=count), F.col(count) > 0
     if "n_chars" in docs.columns:

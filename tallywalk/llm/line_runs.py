@@ -4,6 +4,8 @@ Every window of ``min_lines`` line hashes selects its minimum, so two equal runs
 sure to share a fingerprint. Positions are joined on fingerprints, and each match is extended both
 ways over the lines that its position carries along. Equal extensions meet in an aggregate and not
 in pairs, so a line that most documents share costs no more than its occurrences.
+
+Winnowing cannot see a run shorter than its window, so all of those are grouped by their hash.
 """
 
 from __future__ import annotations
@@ -16,18 +18,23 @@ from tallywalk.operators.joins import join_on
 from tallywalk.workspace import materialize, unique_name
 
 PADDING = " \t\r"
+# From this length, or this number of occurrences, a repeat of a line or two is no coincidence.
+LONG_CHARS = 20
+FREQUENT = 5
+
+
+def _hashed_lines(text: Column, with_length: bool = False) -> Column:
+    """The ``hash``, the number, ``line``, and if wanted the ``length`` of every line that is not blank."""
 
+    def described(line: Column, number: Column) -> Column:
+        length = [F.length(line).alias("length")] if with_length else []
+        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("line"), *length))
 
-def _hashed_lines(text: Column) -> Column:
-    """The ``hash`` and the number, ``line``, of every line that is not blank."""
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
-    hashed = F.transform(
-        trimmed, lambda line, i: F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), i.alias("line")))
-    )
-    return F.array_compact(hashed)
+    return F.array_compact(F.transform(trimmed, described))
 
 
-def _window_starts(lines: Column, width: int) -> Column:
+def _window_starts(lines: Column, width: Column | int) -> Column:
     return F.when(F.size(lines) >= width, F.sequence(F.lit(1), F.size(lines) - width + 1))
 
 
@@ -77,9 +84,38 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     return later.select("place.doc_id", "place.first_line", "last_line")
 
 
+def repeated_short_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+    """Like `repeated_runs`, for the runs of fewer than ``min_lines`` lines that are long, frequent or a whole text."""
+
+    def short_runs(lines: Column) -> Column:
+        def described(run: Column) -> Column:
+            length = F.aggregate(run["length"], F.lit(0), lambda total, more: total + more)
+            return F.struct(
+                F.xxhash64(run["hash"]).alias("content"),
+                run[0]["line"].alias("first_line"),
+                F.element_at(run, -1)["line"].alias("last_line"),
+                ((length >= LONG_CHARS) | (F.size(run) == F.size(lines))).alias("is_distinctive"),
+            )
+
+        def of_width(width: Column) -> Column:
+            return F.transform(_window_starts(lines, width), lambda start: F.slice(lines, start, width))
+
+        widths = F.lit(list(range(1, min_lines))).cast("array<int>")
+        return F.transform(F.flatten(F.array_compact(F.transform(widths, of_width))), described)
+
+    runs = texts_of(docs).select("doc_id", F.inline(bind(_hashed_lines(F.col("text"), with_length=True), short_runs)))
+    place, occurrences = F.struct("doc_id", "first_line"), F.col("occurrences")
+    earliest = runs.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
+    later = join_on(runs, materialize(earliest.where(occurrences > 1)), ["content"]).where(place > F.col("earliest"))
+    return later.where(F.col("is_distinctive") | (occurrences >= FREQUENT)).select("doc_id", "first_line", "last_line")
+
+
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, count_column: str = "n_lines_removed") -> DataFrame:
     """Every document without its later repeated runs, and with the number of lines removed.
 
+    A repeat of ``min_lines`` lines or more always goes. A shorter one goes if it has `LONG_CHARS`
+    characters, occurs `FREQUENT` times in all, or is all that its document holds.
+
     Lines are compared without the spaces, tabs and carriage returns around them. Blank lines neither
     count towards a run nor break it, and go only with a run that encloses them. Runs are judged on
     the input, and the first occurrence of any line stays. Texts without such a run, null and empty
@@ -87,7 +123,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, count_column: str
     """
     docs, name = one_row_per_id(docs), unique_name("removed")
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
-    removals = repeated_runs(docs, min_lines).groupBy("doc_id").agg(numbers.alias(name))
+    runs = repeated_runs(docs, min_lines).union(repeated_short_runs(docs, min_lines))
+    removals = runs.groupBy("doc_id").agg(numbers.alias(name))
     removed = F.col(name)
 
     def remaining(lines: Column) -> Column:

@@ -56,7 +56,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred before."""
+    """Each document's text without the lines that occurred before: in runs, long, frequent or as all of it."""
     return remove_repeated_lines(_documents(spark, data_dir)).select("doc_id", "text", "n_lines_removed")
 
 

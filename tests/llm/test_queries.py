@@ -90,6 +90,15 @@ def test_a_stage_returns_the_columns_of_odd_documents(spark, tmp_path, name, sta
     assert result.dtypes == docs.dtypes and result.where("text IS NULL").count() == 1
 
 
+def test_the_query_and_the_stage_remove_a_single_repeated_line(spark, tmp_path):
+    line = " ".join(prose(1, 60))
+    rows = [(1, line), (2, f"own\n{line}"), (3, line)]
+    cleaned = queries.deduplicated_lines(spark, folder_of(tmp_path, documents=rows))
+    assert sorted(rows_of(cleaned)) == [(1, line, 0), (2, "own", 1), (3, "", 1)]
+    kept = corpus_pipeline.deduplicate_lines(spark, frame(spark, rows, DOCUMENTS), "")
+    assert sorted(rows_of(kept)) == [(1, line), (2, "own")]
+
+
 def test_removed_lines_shorten_the_character_count(spark):
     docs = frame(spark, [(1, "a\nb\nc", 5), (2, "a\nb\nc\né", 7), (3, None, None)], f"{DOCUMENTS}, n_chars bigint")
     assert sorted(
