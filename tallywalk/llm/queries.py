@@ -13,7 +13,7 @@ from tallywalk.llm.packing import pack_documents
 from tallywalk.llm.phrase_index import PhraseIndex
 from tallywalk.llm.quality import QualityModel, fit_quality_model
 from tallywalk.llm.secret_scan import KINDS, RANDOM, find_secrets
-from tallywalk.llm.sharding import assign_shards
+from tallywalk.llm.sharding import write_shards
 from tallywalk.llm.substrings import remove_repeated_passages
 from tallywalk.llm.token_files import read_token_files, write_token_files
 from tallywalk.llm.tokenizing import tokenizer_path
@@ -81,11 +81,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in a uniform shuffle into 24 shards whose row counts are at most one apart."""
+    """Shuffle all documents into 24 shards, at most one row apart in size, and report each as read back from them."""
+    folder = new_folder(spark, "shards")
+    write_shards(texts_of(_documents(spark, data_dir)), folder, SHARDS)
+    sharded = spark.read.schema("doc_id bigint, text string, slot bigint, shard int").parquet(folder)
     size = (F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES).alias("size")
-    summaries = texts_of(_documents(spark, data_dir)).select("doc_id", size, F.crc32("text").alias("text_crc32"))
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(summaries, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+    return sharded.select("doc_id", size, F.crc32("text").alias("text_crc32"), law, "shard", "slot", grown)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

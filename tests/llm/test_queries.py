@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
 from tallywalk.llm import queries
+from tallywalk.llm.sharding import assign_shards
 from tests.helpers import assert_meets_specification, executed_plan, frame, rows_of, sample_dir, write_table
 from tests.llm.corpora import DOCUMENTS, documents, odd_documents, prose
 
@@ -57,6 +60,19 @@ def test_no_python_runs_on_executors(spark, query, monkeypatch):
     assert len(plans) > 1 and not any(word in plan for plan in plans for word in ("Python", "Pandas", "Arrow"))
 
 
+def test_the_shards_hold_the_texts_that_are_reported(spark, tmp_path, monkeypatch):
+    rows, shards = [(doc_id, f"é {doc_id}") for doc_id in range(60)] + [(60, None)], tmp_path / "shards"
+    monkeypatch.setattr(queries, "new_folder", lambda spark, label: str(shards))
+    report = queries.shuffled_shards(spark, folder_of(tmp_path, documents=rows))
+    written = rows_of(spark.read.parquet(str(shards)).select("doc_id", "text", "shard", "slot"))
+    places = rows_of(assign_shards(spark.range(61).toDF("doc_id"), queries.SHARDS))
+    assert sorted(written) == sorted((doc_id, rows[doc_id][1] or "", *place) for doc_id, *place in places)
+    assert sorted(rows_of(report)) == sorted(
+        (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows", *place, None)
+        for doc_id, text, *place in written
+    )
+
+
 def test_each_stage_removes_its_own_kind(spark, tmp_path):
     def lines(seed):
         return [" ".join(prose(seed * 100 + line, 30)) for line in range(6)]
