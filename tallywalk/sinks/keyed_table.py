@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from tallywalk.operators.joins import broadcast_if_small, join_on
-from tallywalk.workspace import exists, list_folder, materialize, unique_name
+from tallywalk.storage import exists, list_folder
+from tallywalk.workspace import materialize, unique_name
 
 MAX_LISTED_VALUES = 1_000
 _MARKER = "_SUCCESS"

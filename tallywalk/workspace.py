@@ -35,39 +35,26 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder of any storage that Spark can reach; none if it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return [entry.getPath().getName() for entry in storage.listStatus(path)] if storage.exists(path) else []
-
-
-def exists(spark: SparkSession, file: str) -> bool:
-    """Whether a file is there, in any storage that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(file)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, keeping the rows in the shared folder."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows seen on the way. Repeated tasks can make it too high."""
+def materialize_counted(df: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and the rows, or their ``weight``, seen on the way. Repeated tasks can make it too high."""
     seen = Observation()
-    rows = materialize(df.observe(seen, F.count(F.lit(1)).alias("n_rows")))
-    return rows, seen.get["n_rows"]
+    rows = materialize(df.observe(seen, F.sum(F.lit(1) if weight is None else weight).alias("total")))
+    return rows, seen.get["total"] or 0
 
 
-def pages(df: DataFrame) -> Iterator[list]:
-    """The distinct non-null values of a one-column result that steers a job, ascending, `PAGE_SIZE` at a time."""
+def pages(df: DataFrame, size: int = PAGE_SIZE) -> Iterator[list]:
+    """The distinct non-null values of a one-column result that steers a job, ascending, ``size`` at a time."""
     value = F.col("value")
     values = rest = materialize(df.toDF("value").where(value.isNotNull()).distinct())
-    while page := [row[0] for row in rest.orderBy(value).limit(PAGE_SIZE).collect()]:
+    while page := [row[0] for row in rest.orderBy(value).limit(size).collect()]:
         yield page
-        if len(page) < PAGE_SIZE:
+        if len(page) < size:
             return
         rest = values.where(value > page[-1])
 
