@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from tallywalk.functions.text import identifier
 from tallywalk.session import shuffle_partitions
 from tallywalk.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+FIELD_BYTES = 8
+ROWS_PER_SALT = 1_000_000
 TILE_ROWS = 500
 
 
@@ -26,9 +31,51 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow, stored or materialized join side; broadcast it if small, else have it shuffled."""
-    return df.hint("broadcast" if df.count() <= max_rows else "merge")
+def _bytes_of(field: StructField) -> Column:
+    value = F.col(identifier(field.name))
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(FIELD_BYTES)
+    return FIELD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+
+
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a stored or materialized join side, by its measured rows and bytes, may be broadcast."""
+    width = sum(map(_bytes_of, df.schema), F.lit(0).cast("long"))
+    n_rows, n_bytes = df.agg(F.count("*"), F.sum(width)).first()
+    return n_rows <= max_rows and (n_bytes or 0) <= max_bytes
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Measure a stored or materialized join side; broadcast it if small, else have it shuffled."""
+    return df.hint("broadcast" if is_small(df, max_rows, max_bytes) else "merge")
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    n_rows: Column,
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """`join_on` with a materialized ``table`` that has one row per key and knows the key's ``n_rows``.
+
+    A small table is broadcast. Otherwise the rows of a key with more than ``rows_per_salt`` are
+    dealt out by a hash of ``spread_by``, and its table row is copied once per share.
+    """
+    if is_small(table):
+        return join_on(rows, F.broadcast(table), keys, how)
+    salts = F.greatest(F.ceil(n_rows / rows_per_salt), F.lit(1))
+    crowded = broadcast_if_small(materialize(table.where(salts > 1).select(*keys, salts.alias("_salts"))))
+    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", F.lit(1)))
+    salted = join_on(rows, crowded, keys, "left").withColumn("_salt", salt).drop("_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

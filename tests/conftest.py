@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import pytest
 
+from tallywalk.operators import joins
 from tallywalk.session import build_session
 from tallywalk.sinks.managed import scratch_database
-from tests.helpers import write_table
+from tests.helpers import physical_plan, write_table
 from tests.odd_tables import odd_tables
 
 
@@ -47,3 +48,18 @@ def empty_dir(tmp_path_factory, odd_rows):
     for name in odd_rows:
         write_table(folder / f"{name}.parquet", [], name)
     return str(folder)
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plans of all that the test has materialized so far."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda df: plans.append(physical_plan(df)) or checkpoint(df))
+    return plans
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Every measured join side counts as too large to broadcast."""
+    monkeypatch.setattr(joins, "is_small", lambda *sides_and_limits: False)

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallywalk.session import using_settings
 from tallywalk.sources import tables
 from tallywalk.specifications import specification
+from tallywalk.workspace import unique_name
 
 SCHEMAS = tables.SCHEMAS | {
     "orders": (
@@ -96,3 +100,23 @@ def executed_plan(df: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution."""
     df.toArrow()
     return physical_plan(df)
+
+
+def largest_task(df: DataFrame) -> int:
+    """The most rows that one task of the last stage gives, before Spark merges small tasks."""
+    with using_settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = df.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block ends, the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, unique_name("counted"), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallywalk.operators.joins import broadcast_if_small, join_on, tiled_join
+from tallywalk.operators.joins import broadcast_if_small, join_on, salted_lookup, tiled_join
 from tallywalk.session import using_settings
-from tests.helpers import assert_same_rows, executed_plan, frame
+from tests.helpers import assert_same_rows, executed_plan, frame, largest_task
 
 NEVER_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
@@ -35,6 +36,23 @@ def test_only_a_small_side_is_broadcast(spark):
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
+@pytest.mark.parametrize("wide", ["repeat('x', 1000)", "array_repeat(id, 500)"])
+def test_few_but_wide_rows_are_not_broadcast(spark, wide):
+    with using_settings(spark, NEVER_BROADCAST):
+        sides = [broadcast_if_small(spark.range(10).selectExpr("id", wide), max_bytes=n) for n in (11_000, 9_000)]
+        plans = [executed_plan(spark.range(99).join(side, "id")) for side in sides]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_spreads_a_hot_key_by_its_count(spark, nothing_is_small, how):
+    rows = spark.range(9_000).selectExpr("if(id % 2 = 0, NULL, id % 999) AS k", "id")
+    counts = rows.groupBy("k").count().where("k IS DISTINCT FROM 7")
+    found = salted_lookup(rows, counts, ["k"], F.col("count"), ["id"], how, rows_per_salt=50)
+    assert_same_rows(found, join_on(rows, counts, ["k"], how))
+    assert largest_task(found) < 9_000 / 4
+
+
 def test_tiles_give_every_match_once_and_share_them_out(spark):
     left, right = ([(0, i) for i in range(n)] + [(1, 1), (n, 2)] for n in (200, 150))
     joined = tiled_join(frame(spark, left, "k int, l int"), frame(spark, right, "k int, r int"), ["k"], tile_rows=20)
