@@ -4,6 +4,10 @@ A small sample of the rows shows which groups are large and where to cut them. E
 finds its slice by binary search among the cuts, and windows are partitioned by the group's keys
 *and* the slice. Small groups are never cut. Results do not depend on where the cuts fall.
 
+Cuts are chosen in two levels. The sample is range-partitioned, so a large group's share of it lies
+in many ranges, and each range picks its own cuts. The ranges' counts then number the cuts through.
+No row and no task grows with a group: the cuts stay a table, and are searched in bounded pages.
+
 A trailing frame reaches back across a cut. Sampled rows are real rows, so the stretch from the
 k-th sampled row before a cut up to the cut holds at least k rows. Copying that stretch into the
 next slice completes every frame there, within the one shuffle that the window needs anyway.
@@ -15,76 +19,64 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallywalk.operators.joins import join_on
+from tallywalk.operators.cut_index import CUTS_PER_PAGE, NEXT_CUT, PASSED, CutIndex
+from tallywalk.operators.joins import join_on, salted_lookup
 from tallywalk.session import shuffle_partitions
+from tallywalk.workspace import materialize
 
 SLICE = "slice_no"
-NEEDED_NEXT = "is_needed_next"
 IS_OVERLAP = "is_overlap"
 
 ROWS_PER_SLICE = 2_000_000
 SLICES_PER_PARTITION = 8
 MIN_SAMPLES_PER_SLICE = 64
 SAMPLES_PER_OVERLAP_ROW = 16
+SLICES_PER_RANGE = 4_096
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the groups of one DataFrame are cut. Slice numbers rise with (keys, order).
-
-    ``cuts`` is one row with an array of cuts: a few per task, or one per `ROWS_PER_SLICE` rows.
-    """
+    """Where the groups of one DataFrame are cut. Slice numbers rise with (keys, order)."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     overlap: int
-    n_cuts: int
-    cuts: DataFrame
+    index: CutIndex
+
+    @property
+    def n_cuts(self) -> int:
+        return self.index.n_cuts
 
     def window(self) -> WindowSpec:
         """One slice of one group, in order."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
-    def locate(self, df: DataFrame) -> DataFrame:
-        """Add `SLICE`, the number of cuts at or before the row, and `NEEDED_NEXT`: the next slice's frames reach it."""
-        place = F.struct(F.col("_passed").alias(SLICE), self._is_needed_next().alias(NEEDED_NEXT))
-        return self._searched(df).select(*df.columns, F.inline(F.array(place)))
-
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add `SLICE` alone, for windows that do not look back across a cut."""
-        return self._searched(df).select(*df.columns, F.explode(F.array("_passed")).alias(SLICE))
+        """Add `SLICE`, the number of cuts at or before the row, for windows that do not look back across a cut."""
+        return self._searched(df).select(*df.columns, F.explode(F.array(PASSED)).alias(SLICE))
 
     def assign_with_overlap(self, df: DataFrame) -> DataFrame:
         """Like `assign`, plus copies of the rows that the next slice needs, marked `IS_OVERLAP`."""
-        own = F.col("_passed")
-        slices = F.when(self._is_needed_next(), F.array(own, own + 1)).otherwise(F.array(own))
+        own, is_needed_next = F.col(PASSED), F.col(NEXT_CUT)["overlap_start"] <= F.struct(*self.keys, *self.order)
+        slices = F.when(is_needed_next, F.array(own, own + 1)).otherwise(F.array(own))
         copies = self._searched(df).select(*df.columns, F.posexplode(slices).alias("_copy", SLICE))
         return copies.withColumn(IS_OVERLAP, F.col("_copy") > 0).drop("_copy")
 
     def cut_groups(self, df: DataFrame) -> DataFrame:
-        """The rows of the groups that are cut. There are no more of these groups than cuts."""
-        starts = self.cuts.select(F.inline("cuts")).select("start.*").select(*self.keys)
-        return join_on(df, F.broadcast(starts), self.keys, "left_semi") if self.keys else df
-
-    def _is_needed_next(self) -> Column:
-        next_cut = F.get(self.cuts.scalar(), F.col("_passed"))
-        return F.coalesce(next_cut["overlap_start"] <= F.col("_position"), F.lit(False))
+        """The rows of the groups that are cut."""
+        if not self.keys:
+            return df
+        starts = self.index.cuts().select("start.*").select(*self.keys)
+        if not self.index.levels:
+            return join_on(df, F.broadcast(starts), self.keys, "left_semi")
+        groups = materialize(starts.groupBy(*self.keys).agg(F.count("*").alias("_cuts")))
+        return salted_lookup(df, groups, self.keys, F.col("_cuts") * ROWS_PER_SLICE, self.order, "left_semi")
 
     def _searched(self, df: DataFrame) -> DataFrame:
-        """A binary search with one projection per step, which Spark compiles into the scan's loop.
-
-        Callers hand the outcome on through a generator. A filter cannot be pushed below one,
-        and so never repeats the steps inside each other.
-        """
-        df = df.withColumns({"_position": F.struct(*self.keys, *self.order), "_passed": F.lit(0)})
-        for bit in reversed(range(self.n_cuts.bit_length())):
-            further = F.col("_passed") + 2**bit
-            is_passed = F.get(self.cuts.scalar(), further - 1)["start"] <= F.col("_position")
-            df = df.withColumn("_passed", F.when(is_passed, further).otherwise(F.col("_passed")))
-        return df
+        return self.index.search(df, F.struct(*self.keys, *self.order))
 
 
 def slice_count(spark: SparkSession, n_rows: int) -> int:
@@ -92,6 +84,32 @@ def slice_count(spark: SparkSession, n_rows: int) -> int:
     return max(SLICES_PER_PARTITION * shuffle_partitions(spark), n_rows // ROWS_PER_SLICE)
 
 
+def choose_cuts(
+    sample: DataFrame, keys: Sequence[str], order: Sequence[str], n_ranges: int, per_slice: int, overlap: int
+) -> DataFrame:
+    """The first level: a ``cut`` after every ``per_slice`` sampled rows that one group has in one ``range_no``."""
+    position, stretch = F.struct(*keys, *order), Window.partitionBy("_range", *keys).orderBy(*order)
+    cut = F.struct(position.alias("start"), F.lag(position, overlap).over(stretch).alias("overlap_start"))
+    n_before = F.row_number().over(stretch) - 1
+    return (
+        sample.select(*keys, *order)
+        .distinct()
+        .repartitionByRange(n_ranges, *keys, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .select(F.col("_range").alias("range_no"), cut.alias("cut"), n_before.alias("n_before"))
+        .where((F.col("n_before") > 0) & (F.col("n_before") % per_slice == 0))
+        .drop("n_before")
+    )
+
+
+def number_cuts(cuts: DataFrame) -> DataFrame:
+    """The second level: ``cut_no`` from 1, a cut's place in its range plus the cuts of the earlier ranges."""
+    earlier = F.sum("count").over(Window.orderBy("range_no")) - F.col("count")
+    offsets = cuts.groupBy("range_no").count().select("range_no", earlier.alias("earlier"))
+    place = F.row_number().over(Window.partitionBy("range_no").orderBy("cut"))
+    return cuts.join(offsets, "range_no").select((F.col("earlier") + place).alias("cut_no"), "cut")
+
+
 def plan_slicing(
     df: DataFrame,
     keys: Sequence[str],
@@ -100,6 +118,8 @@ def plan_slicing(
     overlap: int = 0,
     sample_by: Sequence[str] | None = None,
     n_rows: int | None = None,
+    slices_per_range: int = SLICES_PER_RANGE,
+    cuts_per_page: int = CUTS_PER_PAGE,
 ) -> Slicing:
     """Sample ``df`` and choose the cuts. ``df`` must give the same rows each time it is read.
 
@@ -110,29 +130,18 @@ def plan_slicing(
         sample_by: columns that tell rows apart, by default keys and order. Naming columns of
             the source lets Spark take the sample before any join or aggregation.
         n_rows: a rough row count, if one is cheaper to get than ``df.count()``.
+        slices_per_range: how many slices' worth of the sample one task orders.
+        cuts_per_page: the most cuts that one row holds, and that the application keeps.
 
     The sample only places the cuts; every row of ``df`` is processed. It is an even share of all
     rows, so too low an ``n_rows`` gives more and smaller slices, and never leaves a group uncut.
     """
-    spark = df.sparkSession
     n_rows = df.count() if n_rows is None else n_rows
+    n_slices = slice_count(df.sparkSession, n_rows)
     per_slice = max(MIN_SAMPLES_PER_SLICE, SAMPLES_PER_OVERLAP_ROW * overlap)
-    n_samples = slice_count(spark, n_rows) * per_slice
-    stride = max(1, math.ceil(n_rows / n_samples))
-
-    sample = F.col("_sample")
-    group_cuts = F.transform(
-        F.sequence(F.lit(per_slice), F.size(sample) - 1, F.lit(per_slice)),
-        lambda i: F.struct(sample[i].alias("start"), sample[i - overlap].alias("overlap_start")),
-    )
-    cuts = (
-        df.where(F.pmod(F.xxhash64(*(sample_by or [*keys, *order])), F.lit(stride)) == 0)
-        .select(*keys, *order)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*keys, *order))).alias("_sample"))
-        .where(F.size(sample) > per_slice)
-        .agg(F.sort_array(F.flatten(F.collect_list(group_cuts))).alias("cuts"))
-    )
-    found = cuts.toArrow()
-    constant = spark.createDataFrame(found, cuts.schema)
-    return Slicing(tuple(keys), tuple(order), overlap, len(found["cuts"][0]), constant)
+    stride = max(1, math.ceil(n_rows / (n_slices * per_slice)))
+    sample = df.where(F.pmod(F.xxhash64(*(sample_by or [*keys, *order])), F.lit(stride)) == 0)
+    cuts = choose_cuts(sample, keys, order, math.ceil(n_slices / slices_per_range), per_slice, overlap)
+    index = CutIndex.on_one_page(cuts, cuts_per_page) if n_slices <= cuts_per_page else None
+    index = index or CutIndex.build(materialize(number_cuts(materialize(cuts))), n_rows, cuts_per_page)
+    return Slicing(tuple(keys), tuple(order), overlap, index)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallywalk.operators.joins import broadcast_if_small, join_on
+from tallywalk.functions.text import identifier
+from tallywalk.operators.joins import broadcast_if_small, join_on, salted_lookup
 from tallywalk.operators.slicing import IS_OVERLAP, SLICE, Slicing, plan_slicing, slice_count
-from tallywalk.workspace import materialize
+from tallywalk.workspace import materialize, materialize_counted
+
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 def trailing_rows(
@@ -73,45 +77,46 @@ def rolling_sum_range(
 ) -> DataFrame:
     """Sum ``value`` over each row's date and the ``days`` days before; ``n_rows`` counts the frame.
 
-    Undated rows of a group form a frame of their own. Small groups take a plain window. Large
-    ones are reduced to daily totals, whose sums are then looked up, so their rows stay where they are.
+    Undated rows of a group form a frame of their own. ``df`` is read twice. The first pass makes
+    daily totals, which tell both which groups are large and what their sums are. In the second,
+    rows of large groups look their sums up and are spread over all tasks, and the rest take a window.
     """
-    frame = last_days(keys, date, days + 1)
     measures = {"n_rows": F.count("*"), name: F.sum(value)}
-    small, large = df.limit(0), df
+    daily = df.groupBy(*keys, date).agg(*(each.alias(f"_day_{column}") for column, each in measures.items()))
+    daily, total = materialize_counted(daily, F.col("_day_n_rows"))
+    slices = slice_count(df.sparkSession, total)
     if keys:
-        sizes = materialize(df.groupBy(*keys).agg(F.count("*").alias("_size")))
-        total = sizes.agg(F.sum("_size")).first()[0] or 0
-        # There are fewer groups above the size of a slice than slices.
-        crowded = F.broadcast(sizes.where(F.col("_size") * slice_count(df.sparkSession, total) > total))
-        small, large = (join_on(df, crowded, keys, how) for how in ("left_anti", "left_semi"))
-    small = small.withColumns({column: each.over(frame) for column, each in measures.items()})
-    sums = materialize(
-        large.groupBy(*keys, date)
-        .agg(*(each.alias(column) for column, each in measures.items()))
-        .withColumns({column: F.sum(column).over(frame) for column in measures})
-    )
-    return small.unionByName(join_on(large, broadcast_if_small(sums), [*keys, date]))
+        sizes = daily.groupBy(*keys).agg(F.sum("_day_n_rows").alias("_size"))
+        large = materialize(sizes.where(F.col("_size") > total // slices))
+        daily = join_on(daily, broadcast_if_small(large), keys, "left_semi")
+    frame = last_days(keys, date, days + 1)
+    sums = materialize(daily.withColumns({f"_{column}": F.sum(f"_day_{column}").over(frame) for column in measures}))
+
+    row_hash = F.xxhash64(*(identifier(column) for column, kind in df.dtypes if not _UNHASHABLE.search(kind)))
+    rows = salted_lookup(df, sums, [*keys, date], F.col("_day_n_rows"), [row_hash], "left")
+    rows = rows.withColumn("_share", F.when(F.col("_n_rows").isNotNull(), F.pmod(row_hash, F.lit(slices))))
+    frame = last_days([*keys, "_share"], date, days + 1)
+    summed = rows.withColumns({column: F.coalesce(f"_{column}", each.over(frame)) for column, each in measures.items()})
+    return summed.drop("_share", *sums.columns[len(keys) + 1 :])
 
 
 def slice_carries(df: DataFrame, slicing: Slicing, values: Sequence[str]) -> DataFrame:
     """Per slice of a cut group, the sums ``before_<value>`` and ``after_<value>`` of its other slices.
 
-    The result has at most two rows per cut, so it is marked for broadcast.
+    There are at most two rows per cut. They are marked for broadcast if one page holds the cuts,
+    and are measured otherwise.
     """
     group = Window.partitionBy(*slicing.keys).orderBy(SLICE)
     before = group.rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*slicing.keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     slices = slicing.assign(slicing.cut_groups(df)).groupBy(*slicing.keys, SLICE)
-    totals = slices.agg(*(F.sum(v).alias(v) for v in values))
-    return F.broadcast(
-        totals.select(
-            *slicing.keys,
-            SLICE,
-            *(F.sum(v).over(before).alias(f"before_{v}") for v in values),
-            *(F.sum(v).over(after).alias(f"after_{v}") for v in values),
-        )
+    carries = slices.agg(*(F.sum(v).alias(v) for v in values)).select(
+        *slicing.keys,
+        SLICE,
+        *(F.sum(v).over(before).alias(f"before_{v}") for v in values),
+        *(F.sum(v).over(after).alias(f"after_{v}") for v in values),
     )
+    return broadcast_if_small(materialize(carries)) if slicing.index.levels else F.broadcast(carries)
 
 
 def running_sums(df: DataFrame, slicing: Slicing, values: Sequence[str]) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywalk.functions.text import identifier
 from tallywalk.operators.slicing import IS_OVERLAP, SLICE, plan_slicing
+from tallywalk.operators.sql_frames import FramedView, publish
 from tallywalk.operators.windows import rolling_sum_rows, slice_carries, trailing_rows
-from tallywalk.plans.series.model import AMOUNT, DATE, PRECEDING, ROW, ROW_ORDER, SERIES, read_amounts
+from tallywalk.plans.series.model import AMOUNT, DATE, FRAME, PRECEDING, ROW, ROW_ORDER, SERIES, read_amounts
 from tallywalk.sinks.csv_files import DIALECT, replace_export
 from tallywalk.sources.series_files import DATE_FORMAT, LINE, data_rows, read_lines
 from tallywalk.sources.tables import read_table, table_path
@@ -25,28 +25,7 @@ EXPORT_SCHEMA = (
     "local_amt double, trailing_amt double"
 )
 
-TRAILING_SUM_STATEMENT = """
-WITH sliced AS (
-  SELECT row_id, year_month, func_id, country_cd, local_amt, slice_no + shift AS slice_no, shift
-  FROM {view} LATERAL VIEW explode(if(is_needed_next, array(0, 1), array(0))) AS shift
-), summed AS (
-  SELECT *, SUM(local_amt) OVER (
-           PARTITION BY func_id, country_cd, slice_no
-           ORDER BY year_month, row_id
-           ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW) AS trailing_amt
-  FROM (SELECT /*+ REPARTITION_BY_RANGE(func_id, country_cd, slice_no) */ * FROM sliced series) series
-)
-SELECT row_id, year_month, func_id, country_cd, local_amt, trailing_amt
-FROM summed series
-WHERE shift = 0
-ORDER BY func_id, country_cd, slice_no, year_month, row_id
-"""
-
-
-def publish(df: DataFrame, name: str) -> str:
-    """Offer ``df`` to every session of the application, replacing any earlier one, and return its SQL name."""
-    df.createOrReplaceGlobalTempView(name)
-    return identifier("global_temp", name)
+SQL_MEASURES = {"trailing_amt": f"SUM({AMOUNT})", "average_amt": f"AVG({AMOUNT})"}
 
 
 def report_head(rows: DataFrame, order: Sequence[str], n: int = SHOWN_ROWS) -> DataFrame:
@@ -74,14 +53,15 @@ def run_report(spark: SparkSession, path: str, show: int = SHOWN_ROWS) -> DataFr
     return rolling_sum_rows(series, SERIES, order, AMOUNT, PRECEDING, ordered=True, n_rows=n_rows)
 
 
-def sums_by_statement(amounts: DataFrame, view: str = LOADED_VIEW) -> DataFrame:
-    """Publish the amounts as ``global_temp.<view>`` and compute the sorted report in SQL.
+def series_view(name: str = LOADED_VIEW, max_rows: int = FRAME) -> FramedView:
+    """The view and table functions through which SQL users get amounts with their trailing sums and averages."""
+    return FramedView(name, SERIES, ROW_ORDER, SQL_MEASURES, max_rows)
 
-    The view has one row per amount, and two more columns that say where large series are cut.
-    With them SQL users can keep any five-row frame parallel, as `TRAILING_SUM_STATEMENT` does.
-    """
-    name = publish(plan_slicing(amounts, SERIES, ROW_ORDER, overlap=PRECEDING).locate(amounts), view)
-    return amounts.sparkSession.sql(TRAILING_SUM_STATEMENT.format(view=name, preceding=PRECEDING))
+
+def sums_by_statement(amounts: DataFrame, name: str = LOADED_VIEW) -> DataFrame:
+    """Publish the amounts, as they are, as ``global_temp.<name>`` and compute the sorted report on it in SQL."""
+    view = series_view(name).publish(amounts)
+    return amounts.sparkSession.sql(f"SELECT {', '.join(ROW)}, trailing_amt FROM {view.report}({FRAME})")
 
 
 def numbered_report(amounts: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywalk.operators.sql_frames import publish
 from tallywalk.operators.windows import rolling_sum_range, rolling_sum_rows
 from tallywalk.plans.series.model import AMOUNT, DATE, DAY, PRECEDING, ROW, ROW_ORDER, SERIES, read_amounts, usable
-from tallywalk.plans.series.report import SHOWN_ROWS, order_series, publish, sums_by_statement
+from tallywalk.plans.series.report import SHOWN_ROWS, order_series, sums_by_statement
 from tallywalk.sources.series_files import FIELD_READERS, HEADERS, SEPARATOR
 from tallywalk.sources.tables import read_table
 from tallywalk.workspace import materialize

@@ -67,7 +67,7 @@ def test_the_published_view_has_each_amount_once(spark, odd_dir):
     for _ in range(2):
         report.trailing_sum_sql(spark, odd_dir)
     amounts = read_amounts(spark, odd_dir)
-    assert_same_rows(spark.newSession().table("global_temp.loaded_series").select(*amounts.columns), amounts)
+    assert_same_rows(spark.newSession().table("global_temp.loaded_series"), amounts)
 
 
 def test_the_first_lines_need_no_shuffle(spark):

@@ -16,7 +16,7 @@ from tallywalk.operators.slicing import IS_OVERLAP, SLICE, plan_slicing
 from tallywalk.operators.smoothing import exponential_smoothing
 from tallywalk.operators.windows import rolling_sum_range, rolling_sum_rows, running_sums, top_per_group
 from tallywalk.session import using_settings
-from tests.helpers import assert_same_rows, executed_plan, frame, rows_of
+from tests.helpers import assert_same_rows, executed_plan, frame, largest_task, rows_of, write_table
 
 SCHEMA = "k string, d date, id int, v double"
 
@@ -67,15 +67,37 @@ def test_row_sums_match_brute_force(spark, rows, preceding):
     assert_same_rows(rolling_sum_rows(frame(spark, rows, SCHEMA), ["k"], ["d", "id"], "v", preceding), expected)
 
 
-def test_day_sums_match_brute_force_without_shuffling_hot_rows(spark, rows):
+def day_sums(rows):
     expected = []
     for group in in_order(rows):
         for day in {row[1] for row in group}:
             values = [v for _, d, _, v in group if d == day or (d and day and 0 < (day - d).days <= 4)]
             expected += [(*row, len(values), sum(values)) for row in group if row[1] == day]
+    return expected
+
+
+def test_day_sums_match_brute_force_in_one_shuffle_of_the_rows(spark, rows):
     result = rolling_sum_range(frame(spark, rows, SCHEMA), ["k"], "d", "v")
-    assert_same_rows(result, expected)
+    assert_same_rows(result, day_sums(rows))
     assert executed_plan(result).count("Exchange hashpartitioning") == 1
+    assert largest_task(result) < len(rows) / 4
+
+
+def test_one_daily_aggregate_gives_sizes_and_sums(spark, rows, tmp_path, stored_plans):
+    write_table(tmp_path / "rows.parquet", rows, SCHEMA)
+    result = rolling_sum_range(spark.read.parquet(str(tmp_path)), ["k"], "d", "v")
+    assert [plan.count("FileScan") for plan in [*stored_plans, executed_plan(result)]] == [1, 0, 0, 1]
+
+
+def test_day_sums_whose_daily_totals_are_too_many_to_broadcast(spark, rows, nothing_is_small):
+    result = rolling_sum_range(frame(spark, rows, SCHEMA), ["k"], "d", "v")
+    assert_same_rows(result, day_sums(rows))
+    assert "Broadcast" not in executed_plan(result)
+
+
+def test_day_sums_without_keys(spark, rows):
+    alike = [("k", *row[1:]) for row in rows]
+    assert_same_rows(rolling_sum_range(frame(spark, alike, SCHEMA), [], "d", "v"), day_sums(alike))
 
 
 @pytest.mark.parametrize("n_rows", [1, 6_000, 10**12])
