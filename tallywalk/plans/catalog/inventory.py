@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallywalk.operators.joins import join_on
 from tallywalk.plans.catalog.descriptions import MISSING, column_rows, describe, detail_or_missing, is_view, length_of
 from tallywalk.sinks.managed import Table, scratch_database
+from tallywalk.sinks.versions import VersionedTable
 from tallywalk.sources.crawls import DATABASE, NO_FILTER, RUN, TABLE, Crawls, join_by_table
 from tallywalk.sources.tables import read_table
 
@@ -76,8 +77,9 @@ def column_inventory(records: DataFrame) -> DataFrame:
 
 
 def store_all_runs(rows: DataFrame, database: str, name: str) -> Table:
-    """Replace the inventory table ``name`` with the rows of any number of runs."""
-    return Table(rows.sparkSession, database, name, f"{RUN} bigint, {INVENTORY_SCHEMAS[name]}").reset().append(rows)
+    """Replace the inventory table ``name`` with the rows of any number of runs. A failure leaves it as it was."""
+    table = Table(rows.sparkSession, database, name, f"{RUN} bigint, {INVENTORY_SCHEMAS[name]}")
+    return VersionedTable(table).replace(rows)
 
 
 def summarize_databases(crawls: Crawls) -> DataFrame:

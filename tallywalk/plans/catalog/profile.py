@@ -10,6 +10,7 @@ from tallywalk.functions.fields import is_finite
 from tallywalk.functions.text import identifier
 from tallywalk.session import map_concurrently
 from tallywalk.sinks.managed import Table
+from tallywalk.sinks.versions import VersionedTable
 from tallywalk.sources.crawls import Selection
 from tallywalk.sources.live_catalog import table_chunks
 from tallywalk.workspace import new_folder, unique_name
@@ -68,4 +69,4 @@ def profile_database(spark: SparkSession, database: str, target_database: str, t
 
     if sum(sum(map_concurrently(spark, profile, chunk, threads)) for chunk in table_chunks(spark, Selection(database))):
         profiles = spark.read.schema(PROFILE_COLUMNS).parquet(f"{folder}/*")
-    return Table(spark, target_database, "column_profile", PROFILE_COLUMNS).create().overwrite(profiles)
+    return VersionedTable(Table(spark, target_database, "column_profile", PROFILE_COLUMNS)).replace(profiles)

@@ -30,16 +30,8 @@ from tallywalk.plans.catalog.name_matching import (
 )
 from tallywalk.sinks.csv_files import read_export, write_export
 from tallywalk.sinks.managed import Table, scratch_database
-from tallywalk.sources.crawls import (
-    CRAWL_TABLES,
-    RUN,
-    TABLE,
-    Crawls,
-    Selection,
-    join_by_table,
-    run_starts,
-    split_by_run,
-)
+from tallywalk.sinks.versions import VersionedTable
+from tallywalk.sources.crawls import CRAWL_TABLES, RUN, TABLE, Crawls, Selection, join_by_table
 from tallywalk.workspace import new_folder
 
 TABLE_LIST_SCHEMA = "run_ms bigint, owner string, table_name string"
@@ -186,12 +178,10 @@ def _table_list(spark: SparkSession) -> Table:
 
 
 def newest_table_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset and refill one table for crawl after crawl, which leaves the newest listing in it."""
-    crawls, stored = Crawls.read(spark, data_dir), _table_list(spark).create()
-    listed = split_by_run(crawls.listed_tables())
-    for run_ms in run_starts(crawls.table_listing):
-        stored.reset().append(listed.where(F.col(RUN) == run_ms))
-    return stored.read()
+    """Replace the stored table list with the listing of the newest crawl, by a staged write and a swap."""
+    crawls = Crawls.read(spark, data_dir)
+    newest = crawls.table_listing.agg(F.max(RUN)).first()[0]
+    return VersionedTable(_table_list(spark)).replace(crawls.of_run(newest).listed_tables()).read()
 
 
 def sorted_table_list(spark: SparkSession, data_dir: str) -> DataFrame:

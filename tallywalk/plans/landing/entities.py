@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywalk.session import map_concurrently
 from tallywalk.sinks.managed import Table, scratch_database
+from tallywalk.sinks.versions import replace_together
 from tallywalk.sources.tables import read_table
 from tallywalk.sources.transaction_files import CODE_LENGTH
 
@@ -40,9 +40,8 @@ def read_entity_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFra
 
 
 def load_entities(spark: SparkSession, database: str, rows: Mapping[str, DataFrame], provider: str = "parquet") -> None:
-    """Recreate the named tables, and the database if it is missing, and fill them by position."""
-    tables = [entity_table(spark, database, name, provider).reset() for name in rows]
-    map_concurrently(spark, lambda table: table.append(rows[table.name]), tables)
+    """Give the named tables their declared schemas and ``rows``, by position. A failure leaves all as they were."""
+    replace_together([(entity_table(spark, database, name, provider), own) for name, own in rows.items()])
 
 
 def read_entities(spark: SparkSession, database: str) -> DataFrame:

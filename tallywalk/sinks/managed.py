@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallywalk.functions.text import identifier, literal
 from tallywalk.workspace import shared_folder, unique_name
@@ -25,6 +27,10 @@ def scratch_database(spark: SparkSession, label: str) -> str:
     return name
 
 
+def _pairs(settings: Mapping[str, str]) -> str:
+    return ", ".join(f"{literal(name)} = {literal(value)}" for name, value in settings.items())
+
+
 @dataclass(frozen=True)
 class Table:
     """The declaration of a catalog table. It is external if it has a ``location``."""
@@ -37,20 +43,33 @@ class Table:
     provider: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     location: str | None = None
+    properties: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def full_name(self) -> str:
         return identifier(self.database, self.name)
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The declared columns, bounded texts with their lengths."""
+        return StructType.fromDDL(self.columns)
+
+    def database_folder(self) -> str:
+        """Where the table's database, which is created if it is missing, keeps its files."""
+        create_database(self.spark, self.database)
+        return self.spark.catalog.getDatabase(identifier(self.database)).locationUri.rstrip("/")
+
     def create(self) -> Table:
         """Create the table, and its database, unless they exist."""
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.full_name} ({self.columns}) USING {self.provider}"]
         if self.options:
-            clauses.append(f"OPTIONS ({', '.join(f'{literal(k)} = {literal(v)}' for k, v in self.options.items())})")
+            clauses.append(f"OPTIONS ({_pairs(self.options)})")
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, self.partition_by))})")
         if self.location:
             clauses.append(f"LOCATION {literal(self.location)}")
+        if self.properties:
+            clauses.append(f"TBLPROPERTIES ({_pairs(self.properties)})")
         create_database(self.spark, self.database)
         self.spark.sql(" ".join(clauses))
         return self
@@ -59,14 +78,11 @@ class Table:
         """Drop the table if it exists. An external table's files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
 
-    def drop_partition(self, *values: str | None) -> None:
-        """Drop the partition with these values of the partition columns, if it exists."""
-        pairs = zip(map(identifier, self.partition_by), ("NULL" if v is None else literal(v) for v in values))
-        partition = ", ".join(f"{column} = {value}" for column, value in pairs)
-        self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS PARTITION ({partition})")
+    def rename_to(self, other: Table) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name} RENAME TO {other.full_name}")
 
     def reset(self) -> Table:
-        """Leave the table empty and under the declared schema, whatever it was before."""
+        """Leave the table empty and under the declared schema. To refill it safely, use `VersionedTable` instead."""
         self.drop()
         return self.create()
 
@@ -77,13 +93,22 @@ class Table:
 
     def append_values(self, *values: object) -> Table:
         """Add one row. The values are bound as parameters, so quotes in them are harmless."""
-        self.spark.sql(f"INSERT INTO {self.full_name} SELECT {', '.join('?' * len(values))}", args=list(values))
+        named = {f"value_{place}": value for place, value in enumerate(values)}
+        self.spark.sql(f"INSERT INTO {self.full_name} SELECT {', '.join(f':{name}' for name in named)}", args=named)
         return self
 
-    def overwrite(self, rows: DataFrame) -> Table:
-        """Replace the rows, by position. In dynamic overwrite mode, only the partitions at hand."""
-        rows.write.insertInto(self.full_name, overwrite=True)
-        return self
+    def write_files(self, rows: DataFrame, folder: str, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Write to an empty ``folder`` what `append` would write to the table, and show the stored rows to ``check``.
+
+        A short-lived external twin of the table does it, so the catalog's casts and length limits apply.
+        """
+        twin = replace(self, name=unique_name("staged"), location=folder).create()
+        try:
+            twin.append(rows)
+            if check:
+                check(twin.read())
+        finally:
+            twin.drop()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.full_name)

@@ -20,6 +20,12 @@ SCHEMAS = {
 }
 SCHEMAS["view_descriptions"] = SCHEMAS["table_descriptions"]
 
+# The business and corpus tables, which carry their own schemas.
+SHARED_TABLES = (
+    *("region", "nation", "customer", "supplier", "part", "orders", "lineitem"),
+    *("events", "documents", "embeddings", "pages", "benchmark", "labels", "conversations"),
+)
+
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 

@@ -69,12 +69,13 @@ def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
     bytes are streamed through one buffer.
     """
     files, located = _locate(spark, target)
-    sources = spark.sparkContext._gateway.new_array(_hadoop(spark, "fs.Path"), len(parts))
-    for index, part in enumerate(parts):
-        sources[index] = _locate(spark, part)[1]
+    sources = [_locate(spark, part)[1] for part in parts]
     if files.hasPathCapability(located, "fs.capability.paths.concat"):
+        filled = [source for source in sources if files.getFileStatus(source).getLen()]
+        blocks = spark.sparkContext._gateway.new_array(_hadoop(spark, "fs.Path"), len(filled))
+        blocks[:] = filled
         write_file(spark, target)
-        files.concat(located, sources)
+        files.concat(located, blocks)
         return
     with closing(files.create(located, False)) as joined:
         for source in sources:

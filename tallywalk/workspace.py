@@ -48,9 +48,9 @@ def materialize_counted(df: DataFrame, weight: Column | None = None) -> tuple[Da
     return rows, seen.get["total"] or 0
 
 
-def pages(df: DataFrame, size: int = PAGE_SIZE) -> Iterator[list]:
+def pages(df: DataFrame, size: int | None = None) -> Iterator[list]:
     """The distinct non-null values of a one-column result that steers a job, ascending, ``size`` at a time."""
-    value = F.col("value")
+    value, size = F.col("value"), size or PAGE_SIZE
     values = rest = materialize(df.toDF("value").where(value.isNotNull()).distinct())
     while page := [row[0] for row in rest.orderBy(value).limit(size).collect()]:
         yield page

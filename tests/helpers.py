@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,6 +31,7 @@ SCHEMAS = tables.SCHEMAS | {
     "part": "p_partkey bigint, p_name string, p_type string, p_brand string",
     "supplier": "s_suppkey bigint, s_name string",
 }
+SCHEMAS |= {name: "id smallint, code string, weight double" for name in tables.SHARED_TABLES if name not in SCHEMAS}
 
 
 def sample_dir(scale: str) -> str:
@@ -120,3 +123,30 @@ def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+class Stopped(BaseException):
+    """Stands for the end of the process."""
+
+
+@contextmanager
+def stopped_at(step: int, module: object, *names: str) -> Iterator[list[int]]:
+    """Let calls of the named functions through until the ``step``-th. From there on all raise `Stopped`.
+
+    Clean-up code thus achieves nothing, as in a process that was killed. The list holds the calls refused.
+    """
+    calls, refused = itertools.count(), []
+
+    def guarded(function: Callable) -> Callable:
+        def call(*arguments):
+            if (number := next(calls)) >= step:
+                refused.append(number)
+                raise Stopped
+            return function(*arguments)
+
+        return call
+
+    with pytest.MonkeyPatch.context() as patches, suppress(Stopped):
+        for name in names:
+            patches.setattr(module, name, guarded(getattr(module, name)))
+        yield refused
