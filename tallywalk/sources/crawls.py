@@ -149,8 +149,8 @@ def with_neighbouring_runs(df: DataFrame, crawled: DataFrame) -> DataFrame:
     return df.join(broadcast_if_small(runs), RUN, "left")
 
 
-def split_by_run(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in a folder per run, so that reading one run skips all others."""
-    folder = new_folder(rows.sparkSession, "runs")
+def split_by_run(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and keep them in a new ``folder`` by run, so that reading one run skips all others."""
+    folder = folder or new_folder(rows.sparkSession, "runs")
     rows.write.partitionBy(RUN).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
