@@ -3,7 +3,7 @@ transaction_fields AS (
          nullif(f[2], '\N') AS transaction_name,
          nullif(f[3], '\N') AS transaction_desc,
          nullif(f[4], '\N') AS transaction_cd,
-         reporting_dt,
+         reporting_dt, line_id, line,
          transaction_id IS NOT NULL AND coalesce(length(transaction_cd), 0) <= 50 AS is_sound
-  FROM (SELECT reporting_dt, string_split(line, chr(9)) AS f FROM transaction_lines)
+  FROM (SELECT *, string_split(line, chr(9)) AS f FROM transaction_lines)
 )

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywalk.plans.landing.entities import entity_table, read_entity_sources
-from tallywalk.plans.landing.transactions import TransactionStore, land_as_text, read_transaction_lines
+from tallywalk.plans.landing.transactions import (
+    TransactionStore,
+    land_as_text,
+    read_transaction_lines,
+    transaction_text_table,
+)
 from tallywalk.sinks.managed import Table, create_database, scratch_database
+from tallywalk.sinks.text_tables import declare_in_place
 from tallywalk.sources.tables import SCHEMAS
 from tallywalk.sources.transaction_files import PERIOD
 from tallywalk.workspace import new_folder, unique_name
@@ -43,6 +49,7 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_text_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare the external text table and count the lines and readable ids in each period folder."""
-    typed = land_as_text(read_transaction_lines(spark, data_dir)).declare()
+    """Declare the typed, tab-delimited external table over received files, and count each period's records and ids."""
+    landed = land_as_text(read_transaction_lines(spark, data_dir))
+    typed = declare_in_place(transaction_text_table(spark, landed.database, landed.name, landed.folder)).read()
     return typed.groupBy(PERIOD).agg(F.count("*").alias("n_lines"), F.count("transaction_id").alias("n_with_id"))

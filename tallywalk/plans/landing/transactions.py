@@ -1,30 +1,36 @@
-"""Transactions: read in place as text, or loaded period by period into a managed table."""
+"""Transactions: read in place as text, loaded period by period into a managed table, or published as text."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywalk.session import map_concurrently, using_settings
+from tallywalk.operators.windows import top_per_group
 from tallywalk.sinks.managed import Table, scratch_database
+from tallywalk.sinks.partitions import PartitionedTables
+from tallywalk.sinks.text_tables import publish_text, text_table
 from tallywalk.sources.tables import read_table
 from tallywalk.sources.transaction_files import (
     CODE_LENGTH,
+    FIELDS,
     PERIOD,
+    TRANSACTION_COLUMNS,
     ExternalTransactions,
     with_transaction_fields,
     write_period_folders,
 )
-from tallywalk.workspace import materialize, new_folder, pages
+from tallywalk.workspace import new_folder
 
-TRANSACTION_COLUMNS = (
-    f"transaction_id int, transaction_name string, transaction_desc string, transaction_cd varchar({CODE_LENGTH})"
-)
 QUARANTINE_COLUMNS = "line_id bigint, line string, problem string"
-UNKNOWN_PERIOD = ""
+PERIOD_COLUMN = f"{PERIOD} timestamp_ntz"
+
+
+def problem() -> Column:
+    """The field for which a line is rejected: an unreadable id, or else too long a code. Null for a sound line."""
+    is_too_long = F.length("transaction_cd") > CODE_LENGTH
+    return F.when(F.col("transaction_id").isNull(), "transaction_id").when(is_too_long, "transaction_cd")
 
 
 @dataclass(frozen=True)
@@ -42,29 +48,19 @@ class TransactionStore:
     def rejected(self) -> Table:
         return self._by_period("transaction_quarantine", QUARANTINE_COLUMNS)
 
+    @property
+    def periods(self) -> PartitionedTables:
+        """Both tables as one unit, in which a period changes at once."""
+        return PartitionedTables([self.accepted, self.rejected], f"{self.accepted.database_folder()}/_periods")
+
     def load(self, lines: DataFrame) -> None:
-        """Replace the periods that ``lines`` covers, in both tables, and leave all others alone."""
-        problem = F.when(F.col("transaction_id").isNull(), "transaction_id").when(
-            F.length("transaction_cd") > CODE_LENGTH, "transaction_cd"
-        )
-        rows = with_transaction_fields(lines).withColumn("problem", problem)
-        rows = rows.withColumn("is_sound", F.col("problem").isNull())
-        period = F.coalesce(F.col(PERIOD).cast("string"), F.lit(UNKNOWN_PERIOD)).alias("period")
-        outcomes = materialize(rows.select(period, "is_sound").distinct())
-        tables = {True: self.accepted.create(), False: self.rejected.create()}
-
-        def replace(is_sound: bool) -> None:
-            table = tables[is_sound]
-            own_rows = rows.where(F.col("is_sound") == is_sound).select(*table.read().columns)
-            table.overwrite(own_rows.hint("rebalance", PERIOD))
-            # An overwrite only replaces the periods that it has rows for.
-            emptied = outcomes.join(outcomes.where(F.col("is_sound") == is_sound), "period", "left_anti")
-            for name in chain.from_iterable(pages(emptied.select("period"))):
-                table.drop_partition(None if name == UNKNOWN_PERIOD else name)
-
-        # The tables ask for this themselves, but one that existed before may not.
-        with using_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            map_concurrently(self.spark, replace, tables)
+        """Replace the periods that ``lines`` covers, and leave all others alone.
+
+        Whatever stops the load, a period's accepted and rejected lines come from the same delivery.
+        """
+        rows = with_transaction_fields(lines.hint("rebalance", PERIOD)).withColumn("problem", problem())
+        table = F.when(F.col("problem").isNull(), self.accepted.name).otherwise(self.rejected.name)
+        self.periods.replace_partitions(rows, table)
 
     def summary(self) -> DataFrame:
         """Per period, the stored rows and their ids, and the rejected lines."""
@@ -80,8 +76,32 @@ class TransactionStore:
         )
 
     def _by_period(self, name: str, columns: str) -> Table:
-        options = {"partitionOverwriteMode": "dynamic"}
-        return Table(self.spark, self.database, name, f"{columns}, {PERIOD} timestamp_ntz", [PERIOD], options=options)
+        return Table(self.spark, self.database, name, f"{columns}, {PERIOD_COLUMN}", [PERIOD])
+
+
+def transaction_text_table(spark: SparkSession, database: str, name: str, folder: str) -> Table:
+    """The declaration of an external, tab-delimited table of the four typed fields, with a folder per period."""
+    return text_table(spark, database, name, f"{TRANSACTION_COLUMNS}, {PERIOD_COLUMN}", [PERIOD], folder)
+
+
+def latest_transactions(lines: DataFrame) -> DataFrame:
+    """Per id, the sound line of the latest period, and of several there the last received. Empty fields are null.
+
+    Every task keeps only its own latest line of an id, so a frequent id does not fill one task.
+    """
+    sound = with_transaction_fields(lines).where(problem().isNull())
+    latest = top_per_group(sound, ["transaction_id"], [F.desc_nulls_last(PERIOD), F.desc("line_id")], 1)
+    key, *texts = FIELDS
+    return latest.select(key, *(F.nullif(name, F.lit("")).alias(name) for name in texts), PERIOD)
+
+
+def publish_transactions(lines: DataFrame, database: str, name: str, folder: str) -> Table:
+    """Make the latest record of every transaction the content of a `transaction_text_table`, all or nothing.
+
+    All earlier records go, in every period, and stay readable if this fails. The table's location
+    is the newest version in ``folder``. Dropping the table leaves the files.
+    """
+    return publish_text(transaction_text_table(lines.sparkSession, database, name, folder), latest_transactions(lines))
 
 
 def read_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +128,9 @@ def transactions_partitioned_load(spark: SparkSession, data_dir: str) -> DataFra
     newest = lines.agg(F.max(PERIOD).cast("string")).first()[0]
     store.load(lines.where(F.col(PERIOD).eqNullSafe(F.lit(newest).cast("timestamp_ntz"))))
     return store.summary()
+
+
+def transactions_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the latest record of every transaction as a typed external text table, and read it by its name."""
+    lines, folder = read_transaction_lines(spark, data_dir), new_folder(spark, "published")
+    return publish_transactions(lines, scratch_database(spark, "published"), "transaction_latest", folder).read()

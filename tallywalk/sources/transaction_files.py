@@ -11,6 +11,9 @@ from tallywalk.sinks.managed import Table
 
 PERIOD = "reporting_dt"
 CODE_LENGTH = 50
+TRANSACTION_COLUMNS = (
+    f"transaction_id int, transaction_name string, transaction_desc string, transaction_cd varchar({CODE_LENGTH})"
+)
 
 # The fields of a line in order. \N stands for null, missing fields are null, surplus ones ignored.
 _FIELD = r"nullif(get(split(line, '\t'), {}), r'\N')"
@@ -34,9 +37,9 @@ def write_period_folders(lines: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class ExternalTransactions:
-    """The files under ``folder`` as the typed table ``name``, partitioned by period.
+    """Every line of the files under ``folder`` as a row of the typed table ``name``, partitioned by period.
 
-    Spark's CSV reader skips blank lines and cannot tell an empty field from a null one. The
+    A plain `text_table` skips blank lines and cannot tell an empty field from a null one. The
     external table ``<name>_lines`` therefore holds whole lines, and ``name`` is a view that
     splits them at the tabs. A filter on the period still reads only that period's folder.
     """

@@ -11,10 +11,10 @@ from tallywalk.plans.catalog import audit, changes, ddl, history, name_matching,
 from tallywalk.plans.catalog.export import Inventory
 from tallywalk.plans.catalog.inventory import ALL_TABLE_COLUMNS, ALL_TABLES
 from tallywalk.plans.landing.entities import ENTITY_SCHEMAS, entity_table
-from tallywalk.plans.landing.transactions import TRANSACTION_COLUMNS
 from tallywalk.sinks.managed import Table, scratch_database
 from tallywalk.sources import live_catalog
 from tallywalk.sources.crawls import Crawls, Selection
+from tallywalk.sources.transaction_files import TRANSACTION_COLUMNS
 from tests.helpers import assert_meets_specification, assert_same_rows, frame, rows_of, write_table
 from tests.odd_tables import RUNS
 
@@ -57,9 +57,11 @@ def test_each_run_has_its_own_sorted_export_and_can_be_repeated(spark, inventory
     first = exported(inventory, RUNS[0], ALL_TABLE_COLUMNS)
     inventory.publish(crawls.of_run(RUNS[1]))
     inventory.publish(crawls.of_run(RUNS[0]))
-    folders = {str(path.relative_to(inventory.target)) for path in Path(inventory.target).glob("*/*/*")}
+    folders = {str(path.relative_to(inventory.target)) for path in Path(inventory.target).glob("[!_]*/*/[!.]*")}
     assert folders == {f"ts{run}/metadata/{name}" for run in RUNS[:2] for name in (ALL_TABLES, ALL_TABLE_COLUMNS)}
     assert exported(inventory, RUNS[0], ALL_TABLE_COLUMNS) == first
+    [replaced] = Path(inventory.target).glob(f"_*/*/metadata/{ALL_TABLE_COLUMNS}/part-*")
+    assert replaced.read_bytes() == first
     assert first.startswith(b"owner;table_name;column_name;column_order_id;data_type;comment;partition_column_ind\n")
     stored = inventory.table(ALL_TABLE_COLUMNS).read().orderBy("owner", "table_name", "column_order_id")
     in_file = inventory.read_exports(ALL_TABLE_COLUMNS, RUNS[:1])

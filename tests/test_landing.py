@@ -1,14 +1,20 @@
 from __future__ import annotations
 
-import dataclasses
+import itertools
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from tallywalk import storage
 from tallywalk.plans.landing import entities
-from tallywalk.plans.landing.transactions import TransactionStore
+from tallywalk.plans.landing.transactions import TransactionStore, publish_transactions, transaction_text_table
+from tallywalk.sinks.text_tables import declare_in_place, publish_text
+from tallywalk.sinks.versions import VersionedTable
 from tallywalk.sources.transaction_files import ExternalTransactions, write_period_folders
-from tests.helpers import assert_same_rows, executed_plan, frame
+from tests.helpers import assert_same_rows, executed_plan, frame, rows_of, stopped_at
 
 JANUARY, FEBRUARY = datetime(2024, 1, 31, 23, 59, 59), datetime(2024, 2, 29, 23, 59, 59)
 
@@ -38,11 +44,11 @@ def test_an_external_table_sees_new_folders_and_leaves_them_when_dropped(spark,
     assert_same_rows(table.declare(), expected)
 
 
-@pytest.mark.parametrize(("period", "exists_without_options"), [(FEBRUARY, False), (None, False), (FEBRUARY, True)])
-def test_a_reload_replaces_its_period_and_no_other(spark, database, period, exists_without_options):
+@pytest.mark.parametrize(("period", "was_filled_before"), [(FEBRUARY, False), (None, False), (FEBRUARY, True)])
+def test_a_reload_replaces_its_period_and_no_other(spark, database, period, was_filled_before):
     store = TransactionStore(spark, database)
-    if exists_without_options:
-        dataclasses.replace(store.accepted, options={}).create()
+    if was_filled_before:
+        store.accepted.create().append_values(9, "by", "another", "tool", period)
 
     def assert_holds(accepted, rejected):
         assert_same_rows(store.accepted.read().select("reporting_dt", "transaction_id"), [(JANUARY, 1), *accepted])
@@ -54,3 +60,80 @@ def test_a_reload_replaces_its_period_and_no_other(spark, database, period, exis
     assert_holds([(period, 3)] * 2, [])
     store.load(lines(spark, (period, "z")))
     assert_holds([], [(period, 0, "z")])
+
+
+@pytest.mark.parametrize("is_new", [False, True])
+def test_a_stopped_load_never_shows_a_mixed_period(spark, database, is_new):
+    store = TransactionStore(spark, database)
+
+    def load(period, delivery):
+        store.load(lines(spark, (period, f"1\t{delivery}"), (period, delivery)))
+
+    def shown(period):
+        """What plain SQL sees, without any help from the store."""
+        names = f"SELECT transaction_name, reporting_dt FROM {store.accepted.full_name}"
+        both = spark.sql(f"{names} UNION ALL SELECT line, reporting_dt FROM {store.rejected.full_name}")
+        return [delivery for delivery, own in rows_of(both) if own == period]
+
+    for step in itertools.count():
+        period, old = datetime(2024, 1, 1 + step), [] if is_new else ["old"] * 2
+        if old:
+            load(period, "old")
+        with stopped_at(step, storage, "rename", "write_file") as refused:
+            load(period, "new")
+        assert shown(period) in (old, [], ["new"] * 2)
+        store.periods.declare()
+        assert shown(period) in (old, ["new"] * 2)
+        if not refused:
+            break
+    assert step >= 3 and shown(period) == ["new"] * 2
+
+
+def described(table):
+    return dict(row[:2] for row in table.spark.sql(f"DESCRIBE FORMATTED {table.full_name}").collect())
+
+
+def test_a_typed_table_over_files_that_others_write(spark, database, tmp_path):
+    folder = tmp_path / "reporting_dt=2024-01-31 23%3A59%3A59"
+    folder.mkdir()
+    (folder / "000000_0").write_text('1\t"a\t b \t\\N\n\nx\tshort\n')
+    table = declare_in_place(declare_in_place(transaction_text_table(spark, database, "received", tmp_path)))
+    assert_same_rows(table.read(), [(1, '"a', " b ", None, JANUARY), (None, "short", None, None, JANUARY)])
+    assert described(table)["Type"] == "EXTERNAL"
+
+
+def test_the_latest_sound_line_of_each_transaction_is_published(spark, database, tmp_path):
+    # Damaged lines, made up for the test.
+    received = [
+        (FEBRUARY, "7\tsuperseded on the same day"),
+        (FEBRUARY, '+07\t"open\t\t a\\ \tsurplus'),
+        (JANUARY, "7\tearlier period"),
+        (FEBRUARY, "7\trejected\t\t" + "x" * 51),
+        (None, "8\t\0a\ta\rb\t" + "🙂" * 50),
+        (JANUARY, " 9\tunreadable id"),
+    ]
+    table = publish_transactions(lines(spark, *received), database, "latest", str(tmp_path))
+    assert_same_rows(table.read(), [(7, '"open', None, " a\\ ", FEBRUARY), (8, "\0a", "a\rb", "🙂" * 50, None)])
+    details = described(table)
+    declared = ["int", "string", "string", "varchar(50)", "timestamp_ntz"]
+    assert [details[name] for name in table.read().columns] == declared and "# Partition Information" in details
+    assert details["Type"] == "EXTERNAL" and "sep=\t" in details["Storage Properties"]
+    [file] = Path(details["Location"].removeprefix("file:")).glob("reporting_dt=2024-02-29*/part-*")
+    assert file.read_text() == '7\t"open\t\\N\t a\\ \n'
+    assert "PartitionFilters: [isnull(reporting_dt" in executed_plan(table.read().where("reporting_dt IS NULL"))
+
+
+def test_a_publication_replaces_every_period_or_nothing(spark, database, tmp_path):
+    def publish(received):
+        return publish_transactions(received, database, "latest", str(tmp_path))
+
+    publish(lines(spark, (JANUARY, "1"), (None, "2")))
+    table, expected = publish(lines(spark, (FEBRUARY, "3"))), [(3, None, None, None, FEBRUARY)]
+    assert_same_rows(table.read(), expected)
+    for unfit in ("a\tb", "a\nb", "\\N", "x" * 51):
+        with pytest.raises(PySparkException, match="transaction_cd of latest cannot hold"):
+            publish_text(table, table.read().withColumn("transaction_cd", F.lit(unfit)))
+    assert_same_rows(table.read(), expected)
+    table.drop()
+    assert_same_rows(VersionedTable(table).restore().read(), expected)
+    assert publish(lines(spark)).read().isEmpty()
