@@ -8,6 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DATE_FORMAT = "yyyy-MM-dd"
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -39,6 +43,48 @@ def read_compact_date(text: Column) -> Column:
     return F.when(text.rlike(_COMPACT_DATE), dashed.try_cast("date"))
 
 
+def _read_decimal(text: Column, kind: T.DecimalType) -> Column:
+    exact = rf"\A *+[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]{{0,{kind.scale}}}0*+)? *+\z"
+    return F.when(text.rlike(exact), text.try_cast(kind))
+
+
+def _read_time(text: Column, kind: T.DataType, form: str) -> Column:
+    if isinstance(kind, T.DateType) and form == "yyyyMMdd":
+        return read_compact_date(text)
+    instant = F.try_to_timestamp(text, F.lit(form))
+    value = instant if isinstance(kind, T.TimestampType) else F.to_timestamp_ntz(text, F.lit(form)).cast(kind)
+    return F.when(F.year(instant).between(1, 9999), value)
+
+
+def read_field(
+    text: Column, kind: T.DataType, date_format: str = DATE_FORMAT, timestamp_format: str = TIMESTAMP_FORMAT
+) -> Column:
+    """``text`` as a value of ``kind``, or null if it is none. Nothing is cut or rounded to fit.
+
+    Integers are a sign and ASCII digits within their width, and fractions are as for `read_double`.
+    A decimal has no exponent and no more digits than its type. A boolean is ``true`` or ``false`` in
+    any case, a date or time is wholly of its format, and a bounded text is no longer than its bound.
+    """
+    match kind:
+        case T.StringType():
+            return text
+        case T.VarcharType() | T.CharType():
+            return F.when(F.length(text) <= kind.length, text)
+        case T.IntegralType():
+            return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+        case T.FloatType() | T.DoubleType():
+            return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast(kind)))
+        case T.DecimalType():
+            return _read_decimal(text, kind)
+        case T.BooleanType():
+            return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast(kind))
+        case T.DateType():
+            return _read_time(text, kind, date_format)
+        case T.TimestampType() | T.TimestampNTZType():
+            return _read_time(text, kind, timestamp_format)
+    raise ValueError(f"A text field cannot be read as {kind.simpleString()}.")
+
+
 def unquote(text: Column) -> Column:
     """The text less one pair of enclosing double quotes."""
     quoted = text.startswith('"') & text.endswith('"') & (text != '"')

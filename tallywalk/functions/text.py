@@ -16,6 +16,11 @@ def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def literal_pattern(text: str) -> str:
+    """A regular expression that matches exactly ``text``."""
+    return "".join(c if c.isalnum() or c in "\t ,;" else f"\\{c}" for c in text)
+
+
 def identifier_column(name: Column) -> Column:
     """`identifier` for every value of a column."""
     return F.concat(F.lit("`"), F.replace(name, F.lit("`"), F.lit("``")), F.lit("`"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywalk.functions.fields import read_compact_date, read_double, read_int, unquote
-from tallywalk.operators.joins import join_on
+from tallywalk.sources.delimited import scan_csv
 from tallywalk.sources.tables import SCHEMAS
+from tallywalk.sources.text_lines import numbered_lines
 
 # The format of a delivery: separator, date form, the fields in order, and the known headers.
 SEPARATOR = ";"
@@ -20,8 +21,8 @@ LINE = ("file_id", "line_no")
 
 
 def read_series_csv(spark: SparkSession, path: str, date_format: str = DATE_FORMAT) -> DataFrame:
-    """Read trusted files with Spark's CSV reader: one pass, fields by position, no line numbers."""
-    return spark.read.csv(path, schema=FILE_SCHEMA, sep=SEPARATOR, header=True, dateFormat=date_format)
+    """Read trusted files in one pass, without line numbers. A line that does not fit stops the job."""
+    return scan_csv(spark, path, FILE_SCHEMA, SEPARATOR, date_format, strict=True)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,24 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if str(path).rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["series_lines"]).parquet(str(path))
-    return _numbered_text(spark, str(path))
-
-
-def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
-    """Number lines within each block that Spark reads, then add the lines of the earlier blocks."""
-    block = ["file_id", "block_start"]
-    text = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
-    )
-    earlier = Window.partitionBy("file_id").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = text.groupBy(*block).count().select(*block, F.sum("count").over(earlier).alias("lines_before"))
-    numbered = text.withColumn("read_order", F.monotonically_increasing_id()).withColumn(
-        "line_no", F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
-    )
-    line_no = F.coalesce("lines_before", F.lit(0)) + F.col("line_no")
-    return join_on(numbered, offsets, block).select("file_id", line_no.alias("line_no"), "line")
+    return numbered_lines(spark.read.text(str(path)))
 
 
 def is_data_line() -> Column:
