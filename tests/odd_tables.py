@@ -8,6 +8,8 @@ import random
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
+from tallywalk.sources.tables import SHARED_TABLES
+
 RUNS = (1_000, 2_000, 3_500, 9_000)
 AWKWARD_TEXTS = (
     None, "", " ", "NA", "null", "\\N", "a;b", 'say "hi"', '"', "it's", "back\\", '\\"', "two\nlines", "cr\r\nlf",
@@ -171,4 +173,6 @@ def odd_tables(seed: int = 11) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
+    for size, name in enumerate(sorted(set(SHARED_TABLES) - set(tables)), 8):
+        tables[name] = [(i, text, float(i)) for i, text in enumerate(rng.sample(AWKWARD_TEXTS, size))] * (1 + size % 2)
     return tables
