@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywalk.operators.joins import broadcast_if_small
-from tallywalk.workspace import materialize, new_folder, unique_name
+from tallywalk.operators.slicing import plan_slicing
+from tallywalk.operators.windows import running_sums
+from tallywalk.session import shuffle_partitions
+from tallywalk.workspace import materialize, materialize_counted, new_folder, unique_name
 
 MIN_PARTS = 64
+COPIES_PER_RUN = 2**16
 
 
 def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -44,6 +48,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(df: DataFrame, copies: Column, name: str) -> DataFrame:
+    """Each row ``copies`` times, counted from 0 as ``name``. Very many copies are made by many tasks."""
+    first, last = F.col("_first"), F.col("_copies") - 1
+    runs = df.withColumn("_copies", copies.cast("long")).where(last >= 0)
+    runs = runs.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN))))
+    spread = runs.repartition(shuffle_partitions(df.sparkSession), *runs.columns)
+    numbers = F.sequence(first, F.least(first + COPIES_PER_RUN - 1, last))
+    return spread.select(*df.columns, F.explode(numbers).alias(name))
+
+
+def ranked(df: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: 0, 1, ... by the unique ``order`` within the ``keys``. A group of any size is ranked in parallel."""
+    rows, n_rows = materialize_counted(df.withColumn("one", F.lit(1)))
+    counted = running_sums(rows, plan_slicing(rows, keys, order, n_rows=n_rows), ["one"])
+    return counted.select(*df.columns, (F.col("running_one") - 1).alias(name))
+
+
 def shuffled_positions(
     df: DataFrame, group: str, keys: Sequence[str], seed: int, rows_per_part: int, outline: DataFrame | None = None
 ) -> DataFrame:
