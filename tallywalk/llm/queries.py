@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallywalk.llm.conversations import COUNTS, kept_steps, repair_conversations
 from tallywalk.llm.corpus import texts_of
 from tallywalk.llm.line_runs import remove_repeated_lines
 from tallywalk.llm.minhash import MinMaxHash, near_duplicate_classes
+from tallywalk.llm.mixing import Recipe, mix_sources
 from tallywalk.llm.multi_index import near_duplicate_vectors
+from tallywalk.llm.orchard import IntegerKMeans, cluster_vectors
 from tallywalk.llm.packing import pack_documents
 from tallywalk.llm.phrase_index import PhraseIndex
 from tallywalk.llm.quality import QualityModel, fit_quality_model
@@ -17,6 +27,7 @@ from tallywalk.llm.sharding import write_shards
 from tallywalk.llm.substrings import remove_repeated_passages
 from tallywalk.llm.token_files import read_token_files, write_token_files
 from tallywalk.llm.tokenizing import tokenizer_path
+from tallywalk.operators.joins import join_on
 from tallywalk.sources.tables import read_table
 from tallywalk.workspace import new_folder
 
@@ -26,6 +37,8 @@ PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 2
 SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
+CLUSTERING = IntegerKMeans(clusters=16, rounds=3, dimension=64, scale=64, seed=1)
+MIX = Recipe(weights=(5, 2, 1), budget=1.0, max_passes=3)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +144,52 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "token_files")
     write_token_files(_documents(spark, data_dir), folder, tokenizer_path(FILE_TOKENIZER), FILE_END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's nearest of 16 centroids after three rounds, with the inertia and a digest of the centroid."""
+    clustering = cluster_vectors(read_table(spark, data_dir, "embeddings"), CLUSTERING)
+    clusters = clustering.clusters().select(
+        "cluster",
+        "cluster_inertia",
+        F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    members = clustering.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document by a mix as large as the corpus, whose sources weigh 5, 2, 1 in turn."""
+    return mix_sources(read_table(spark, data_dir, "documents"), MIX).usage()
+
+
+def repair_digests(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """For each of ``conv_ids``, the faults of its ``turns``, the ``audit`` of their repair and a digest of the result.
+
+    A conversation without turns has zeros, no edits and the digest of the empty text. SHA-256 cannot
+    be split, so the parts of a long conversation stream past one hash, one at a time.
+    """
+    lines = F.transform(kept_steps(), lambda step: F.concat_ws(":", step["role"], step["text"]))
+    audit = F.array_join(F.col("steps")["edit"], "").alias("audit")
+    parts = repair_conversations(turns).select("*", audit, F.array_join(lines, "\n").alias("lines")).drop("steps")
+    whole = parts.where("is_whole").select("conv_id", *COUNTS, "audit", F.sha2("lines", 256).alias("repaired_sha256"))
+    schema = to_arrow_schema(whole.schema)
+
+    def join_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            counts, audits, digest, separator = dict.fromkeys(COUNTS, 0), [], hashlib.sha256(), ""
+            for part in own:
+                counts = {name: count + part[name] for name, count in counts.items()}
+                audits.append(part["audit"])
+                if part["lines"]:
+                    digest.update((separator + part["lines"]).encode())
+                    separator = "\n"
+            joined = {"conv_id": conv_id, **counts, "audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
+            yield pa.RecordBatch.from_pylist([joined], schema)
+
+    in_order = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    digests = whole.union(in_order.mapInArrow(join_parts, whole.schema))
+    nothing = dict.fromkeys(COUNTS, 0) | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return join_on(conv_ids.select("conv_id").distinct(), digests, ["conv_id"], "left").fillna(nothing)

@@ -29,6 +29,7 @@ QUERIES = [
     queries.near_duplicate_embeddings,
     queries.secret_findings,
     queries.token_file_round_trip,
+    queries.embedding_clusters,
     corpus_pipeline.run,
 ]
 
