@@ -15,7 +15,7 @@ from tallywalk.workspace import materialize
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 FIELD_BYTES = 8
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 100_000
 TILE_ROWS = 500
 
 
@@ -54,7 +54,7 @@ def broadcast_if_small(
     return df.hint("broadcast" if is_small(df, max_rows, max_bytes) else "merge")
 
 
-def salted_lookup(
+def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
@@ -63,19 +63,33 @@ def salted_lookup(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """`join_on` with a materialized ``table`` that has one row per key and knows the key's ``n_rows``.
+    """`join_on` with a materialized ``table`` of any size that has one row per key and knows the key's ``n_rows``.
 
-    A small table is broadcast. Otherwise the rows of a key with more than ``rows_per_salt`` are
-    dealt out by a hash of ``spread_by``, and its table row is copied once per share.
+    The rows of a key with more than ``rows_per_salt`` are dealt out by a hash of ``spread_by``, and
+    its table row is copied once per share.
     """
-    if is_small(table):
-        return join_on(rows, F.broadcast(table), keys, how)
     salts = F.greatest(F.ceil(n_rows / rows_per_salt), F.lit(1))
-    crowded = broadcast_if_small(materialize(table.where(salts > 1).select(*keys, salts.alias("_salts"))))
+    crowded = table.where(salts > 1).select(*keys, salts.alias("_salts"))
+    if not crowded.count():
+        return join_on(rows, table, keys, how)
     salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", F.lit(1)))
-    salted = join_on(rows, crowded, keys, "left").withColumn("_salt", salt).drop("_salts")
+    salted = join_on(rows, broadcast_if_small(crowded), keys, "left").withColumn("_salt", salt).drop("_salts")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    n_rows: Column,
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """A `salted_join`, unless ``table`` measures small enough to be broadcast."""
+    if is_small(table):
+        return join_on(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table.hint("merge"), keys, n_rows, spread_by, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

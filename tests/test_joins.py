@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallywalk.operators.joins import broadcast_if_small, join_on, salted_lookup, tiled_join
+from tallywalk.operators.joins import broadcast_if_small, join_on, salted_join, tiled_join
 from tallywalk.session import using_settings
 from tests.helpers import assert_same_rows, executed_plan, frame, largest_task
 
@@ -45,10 +45,10 @@ def test_few_but_wide_rows_are_not_broadcast(spark, wide):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_lookup_spreads_a_hot_key_by_its_count(spark, nothing_is_small, how):
+def test_a_hot_key_is_spread_by_its_count(spark, how):
     rows = spark.range(9_000).selectExpr("if(id % 2 = 0, NULL, id % 999) AS k", "id")
     counts = rows.groupBy("k").count().where("k IS DISTINCT FROM 7")
-    found = salted_lookup(rows, counts, ["k"], F.col("count"), ["id"], how, rows_per_salt=50)
+    found = salted_join(rows, counts.hint("merge"), ["k"], F.col("count"), ["id"], how, rows_per_salt=50)
     assert_same_rows(found, join_on(rows, counts, ["k"], how))
     assert largest_task(found) < 9_000 / 4
 
