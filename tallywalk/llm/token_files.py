@@ -96,6 +96,7 @@ def write_token_files(
     end_id: int,
     frame_bytes: int = CHUNK_BYTES,
     frames_per_file: int = 8,
+    special_as_text: bool = False,
 ) -> None:
     """Encode every text, end it with ``end_id`` and write the ids to a folder that holds none yet.
 
@@ -106,7 +107,7 @@ def write_token_files(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, frame_bytes):
-            ids, offsets = encoder_for(definition.value).encode(chunk["text"], end_id)
+            ids, offsets = encoder_for(definition.value, special_as_text).encode(chunk["text"], end_id)
             frame = Frame(chunk["doc_id"].to_numpy(), np.diff(offsets), simple8b.encode(ids))
             yield pa.record_batch({"frame": pa.array([frame.to_bytes()], pa.binary())})
 

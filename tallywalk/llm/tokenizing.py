@@ -53,18 +53,20 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 class Encoder:
     """One tokenizer with a bounded memory of the pieces it has seen, held in arrays by 64-bit hash.
 
-    A tokenizer that gives other ids for ``PROBE`` when it is cut gets whole texts. The spelling of
-    a special token in a text is ordinary text, so no document can forge a boundary.
+    A tokenizer that gives other ids for ``PROBE`` and its added tokens when they are cut gets whole
+    texts. The spelling of a special token in a text is that token, as in the library. With
+    ``special_as_text`` it is ordinary text instead, so that no document can forge a boundary.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        probe = pa.array([PROBE])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([PROBE, *(f"a  {token} b{token}, c" for token in added)])
         self._splits = np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
 
     def _forget(self) -> None:
@@ -115,19 +117,27 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(definition: str, special_as_text: bool) -> Encoder:
     """The worker's encoder, kept from task to task."""
-    return Encoder(definition)
+    return Encoder(definition, special_as_text)
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id, doc_tokens, ids``: each text's ids and then ``end_id``, as little-endian 32-bit integers."""
+def narrowest_id_type(tokenizer_file: str, end_id: int) -> np.dtype:
+    """Sixteen bits if they hold every id, else `ID_TYPE`."""
+    highest = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
+    return np.dtype("<u2") if highest < 2**16 else ID_TYPE
+
+
+def tokenize(
+    docs: DataFrame, tokenizer_file: str, end_id: int, id_type: np.dtype = ID_TYPE, special_as_text: bool = False
+) -> DataFrame:
+    """``doc_id, doc_tokens, ids``: each text's ids and then ``end_id``, as little-endian integers of ``id_type``."""
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            ids, offsets = encoder_for(definition.value).encode(chunk["text"], end_id)
-            columns = {"doc_id": chunk["doc_id"], "doc_tokens": np.diff(offsets), "ids": as_binaries(ids, offsets)}
-            yield pa.record_batch(columns)
+            ids, offsets = encoder_for(definition.value, special_as_text).encode(chunk["text"], end_id)
+            packed = as_binaries(ids.astype(id_type, copy=False), offsets)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "doc_tokens": np.diff(offsets), "ids": packed})
 
     return on_workers(texts_of(docs)).mapInArrow(encode, "doc_id long, doc_tokens long, ids binary")

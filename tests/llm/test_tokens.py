@@ -29,9 +29,7 @@ AWKWARD = [*",!#?×\u0338 \n\t\r\x0b\x1c\x85\xa0 　́aZ9.'sΣİéß漢😀",
 
 @cache
 def library(name):
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_path(name))
 
 
 @cache
@@ -51,6 +49,13 @@ def test_cut_texts_get_the_ids_of_whole_ones(name, texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [ids_of(name, text, 1) for text in texts]
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_a_special_token_is_text_only_on_request(name):
+    texts, special = pa.array(["a <|endoftext|> b"]), library(name).token_to_id("<|endoftext|>")
+    as_text = Encoder(Path(tokenizer_path(name)).read_text("utf-8"), special_as_text=True)
+    assert special in encoder(name).encode(texts, 1)[0] and special not in as_text.encode(texts, 1)[0]
+
+
 def test_a_full_memory_is_started_anew(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED", 50)
     for _, text in sample_documents()[:5]:
