@@ -4,6 +4,9 @@ After Gustedt, "Efficient sampling of random permutations" (2008). How many rows
 sends to each shard is drawn from the law that a uniform permutation gives these counts, the
 multivariate hypergeometric. Blocks are permuted and dealt out by that matrix, and shards are
 permuted again. Blocks and orders are hashes of the id, so a repeated task deals the same rows.
+
+The deal is worked out on the ids alone and kept as cut-offs: per block, the hash from which its rows
+go to the next shard. A whole row thus finds its shard while it is scanned, and crosses one exchange.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywalk.llm.corpus import one_row_per_id, shuffled_positions
+from tallywalk.llm.corpus import one_row_per_id
+from tallywalk.operators.joins import broadcast_if_small
+from tallywalk.session import shuffle_partitions
 from tallywalk.workspace import materialize
 
 MIN_BLOCKS = 1024
 ROWS_PER_BLOCK = 2**20
-# Bounds the matrix, which is broadcast. Beyond it blocks grow instead, and are sorted with spilling.
-MAX_MATRIX_CELLS = 2**22
+ROWS_PER_PART = 2**17
+MATRIX_CELLS = 2**20
 NUMPY_POPULATION_LIMIT = 10**9
 # Standard deviations beyond which the probabilities are too small for a double to draw.
 TAIL_WIDTH = 12
@@ -63,42 +68,71 @@ def communication_matrix(block_sizes: list[int], shards: int, seed: int) -> np.n
     return matrix
 
 
-def _count_at_most(ascending: Column, value: Column, size: int) -> Column:
-    """How many of ``size`` ascending numbers do not exceed ``value``, by bisection."""
-    steps = F.lit([1 << power for power in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count,
-        step: F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count),
-    )
+def _draw(purpose: str, seed: int) -> Column:
+    """A random number per purpose and ``id``. Different 64-bit ids never get the same one."""
+    return F.xxhash64(F.lit(purpose), F.lit(seed), "id")
+
 
+def _with_shard(rows: DataFrame, table: DataFrame, value: str, shards: int) -> DataFrame:
+    """Add ``shard``: of those that ``table`` lists for the row's block, the last whose ``start`` is not above ``value``.
+
+    ``table`` has no more entries than the matrix has cells. The bisection is handed on through a
+    generator, so that no filter is pushed into its steps.
+    """
+    found = rows.join(F.broadcast(table), "block").withColumn("place", F.lit(0))
+    for bit in reversed(range((shards - 1).bit_length())):
+        further = F.col("place") + 2**bit
+        is_reached = F.get("cells", further)["start"] <= F.col(value)
+        found = found.withColumn("place", F.when(is_reached, further).otherwise(F.col("place")))
+    return found.select(*rows.columns, F.explode(F.array(F.get("cells", "place")["shard"])).alias("shard"))
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Every document with its ``shard``, from 0, and its ``slot`` there, from 0 without gaps.
+
+def _cut_offs(drawn: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
+    """Per block, each shard that the matrix gives rows to, and the least ``draw`` among those rows."""
+    sizes = dict(drawn.groupBy("block").count().collect())
+    matrix = communication_matrix([sizes.get(block, 0) for block in range(blocks)], shards, seed)
+    starts = F.from_json(F.lit(json.dumps((matrix.cumsum(axis=1) - matrix).tolist())), "array<array<long>>")
+    cells = F.transform("starts", lambda start, shard: F.struct(start.alias("start"), shard.alias("shard")))
+    plan = drawn.sparkSession.range(1, numPartitions=1).select(F.posexplode(starts).alias("block", "starts"))
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("block").orderBy("draw")) - 1)
+    dealt = _with_shard(ranked, plan.select("block", cells.alias("cells")), "rank", shards)
+    firsts = dealt.groupBy("block", "shard").agg(F.min("draw").alias("start"))
+    return firsts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("start", "shard"))).alias("cells"))
+
+
+def assign_shards(
+    docs: DataFrame, shards: int, seed: int = 0, matrix_cells: int = MATRIX_CELLS, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """Every document with its ``shard``, from 0, and its ``slot`` there, from 0 without gaps, in that order.
 
     Shard sizes differ by at most one row, and every such arrangement is equally likely. The result
     follows from the ids and the seed, not from partitioning or texts, so null, long and equal texts
-    are rows like any other. Only ids are permuted; other columns are joined on once. Null and
-    repeated ids and clashing names follow the package's rule.
+    are rows like any other. Null and repeated ids and clashing names follow the package's rule.
+
+    The matrix, which the application draws, has at most ``matrix_cells`` cells or one row; beyond
+    that, blocks grow. A shard is permuted in parts of about ``rows_per_part``, each by a task of its own.
     """
-    if not 1 <= shards <= MAX_MATRIX_CELLS:
-        raise ValueError(f"shards must be from 1 to {MAX_MATRIX_CELLS}.")
-    docs = one_row_per_id(docs, content="text" if "text" in docs.columns else "doc_id")
-    blocks = min(max(MIN_BLOCKS, docs.count() // ROWS_PER_BLOCK), MAX_MATRIX_CELLS // shards)
-    ids = docs.select("doc_id", F.pmod(F.xxhash64(F.lit("block"), F.lit(seed), "doc_id"), F.lit(blocks)).alias("block"))
-    sizes = dict(ids.groupBy("block").count().collect())
-    matrix = communication_matrix([sizes.get(block, 0) for block in range(blocks)], shards, seed)
-    ends = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<long>>")
-    plan = docs.sparkSession.range(1, numPartitions=1).select(F.posexplode(ends).alias("block", "ends"))
-    permuted = Window.partitionBy("block").orderBy(F.xxhash64(F.lit("rank"), F.lit(seed), "doc_id"), "doc_id")
-    ranked = ids.withColumn("rank", F.row_number().over(permuted) - 1).join(F.broadcast(plan), "block")
-    dealt = materialize(ranked.select("doc_id", _count_at_most(F.col("ends"), F.col("rank"), shards).alias("shard")))
-    slots = shuffled_positions(dealt, "shard", ["doc_id"], seed, ROWS_PER_BLOCK).withColumnRenamed("position", "slot")
-    return docs.drop("shard", "slot").join(slots, "doc_id")
+    if shards < 1:
+        raise ValueError("There must be at least one shard.")
+    docs = one_row_per_id(docs, content="text" if "text" in docs.columns else "doc_id").drop("shard", "slot")
+    n_rows = docs.count()
+    blocks = max(1, min(max(MIN_BLOCKS, n_rows // ROWS_PER_BLOCK), matrix_cells // shards))
+    parts = math.ceil(max(shuffle_partitions(docs.sparkSession), n_rows / rows_per_part) / shards)
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("document"))
+    rows = rows.withColumns({"block": F.pmod(_draw("block", seed), F.lit(blocks)), "draw": _draw("rank", seed)})
+    cut_offs = materialize(_cut_offs(rows.select("block", "draw"), blocks, shards, seed))
+
+    # A part is a range of the second permutation's hash, so the order does not depend on the number of parts.
+    part = F.shiftright((F.shiftright("order", 32) + 2**31) * parts, 32)
+    dealt = _with_shard(rows, cut_offs, "draw", shards).withColumn("order", _draw("order", seed))
+    dealt = dealt.select("document", "shard", "order", (F.col("shard") * parts + part).cast("int").alias("task"))
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("task")) - F.col("count")
+    offsets = materialize(dealt.groupBy("shard", "task").count().select("task", before.alias("offset")))
+    slot = F.col("offset") + F.row_number().over(Window.partitionBy("shard", "task").orderBy("order")) - 1
+    exchanged = dealt.join(broadcast_if_small(offsets), "task").repartitionById(shards * parts, "task")
+    return exchanged.withColumn("slot", slot).select("document.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0) -> None:
-    """Write ``shard=<n>`` folders of Parquet files whose rows, in order of file name, follow ``slot``."""
-    placed = assign_shards(docs, shards, seed).repartitionByRange("shard", "slot")
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Write ``shard=<n>`` folders of Parquet files whose rows, in order of file number, follow ``slot``."""
+    assign_shards(docs, shards, seed).write.partitionBy("shard").parquet(folder)

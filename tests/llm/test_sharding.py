@@ -1,14 +1,16 @@
 from __future__ import annotations
 
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from tallywalk.llm.sharding import assign_shards, communication_matrix, draw_hypergeometric, write_shards
-from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpora import by_id, documents, odd_documents
+from tests.helpers import assert_same_rows, executed_plan, rows_of, write_table
+from tests.llm.corpora import DOCUMENTS, by_id, documents, odd_documents
 
 
 @pytest.mark.parametrize("shards", [1, 7, 200])
@@ -53,3 +55,31 @@ def test_written_shards_are_in_order_of_slot(spark, tmp_path):
     for shard in range(3):
         files = sorted((tmp_path / "out" / f"shard={shard}").glob("part-*"))
         assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(30))
+
+
+def spark_hash(purpose, seed, doc_id):
+    value = 42
+    for data in (purpose.encode(), struct.pack("<i", seed), struct.pack("<q", doc_id)):
+        value = xxhash.xxh64_intdigest(data, value)
+    return value - 2**64 * (value >= 2**63)
+
+
+@pytest.mark.parametrize(("shards", "blocks"), [(5, 7), (33, 200)])
+def test_the_deal_equals_a_replay_in_plain_python(spark, shards, blocks):
+    by_block, by_shard = defaultdict(list), defaultdict(list)
+    for doc_id in sorted(range(-1000, 1000), key=lambda doc_id: spark_hash("rank", 3, doc_id)):
+        by_block[spark_hash("block", 3, doc_id) % blocks].append(doc_id)
+    matrix = communication_matrix([len(by_block[block]) for block in range(blocks)], shards, 3)
+    for block, counts in enumerate(matrix):
+        for doc_id, shard in zip(by_block[block], np.repeat(range(shards), counts).tolist(), strict=True):
+            by_shard[shard].append((spark_hash("order", 3, doc_id), doc_id))
+    expected = [(row[1], shard, slot) for shard, own in by_shard.items() for slot, row in enumerate(sorted(own))]
+    ids = spark.range(-1000, 1000).toDF("doc_id")
+    assert_same_rows(assign_shards(ids, shards, 3, matrix_cells=shards * blocks, rows_per_part=50), expected)
+
+
+def test_the_texts_are_read_once_and_cross_one_exchange(spark, tmp_path, stored_plans):
+    write_table(tmp_path / "docs.parquet", [(doc_id, "a") for doc_id in range(90)], DOCUMENTS)
+    plan = executed_plan(assign_shards(spark.read.parquet(str(tmp_path)), 3))
+    assert plan.count("ShuffleQueryStage") == plan.count("FileScan") == plan.count("Sort [") == 1
+    assert stored_plans and not any("text:string" in earlier for earlier in stored_plans)
