@@ -7,15 +7,21 @@ sequence crosses documents. A batch takes the same number of tokens from one buc
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywalk.llm.arrays import as_binaries, bytes_of, slices_by_weight
 from tallywalk.llm.corpus import bind, shuffled_positions, stored
-from tallywalk.llm.tokenizing import ID_TYPE, tokenize
+from tallywalk.llm.tokenizing import ID_TYPE, narrowest_id_type, tokenize
+from tallywalk.workspace import on_workers
 
 SEQUENCES_PER_PART = 2**14
+IDS_PER_CHUNK = 2**20
+STORED_SEQUENCES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, batch long, ids binary"
 
 
 def _bucket_lengths(max_length: int) -> list[int]:
@@ -39,17 +45,19 @@ def _pieces(size: Column, max_length: int) -> Column:
     return F.concat(full, F.array_compact(F.array(*rest))) if rest else full
 
 
-def _with_ids(pieces: Column, ids: Column) -> Column:
+def _with_ids(pieces: Column, ids: Column, id_bytes: int) -> Column:
     """Give each piece its ids before it becomes a row. Cutting afterwards would copy the whole document per piece."""
 
     def cut(whole: Column, piece: Column) -> Column:
-        first, size = ((piece[name] * ID_TYPE.itemsize).cast("int") for name in ("start", "length"))
+        first, size = ((piece[name] * id_bytes).cast("int") for name in ("start", "length"))
         return piece.withField("ids", F.substr(whole, first + 1, size))
 
     return bind(ids, lambda whole: F.transform(pieces, lambda piece: cut(whole, piece)))
 
 
-def decompose(tokens: DataFrame, max_length: int = 2048, batch_tokens: int = 2**19, seed: int = 0) -> DataFrame:
+def decompose(
+    tokens: DataFrame, max_length: int = 2048, batch_tokens: int = 2**19, seed: int = 0, id_bytes: int = 4
+) -> DataFrame:
     """The sequences of a stored table of ``doc_id, doc_tokens, ids`` with unique ids.
 
     Each has its ``start`` in the document, its ``length``, its ``ids`` and their ``ids_crc32``.
@@ -58,7 +66,7 @@ def decompose(tokens: DataFrame, max_length: int = 2048, batch_tokens: int = 2**
     """
     length, layout = F.col("length"), _pieces(F.col("doc_tokens"), max_length)
     outline = tokens.select("doc_id", F.inline(layout))
-    pieces = tokens.select("doc_id", "doc_tokens", F.inline(_with_ids(layout, F.col("ids"))))
+    pieces = tokens.select("doc_id", "doc_tokens", F.inline(_with_ids(layout, F.col("ids"), id_bytes)))
     lengths, sizes = _bucket_lengths(max_length), dict(outline.groupBy("length").count().collect())
     first_ids = accumulate((sizes.get(bucket, 0) for bucket in lengths), initial=0)
     first_id = F.create_map(*(F.lit(value).cast("long") for pair in zip(lengths, first_ids) for value in pair))[length]
@@ -85,3 +93,38 @@ def pack_documents(
     """
     _bucket_lengths(max_length)
     return decompose(stored(tokenize(docs, tokenizer_file, end_id), "tokens"), max_length, seed=seed)
+
+
+def write_sequences(
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    max_length: int = 2048,
+    seed: int = 0,
+    special_as_text: bool = False,
+) -> None:
+    """Write the sequences of `pack_documents` to a new Parquet folder.
+
+    The ids are shuffled into their buckets, and stored, in sixteen bits if the vocabulary allows it.
+    """
+    _bucket_lengths(max_length)
+    id_type = narrowest_id_type(tokenizer_file, end_id)
+    tokens = stored(tokenize(docs, tokenizer_file, end_id, id_type, special_as_text), "tokens")
+    sequences = decompose(tokens, max_length, seed=seed, id_bytes=id_type.itemsize)
+    sequences.drop("ids_crc32").write.parquet(folder, compression="zstd")
+
+
+def _widen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in (batch[rows] for rows in slices_by_weight(batch["length"].to_numpy(), IDS_PER_CHUNK)):
+            data, offsets = bytes_of(chunk["ids"])
+            id_bytes = offsets[1] // chunk["length"][0].as_py()
+            ids = as_binaries(data.view(f"<u{id_bytes}").astype(ID_TYPE), offsets // id_bytes)
+            yield chunk.drop_columns("ids").append_column("ids", ids)
+
+
+def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """What `write_sequences` wrote, with 32-bit ``ids`` and their ``ids_crc32`` as from `pack_documents`."""
+    sequences = on_workers(spark.read.schema(STORED_SEQUENCES).parquet(folder))
+    return sequences.mapInArrow(_widen, STORED_SEQUENCES).withColumn("ids_crc32", F.crc32("ids"))

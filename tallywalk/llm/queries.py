@@ -19,7 +19,7 @@ from tallywalk.llm.minhash import MinMaxHash, near_duplicate_classes
 from tallywalk.llm.mixing import Recipe, mix_sources
 from tallywalk.llm.multi_index import near_duplicate_vectors
 from tallywalk.llm.orchard import IntegerKMeans, cluster_vectors
-from tallywalk.llm.packing import pack_documents
+from tallywalk.llm.packing import read_sequences, write_sequences
 from tallywalk.llm.phrase_index import PhraseIndex
 from tallywalk.llm.quality import QualityModel, fit_quality_model
 from tallywalk.llm.secret_scan import KINDS, RANDOM, find_secrets
@@ -74,9 +74,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all documents as sequences of up to 2,048 tokens. A piece fills its sequence alone."""
-    sequences = pack_documents(_documents(spark, data_dir), tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
-    offset = F.lit(0).cast("long").alias("offset")
+    """Write all documents as sequences of up to 2,048 tokens, one piece each, and report each as read back."""
+    folder = new_folder(spark, "sequences")
+    write_sequences(_documents(spark, data_dir), folder, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
+    sequences, offset = read_sequences(spark, folder), F.lit(0).cast("long").alias("offset")
     return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset, "batch")
 
 
