@@ -1,20 +1,22 @@
 """Deleting repeated runs of lines by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Every window of ``min_lines`` line hashes selects its minimum, so two equal runs of that length are
-sure to share a fingerprint. Positions are joined on fingerprints, and each match is extended both
-ways over the lines that its position carries along. Equal extensions meet in an aggregate and not
-in pairs, so a line that most documents share costs no more than its occurrences.
+Every window of so many line hashes selects its minimum, so two equal runs of that width are sure to
+share a fingerprint. Positions are joined on fingerprints, and each match is extended both ways over
+the lines that its position carries along. Equal extensions meet in an aggregate and not in pairs,
+and its hot keys are salted, so a line that most documents share costs no more than its occurrences.
 
-Winnowing cannot see a run shorter than its window, so all of those are grouped by their hash.
+A window cannot see a shorter run, so winnowing runs at every width up to the widest, in one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywalk.llm.corpus import bind, one_row_per_id, texts_of
-from tallywalk.operators.joins import join_on
+from tallywalk.operators.joins import salted_join
 from tallywalk.workspace import materialize, unique_name
 
 PADDING = " \t\r"
@@ -23,12 +25,12 @@ LONG_CHARS = 20
 FREQUENT = 5
 
 
-def _hashed_lines(text: Column, with_length: bool = False) -> Column:
-    """The ``hash``, the number, ``line``, and if wanted the ``length`` of every line that is not blank."""
+def _hashed_lines(text: Column) -> Column:
+    """The ``hash``, the number, ``line``, and the ``length`` of every line that is not blank."""
 
     def described(line: Column, number: Column) -> Column:
-        length = [F.length(line).alias("length")] if with_length else []
-        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("line"), *length))
+        fields = F.xxhash64(line).alias("hash"), number.alias("line"), F.length(line).alias("length")
+        return F.when(line != "", F.struct(*fields))
 
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
     return F.array_compact(F.transform(trimmed, described))
@@ -38,83 +40,82 @@ def _window_starts(lines: Column, width: Column | int) -> Column:
     return F.when(F.size(lines) >= width, F.sequence(F.lit(1), F.size(lines) - width + 1))
 
 
-def fingerprints(texts: DataFrame, min_lines: int) -> DataFrame:
-    """``doc_id, fingerprint, around`` for the first minimum of each window, with the lines within its reach."""
+def fingerprints(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The first minimum of every window of each ``width``: its hash, the ``fingerprint``, and its ``line``.
+
+    ``around`` holds the lines within its windows' reach, and ``is_whole`` says that one window is all the text.
+    """
 
-    def winnow(lines: Column) -> Column:
+    def winnow(lines: Column, width: int) -> Column:
         def selected(start: Column) -> Column:
-            hashes = F.slice(lines, start, min_lines)["hash"]
+            hashes = F.slice(lines, start, width)["hash"]
             return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
 
         def with_context(at: Column) -> Column:
-            first = F.greatest(at - min_lines + 1, F.lit(1))
-            around = F.slice(lines, first, at + min_lines - first)
-            return F.struct(F.get(lines, at - 1)["hash"].alias("fingerprint"), around.alias("around"))
+            first, own = F.greatest(at - width + 1, F.lit(1)), F.get(lines, at - 1)
+            return F.struct(
+                F.lit(width).alias("width"),
+                own["hash"].alias("fingerprint"),
+                own["line"].alias("line"),
+                F.slice(lines, first, at + width - first).alias("around"),
+                (F.size(lines) == width).alias("is_whole"),
+            )
 
-        return F.transform(F.array_distinct(F.transform(_window_starts(lines, min_lines), selected)), with_context)
+        return F.transform(F.array_distinct(F.transform(_window_starts(lines, width), selected)), with_context)
 
-    return texts.select("doc_id", F.inline(bind(_hashed_lines(F.col("text")), winnow)))
+    def at_every_width(lines: Column) -> Column:
+        return F.flatten(F.array_compact(F.array(*(winnow(lines, width) for width in widths))))
 
+    return texts.select("doc_id", F.inline(bind(_hashed_lines(F.col("text")), at_every_width)))
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """``doc_id, first_line, last_line`` (from 0) of every ``min_lines`` lines that also start earlier.
 
-    Earlier means in a document with a lower id, or higher up in the same one. A longer repeat shows
-    as overlapping runs.
-    """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1.")
-    positions = materialize(fingerprints(texts_of(docs), min_lines))
-    recurring = positions.groupBy("fingerprint").count().where("count > 1")
-    matches = join_on(positions, recurring, ["fingerprint"], "left_semi")
-    around, run = F.col("around"), F.col("run")
-    extensions = F.transform(_window_starts(around, min_lines), lambda start: F.slice(around, start, min_lines))
-    runs = materialize(
-        matches.select("doc_id", "fingerprint", F.explode(extensions).alias("run"))
-        .where(F.array_min(run["hash"]) == F.col("fingerprint"))
+def _extended_matches(positions: DataFrame) -> DataFrame:
+    """The windows that selected a fingerprint which recurs, each once, with a hash of their ``content``."""
+    key, around, width, run = ["width", "fingerprint"], F.col("around"), F.col("width"), F.col("run")
+    recurring = materialize(positions.groupBy(*key).count().where("count > 1"))
+    matches = salted_join(positions, recurring, key, F.col("count"), ["doc_id", "line"], "left_semi")
+    extensions = F.transform(_window_starts(around, width), lambda start: F.slice(around, start, width))
+    return (
+        matches.withColumn("run", F.explode(extensions))
+        .where(F.array_min(run)["line"] == F.col("line"))
         .select(
-            "fingerprint",
+            "doc_id",
+            run[0]["line"].alias("first_line"),
+            F.element_at(run, -1)["line"].alias("last_line"),
+            "width",
+            F.aggregate(run["length"], F.lit(0), lambda total, more: total + more).alias("n_chars"),
+            "is_whole",
             F.xxhash64(run["hash"]).alias("content"),
-            F.struct("doc_id", run[0]["line"].alias("first_line")).alias("place"),
-            run[min_lines - 1]["line"].alias("last_line"),
         )
     )
-    earliest = runs.groupBy("fingerprint", "content").agg(F.min("place").alias("earliest"))
-    later = join_on(runs, earliest, ["fingerprint", "content"]).where(F.col("place") > F.col("earliest"))
-    return later.select("place.doc_id", "place.first_line", "last_line")
-
 
-def repeated_short_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Like `repeated_runs`, for the runs of fewer than ``min_lines`` lines that are long, frequent or a whole text."""
 
-    def short_runs(lines: Column) -> Column:
-        def described(run: Column) -> Column:
-            length = F.aggregate(run["length"], F.lit(0), lambda total, more: total + more)
-            return F.struct(
-                F.xxhash64(run["hash"]).alias("content"),
-                run[0]["line"].alias("first_line"),
-                F.element_at(run, -1)["line"].alias("last_line"),
-                ((length >= LONG_CHARS) | (F.size(run) == F.size(lines))).alias("is_distinctive"),
-            )
-
-        def of_width(width: Column) -> Column:
-            return F.transform(_window_starts(lines, width), lambda start: F.slice(lines, start, width))
-
-        widths = F.lit(list(range(1, min_lines))).cast("array<int>")
-        return F.transform(F.flatten(F.array_compact(F.transform(widths, of_width))), described)
+def repeated_runs(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """``doc_id, first_line, last_line`` (from 0) of every run of one of the ``widths`` that also starts earlier.
 
-    runs = texts_of(docs).select("doc_id", F.inline(bind(_hashed_lines(F.col("text"), with_length=True), short_runs)))
-    place, occurrences = F.struct("doc_id", "first_line"), F.col("occurrences")
-    earliest = runs.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
-    later = join_on(runs, materialize(earliest.where(occurrences > 1)), ["content"]).where(place > F.col("earliest"))
-    return later.where(F.col("is_distinctive") | (occurrences >= FREQUENT)).select("doc_id", "first_line", "last_line")
-
-
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, count_column: str = "n_lines_removed") -> DataFrame:
+    Earlier means in a document with a lower id, or higher up in the same one. A longer repeat shows
+    as overlapping runs. Each comes with its ``width, n_chars, is_whole`` and ``occurrences`` in all.
+    """
+    if min(widths, default=0) < 1:
+        raise ValueError("A run has at least one line.")
+    runs = materialize(_extended_matches(materialize(fingerprints(texts_of(docs), widths))))
+    key, place, occurrences = ["width", "content"], F.struct("doc_id", "first_line"), F.col("occurrences")
+    repeats = runs.groupBy(*key).agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
+    counted = salted_join(runs, materialize(repeats.where(occurrences > 1)), key, occurrences, [place])
+    return counted.where(place > F.col("earliest")).drop("content", "earliest")
+
+
+def remove_repeated_lines(
+    docs: DataFrame,
+    min_lines: int = 3,
+    long_chars: int = LONG_CHARS,
+    frequent: int = FREQUENT,
+    count_column: str = "n_lines_removed",
+) -> DataFrame:
     """Every document without its later repeated runs, and with the number of lines removed.
 
-    A repeat of ``min_lines`` lines or more always goes. A shorter one goes if it has `LONG_CHARS`
-    characters, occurs `FREQUENT` times in all, or is all that its document holds.
+    A repeat of ``min_lines`` lines or more always goes. A shorter one goes if it has ``long_chars``
+    characters, occurs ``frequent`` times in all, or is all that its document holds.
 
     Lines are compared without the spaces, tabs and carriage returns around them. Blank lines neither
     count towards a run nor break it, and go only with a run that encloses them. Runs are judged on
@@ -123,7 +124,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, count_column: str
     """
     docs, name = one_row_per_id(docs), unique_name("removed")
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
-    runs = repeated_runs(docs, min_lines).union(repeated_short_runs(docs, min_lines))
+    stands_out = (F.col("n_chars") >= long_chars) | (F.col("occurrences") >= frequent) | F.col("is_whole")
+    runs = repeated_runs(docs, range(1, min_lines + 1)).where((F.col("width") == min_lines) | stands_out)
     removals = runs.groupBy("doc_id").agg(numbers.alias(name))
     removed = F.col(name)
 
