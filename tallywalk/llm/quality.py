@@ -137,7 +137,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.5,
 
     ``pooling`` is the weight of the pooled covariance in each class's, and ``ridge`` that of the
     identity on standardised statistics. Other labels and null ones are ignored, and a repeated one
-    counts once. If a class has no example, every text gets the smoothed share of good ones.
+    counts once. A document that has both labels is an example of both classes. If a class has no
+    example, every text gets the smoothed share of good ones.
     """
     moments = _class_moments(docs, labels)
     n_poor, n_good = (moments[label][0] if label in moments else 0 for label in (0, 1))

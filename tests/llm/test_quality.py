@@ -1,15 +1,17 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallywalk.llm.quality import STATISTICS, Gaussian, fit_quality_model, text_statistics
+from tallywalk.llm.quality import CHARACTER_CLASSES, STATISTICS, Gaussian, fit_quality_model, text_statistics
 from tallywalk.llm.queries import quality_scores, train_quality_model
 from tallywalk.sources.tables import read_table
-from tests.helpers import frame, rows_of, sample_dir, write_table
-from tests.llm.corpora import documents, odd_documents, prose
+from tests.helpers import assert_same_rows, frame, rows_of, sample_dir, write_table
+from tests.llm.corpora import documents, odd_documents, prose, sample_documents, spaced_words
 
 LABELS = "doc_id bigint, label int"
 
@@ -72,3 +74,39 @@ def test_statistics_cover_the_whole_text_and_only_it():
     assert together.shape == (4, len(STATISTICS)) and np.isfinite(together).all()
     assert (together[1] == together[3]).all() and (together[0] != together[2]).any()
     assert (text_statistics(pa.array([text])) == together[0]).all()
+
+
+def plain_statistics(text):
+    data, words = text.encode(), [word.encode() for word in spaced_words(text)]
+    n_bytes, n_words, phrases = len(data) + 60, len(words) + 10, list(zip(words, words[1:], words[2:], words[3:]))
+    shares = [len(re.findall(kind, text)) / n_bytes for kind in CHARACTER_CLASSES.values()]
+    counts = [sum(len(word) <= 3 for word in words), len(words) - len(set(words)), len(phrases) - len(set(phrases))]
+    shares += [count / n_words for count in counts]
+    return [np.log(n_words), np.log(n_bytes / n_words), *np.arcsin(np.sqrt(shares))]
+
+
+def test_scores_equal_a_plain_discriminant(spark):
+    rows = sample_documents()
+    points = {doc_id: plain_statistics(text) for doc_id, text in rows}
+    labels = [(doc_id, int(len(text) % 3 > 0)) for doc_id, text in rows]
+    labels.append((labels[0][0], 1 - labels[0][1]))
+    classes = [np.array([points[doc_id] for doc_id, label in labels if label == own]) for own in (0, 1)]
+    pooled = sum(len(own) * np.cov(own.T, bias=True) for own in classes) / len(labels)
+
+    def log_posterior(own):
+        covariance = 0.8 * (np.cov(own.T, bias=True) + pooled) / 2 + 0.2 * np.diag(np.diag(pooled))
+        centred = np.array(list(points.values())) - own.mean(axis=0)
+        distances = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(covariance), centred)
+        return np.log(len(own) + 1) - (distances + np.linalg.slogdet(covariance)[1]) / 2
+
+    poor, good = map(log_posterior, classes)
+    docs = documents(spark, rows)
+    scores = fit_quality_model(docs, frame(spark, labels, LABELS)).score(docs).select("doc_id", "score")
+    assert_same_rows(scores, zip(points, np.exp(good - np.logaddexp(poor, good)).tolist()))
+
+
+def test_a_score_right_at_the_cutoff_is_good(spark):
+    docs = documents(spark, [(0, "a")])
+    model = fit_quality_model(docs, frame(spark, [], LABELS))
+    [(score,)] = rows_of(model.score(docs).select("score"))
+    assert [model.score(docs, cutoff).first()["predicted"] for cutoff in (score, np.nextafter(score, 1))] == [1, 0]
