@@ -9,7 +9,10 @@ No pairs are listed. Equal sets are folded first. Buckets with the same least do
 *leader*, form a group, and groups are compared in bounded tiles that return only spanning trees:
 
 1. Each document meets its least leader. That alone connects most of a family of near copies.
-2. In groups that still hold several classes, the documents outside the largest meet all members.
+2. Where several families share a group, their classes send one member each until they stop merging.
+3. A class that fills more than a tile is met only by documents that have enough of its shingles to
+   reach the threshold with any member. Counting those takes linear work, and loses no link.
+4. Of the rest, the documents outside a group's largest class meet all its members.
 """
 
 from __future__ import annotations
@@ -18,23 +21,25 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywalk.llm.arrays import Words, as_lists, distinct, mix, offsets_of, ranges, text_chunks
 from tallywalk.llm.corpus import one_row_per_id, stored, texts_of
 from tallywalk.llm.tiles import deal_tiles, merge_labels
 from tallywalk.operators.graphs import connected_components
-from tallywalk.operators.joins import broadcast_if_small, join_on
+from tallywalk.operators.joins import broadcast_if_small, join_on, salted_join
 from tallywalk.workspace import materialize, on_workers
 
 # A document weighs this much in a tile besides its shingles, which bounds the rows of a tile too.
 ROW_WEIGHT = 512
 MATRIX_CELLS = 2**21
+MEMBER = ("leader", "id", "n_shingles")
 
 
 @dataclass(frozen=True)
@@ -76,12 +81,12 @@ class MinMaxHash:
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """``[set, permutation]`` holds the minimum in its upper and the maximum in its lower 32 bits."""
-        count = self.bands * self.band_permutations
-        signatures = np.zeros((len(sets), count), np.uint64)
+        width = self.bands * self.band_permutations
+        signatures = np.zeros((len(sets), width), np.uint64)
         sizes = np.array([len(own) for own in sets])
         filled, firsts = np.flatnonzero(sizes), offsets_of(sizes)[:-1][sizes > 0]
         values = np.concatenate(sets).astype(np.uint32)
-        for index, (factor, shift) in enumerate(np.random.default_rng(self.seed).integers(2**32, size=(count, 2))):
+        for index, (factor, shift) in enumerate(np.random.default_rng(self.seed).integers(2**32, size=(width, 2))):
             permuted = values * np.uint32(factor | 1) + np.uint32(shift)
             least = np.minimum.reduceat(permuted, firsts).astype(np.uint64)
             signatures[filled, index] = least << np.uint64(32) | np.maximum.reduceat(permuted, firsts)
@@ -140,23 +145,82 @@ def _groups(originals: DataFrame) -> DataFrame:
     """``leader, id, n_shingles`` for each document and the least document of each bucket that it shares."""
     placed = originals.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     leaders = placed.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    return join_on(placed, leaders, ["bucket"]).select("leader", "id", "n_shingles").distinct()
+    return salted_join(placed, materialize(leaders), ["bucket"], F.col("size"), ["id"]).select(*MEMBER).distinct()
+
+
+def _weight() -> Column:
+    return F.col("n_shingles") + ROW_WEIGHT
 
 
 def _confirm(probes: DataFrame, targets: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
     """Links that connect whatever a probe and a target of one group connect."""
-    tiles = deal_tiles(probes, targets, ["leader"], F.col("n_shingles") + ROW_WEIGHT, method.tile_weight)
+    tiles = deal_tiles(probes, targets, ["leader"], _weight(), method.tile_weight)
     filled = on_workers(tiles.select("leader", "tile", "id").distinct().join(texts, "id"))
     return filled.groupBy("leader", "tile").applyInArrow(lambda tile: method.spanning_links(tile), "src long, dst long")
 
 
-def _outsiders(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members that are not in the largest class of their group."""
-    classed = members.join(components.withColumnRenamed("node", "id"), "id", "left")
-    classed = classed.withColumn("component", F.coalesce("component", "id"))
-    sizes = classed.groupBy("leader", "component").count()
-    largest = sizes.groupBy("leader").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    return join_on(classed, largest, ["leader"]).where("component != largest").select(*members.columns)
+def _shingles_of(docs: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
+    return on_workers(texts.join(docs, "id", "left_semi")).mapInArrow(method.list_shingles, "id long, shingle long")
+
+
+def _undecided(members: DataFrame, components: DataFrame, method: MinMaxHash) -> DataFrame:
+    """The members of groups with several classes, each with its ``component`` and whether it ``is_outsider``.
+
+    Outsiders are those not in the group's heaviest class. If they fill more than a tile, so that
+    comparing them with all members would be quadratic, the group ``is_contested``.
+    """
+    classed = members.select(*MEMBER).join(components.withColumnRenamed("node", "id"), "id", "left")
+    classed, weight = classed.withColumn("component", F.coalesce("component", "id")), F.col("weight")
+    classes = classed.groupBy("leader", "component").agg(F.sum(_weight()).alias("weight"), F.count("*").alias("size"))
+    groups = classes.groupBy("leader").agg(
+        F.max_by("component", F.struct(weight, "component")).alias("heaviest"),
+        (F.sum(weight) - F.max(weight)).alias("rest"),
+        F.sum("size").alias("size"),
+    )
+    return materialize(
+        salted_join(classed, materialize(groups.where("rest > 0")), ["leader"], F.col("size"), ["id"]).select(
+            *MEMBER,
+            "component",
+            (F.col("component") != F.col("heaviest")).alias("is_outsider"),
+            (F.col("rest") > method.tile_weight).alias("is_contested"),
+        )
+    )
+
+
+def _links_of_delegates(contested: DataFrame, texts: DataFrame, method: MinMaxHash, attempt: int) -> DataFrame:
+    """Compare one random member of each class that has several in a group. Each such delegate is in one tile."""
+    chosen = F.min_by(F.struct("id", "n_shingles"), F.xxhash64(F.lit(attempt), "leader", "id")).alias("chosen")
+    classes = contested.groupBy("leader", "component").agg(chosen, F.count("*").alias("size"))
+    delegates = materialize(classes.where("size > 1").select("leader", "chosen.*"))
+    return _confirm(delegates.groupBy("leader").agg(chosen).select("leader", "chosen.*"), delegates, texts, method)
+
+
+def _within_reach(rivals: DataFrame, defenders: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
+    """The rivals that might link with a defender of their ``leader``.
+
+    A rival shares no more shingles with one defender than with all together, and none is smaller than the smallest.
+    """
+    held = _shingles_of(defenders, texts, method).join(defenders, "id").groupBy("leader", "shingle").count()
+    asked = _shingles_of(rivals, texts, method).join(rivals, "id")
+    shared = salted_join(asked, materialize(held), ["leader", "shingle"], F.col("count"), ["id"], "left_semi")
+    smallest = defenders.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
+    common = F.col("count")
+    union = F.col("n_shingles") + F.greatest("smallest", common) - common
+    bounded = join_on(shared.groupBy(*MEMBER).count(), smallest, ["leader"])
+    return materialize(bounded.where(method.reaches(common, union)).select(*MEMBER))
+
+
+def _settle_large_classes(undecided: DataFrame, texts: DataFrame, method: MinMaxHash) -> tuple[DataFrame, DataFrame]:
+    """All links to the classes that fill more than a tile of a contested group, and the members that remain."""
+    cell, own, other = ["leader", "component"], F.col("component"), F.col("other")
+    weights = undecided.where("is_contested").groupBy(*cell).agg(F.sum(_weight()).alias("weight"))
+    large = broadcast_if_small(materialize(weights.where(F.col("weight") > method.tile_weight)))
+    marked, is_large = undecided.join(large, cell, "left"), F.col("weight").isNotNull()
+    # From here on a class is a group of its own. Of two large classes only one challenges the other.
+    rivals = marked.join(large.select("leader", own.alias("other")), "leader").where(~is_large | (own > other))
+    rivals = materialize(rivals.select(other.alias("leader"), "id", "n_shingles").distinct())
+    defenders = materialize(marked.where(is_large).select(own.alias("leader"), "id", "n_shingles").distinct())
+    return _confirm(_within_reach(rivals, defenders, texts, method), defenders, texts, method), marked.where(~is_large)
 
 
 def _without_loners(outsiders: DataFrame, members: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
@@ -165,13 +229,12 @@ def _without_loners(outsiders: DataFrame, members: DataFrame, texts: DataFrame,
     Pages that share a template but little else fill large buckets. This exact bound takes linear
     work, and spares comparing them all with each other.
     """
-    weights = members.groupBy("leader").agg(F.sum(F.col("n_shingles") + ROW_WEIGHT).alias("weight"))
+    weights = members.groupBy("leader").agg(F.sum(_weight()).alias("weight"))
     crowded = weights.where(F.col("weight") > method.tile_weight).select("leader")
     crowded = materialize(crowded.join(outsiders.select("leader").distinct(), "leader"))
     if crowded.isEmpty():
         return outsiders
-    crowd = texts.join(members.join(crowded, "leader", "left_semi"), "id", "left_semi")
-    shingles = on_workers(crowd).mapInArrow(method.list_shingles, "id long, shingle long")
+    shingles = _shingles_of(members.join(crowded, "leader", "left_semi"), texts, method)
     holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
     private = holders.where("holders = 1")
     counted = outsiders.join(crowded, "leader", "left_semi").join(private.groupBy("id").count(), "id")
@@ -186,9 +249,19 @@ def _components(originals: DataFrame, texts: DataFrame, method: MinMaxHash) -> D
     texts = stored(texts, "candidates")
     leaders, followers = members.where("id = leader"), homes.where("id != leader")
     components = connected_components(_confirm(leaders, followers, texts, method))
-    outsiders = _without_loners(materialize(_outsiders(members, components)), members, texts, method)
-    further = materialize(_confirm(outsiders, members, texts, method))
-    return connected_components(further.union(components))
+    for attempt in count():
+        undecided, links = _undecided(members, components, method), components
+        if (contested := undecided.where("is_contested")).isEmpty():
+            break
+        merging = materialize(_links_of_delegates(contested, texts, method, attempt))
+        if merging.isEmpty():
+            to_large, rest = _settle_large_classes(undecided, texts, method)
+            undecided, links = _undecided(rest, components, method), components.union(to_large)
+            break
+        members, components = undecided, connected_components(merging.union(components))
+    members, outsiders = undecided.select(*MEMBER), undecided.where("is_outsider").select(*MEMBER)
+    further = _confirm(_without_loners(outsiders, members, texts, method), members, texts, method)
+    return connected_components(further.union(links))
 
 
 def near_duplicate_classes(docs: DataFrame, method: MinMaxHash = MinMaxHash()) -> DataFrame:
@@ -217,8 +290,22 @@ def near_duplicate_classes(docs: DataFrame, method: MinMaxHash = MinMaxHash()) -
     )
 
 
-def drop_near_duplicates(docs: DataFrame, method: MinMaxHash = MinMaxHash()) -> DataFrame:
-    """The rows of ``docs`` that are first in their class, with all their columns."""
+def drop_near_duplicates(
+    docs: DataFrame, method: MinMaxHash = MinMaxHash(), uncut: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``docs`` that are first in their class, with all their columns.
+
+    ``uncut`` has the texts that the documents had before an earlier step shortened them. Documents
+    are then also linked if those were near duplicates. Its other documents play no part.
+    """
     docs = one_row_per_id(docs)
-    later = materialize(near_duplicate_classes(docs, method).where("NOT kept").select("doc_id"))
+
+    def links(texts: DataFrame) -> DataFrame:
+        later_ones = near_duplicate_classes(texts, method).where("NOT kept")
+        return later_ones.select(F.col("doc_id").alias("src"), F.col("component_id").alias("dst"))
+
+    later = links(docs)
+    if uncut is not None:
+        later = connected_components(later.union(links(uncut.join(docs.select("doc_id"), "doc_id", "left_semi"))))
+    later = materialize(later.toDF("doc_id", "first").select("doc_id"))
     return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))

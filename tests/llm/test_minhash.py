@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallywalk.llm import minhash
 from tallywalk.llm.minhash import MinMaxHash, drop_near_duplicates, near_duplicate_classes
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import by_id, documents, least_reachable, lower_ascii, odd_documents, prose, spaced_words
@@ -74,3 +75,34 @@ def test_bands_follow_the_threshold():
     assert [MinMaxHash(threshold=t).bands for t in (0.8, 0.85, 1)] == [38, 25, 1]
     with pytest.raises(ValueError):
         MinMaxHash(threshold=0)
+
+
+def two_templates(size):
+    """Two families of near copies that are about 0.79 alike."""
+    first = prose(11, 300)
+    second = first[:266] + prose(12, 34)
+    return [(doc_id, edited((first, second)[doc_id % 2], doc_id, 1)) for doc_id in range(size)]
+
+
+def test_two_large_families_below_the_threshold_take_linear_work(spark, monkeypatch):
+    sent, deal_tiles = [], minhash.deal_tiles
+
+    def counted(*arguments):
+        tiles = deal_tiles(*arguments)
+        sent[-1] += tiles.count()
+        return tiles
+
+    monkeypatch.setattr(minhash, "deal_tiles", counted)
+    for size in (500, 2000):
+        sent.append(0)
+        classes = near_duplicate_classes(documents(spark, two_templates(size)), MinMaxHash(0.85, tile_weight=2**15))
+        assert_same_rows(classes.select("doc_id", "component_id"), [(doc_id, doc_id % 2) for doc_id in range(size)])
+    assert sent[1] < 5 * sent[0] and sent[1] < 5 * 2000
+
+
+def test_a_single_link_to_a_large_family_is_found(spark):
+    rows = two_templates(300)
+    rows += [(1000 + doc_id, f"{text} {' '.join(prose(doc_id, 51))}") for doc_id, text in rows[40:46]]
+    expected = brute_force(rows, 85)
+    assert_same_rows(near_duplicate_classes(documents(spark, rows), MinMaxHash(0.85, tile_weight=2**14)), expected)
+    assert {component for _, _, component, _ in expected} == {0, 1}
