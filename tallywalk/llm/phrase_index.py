@@ -34,7 +34,7 @@ from tallywalk.llm.arrays import (
     text_chunks,
 )
 from tallywalk.llm.corpus import bind, one_row_per_id, texts_of
-from tallywalk.operators.joins import broadcast_if_small, join_on
+from tallywalk.operators.joins import broadcast_if_small, join_on, tiled_join
 from tallywalk.workspace import materialize, new_folder, on_workers
 
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -194,7 +194,7 @@ class PhraseIndex:
             .groupBy("block", "item_id", "terms")
             .agg(F.min_by("term", F.struct(F.coalesce("frequency", F.lit(0)), "term")).alias("term"))
         )
-        routed = rarest.join(held, ["block", "term"]).select("segment", "block", "item_id", "terms")
+        routed = tiled_join(materialize(rarest), held, ["block", "term"]).select("segment", "block", "item_id", "terms")
         nothing = to_arrow_schema(self.postings.sparkSession.createDataFrame([], MATCHES).schema).empty_table()
 
         def search_segment(lists: pa.Table, own: pa.Table) -> pa.Table:
