@@ -41,8 +41,12 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by 80 percent of their five-word shingles."""
-    return drop_near_duplicates(docs, MinMaxHash(threshold=0.8))
+    """Keep the first of each group of documents linked by 80 percent of their five-word shingles.
+
+    Line dedup has stripped a near copy of just the lines that give it away, so the folder's uncut
+    texts of these documents are compared too.
+    """
+    return drop_near_duplicates(docs, MinMaxHash(threshold=0.8), uncut=read_table(spark, sf_dir, "documents"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
