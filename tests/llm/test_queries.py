@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallywalk.llm import queries
 from tallywalk.llm.sharding import assign_shards
+from tallywalk.llm.tokenizing import tokenizer_path
 from tests.helpers import assert_meets_specification, executed_plan, frame, rows_of, sample_dir, write_table
-from tests.llm.corpora import DOCUMENTS, documents, odd_documents, prose
+from tests.llm.corpora import DOCUMENTS, by_id, documents, odd_documents, prose
 
 TABLES = {
     "documents": DOCUMENTS,
@@ -86,6 +90,7 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
         51: "\n".join(lines(51) + lines(2)[:3]),
         52: " ".join(lines(3)) + " w1",
         53: "\n".join(lines(53) + [" ".join(prose(999, 20)[5:15])]),
+        54: texts[4].replace("\n", " w2\n", 2),
     }
     folder = folder_of(
         tmp_path,
@@ -95,7 +100,7 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
     )
     packed = corpus_pipeline.run(spark, folder, f"{folder}/out")
     kept = {name: dict(rows_of(spark.read.parquet(f"{folder}/out/{name}"))) for name, _ in corpus_pipeline.STAGES[:-1]}
-    assert [set(texts) - set(own) for own in kept.values()] == [set(), {50}, {50, 52}, {50, 52, 53}]
+    assert [set(texts) - set(own) for own in kept.values()] == [set(), {50}, {50, 52, 54}, {50, 52, 53, 54}]
     assert set(kept["quality"]) == set(texts) and kept["decontamination"][51] == "\n".join(lines(51))
     assert {row["doc_id"] for row in packed.collect()} == set(kept["decontamination"])
 
@@ -121,3 +126,43 @@ def test_removed_lines_shorten_the_character_count(spark):
     assert sorted(
         rows_of(corpus_pipeline.deduplicate_lines(spark, docs, ""))
     ) == [(1, "a\nb\nc", 5), (2, "é", 1), (3, None, None)]
+
+
+def test_the_last_stage_packs_every_odd_document(spark):
+    pieces = corpus_pipeline.pack(spark, documents(spark, odd_documents()), "")
+    totals = rows_of(pieces.groupBy("doc_id", "doc_tokens").sum("length"))
+    assert sorted(row[0] for row in totals) == list(by_id(odd_documents())) and all(row[1] == row[2] for row in totals)
+
+
+def test_the_token_queries_equal_the_unmodified_tokenizers(spark, tmp_path):
+    rows = [(3, "a <|endoftext|> b"), (1, None), (2, "<|startoftext|>" + " ".join(prose(1, 900)))]
+    folder = folder_of(tmp_path, documents=rows)
+
+    def encoded(name, end_id):
+        tokenizer = Tokenizer.from_file(tokenizer_path(name))
+        found = {doc_id: tokenizer.encode(text, add_special_tokens=False).ids for doc_id, text in by_id(rows).items()}
+        return {doc_id: np.array([*ids, end_id], "<u4") for doc_id, ids in found.items()}
+
+    ids = encoded("byte_bpe_50k.json", 2)
+    expected = [(i, sum(len(ids[j]) for j in ids if j < i), len(own), zlib.crc32(own)) for i, own in ids.items()]
+    assert sorted(rows_of(queries.token_file_round_trip(spark, folder))) == expected
+
+    ids, covered = encoded("word_bpe_49k.json", 1), dict.fromkeys(ids, 0)
+    for doc_id, start, length, crc, doc_tokens, *_ in sorted(rows_of(queries.packed_sequences(spark, folder))):
+        assert (start, crc, doc_tokens) == (covered[doc_id], zlib.crc32(ids[doc_id][start:][:length]), len(ids[doc_id]))
+        covered[doc_id] += length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
+def test_documents_link_from_85_percent_on(spark, tmp_path):
+    tied, below = prose(1, 24), prose(2, 29)
+    rows = list(enumerate(map(" ".join, [tied, tied[:21], below, below[:25]])))
+    classes = queries.near_duplicate_documents(spark, folder_of(tmp_path, documents=rows))
+    assert sorted(rows_of(classes)) == [(0, 20, 0, True), (1, 17, 0, False), (2, 25, 2, True), (3, 21, 3, True)]
+
+
+def test_embeddings_link_from_a_cosine_of_98_percent_on_within_their_label(spark, tmp_path):
+    above, below = ([cosine, sign * math.sqrt(1 - cosine**2)] for cosine, sign in ((0.980001, 1), (0.979999, -1)))
+    rows = [(0, [1.0, 0.0], 1), (1, above, 1), (2, below, 1), (3, [1.0, 0.0], 2)]
+    classes = queries.near_duplicate_embeddings(spark, folder_of(tmp_path, embeddings=rows))
+    assert sorted(rows_of(classes)) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
