@@ -1,32 +1,25 @@
 """Trace the columns of views back to the table columns they are computed from.
 
 Spark can only analyse a query against a live catalog, one view at a time. This job works on crawls
-instead, for all views at once. Each view is joined with the columns of what it reads, its names are
-resolved scope by scope, and table columns are then propagated up through the views on views.
-Columns that only filter or join rows are not sources.
+instead, for all views at once. Joins turn the names in their queries into a graph, and table columns
+are propagated up through it, past subqueries and views on views of any depth. Columns that only
+filter or join rows are not sources.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywalk.functions.view_text import ViewText, column_origins
 from tallywalk.operators.graphs import reachable_leaves
-from tallywalk.operators.joins import join_on
 from tallywalk.plans.catalog.descriptions import describe, detail, first_of_each_name, length_of, read_descriptions
+from tallywalk.plans.catalog.view_names import DESCRIBED, FOUND, INNER, name_graph
 from tallywalk.plans.catalog.views import VIEW, VIEW_TEXT, object_name
 from tallywalk.sources.crawls import NEXT_RUN, RUN, with_neighbouring_runs
 from tallywalk.sources.tables import read_table
-from tallywalk.workspace import materialize, on_workers
-
-ORIGINS = "array<struct<column_name: string, source_name: string, source_column: string, is_doubtful: boolean>>"
-ORIGIN_FIELDS = pa.struct(
-    {"column_name": pa.string(), "source_name": pa.string(), "source_column": pa.string(), "is_doubtful": pa.bool_()}
-)
+from tallywalk.workspace import materialize
 
 
 def catalog_entries(*descriptions: DataFrame) -> DataFrame:
@@ -53,37 +46,6 @@ def catalog_entries(*descriptions: DataFrame) -> DataFrame:
     )
 
 
-def _names_read(views: pa.Array) -> pa.Array:
-    found = []
-    for view in views.to_pylist():
-        found.append(set())
-        ViewText(view["database"], found[-1].add).outputs(view["text"])
-    return pa.array(map(sorted, found), pa.list_(pa.string()))
-
-
-def _origins(views: pa.Array) -> pa.Array:
-    found = []
-    for view in views.to_pylist():
-        known = {source["source_name"]: source["columns"] for source in view["sources"] or ()}
-        outputs = ViewText(view["database"], known.get).outputs(view["text"])
-        found.append([(column, *origin) for column, origin in column_origins(view["columns"], outputs)])
-    return pa.array(found, pa.list_(ORIGIN_FIELDS))
-
-
-def _direct_sources(views: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each view column with the columns it mentions; ``in_view`` is null for one that the crawl lacks."""
-    sources = entries.select(RUN, F.col("name").alias("source_name"), "columns", "text").hint("merge")
-    names = F.arrow_udf(_names_read, "array<string>")(F.struct("database", "text"))
-    read = join_on(
-        views.select(*VIEW, F.explode(names).alias("source_name")), sources, [RUN, "source_name"]
-    )
-    read = read.groupBy(*VIEW).agg(F.collect_list(F.struct("source_name", "columns")).alias("sources"))
-    origins = F.arrow_udf(_origins, ORIGINS)(F.struct("database", "text", "columns", "sources"))
-    mentions = views.join(read, list(VIEW), "left").select(*VIEW, F.inline(origins))
-    in_view = F.when(F.array_contains("columns", F.col("source_column")), F.col("text").isNotNull())
-    return join_on(mentions, sources, [RUN, "source_name"], "left").select(*mentions.columns, in_view.alias("in_view"))
-
-
 def trace_entries(entries: DataFrame) -> DataFrame:
     """One row per view column and table column behind it, with a ``status``.
 
@@ -92,20 +54,11 @@ def trace_entries(entries: DataFrame) -> DataFrame:
     different columns. A view column with no source at all, such as a constant or one on a
     cycle, has one row with the status ``none``.
     """
-    views = on_workers(entries).where(F.col("text").isNotNull()).withColumnRenamed("name", "view_name")
-
-    def node(name: str, column: str, is_known: Column) -> Column:
-        return F.struct(F.col(name).alias("name"), F.col(column).alias("column"), is_known.alias("is_known"))
-
-    edges = _direct_sources(views, entries).select(
-        RUN,
-        node("view_name", "column_name", F.lit(True)).alias("src"),
-        node("source_name", "source_column", F.col("in_view").isNotNull()).alias("dst"),
-        (~F.col("in_view").eqNullSafe(True)).alias("is_leaf"),
-        "is_doubtful",
-    )
-    status = F.when(F.col("is_doubtful"), "ambiguous").when(F.col("dst.is_known"), "found").otherwise("missing")
-    ends = reachable_leaves(edges, [RUN]).select(RUN, "src.name", "src.column", "dst.name", "dst.column", status)
+    views = entries.where(F.col("text").isNotNull()).withColumnRenamed("name", "view_name")
+    edges = name_graph(views, entries).withColumn("is_leaf", F.col("dst.status") != INNER)
+    status = F.when(F.col("is_doubtful"), "ambiguous").otherwise(F.col("dst.status"))
+    ends = reachable_leaves(edges, [RUN]).where(F.col("src.part") == DESCRIBED)
+    ends = ends.select(RUN, "src.owner", "src.column", "dst.owner", "dst.column", status)
     columns = views.select(*VIEW, F.explode("columns").alias("column_name"))
     ends = ends.toDF(*columns.columns, "source_name", "source_column", "status")
     return columns.join(ends, columns.columns, "left").fillna("none", "status")
@@ -135,7 +88,7 @@ def change_impact(descriptions: DataFrame, further: DataFrame) -> DataFrame:
         .select(RUN, NEXT_RUN, "source_name", "source_column", "old_type", new_type.alias("new_type"))
         .where(~F.col("old_type").eqNullSafe(F.col("new_type")))
     )
-    traced = trace_entries(entries).where(F.col("status") == "found")
+    traced = trace_entries(entries).where(F.col("status") == FOUND)
     change = F.when(F.col("new_type").isNull(), "dropped").otherwise("retyped").alias("change")
     return changes.join(traced, [RUN, "source_name", "source_column"]).select(
         F.col(NEXT_RUN).alias(RUN),
