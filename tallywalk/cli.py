@@ -6,17 +6,22 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywalk.jobs import find_jobs
 from tallywalk.plans.catalog.export import Inventory
 from tallywalk.plans.catalog.inventory import INVENTORY_SCHEMAS
+from tallywalk.plans.catalog.relationships import MIN_SHARE, catalog_tables, store_relationships
+from tallywalk.plans.landing.feeds import load_feed
+from tallywalk.plans.landing.transactions import publish_transactions, read_transaction_lines
 from tallywalk.plans.series.deliveries import load_lines
-from tallywalk.plans.series.report import SHOWN_ROWS, run_report
+from tallywalk.plans.series.model import FRAME, read_amounts
+from tallywalk.plans.series.report import SHOWN_ROWS, run_report, series_view
 from tallywalk.session import build_session
 from tallywalk.sinks.csv_files import DIALECT
 from tallywalk.sinks.managed import scratch_database
 from tallywalk.sources.crawls import Crawls, Selection
+from tallywalk.sources.delimited import Feed, Quoting
 from tallywalk.sources.live_catalog import crawl_catalog
 from tallywalk.sources.series_files import DATE_FORMAT, read_lines
 
@@ -55,8 +60,33 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     crawl_catalog(spark, selection, list_columns=True, threads=args.threads).append_to(args.data_dir)
 
 
+def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    feed = Feed(args.schema, args.separator, args.header, Quoting(args.quoting), args.null_marker, args.date_format)
+    store = load_feed(spark, args.files, feed, _output_database(spark, args), args.name, args.folder)
+    store.report().orderBy("column_name").show(len(feed.fields), truncate=False)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines = read_transaction_lines(spark, args.data_dir)
+    table = publish_transactions(lines, _output_database(spark, args), args.name, args.folder)
+    print(spark.sql(f"SHOW CREATE TABLE {table.full_name}").first()[0])
+
+
+def _keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = catalog_tables(spark, Selection(args.database, args.initials))
+    _deliver(store_relationships(spark, tables, _output_database(spark, args), args.min_share).read(), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    series_view(max_rows=args.max_rows).publish(read_amounts(spark, args.data_dir))
+    _deliver(spark.sql(args.statement), args)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = find_jobs()[args.job](spark, args.data_dir)
+    _deliver(find_jobs()[args.job](spark, args.data_dir), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -70,9 +100,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="WARN", choices=["ERROR", "WARN", "INFO"])
     commands = parser.add_subparsers(dest="command", required=True)
 
-    walk = argparse.ArgumentParser(add_help=False)
-    walk.add_argument("--database", help="only this database; N.A. for all")
-    walk.add_argument("--initials", help="only tables that start with one of these, such as a,c; N.A. for all")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--show", type=int, default=20, help="rows to print if there is no output")
+    result.add_argument("--output", help="a new folder for the result as Parquet")
+
+    selection = argparse.ArgumentParser(add_help=False)
+    selection.add_argument("--database", help="only this database; N.A. for all")
+    selection.add_argument("--initials", help="only tables that start with one of these, such as a,c; N.A. for all")
+
+    walk = argparse.ArgumentParser(add_help=False, parents=[selection])
     walk.add_argument("--threads", type=int, default=8, help="catalog commands in flight at once")
 
     report = commands.add_parser("report", help="five-row trailing sums of delivered files")
@@ -99,11 +135,40 @@ def build_parser() -> argparse.ArgumentParser:
     crawl.add_argument("data_dir")
     crawl.set_defaults(action=_crawl)
 
-    run = commands.add_parser("run", help="run any job on a data folder")
+    feed = commands.add_parser("feed", help="load the new files of any delimited feed, and report on its columns")
+    feed.add_argument("files", help="a file, folder or pattern")
+    feed.add_argument("folder", help="where the feed's tables keep their files")
+    feed.add_argument("--schema", required=True, help="the columns in order, such as 'day date, note varchar(9)'")
+    feed.add_argument("--separator", default=Feed.separator)
+    feed.add_argument("--header", action=argparse.BooleanOptionalAction, default=Feed.header)
+    feed.add_argument("--quoting", choices=[quoting.value for quoting in Quoting], default=Feed.quoting.value)
+    feed.add_argument("--null-marker", default=Feed.null_marker)
+    feed.add_argument("--date-format", default=Feed.date_format)
+    feed.add_argument("--name", default="feed", help="the table of the accepted records")
+    feed.add_argument("--into", help="the database of the feed's tables")
+    feed.set_defaults(action=_feed)
+
+    publish = commands.add_parser("publish", help="publish the latest transactions as an external text table")
+    publish.add_argument("data_dir")
+    publish.add_argument("folder", help="where the table keeps its versions")
+    publish.add_argument("--name", default="transaction_latest")
+    publish.add_argument("--into", help="the database of the table")
+    publish.set_defaults(action=_publish)
+
+    keys = commands.add_parser("keys", parents=[selection, result], help="find foreign keys in the live catalog")
+    keys.add_argument("--min-share", type=float, default=MIN_SHARE, help="of a column's values that a key must hold")
+    keys.add_argument("--into", help="the database of the table of relationships")
+    keys.set_defaults(action=_keys)
+
+    sql = commands.add_parser("sql", parents=[result], help="query the loaded series and their trailing frames")
+    sql.add_argument("data_dir")
+    sql.add_argument("statement", help="over global_temp.loaded_series, loaded_series_trailing(n) or _report(n)")
+    sql.add_argument("--max-rows", type=int, default=FRAME, help="the largest frame, n")
+    sql.set_defaults(action=_sql)
+
+    run = commands.add_parser("run", parents=[result], help="run any job on a data folder")
     run.add_argument("job", choices=sorted(find_jobs()), metavar="job", help="see the jobs command")
     run.add_argument("data_dir")
-    run.add_argument("--show", type=int, default=20, help="rows to print if there is no output")
-    run.add_argument("--output", help="a new folder for the result as Parquet")
     run.set_defaults(action=_run)
 
     commands.add_parser("jobs", help="list the jobs")

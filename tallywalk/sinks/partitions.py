@@ -12,6 +12,7 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,9 +81,9 @@ class PartitionedTables:
             finally:
                 self._refresh()
 
-    @property
+    @cached_property
     def _folders(self) -> SwappedFolders:
-        return SwappedFolders(self.spark, self.folder)
+        return SwappedFolders(self.spark, storage.absolute(self.spark, self.folder))
 
     @property
     def _column(self) -> str:
@@ -108,7 +109,8 @@ class PartitionedTables:
     def _clause(self, table: Table, name: str, keyword: str) -> str:
         value = unquote(name.partition("=")[2])
         partition = f"{identifier(self._column)} = {'NULL' if value == _NULL_VALUE else literal(value)}"
-        return f"PARTITION ({partition}) {keyword} {literal(f'{self.folder}/{name}/{_DESTINATION}={table.name}')}"
+        folder = f"{self._folders.root}/{name}/{_DESTINATION}={table.name}"
+        return f"PARTITION ({partition}) {keyword} {literal(folder)}"
 
     def _register(self, table: Table, names: Iterable[str]) -> None:
         clauses = [self._clause(table, name, "LOCATION") for name in sorted(names)]

@@ -27,6 +27,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its storage and from its root. A catalog would take a relative one to lie in the database."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, located = _locate(spark, path)

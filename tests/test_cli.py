@@ -45,3 +45,23 @@ def test_crawl_then_publish_and_query_it(run, spark, tmp_path, database):
     filters = ["--database", database, "--initials", "x"]
     assert "contacts" not in run("inventory", tmp_path / "exports", *filters, "--show", 5)
     assert len(list((tmp_path / "exports").glob("ts*/metadata/*/part-*"))) == 4
+
+
+def test_a_feed_of_any_schema(run, tmp_path):
+    (tmp_path / "visits.csv").write_text("1,-\n2,b\nthree,c\n")
+    dialect = ["--schema", "guest int, note string", "--separator", ",", "--no-header", "--null-marker", "-"]
+    for _ in range(2):
+        printed = run("feed", tmp_path / "visits.csv", tmp_path / "tables", *dialect).replace(" ", "")
+        assert "|guest|0|1|0|2|2|" in printed and "|note|0|0|1|1|1|" in printed
+
+
+def test_sql_and_publish(run, odd_dir, tmp_path):
+    statement = "SELECT count_if(trailing_amt <=> local_amt) = count(*) FROM loaded_series_trailing(1)"
+    assert "true" in run("sql", odd_dir, statement)
+    assert "transaction_cd VARCHAR(50)" in run("publish", odd_dir, tmp_path)
+
+
+def test_keys(run, spark, database):
+    for name, size in (("shops", 5), ("sales", 3)):
+        spark.range(size).write.saveAsTable(f"{database}.{name}")
+    assert "0.6" in run("keys", "--database", database)
