@@ -275,14 +275,16 @@ def near_duplicate_classes(docs: DataFrame, method: MinMaxHash = MinMaxHash()) -
     texts = texts_of(docs)
     schema = "id long, n_shingles long, digest binary, buckets array<long>"
     sketches = materialize(on_workers(texts).mapInArrow(method.sketch, schema))
-    filled = sketches.where("n_shingles > 0")
-    firsts = filled.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("size")).where("size > 1")
-    copies = join_on(filled.select("id", "digest"), firsts, ["digest"]).where("id != original")
-    copies = materialize(copies.select("id", "original"))
+    filled, size = sketches.where("n_shingles > 0"), F.col("size")
+    firsts = filled.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("size"))
+    firsts = materialize(firsts.where(size > 1))
+    copies = salted_join(filled.select("id", "digest"), firsts, ["digest"], size, ["id"]).where("id != node")
+    copies = materialize(copies.select("id", "node"))
     components = _components(filled.join(broadcast_if_small(copies), "id", "left_anti"), texts, method)
-    folded = sketches.join(copies, "id", "left").withColumn("node", F.coalesce("original", "id"))
-    component = F.coalesce("component", "node")
-    return join_on(folded, components, ["node"], "left").select(
+    of_copies = salted_join(copies, materialize(firsts.join(components, "node", "left")), ["node"], size, ["id"])
+    later = of_copies.select("id", F.coalesce("component", "node").alias("component")).union(components)
+    component = F.coalesce("component", "id")
+    return sketches.join(later, "id", "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),
