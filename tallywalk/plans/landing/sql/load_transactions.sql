@@ -1 +1,3 @@
-SELECT * EXCLUDE (is_sound) FROM transaction_fields WHERE is_sound
+SELECT transaction_id, transaction_name, transaction_desc, transaction_cd, reporting_dt
+FROM transaction_fields
+WHERE is_sound
