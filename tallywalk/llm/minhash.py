@@ -28,6 +28,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallywalk.llm.arrays import Words, as_lists, distinct, mix, offsets_of, ranges, text_chunks
 from tallywalk.llm.corpus import one_row_per_id, stored, texts_of
@@ -111,8 +112,8 @@ class MinMaxHash:
     def list_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = self.shingle_sets(chunk["text"])
-            ids = np.repeat(chunk["id"].to_numpy(), [len(own) for own in sets])
-            yield pa.record_batch({"id": ids, "shingle": np.concatenate(sets).view(np.int64)})
+            owners = chunk.drop_columns("text").take(np.repeat(np.arange(len(sets)), [len(own) for own in sets]))
+            yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
     def spanning_links(self, tile: pa.Table) -> pa.Table:
         """Compare the full sets of a tile's documents, and link each to the least that it reaches."""
@@ -152,15 +153,22 @@ def _weight() -> Column:
     return F.col("n_shingles") + ROW_WEIGHT
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` of each ``id``. For few rows, the stored texts are only scanned."""
+    return on_workers(texts.join(broadcast_if_small(materialize(rows)), "id").select(*rows.columns, "text"))
+
+
 def _confirm(probes: DataFrame, targets: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
     """Links that connect whatever a probe and a target of one group connect."""
     tiles = deal_tiles(probes, targets, ["leader"], _weight(), method.tile_weight)
-    filled = on_workers(tiles.select("leader", "tile", "id").distinct().join(texts, "id"))
+    filled = _with_texts(tiles.select("leader", "tile", "id").distinct(), texts)
     return filled.groupBy("leader", "tile").applyInArrow(lambda tile: method.spanning_links(tile), "src long, dst long")
 
 
 def _shingles_of(docs: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
-    return on_workers(texts.join(docs, "id", "left_semi")).mapInArrow(method.list_shingles, "id long, shingle long")
+    """Each row of ``docs`` once per ``shingle`` of its text."""
+    schema = StructType([*docs.schema, StructField("shingle", LongType())]).toNullable()
+    return _with_texts(docs, texts).mapInArrow(method.list_shingles, schema)
 
 
 def _undecided(members: DataFrame, components: DataFrame, method: MinMaxHash) -> DataFrame:
@@ -200,8 +208,8 @@ def _within_reach(rivals: DataFrame, defenders: DataFrame, texts: DataFrame, met
 
     A rival shares no more shingles with one defender than with all together, and none is smaller than the smallest.
     """
-    held = _shingles_of(defenders, texts, method).join(defenders, "id").groupBy("leader", "shingle").count()
-    asked = _shingles_of(rivals, texts, method).join(rivals, "id")
+    held = _shingles_of(defenders, texts, method).groupBy("leader", "shingle").count()
+    asked = _shingles_of(rivals, texts, method)
     shared = salted_join(asked, materialize(held), ["leader", "shingle"], F.col("count"), ["id"], "left_semi")
     smallest = defenders.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
     common = F.col("count")
@@ -234,7 +242,7 @@ def _without_loners(outsiders: DataFrame, members: DataFrame, texts: DataFrame,
     crowded = materialize(crowded.join(outsiders.select("leader").distinct(), "leader"))
     if crowded.isEmpty():
         return outsiders
-    shingles = _shingles_of(members.join(crowded, "leader", "left_semi"), texts, method)
+    shingles = _shingles_of(members.join(crowded, "leader", "left_semi").select("id").distinct(), texts, method)
     holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
     private = holders.where("holders = 1")
     counted = outsiders.join(crowded, "leader", "left_semi").join(private.groupBy("id").count(), "id")
@@ -264,8 +272,10 @@ def _components(originals: DataFrame, texts: DataFrame, method: MinMaxHash) -> D
     return connected_components(further.union(links))
 
 
-def near_duplicate_classes(docs: DataFrame, method: MinMaxHash = MinMaxHash()) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every document.
+def near_duplicate_classes(
+    docs: DataFrame, method: MinMaxHash = MinMaxHash(), among: DataFrame | None = None
+) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every document, or for those whose id is ``among`` these.
 
     Words are separated by ASCII white space, and A to Z count as a to z. A document's set holds its
     distinct shingles; a text shorter than a shingle is one, and a null or wordless text has none
@@ -274,7 +284,10 @@ def near_duplicate_classes(docs: DataFrame, method: MinMaxHash = MinMaxHash()) -
     """
     texts = texts_of(docs)
     schema = "id long, n_shingles long, digest binary, buckets array<long>"
-    sketches = materialize(on_workers(texts).mapInArrow(method.sketch, schema))
+    sketches = on_workers(texts).mapInArrow(method.sketch, schema)
+    if among is not None:
+        sketches = sketches.join(among.select(F.col("doc_id").alias("id")), "id", "left_semi")
+    sketches = materialize(sketches)
     filled, size = sketches.where("n_shingles > 0"), F.col("size")
     firsts = filled.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("size"))
     firsts = materialize(firsts.where(size > 1))
@@ -302,12 +315,11 @@ def drop_near_duplicates(
     """
     docs = one_row_per_id(docs)
 
-    def links(texts: DataFrame) -> DataFrame:
-        later_ones = near_duplicate_classes(texts, method).where("NOT kept")
-        return later_ones.select(F.col("doc_id").alias("src"), F.col("component_id").alias("dst"))
+    def links(classes: DataFrame) -> DataFrame:
+        return classes.where("NOT kept").select(F.col("doc_id").alias("src"), F.col("component_id").alias("dst"))
 
-    later = links(docs)
+    later = links(near_duplicate_classes(docs, method))
     if uncut is not None:
-        later = connected_components(later.union(links(uncut.join(docs.select("doc_id"), "doc_id", "left_semi"))))
+        later = connected_components(later.union(links(near_duplicate_classes(uncut, method, among=docs))))
     later = materialize(later.toDF("doc_id", "first").select("doc_id"))
     return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
