@@ -35,11 +35,15 @@ from tallywalk.llm.corpus import one_row_per_id, stored, texts_of
 from tallywalk.llm.tiles import deal_tiles, merge_labels
 from tallywalk.operators.graphs import connected_components
 from tallywalk.operators.joins import broadcast_if_small, join_on, salted_join
-from tallywalk.workspace import materialize, on_workers
+from tallywalk.workspace import materialize, materialize_counted, on_workers
 
 # A document weighs this much in a tile besides its shingles, which bounds the rows of a tile too.
 ROW_WEIGHT = 512
 MATRIX_CELLS = 2**21
+# Up to this many tiles of outsiders, sending every member to each costs less than the passes that avoid it.
+OUTSIDER_TILES = 8
+# Tables of ids, counts and digests have rows of a few fixed bytes, so this bounds a broadcast to a few MB.
+BROADCAST_ROWS = 2**16
 MEMBER = ("leader", "id", "n_shingles")
 
 
@@ -142,11 +146,23 @@ def _intersection_sizes(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray
     return common
 
 
+def _kept(narrow: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize rows of a fixed width, and tell from their count on the way whether they may be broadcast."""
+    rows, n_rows = materialize_counted(narrow)
+    return rows, n_rows <= BROADCAST_ROWS
+
+
+def _join_back(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Give rows the figures of their group. Groups are broadcast if few, and else salted by their ``size``."""
+    groups, is_small = _kept(groups)
+    return rows.join(F.broadcast(groups), key) if is_small else salted_join(rows, groups, [key], F.col("size"), ["id"])
+
+
 def _groups(originals: DataFrame) -> DataFrame:
     """``leader, id, n_shingles`` for each document and the least document of each bucket that it shares."""
     placed = originals.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     leaders = placed.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    return salted_join(placed, materialize(leaders), ["bucket"], F.col("size"), ["id"]).select(*MEMBER).distinct()
+    return _join_back(placed, leaders, "bucket").select(*MEMBER).distinct()
 
 
 def _weight() -> Column:
@@ -155,7 +171,8 @@ def _weight() -> Column:
 
 def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``text`` of each ``id``. For few rows, the stored texts are only scanned."""
-    return on_workers(texts.join(broadcast_if_small(materialize(rows)), "id").select(*rows.columns, "text"))
+    rows, is_small = _kept(rows)
+    return on_workers(texts.join(rows.hint("broadcast" if is_small else "merge"), "id").select(*rows.columns, "text"))
 
 
 def _confirm(probes: DataFrame, targets: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
@@ -171,11 +188,11 @@ def _shingles_of(docs: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataF
     return _with_texts(docs, texts).mapInArrow(method.list_shingles, schema)
 
 
-def _undecided(members: DataFrame, components: DataFrame, method: MinMaxHash) -> DataFrame:
+def _undecided(members: DataFrame, components: DataFrame, method: MinMaxHash) -> tuple[DataFrame, int]:
     """The members of groups with several classes, each with its ``component`` and whether it ``is_outsider``.
 
-    Outsiders are those not in the group's heaviest class. If they fill more than a tile, so that
-    comparing them with all members would be quadratic, the group ``is_contested``.
+    Outsiders are those not in the group's heaviest class. If they fill more than `OUTSIDER_TILES`,
+    the group ``is_contested``. The members of such groups are counted too.
     """
     classed = members.select(*MEMBER).join(components.withColumnRenamed("node", "id"), "id", "left")
     classed, weight = classed.withColumn("component", F.coalesce("component", "id")), F.col("weight")
@@ -185,14 +202,13 @@ def _undecided(members: DataFrame, components: DataFrame, method: MinMaxHash) ->
         (F.sum(weight) - F.max(weight)).alias("rest"),
         F.sum("size").alias("size"),
     )
-    return materialize(
-        salted_join(classed, materialize(groups.where("rest > 0")), ["leader"], F.col("size"), ["id"]).select(
-            *MEMBER,
-            "component",
-            (F.col("component") != F.col("heaviest")).alias("is_outsider"),
-            (F.col("rest") > method.tile_weight).alias("is_contested"),
-        )
+    marked = _join_back(classed, groups.where("rest > 0"), "leader").select(
+        *MEMBER,
+        "component",
+        (F.col("component") != F.col("heaviest")).alias("is_outsider"),
+        (F.col("rest") > OUTSIDER_TILES * method.tile_weight).alias("is_contested"),
     )
+    return materialize_counted(marked, F.col("is_contested").cast("int"))
 
 
 def _links_of_delegates(contested: DataFrame, texts: DataFrame, method: MinMaxHash, attempt: int) -> DataFrame:
@@ -231,21 +247,17 @@ def _settle_large_classes(undecided: DataFrame, texts: DataFrame, method: MinMax
     return _confirm(_within_reach(rivals, defenders, texts, method), defenders, texts, method), marked.where(~is_large)
 
 
-def _without_loners(outsiders: DataFrame, members: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
-    """Leave out outsiders of crowded groups with too many shingles of their own to reach the threshold.
+def _without_loners(undecided: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
+    """The outsiders, less those of contested groups with too many shingles of their own to reach the threshold.
 
     Pages that share a template but little else fill large buckets. This exact bound takes linear
     work, and spares comparing them all with each other.
     """
-    weights = members.groupBy("leader").agg(F.sum(_weight()).alias("weight"))
-    crowded = weights.where(F.col("weight") > method.tile_weight).select("leader")
-    crowded = materialize(crowded.join(outsiders.select("leader").distinct(), "leader"))
-    if crowded.isEmpty():
-        return outsiders
-    shingles = _shingles_of(members.join(crowded, "leader", "left_semi").select("id").distinct(), texts, method)
+    outsiders = undecided.where("is_outsider")
+    shingles = _shingles_of(undecided.where("is_contested").select("id").distinct(), texts, method)
     holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
     private = holders.where("holders = 1")
-    counted = outsiders.join(crowded, "leader", "left_semi").join(private.groupBy("id").count(), "id")
+    counted = outsiders.where("is_contested").join(private.groupBy("id").count(), "id")
     loners = counted.where(~method.reaches(F.col("n_shingles") - F.col("count"), F.col("n_shingles")))
     return materialize(outsiders.join(loners, ["leader", "id"], "left_anti"))
 
@@ -258,17 +270,17 @@ def _components(originals: DataFrame, texts: DataFrame, method: MinMaxHash) -> D
     leaders, followers = members.where("id = leader"), homes.where("id != leader")
     components = connected_components(_confirm(leaders, followers, texts, method))
     for attempt in count():
-        undecided, links = _undecided(members, components, method), components
-        if (contested := undecided.where("is_contested")).isEmpty():
+        links, (undecided, n_contested) = components, _undecided(members, components, method)
+        if not n_contested:
             break
-        merging = materialize(_links_of_delegates(contested, texts, method, attempt))
+        merging = materialize(_links_of_delegates(undecided.where("is_contested"), texts, method, attempt))
         if merging.isEmpty():
             to_large, rest = _settle_large_classes(undecided, texts, method)
-            undecided, links = _undecided(rest, components, method), components.union(to_large)
+            links, (undecided, n_contested) = components.union(to_large), _undecided(rest, components, method)
             break
         members, components = undecided, connected_components(merging.union(components))
-    members, outsiders = undecided.select(*MEMBER), undecided.where("is_outsider").select(*MEMBER)
-    further = _confirm(_without_loners(outsiders, members, texts, method), members, texts, method)
+    outsiders = _without_loners(undecided, texts, method) if n_contested else undecided.where("is_outsider")
+    further = _confirm(outsiders.select(*MEMBER), undecided.select(*MEMBER), texts, method)
     return connected_components(further.union(links))
 
 
@@ -288,13 +300,12 @@ def near_duplicate_classes(
     if among is not None:
         sketches = sketches.join(among.select(F.col("doc_id").alias("id")), "id", "left_semi")
     sketches = materialize(sketches)
-    filled, size = sketches.where("n_shingles > 0"), F.col("size")
-    firsts = filled.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("size"))
-    firsts = materialize(firsts.where(size > 1))
-    copies = salted_join(filled.select("id", "digest"), firsts, ["digest"], size, ["id"]).where("id != node")
-    copies = materialize(copies.select("id", "node"))
+    filled = sketches.where("n_shingles > 0")
+    firsts = filled.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("size")).where("size > 1")
+    equal = materialize(_join_back(filled.select("id", "digest"), firsts, "digest").drop("digest"))
+    firsts, copies = equal.where("id = node").drop("id"), equal.where("id != node").drop("size")
     components = _components(filled.join(broadcast_if_small(copies), "id", "left_anti"), texts, method)
-    of_copies = salted_join(copies, materialize(firsts.join(components, "node", "left")), ["node"], size, ["id"])
+    of_copies = _join_back(copies, firsts.join(components, "node", "left"), "node")
     later = of_copies.select("id", F.coalesce("component", "node").alias("component")).union(components)
     component = F.coalesce("component", "id")
     return sketches.join(later, "id", "left").select(

@@ -95,7 +95,7 @@ def test_two_large_families_below_the_threshold_take_linear_work(spark, monkeypa
     monkeypatch.setattr(minhash, "deal_tiles", counted)
     for size in (500, 2000):
         sent.append(0)
-        classes = near_duplicate_classes(documents(spark, two_templates(size)), MinMaxHash(0.85, tile_weight=2**15))
+        classes = near_duplicate_classes(documents(spark, two_templates(size)), MinMaxHash(0.85, tile_weight=2**14))
         assert_same_rows(classes.select("doc_id", "component_id"), [(doc_id, doc_id % 2) for doc_id in range(size)])
     assert sent[1] < 5 * sent[0] and sent[1] < 5 * 2000
 
@@ -104,5 +104,5 @@ def test_a_single_link_to_a_large_family_is_found(spark):
     rows = two_templates(300)
     rows += [(1000 + doc_id, f"{text} {' '.join(prose(doc_id, 51))}") for doc_id, text in rows[40:46]]
     expected = brute_force(rows, 85)
-    assert_same_rows(near_duplicate_classes(documents(spark, rows), MinMaxHash(0.85, tile_weight=2**14)), expected)
+    assert_same_rows(near_duplicate_classes(documents(spark, rows), MinMaxHash(0.85, tile_weight=2**13)), expected)
     assert {component for _, _, component, _ in expected} == {0, 1}
