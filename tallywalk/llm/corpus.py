@@ -59,7 +59,7 @@ def numbered(df: DataFrame, copies: Column, name: str) -> DataFrame:
 
 
 def ranked(df: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``: 0, 1, ... by the unique ``order`` within the ``keys``. A group of any size is ranked in parallel."""
+    """Add ``name``: 0, 1, ... by the unique ``order`` within the ``keys``. Large groups are ranked in parallel."""
     rows, n_rows = materialize_counted(df.withColumn("one", F.lit(1)))
     counted = running_sums(rows, plan_slicing(rows, keys, order, n_rows=n_rows), ["one"])
     return counted.select(*df.columns, (F.col("running_one") - 1).alias(name))

@@ -91,7 +91,7 @@ class Mix:
         return counts.join(self.sources, "source_no").select("shard", "source", "n_blocks")
 
     def pieces(self) -> DataFrame:
-        """What the blocks hold: at ``block_offset`` of ``shard, slot``, ``length`` words of ``doc_id`` from ``start``."""
+        """The blocks' content: at ``shard, slot, block_offset``, ``length`` words of ``doc_id`` from ``start``."""
         size, first, block_start = F.col("size"), F.col("first"), F.col("block") * self.block_words
         covered = F.sequence(*(_divided(place, self.block_words) for place in (first, first + size - 1)))
         begin, end = F.greatest(first, block_start), F.least(first + size, block_start + self.block_words)

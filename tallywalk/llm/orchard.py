@@ -49,7 +49,7 @@ class Orchard:
         self.gaps = np.take_along_axis(gaps, self.neighbours, axis=1)
 
     def search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each point's nearest centroid, the least number among ties; its squared distance; and how many it measured."""
+        """Each point's nearest centroid, the first among ties; its squared distance; and how many it measured."""
         step = max(1, CELLS_PER_SEARCH // max(self.centroids.shape))
         walks = [self._walk(points[first : first + step]) for first in range(0, max(len(points), 1), step)]
         return tuple(np.concatenate(column) for column in zip(*walks))
@@ -147,8 +147,8 @@ class IntegerKMeans:
             cells = np.flatnonzero(sums)
             yield pa.record_batch({"cell": cells, "sum": sums.ravel()[cells]})
 
-        cells = points.mapInArrow(add_up, "cell long, sum long").groupBy("cell").agg(F.sum(F.col("sum").cast(EXACT_SUM)))
-        places, totals = cells.toArrow().columns
+        cells = points.mapInArrow(add_up, "cell long, sum long").groupBy("cell")
+        places, totals = cells.agg(F.sum(F.col("sum").cast(EXACT_SUM))).toArrow().columns
         sums = np.zeros((len(orchard.centroids), width), object)
         sums.flat[places.to_numpy()] = list(map(int, totals.to_pylist()))
         moved, is_filled = orchard.centroids.copy(), sums[:, -1] > 0
@@ -164,7 +164,7 @@ class Clustering:
     members: DataFrame
 
     def clusters(self) -> DataFrame:
-        """One row per ``cluster``, with its ``centroid``, ``n_vectors`` and ``cluster_inertia``, their summed distance."""
+        """Per ``cluster``, its ``centroid``, ``n_vectors`` and ``cluster_inertia``, their summed distance."""
         centroids = _centroid_table(self.members.sparkSession, self.orchard.centroids)
         sizes = self.members.groupBy("cluster").agg(
             F.count("*").alias("n_vectors"), F.sum("distance").alias("cluster_inertia")

@@ -74,7 +74,7 @@ def _draw(purpose: str, seed: int) -> Column:
 
 
 def _with_shard(rows: DataFrame, table: DataFrame, value: str, shards: int) -> DataFrame:
-    """Add ``shard``: of those that ``table`` lists for the row's block, the last whose ``start`` is not above ``value``.
+    """Add ``shard``: the last that ``table`` lists for the row's block with a ``start`` not above ``value``.
 
     ``table`` has no more entries than the matrix has cells. The bisection is handed on through a
     generator, so that no filter is pushed into its steps.

@@ -16,7 +16,7 @@ def random_chat(conv_id: int | None, size: int) -> list[tuple]:
     rng, rows = random.Random(conv_id or 0), []
     for turn in range(size):
         role = rng.choice([("user", "assistant")[turn % 2]] * 8 + ["system", "user", "agent", "tool", "User", "", None])
-        text = rng.choice([f"Line {turn}."] * 9 + [f"Cut {turn}", "Again?", "Yes! \n", "Wide.\xa0", "", " \t\x0b", None])
+        text = rng.choice([f"Line {turn}."] * 9 + [f"Cut {turn}", "Again?", "Yes! \n", "No.\xa0", "", " \t\x0b", None])
         rows += [(conv_id, rng.choice([turn] * 9 + [turn + 1, turn + 3, None]), role, text)] * rng.choice([1] * 9 + [3])
     return rows
 

@@ -56,7 +56,8 @@ def test_most_centroids_are_never_measured():
 
 
 def test_the_query_equals_plain_k_means(spark):
-    vectors = dict(rows_of(pq.read_table(f"{sample_dir('sf0.01')}/embeddings.parquet", columns=["vec_id", "embedding"])))
+    table = pq.read_table(f"{sample_dir('sf0.01')}/embeddings.parquet", columns=["vec_id", "embedding"])
+    vectors = dict(rows_of(table))
     centroids, own, distances = lloyd(vectors, 16)
     digests = [sha256(",".join(map(str, centroid))) for centroid in centroids]
     expected = [
