@@ -91,7 +91,10 @@ def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
 
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder in ``parent`` that Spark's readers skip. What is left in it goes when the block ends."""
+    """A new folder in ``parent`` that Spark's readers skip. What is left in it goes when the block ends.
+
+    Tasks of a failed job that are still running can make the folder anew. Nothing ever reads it.
+    """
     folder = f"{parent}/{unique_name('_staging')}"
     files, located = _locate(spark, folder)
     files.mkdirs(located)
