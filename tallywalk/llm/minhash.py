@@ -9,7 +9,7 @@ No pairs are listed. Equal sets are folded first. Buckets with the same least do
 *leader*, form a group, and groups are compared in bounded tiles that return only spanning trees:
 
 1. Each document meets its least leader. That alone connects most of a family of near copies.
-2. Where several families share a group, their classes send one member each until they stop merging.
+2. Where large families share a group, their classes send one member each until they stop merging.
 3. A class that fills more than a tile is met only by documents that have enough of its shingles to
    reach the threshold with any member. Counting those takes linear work, and loses no link.
 4. Of the rest, the documents outside a group's largest class meet all its members.
@@ -162,7 +162,7 @@ def _groups(originals: DataFrame) -> DataFrame:
     """``leader, id, n_shingles`` for each document and the least document of each bucket that it shares."""
     placed = originals.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     leaders = placed.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    return _join_back(placed, leaders, "bucket").select(*MEMBER).distinct()
+    return salted_join(placed, materialize(leaders), ["bucket"], F.col("size"), ["id"]).select(*MEMBER).distinct()
 
 
 def _weight() -> Column:
