@@ -1,7 +1,7 @@
 """Files and folders in any storage that Spark can reach.
 
 PySpark has no calls for these, so this module, and no other, talks to Hadoop's ``FileSystem``
-through the session's gateway. The only thing it can remove is a scratch folder that it made itself.
+through the session's gateway. All it can remove are scratch and working folders made in the same run.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-from tallywalk.workspace import unique_name
+from tallywalk.workspace import recording_folders, unique_name
 
 COPY_BUFFER_BYTES = 2**20
 
@@ -102,3 +102,19 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield folder
     finally:
         files.delete(located, True)
+
+
+@contextmanager
+def expiring_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders that this thread makes during the block when it ends, also by a failure.
+
+    Results may read from those folders, so write them elsewhere inside the block. Checkpoints are
+    left to Spark's own cleaner.
+    """
+    with recording_folders() as folders:
+        try:
+            yield
+        finally:
+            for folder in folders:
+                files, located = _locate(spark, folder)
+                files.delete(located, True)

@@ -6,13 +6,17 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 PAGE_SIZE = 1_000
 
+_recorded: ContextVar[list[str] | None] = ContextVar("recorded", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -32,7 +36,20 @@ def unique_name(label: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+    folder = f"{shared_folder(spark)}/{unique_name(label)}"
+    if (recorded := _recorded.get()) is not None:
+        recorded.append(folder)
+    return folder
+
+
+@contextmanager
+def recording_folders() -> Iterator[list[str]]:
+    """A list of what `new_folder` hands to this thread during the block. An inner block keeps its own."""
+    token = _recorded.set(folders := [])
+    try:
+        yield folders
+    finally:
+        _recorded.reset(token)
 
 
 def materialize(df: DataFrame) -> DataFrame:
