@@ -22,6 +22,7 @@ from tallywalk.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, QUALITY_CUT
 from tallywalk.llm.tokenizing import tokenizer_path
 from tallywalk.session import build_session
 from tallywalk.sources.tables import read_table
+from tallywalk.storage import expiring_work
 from tallywalk.workspace import new_folder, unique_name
 
 
@@ -72,13 +73,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """The packed sequences of the folder's ``documents``.
 
     Each stage is written as Parquet under its name in ``output_dir``, by default a new folder in
-    the shared one, and read from there by the next.
+    the shared one, and read from there by the next. Its working tables go once it is written.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output_dir}/{name}")
+        with expiring_work(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
 
