@@ -78,3 +78,26 @@ def test_rejection_steps_up_within_each_length_band(spark):
     long = [("a" * 40, 0.024), ("b" * 40, 0.5), ("c" * 40, 1.0)] + [("z" * 40, 0.0)] * 50
     kept = undismissed(frame(spark, short + long, "value string, p_value double"), 0.04)
     assert_same_rows(kept, short[3:] + long[:3])
+
+
+# Words from which the identifiers below are made up.
+CODE_WORDS = "base64 buffer config encode factory get handler http2 index parse reader set sha256 stream url utf8"
+
+
+def made_up_runs(lengths, number):
+    """So many random keys in all encodings, and as many identifiers in camel, snake and kebab case."""
+    draw, alphabets = random.Random(lengths.start), list(ENCODINGS.values())
+    for _ in range(number):
+        length, words = draw.choice(lengths), draw.choices(CODE_WORDS.split(), k=lengths.stop)
+        yield True, "".join(draw.choices(draw.choice(alphabets), k=length))
+        yield False, draw.choice(["".join(map(str.capitalize, words)), "_".join(words), "-".join(words)])[:length]
+
+
+def test_precision_and_recall_by_length(spark):
+    least_precision = {range(20, 32): 0.85, range(32, 64): 0.95, range(64, 128): 0.99}
+    runs = [(lengths, *run) for lengths in least_precision for run in made_up_runs(lengths, 500)]
+    docs = frame(spark, [(doc_id, value) for doc_id, (_, _, value) in enumerate(runs)], DOCUMENTS)
+    reported = Counter(runs[doc_id][:2] for (doc_id,) in find_secrets(docs).select("doc_id").distinct().collect())
+    for lengths, least in least_precision.items():
+        keys, identifiers = reported[lengths, True], reported[lengths, False]
+        assert keys >= 0.97 * 500 and keys / (keys + identifiers) >= least
