@@ -158,10 +158,15 @@ def _join_back(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(groups), key) if is_small else salted_join(rows, groups, [key], F.col("size"), ["id"])
 
 
-def _groups(originals: DataFrame) -> DataFrame:
-    """``leader, id, n_shingles`` for each document and the least document of each bucket that it shares."""
+def _groups(originals: DataFrame, twin_mask: int | None) -> DataFrame:
+    """``leader, id, n_shingles`` for each document and the least document of each bucket that it shares.
+
+    Ids that differ by ``twin_mask`` are two texts of one document. A bucket of these alone is not shared.
+    """
     placed = originals.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
-    leaders = placed.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    alone = F.lit(1) if twin_mask is None else F.when(F.bit_xor("id") == twin_mask, 2).otherwise(1)
+    buckets = placed.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"), alone.alias("own"))
+    leaders = buckets.where("size > own").drop("own")
     return salted_join(placed, materialize(leaders), ["bucket"], F.col("size"), ["id"]).select(*MEMBER).distinct()
 
 
@@ -262,8 +267,8 @@ def _without_loners(undecided: DataFrame, texts: DataFrame, method: MinMaxHash)
     return materialize(outsiders.join(loners, ["leader", "id"], "left_anti"))
 
 
-def _components(originals: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
-    members = materialize(_groups(originals))
+def _components(originals: DataFrame, texts: DataFrame, method: MinMaxHash, twin_mask: int | None) -> DataFrame:
+    members = materialize(_groups(originals, twin_mask))
     homes = materialize(members.groupBy("id", "n_shingles").agg(F.min("leader").alias("leader")))
     texts = texts.withColumnRenamed("doc_id", "id").join(broadcast_if_small(homes.select("id")), "id", "left_semi")
     texts = stored(texts, "candidates")
@@ -284,27 +289,17 @@ def _components(originals: DataFrame, texts: DataFrame, method: MinMaxHash) -> D
     return connected_components(further.union(links))
 
 
-def near_duplicate_classes(
-    docs: DataFrame, method: MinMaxHash = MinMaxHash(), among: DataFrame | None = None
-) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every document, or for those whose id is ``among`` these.
+def _sketches(texts: DataFrame, method: MinMaxHash) -> DataFrame:
+    return on_workers(texts).mapInArrow(method.sketch, "id long, n_shingles long, digest binary, buckets array<long>")
 
-    Words are separated by ASCII white space, and A to Z count as a to z. A document's set holds its
-    distinct shingles; a text shorter than a shingle is one, and a null or wordless text has none
-    and links with nothing. ``component_id`` is the least id reachable over links, and that document
-    is ``kept``. Null and repeated ids follow the package's rule, and other columns are ignored.
-    """
-    texts = texts_of(docs)
-    schema = "id long, n_shingles long, digest binary, buckets array<long>"
-    sketches = on_workers(texts).mapInArrow(method.sketch, schema)
-    if among is not None:
-        sketches = sketches.join(among.select(F.col("doc_id").alias("id")), "id", "left_semi")
+
+def _classes(sketches: DataFrame, texts: DataFrame, method: MinMaxHash, twin_mask: int | None = None) -> DataFrame:
     sketches = materialize(sketches)
     filled = sketches.where("n_shingles > 0")
     firsts = filled.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("size")).where("size > 1")
     equal = materialize(_join_back(filled.select("id", "digest"), firsts, "digest").drop("digest"))
     firsts, copies = equal.where("id = node").drop("id"), equal.where("id != node").drop("size")
-    components = _components(filled.join(broadcast_if_small(copies), "id", "left_anti"), texts, method)
+    components = _components(filled.join(broadcast_if_small(copies), "id", "left_anti"), texts, method, twin_mask)
     of_copies = _join_back(copies, firsts.join(components, "node", "left"), "node")
     later = of_copies.select("id", F.coalesce("component", "node").alias("component")).union(components)
     component = F.coalesce("component", "id")
@@ -316,21 +311,56 @@ def near_duplicate_classes(
     )
 
 
+def near_duplicate_classes(docs: DataFrame, method: MinMaxHash = MinMaxHash()) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every document.
+
+    Words are separated by ASCII white space, and A to Z count as a to z. A document's set holds its
+    distinct shingles; a text shorter than a shingle is one, and a null or wordless text has none
+    and links with nothing. ``component_id`` is the least id reachable over links, and that document
+    is ``kept``. Null and repeated ids follow the package's rule, and other columns are ignored.
+    """
+    texts = texts_of(docs)
+    return _classes(_sketches(texts, method), texts, method)
+
+
+def _twin_mask(ids: DataFrame) -> int:
+    """Bits whose flipping turns every ``doc_id`` into a number that is none. The sign bit nearly always does."""
+    mask, random = -(2**63), np.random.default_rng(0)
+    while not ids.join(ids.select(F.col("doc_id").bitwiseXOR(mask).alias("doc_id")), "doc_id", "left_semi").isEmpty():
+        mask = int(random.integers(-(2**63), 2**63))
+    return mask
+
+
+def _components_of_both(texts: DataFrame, uncut: DataFrame, method: MinMaxHash) -> DataFrame:
+    """The classes of the documents of ``texts`` from one search, in which each uncut text runs under a twin id."""
+    ids = texts.select("doc_id")
+    mask = _twin_mask(ids)
+    twin = F.col("doc_id").bitwiseXOR(mask)
+    twins = uncut.select(twin.alias("doc_id"), "text")
+    present = _sketches(twins, method).join(ids.select(twin.alias("id")), "id", "left_semi")
+    classes = _classes(_sketches(texts, method).union(present), texts.union(twins), method, mask)
+
+    owners = ids.select(F.explode(F.array("doc_id", twin)).alias("node"), F.col("doc_id").alias("owner"))
+    links = classes.where("NOT kept").join(owners.toDF("doc_id", "src"), "doc_id")
+    links = materialize(links.select(F.col("component_id").alias("node"), F.col("src").alias("id")))
+    heads = links.groupBy("node").agg(F.count("*").alias("size")).join(owners, "node")
+    links = _join_back(links, heads, "node").where("id != owner")
+    return connected_components(links.select(F.col("id").alias("src"), F.col("owner").alias("dst")))
+
+
 def drop_near_duplicates(
     docs: DataFrame, method: MinMaxHash = MinMaxHash(), uncut: DataFrame | None = None
 ) -> DataFrame:
     """The rows of ``docs`` that are first in their class, with all their columns.
 
-    ``uncut`` has the texts that the documents had before an earlier step shortened them. Documents
-    are then also linked if those were near duplicates. Its other documents play no part.
+    ``uncut`` has the texts that the documents had before an earlier step shortened them. Two documents
+    are then linked if either text of one is a near duplicate of either text of the other. Its other
+    documents play no part.
     """
     docs = one_row_per_id(docs)
-
-    def links(classes: DataFrame) -> DataFrame:
-        return classes.where("NOT kept").select(F.col("doc_id").alias("src"), F.col("component_id").alias("dst"))
-
-    later = links(near_duplicate_classes(docs, method))
-    if uncut is not None:
-        later = connected_components(later.union(links(near_duplicate_classes(uncut, method, among=docs))))
+    if uncut is None:
+        later = near_duplicate_classes(docs, method).where("NOT kept").select("doc_id", "component_id")
+    else:
+        later = _components_of_both(texts_of(docs), texts_of(uncut), method)
     later = materialize(later.toDF("doc_id", "first").select("doc_id"))
     return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))

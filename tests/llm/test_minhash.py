@@ -106,3 +106,22 @@ def test_a_single_link_to_a_large_family_is_found(spark):
     expected = brute_force(rows, 85)
     assert_same_rows(near_duplicate_classes(documents(spark, rows), MinMaxHash(0.85, tile_weight=2**13)), expected)
     assert {component for _, _, component, _ in expected} == {0, 1}
+
+
+def test_documents_are_linked_by_either_of_their_texts(spark):
+    a, b, c, d, e, f = (" ".join(prose(seed, 200, 10**9)) for seed in range(6))
+    least, most = -(2**63), 2**63 - 1
+    # Flipping the sign bit turns 0 into the least id and -1 into the greatest.
+    cut = [(least, d), (-1, e), (0, f), (2, a), (3, "rest"), (4, b), (5, b), (6, c), (7, None), (most, "x")]
+    uncut = [(least, d), (0, f), (1, c), (2, a), (3, f"{a} rest"), (5, f"{a} more"), (6, c), (7, None), (most, e)]
+    kept = drop_near_duplicates(documents(spark, cut), uncut=documents(spark, uncut))
+    assert_same_rows(kept.select("doc_id"), [(least,), (-1,), (0,), (2,), (6,), (7,)])
+
+
+def test_a_document_is_not_compared_with_its_own_uncut_text(spark, monkeypatch):
+    cut = [(seed, " ".join(prose(seed, 200, 10**9))) for seed in range(20)]
+    uncut = [(doc_id, f"{text} and a footer") for doc_id, text in cut]
+    dealt, deal_tiles = [], minhash.deal_tiles
+    monkeypatch.setattr(minhash, "deal_tiles", lambda *arguments: dealt.append(deal_tiles(*arguments)) or dealt[-1])
+    assert drop_near_duplicates(documents(spark, cut), uncut=documents(spark, uncut)).count() == len(cut)
+    assert dealt and all(tiles.isEmpty() for tiles in dealt)
