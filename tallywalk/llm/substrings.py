@@ -9,15 +9,20 @@ Documents are hashed into chunks and fingerprints into buckets, both of fixed si
 packed arrays, four bytes per probe, and answers name fingerprints and not places, so no pairs form.
 A chunk sends a fingerprint at most twice, which keeps a passage in most documents from making a
 hot key. The texts are shuffled once, and that shuffle is read by all three passes.
+
+Chunks and buckets both grow with the corpus, and a packet between each two would grow with its
+square. So where buckets are many they form *zones*, and a *relay* merges what a group of chunks has
+for one zone. Chunks and relays then each send to about the square root of the number of buckets.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywalk.llm.arrays import (
@@ -39,30 +44,36 @@ from tallywalk.session import shuffle_partitions
 from tallywalk.workspace import on_workers
 
 PACKETS = "bucket long, chunk long, indexed boolean, prints binary"
-ANSWERS = "chunk long, prints binary"
+ZONE_PACKETS = "zone long, chunk long, indexed boolean, prints binary, places binary"
 RESULT = "doc_id long, text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 # A false hit only adds an extension to check. Extensions are told apart by 64 bits and their bucket.
 ANCHOR_PRINT, WINDOW_PRINT = np.dtype("<u4"), np.dtype("<u8")
+# A bucket's number within its zone.
+PLACE = np.dtype("<u2")
 
 
-def _prints(packets: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = bytes_of(packets["prints"])
+def _prints(packets: pa.Table, kind: np.dtype, column: str = "prints") -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(packets[column])
     return np.frombuffer(data.tobytes(), kind), offsets // kind.itemsize
 
 
-def _packets(chunk: pa.Table, buckets: np.ndarray, prints: np.ndarray, indexed: bool) -> pa.Table:
+def _packets(sender: int, buckets: np.ndarray, prints: np.ndarray, indexed: bool) -> pa.Table:
     """One row for each bucket, of prints that come in order of bucket."""
     firsts = np.flatnonzero(first_of_runs(buckets))
     return pa.table(
         {
             "bucket": buckets[firsts].astype(np.int64),
-            "chunk": pa.repeat(chunk["chunk"][0], len(firsts)),
+            "chunk": np.full(len(firsts), sender, np.int64),
             "indexed": np.full(len(firsts), indexed),
             "prints": as_binaries(prints, np.append(firsts, len(prints))),
         }
     )
 
 
+def _only(packets: pa.Table, indexed: bool) -> pa.Table:
+    return packets.filter(pa.array(packets["indexed"].to_numpy() == indexed))
+
+
 def _at_most_twice(ordered: np.ndarray) -> np.ndarray:
     """Which of ascending values are the first or second of their kind."""
     early = np.ones(len(ordered), bool)
@@ -70,19 +81,84 @@ def _at_most_twice(ordered: np.ndarray) -> np.ndarray:
     return early
 
 
+def _hits(packets: pa.Table, matching: np.ndarray, kind: np.dtype) -> pa.Table:
+    """The packets cut down to their prints among the ascending ``matching``, less those left empty."""
+    prints, offsets = _prints(packets, kind)
+    hits = np.flatnonzero(is_among(prints, matching))
+    cuts = np.searchsorted(hits, offsets)
+    answers = packets.drop_columns("prints").append_column("prints", as_binaries(prints[hits], cuts))
+    return answers.filter(pa.array(np.diff(cuts) > 0))
+
+
 def _answer(packets: pa.Table, kind: np.dtype) -> pa.Table:
-    """Tell each chunk which of its prints the bucket has indexed from another place."""
-    index = np.sort(_prints(packets.filter(packets["indexed"]), kind)[0])
-    recurring = index[~first_of_runs(index)]
-    answers = []
-    for indexed, matching in ((True, recurring), (False, index)):
-        own = packets.filter(pa.array(packets["indexed"].to_numpy() == indexed))
-        prints, offsets = _prints(own, kind)
-        hits = np.flatnonzero(is_among(prints, matching))
-        cuts = np.searchsorted(hits, offsets)
-        answer = pa.table({"chunk": own["chunk"], "prints": as_binaries(prints[hits], cuts)})
-        answers.append(answer.filter(pa.array(np.diff(cuts) > 0)))
-    return pa.concat_tables(answers)
+    """Tell each sender which of its prints the bucket has indexed from another place."""
+    blocks, probes = _only(packets, True), _only(packets, False)
+    index = np.sort(_prints(blocks, kind)[0])
+    return pa.concat_tables([_hits(blocks, index[~first_of_runs(index)], kind), _hits(probes, index, kind)])
+
+
+@dataclass(frozen=True)
+class _Routing:
+    """How prints get to their buckets and back: directly if ``zone_size`` is 1, and else through relays."""
+
+    buckets: int
+    zone_size: int
+
+    def bucket(self, hashes: np.ndarray) -> np.ndarray:
+        """From the upper 32 bits, and ascending with them."""
+        return (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+
+    def pack(self, chunk: pa.Table, buckets: np.ndarray, prints: np.ndarray, indexed: bool) -> pa.Table:
+        """What a chunk sends, of prints that come in order of bucket."""
+        zones, places = np.divmod(buckets, np.uint64(self.zone_size))
+        packets = _packets(chunk["chunk"][0].as_py(), zones, prints, indexed)
+        if self.zone_size == 1:
+            return packets
+        places = as_binaries(places.astype(PLACE), np.append(np.flatnonzero(first_of_runs(zones)), len(zones)))
+        return packets.rename_columns({"bucket": "zone"}).append_column("places", places)
+
+    @property
+    def schema(self) -> str:
+        return PACKETS if self.zone_size == 1 else ZONE_PACKETS
+
+    def answers(self, packets: DataFrame, kind: np.dtype) -> DataFrame:
+        """``chunk, prints``: those of the packed prints that are indexed from another place."""
+
+        def answered(sent: DataFrame) -> DataFrame:
+            return sent.groupBy("bucket").applyInArrow(lambda own: _answer(own, kind), PACKETS)
+
+        def group_of(name: str) -> Column:
+            return F.call_function("div", F.col(name), F.lit(self.zone_size))
+
+        def relays():
+            return packets.withColumn("relay", group_of("chunk")).groupBy("zone", "relay")
+
+        if self.zone_size == 1:
+            return answered(packets).select("chunk", "prints")
+        replies = answered(relays().applyInArrow(lambda own: self._forward(own, kind), PACKETS))
+        replies = replies.select(group_of("bucket").alias("zone"), F.col("chunk").alias("relay"), "indexed", "prints")
+        both = relays().cogroup(replies.groupBy("zone", "relay"))
+        return both.applyInArrow(lambda own, found: self._hand_back(own, found, kind), "chunk long, prints binary")
+
+    def _forward(self, packets: pa.Table, kind: np.dtype) -> pa.Table:
+        """A relay's packets per bucket. Like a chunk, it sends a print at most twice."""
+        zone, relay, sent = packets["zone"][0].as_py(), packets["relay"][0].as_py(), []
+        for indexed in (True, False):
+            own = _only(packets, indexed)
+            prints, places = _prints(own, kind)[0], _prints(own, PLACE, "places")[0]
+            order = np.lexsort((prints, places))
+            order = order[_at_most_twice(prints[order]) | _at_most_twice(places[order])]
+            sent.append(_packets(relay, zone * self.zone_size + places[order].astype(np.int64), prints[order], indexed))
+        return pa.concat_tables(sent)
+
+    @staticmethod
+    def _hand_back(packets: pa.Table, replies: pa.Table, kind: np.dtype) -> pa.Table:
+        """Tell each chunk of a relay which of its prints the buckets have named."""
+        answers = []
+        for indexed in (True, False):
+            named = distinct(_prints(_only(replies, indexed), kind)[0])
+            answers.append(_hits(_only(packets, indexed).select(["chunk", "prints"]), named, kind))
+        return pa.concat_tables(answers)
 
 
 @dataclass(frozen=True)
@@ -90,16 +166,12 @@ class _Passes:
     """What a chunk does in each of the three passes."""
 
     window: int
-    buckets: int
+    routing: _Routing
 
     @property
     def block(self) -> int:
         return (self.window + 1) // 2
 
-    def _bucket(self, hashes: np.ndarray) -> np.ndarray:
-        """From the upper 32 bits, and ascending with them."""
-        return (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
-
     def probe(self, chunk: pa.Table) -> pa.Table:
         """Index the aligned blocks, and probe with every other rolling window."""
         words = Words.of(chunk["text"])
@@ -110,7 +182,8 @@ class _Passes:
         is_block = is_among(hashes, blocks)
         sent = {True: hashes[is_block & _at_most_twice(hashes)], False: hashes[~is_block & first_of_runs(hashes)]}
         return pa.concat_tables(
-            _packets(chunk, self._bucket(own), own.astype(ANCHOR_PRINT), indexed) for indexed, own in sent.items()
+            self.routing.pack(chunk, self.routing.bucket(own), own.astype(ANCHOR_PRINT), indexed)
+            for indexed, own in sent.items()
         )
 
     def extend(self, chunk: pa.Table, hits: pa.Table) -> pa.Table:
@@ -123,10 +196,10 @@ class _Passes:
         hits_before, (firsts, _) = offsets_of(is_hit), words.windows(self.window)
         firsts = firsts[hits_before[firsts + self.window - self.block + 1] > hits_before[firsts]]
         prints = words.span_hashes(firsts, self.window)
-        buckets = self._bucket(words.span_hashes(firsts, self.window, variant=1))
+        buckets = self.routing.bucket(words.span_hashes(firsts, self.window, variant=1))
         order = np.lexsort((prints, buckets))
         order = order[_at_most_twice(prints[order])]
-        return _packets(chunk, buckets[order], prints[order], True)
+        return self.routing.pack(chunk, buckets[order], prints[order], True)
 
     def cut(self, chunk: pa.Table, confirmed: pa.Table) -> pa.Table:
         """Merge the confirmed windows, and delete their words with the white space that follows."""
@@ -153,7 +226,11 @@ class _Passes:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, chunk_bytes: int = CHUNK_BYTES, bucket_bytes: int = 2**24
+    docs: DataFrame,
+    window: int = 35,
+    chunk_bytes: int = CHUNK_BYTES,
+    bucket_bytes: int = 2**24,
+    direct_buckets: int = 1024,
 ) -> DataFrame:
     """Every document without the words of any ``window`` that also starts elsewhere, even in itself.
 
@@ -161,24 +238,27 @@ def remove_repeated_passages(
     input, and all their occurrences go, the first too. ``text`` is what remains, empty for null;
     ``n_words`` counts the input, ``n_removed`` what went, and ``spans`` are the maximal repeats as
     word numbers from 0, ``end`` exclusive. A task holds about ``chunk_bytes`` of text, or one longer
-    text, or the prints of ``bucket_bytes`` of text. Ids and other columns follow the package's rule.
+    text, or the prints of ``bucket_bytes`` of text. Beyond ``direct_buckets`` buckets the prints pass
+    through relays, which does not change the result. Ids and other columns follow the package's rule.
     """
     if window < 1:
         raise ValueError("window must be at least 1.")
     texts = texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
     tasks = shuffle_partitions(docs.sparkSession)
-    passes = _Passes(window, max(tasks, size // bucket_bytes))
+    buckets = max(tasks, size // bucket_bytes)
+    routing = _Routing(buckets, 1 if buckets <= direct_buckets else math.isqrt(buckets))
+    passes = _Passes(window, routing)
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(max(tasks, size // chunk_bytes))).alias("chunk")
 
     def chunks():
         return on_workers(texts).select(chunk, "doc_id", "text").groupBy("chunk")
 
     def answered(packets: DataFrame, kind: np.dtype):
-        return packets.groupBy("bucket").applyInArrow(lambda own: _answer(own, kind), ANSWERS).groupBy("chunk")
+        return routing.answers(packets, kind).groupBy("chunk")
 
-    hits = answered(chunks().applyInArrow(lambda own: passes.probe(own), PACKETS), ANCHOR_PRINT)
-    extensions = chunks().cogroup(hits).applyInArrow(lambda own, found: passes.extend(own, found), PACKETS)
+    hits = answered(chunks().applyInArrow(lambda own: passes.probe(own), routing.schema), ANCHOR_PRINT)
+    extensions = chunks().cogroup(hits).applyInArrow(lambda own, found: passes.extend(own, found), routing.schema)
     confirmed = answered(extensions, WINDOW_PRINT)
     result = chunks().cogroup(confirmed).applyInArrow(lambda own, found: passes.cut(own, found), RESULT)
     if not docs.drop(*result.columns).columns:
