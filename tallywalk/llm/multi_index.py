@@ -5,8 +5,10 @@ lives in its nearest cell, and visits further ones in ascending order of distanc
 multi-sequence algorithm. It stops at a margin over the nearest that is calibrated to give the target
 recall for neighbours right at the threshold. Whatever meets in a cell is verified in doubles.
 
-Equal vectors are folded first. Crowded cells are compared in bounded tiles, which return a count
-and one link per vector, so a large family of near copies is never listed as pairs.
+Equal vectors are folded first, by their digests. A vector's cells share few first-half centroids, so
+the grid is cut, row by row, into blocks, and the vector is sent once to a block with its cells there.
+Crowded cells are compared apart, in bounded tiles. Only a count and one link per vector come back, so
+a large family of near copies is never listed as pairs.
 """
 
 from __future__ import annotations
@@ -19,14 +21,14 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywalk.llm.arrays import as_lists, offsets_of
-from tallywalk.llm.corpus import one_row_per_id
+from tallywalk.llm.corpus import one_row_per_id, stored
 from tallywalk.llm.tiles import deal_tiles, merge_labels
 from tallywalk.operators.graphs import connected_components
-from tallywalk.operators.joins import join_on
+from tallywalk.operators.joins import salted_lookup
 from tallywalk.workspace import materialize, on_workers
 
 KMEANS_PASSES = 10
@@ -34,6 +36,7 @@ MIN_POINTS_PER_CENTROID = 8
 CALIBRATION_PAIRS = 20_000
 MATRIX_CELLS = 2**20
 TILE_RESULT = "id long, n_links long, dst long"
+BLOCK = ("label", "size", "block")
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -160,6 +163,56 @@ def _compare(probes: DataFrame, targets: DataFrame, keys: list[str], threshold:
     return tiles.groupBy(*keys, "tile").applyInArrow(lambda tile: _verify(tile, threshold), TILE_RESULT)
 
 
+def _verify_block(block: pa.Table, threshold: float) -> pa.Table:
+    """`_verify` for each cell of a block, among the rows that list it."""
+    rows, lists = block.drop_columns("cells").combine_chunks(), block["cells"].combine_chunks()
+    owners, cells = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    homes, order, found = rows["home"].to_numpy(), np.argsort(cells), []
+    for visits in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+        probes, cell = owners[visits], cells[visits[0]]
+        both = np.concatenate([probes, probes[homes[probes] == cell]])
+        tile = rows.take(both).append_column("at_home", pa.array(homes[both] == cell))
+        found.append(_verify(tile.append_column("is_probe", pa.array(np.arange(len(both)) < len(probes))), threshold))
+    return pa.concat_tables(found)
+
+
+def block_visits(placed: DataFrame, cells_per_block: int) -> DataFrame:
+    """Rows with ``cells``, nearest first, once per ``block``: with their ``home`` and their ``cells`` in that block.
+
+    Two vectors from different cells meet once, in the cell with the higher number.
+    """
+
+    def block_of(cell: Column) -> Column:
+        return F.call_function("div", cell, F.lit(cells_per_block))
+
+    return (
+        placed.withColumn("home", F.col("cells")[0])
+        .withColumn("cells", F.filter("cells", lambda cell: cell >= F.col("home")))
+        .withColumn("block", F.explode(F.array_distinct(F.transform("cells", block_of))))
+        .withColumn("cells", F.filter("cells", lambda cell: block_of(cell) == F.col("block")))
+    )
+
+
+def _search(visits: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Verify all `block_visits`: cells with more than ``tile_rows`` visitors in tiles, and the others by block."""
+    crowded = visits.select(*BLOCK, F.explode("cells").alias("cell")).groupBy(*BLOCK, "cell").count()
+    crowded = crowded.where(F.col("count") > tile_rows).groupBy(*BLOCK)
+    crowded = materialize(crowded.agg(F.collect_list("cell").alias("crowded"), F.sum("count").alias("n_visits")))
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return on_workers(rows).groupBy(*BLOCK).applyInArrow(lambda own: _verify_block(own, threshold), TILE_RESULT)
+
+    if crowded.isEmpty():
+        return by_block(visits)
+    marked = salted_lookup(visits, crowded, BLOCK, F.col("n_visits"), ["id"], "left")
+    calm = marked.withColumn("cells", F.coalesce(F.array_except("cells", "crowded"), "cells"))
+    busy = marked.withColumn("cell", F.explode(F.array_intersect("cells", "crowded")))
+    at_home = (F.col("cell") == F.col("home")).alias("at_home")
+    busy = busy.select("label", "size", "cell", "id", "copies", "vector", at_home)
+    in_tiles = _compare(busy, busy.where("at_home"), ["label", "size", "cell"], threshold, tile_rows)
+    return by_block(calm.where(F.size("cells") > 0).select(*visits.columns)).union(in_tiles)
+
+
 def _comparable(rows: DataFrame, by: str | None) -> DataFrame:
     """``id, label, size, vector`` of the rows that can have links."""
     vector = F.col("embedding")
@@ -191,6 +244,7 @@ def near_duplicate_vectors(
     cell_rows: int = 256,
     sample_rows: int = 2**15,
     tile_rows: int = 4096,
+    cells_per_block: int = 64,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id`` and ``embedding``.
 
@@ -200,39 +254,39 @@ def near_duplicate_vectors(
     reachable, and that row is ``kept``. Ids follow the package's rule; other columns are ignored.
 
     The codebooks are fitted on at most ``sample_rows`` vectors, with about one cell per ``cell_rows``
-    vectors. Every row is indexed.
+    vectors. Every row is indexed. A block holds at most ``cells_per_block * tile_rows`` vectors; larger
+    blocks take more memory and fewer copies of each vector, and give the same result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine.")
     rows = one_row_per_id(vectors, "vec_id", "embedding")
     digest = F.struct(F.xxhash64("vector", "label").alias("one"), F.xxhash64("size", "label", "vector").alias("other"))
     usable = _comparable(rows, by).withColumn("digest", digest)
-    originals = materialize(
-        usable.groupBy("digest", "label", "size").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-        )
-    )
+    repeated = usable.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    repeated = materialize(repeated.where("copies > 1"))
+    originals = salted_lookup(usable, repeated, ["digest"], F.col("copies"), ["id"], "left")
+    originals = originals.where(F.coalesce("first", "id") == F.col("id")).fillna(1, "copies").drop("digest", "first")
     index = _fit(originals, threshold, target_recall, cell_rows, sample_rows)
     placed = on_workers(originals).withColumn(
         "cells", F.arrow_udf(lambda own: index.cells(own), "array<long>")("vector")
     )
-    placed = materialize(placed.drop("digest"))
-    home = F.col("cells")[0]
-    # Two vectors from different cells meet once, in the cell with the higher number.
-    visits = placed.withColumn("cell", F.explode(F.filter("cells", lambda cell: cell >= home)))
-    visits = visits.withColumn("at_home", F.col("cell") == home).drop("cells")
-    residents = placed.withColumns({"cell": home, "at_home": F.lit(True)}).drop("cells")
-    found = materialize(_compare(visits, residents, ["label", "size", "cell"], threshold, tile_rows))
+    found = materialize(_search(block_visits(stored(placed, "cells"), cells_per_block), threshold, tile_rows))
 
     components = connected_components(found.select(F.col("id").alias("src"), "dst")).withColumnRenamed("node", "id")
-    classes = originals.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
-    classes = classes.join(components, "id", "left").select(
-        "digest",
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component"),
+    linked = found.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(components, "id", "left")
+    classes = materialize(
+        linked.join(repeated.withColumnRenamed("first", "id"), "id", "full").select(
+            "id",
+            "digest",
+            "copies",
+            (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+            F.coalesce("component", "id").alias("component"),
+        )
     )
-    members = join_on(usable.select(F.col("id").alias("vec_id"), "digest"), classes, ["digest"])
-    component = F.coalesce("component", "vec_id")
+    folded, outcome = classes.where("copies IS NOT NULL").drop("id"), ("id", "n_links", "component")
+    of_copies = salted_lookup(usable.select("id", "digest"), folded, ["digest"], F.col("copies"), ["id"])
+    members = classes.where("copies IS NULL").select(*outcome).union(of_copies.select(*outcome))
+    members, component = members.withColumnRenamed("id", "vec_id"), F.coalesce("component", "vec_id")
     return rows.select(F.col("vec_id").cast("long")).join(members, "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallywalk.llm.multi_index import MultiIndex, measure_recall, near_duplicate_vectors
+from tallywalk.llm.multi_index import MultiIndex, block_visits, measure_recall, near_duplicate_vectors
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpora import least_reachable
 
@@ -53,6 +53,20 @@ def test_one_cell_in_many_tiles_is_exact(spark):
     assert_same_rows(classes, brute_force(matrix, labels))
 
 
+@pytest.mark.parametrize("tile_rows", [64, 4096])
+def test_the_size_of_blocks_does_not_change_the_result(spark, tile_rows):
+    rows = vectors(spark, *planted(300))
+    by_cell = near_duplicate_vectors(rows, by="label", cell_rows=16, cells_per_block=1)
+    by_block = near_duplicate_vectors(rows, by="label", cell_rows=16, tile_rows=tile_rows, cells_per_block=20)
+    assert_same_rows(by_block, rows_of(by_cell))
+
+
+def test_a_vector_is_sent_once_to_each_block_from_its_home_on(spark):
+    placed = frame(spark, [(1, [12, 3, 25, 17, 11, 29, 40])], "id long, cells array<long>")
+    sent = block_visits(placed, 10).select("block", "home", "cells").collect()
+    assert sorted(map(tuple, sent)) == [(1, 12, [12, 17]), (2, 12, [25, 29]), (4, 12, [40])]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(10 + i, vector, 1) for i, vector in enumerate(odd * 2)] + [(30, [1.0, 1.0], None), (31, [1.0, 1.0], None)]
