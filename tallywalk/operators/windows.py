@@ -3,19 +3,34 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywalk.functions.text import identifier
 from tallywalk.operators.joins import broadcast_if_small, join_on, salted_lookup
+from tallywalk.operators.long_frames import Fold, fold_by_blocks
 from tallywalk.operators.slicing import IS_OVERLAP, SLICE, Slicing, plan_slicing, slice_count
 from tallywalk.workspace import materialize, materialize_counted
 
+# From this length on, three more sorts cost less than aggregating the whole frame for every row.
+LONG_FRAME_ROWS = 64
+
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
+def _per_slice(df: DataFrame, slicing: Slicing, measure: Callable[[DataFrame], DataFrame], ordered: bool) -> DataFrame:
+    """Let ``measure`` add windows over the slices and their overlaps, and return each row once."""
+    sliced = slicing.assign_with_overlap(df)
+    if ordered:
+        sliced = sliced.repartitionByRange(*slicing.keys, SLICE)
+    result = measure(sliced).where(~F.col(IS_OVERLAP))
+    if ordered:
+        result = result.orderBy(*slicing.keys, SLICE, *slicing.order)
+    return result.drop(SLICE, IS_OVERLAP)
+
+
 def trailing_rows(
     df: DataFrame,
     slicing: Slicing,
@@ -29,15 +44,16 @@ def trailing_rows(
     With ``ordered`` the result is sorted by keys and order. That costs no second shuffle,
     because the window then runs on a range partitioning that the sort can keep.
     """
-    sliced = slicing.assign_with_overlap(df)
-    if ordered:
-        sliced = sliced.repartitionByRange(*slicing.keys, SLICE)
     frame = slicing.window().rowsBetween(-slicing.overlap, 0 if include_current else -1)
-    result = sliced.withColumns({name: value.over(frame) for name, value in aggregates.items()})
-    result = result.where(~F.col(IS_OVERLAP))
-    if ordered:
-        result = result.orderBy(*slicing.keys, SLICE, *slicing.order)
-    return result.drop(SLICE, IS_OVERLAP)
+    framed = {name: value.over(frame) for name, value in aggregates.items()}
+    return _per_slice(df, slicing, lambda sliced: sliced.withColumns(framed), ordered)
+
+
+def trailing_folds(df: DataFrame, slicing: Slicing, folds: Mapping[str, Fold], *, ordered: bool = False) -> DataFrame:
+    """`trailing_rows` for aggregates that can be merged, in a time that does not grow with the frame."""
+    if slicing.overlap + 1 >= LONG_FRAME_ROWS and all(fold.keeps_digits(df) for fold in folds.values()):
+        return _per_slice(df, slicing, lambda sliced: fold_by_blocks(sliced, slicing, folds), ordered)
+    return trailing_rows(df, slicing, {name: fold.aggregate for name, fold in folds.items()}, ordered=ordered)
 
 
 def rolling_sum_rows(
@@ -56,7 +72,7 @@ def rolling_sum_rows(
     A rough ``n_rows`` saves the pass that counts them.
     """
     slicing = plan_slicing(df, keys, order, overlap=preceding, n_rows=n_rows)
-    return trailing_rows(df, slicing, {name: F.sum(value)}, ordered=ordered)
+    return trailing_folds(df, slicing, {name: Fold.sum(value)}, ordered=ordered)
 
 
 def rows_so_far(keys: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:

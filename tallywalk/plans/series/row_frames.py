@@ -1,4 +1,4 @@
-"""Measures other than the sum over a series' rows in order, whatever the gaps between their dates."""
+"""Other measures and longer frames over a series' rows in order, whatever the gaps between their dates."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywalk.functions.fields import finite_or_null
+from tallywalk.operators.long_frames import Fold
 from tallywalk.operators.slicing import plan_slicing
 from tallywalk.operators.smoothing import exponential_smoothing
-from tallywalk.operators.windows import trailing_rows
+from tallywalk.operators.windows import trailing_folds, trailing_rows
 from tallywalk.plans.series.model import (
     AMOUNT,
     DATE,
@@ -23,6 +24,7 @@ from tallywalk.plans.series.model import (
 )
 
 SPIKE_FACTOR = 5
+WORKDAYS_PER_YEAR = 250
 
 
 def moving_averages(amounts: DataFrame, preceding: int = PRECEDING) -> DataFrame:
@@ -43,6 +45,18 @@ def moving_averages(amounts: DataFrame, preceding: int = PRECEDING) -> DataFrame
     return framed.withColumn("moving_avg", mean)
 
 
+def long_frames(amounts: DataFrame, length: int = WORKDAYS_PER_YEAR) -> DataFrame:
+    """Count, sum, low and high of the last ``length`` dated, finite amounts of a series, at each of them."""
+    rows = usable(amounts).select(*ROW)
+    folds = {
+        "n_amounts": Fold.count(AMOUNT),
+        "trailing_amt": Fold.sum(AMOUNT),
+        "trailing_low": Fold.min(AMOUNT),
+        "trailing_high": Fold.max(AMOUNT),
+    }
+    return trailing_folds(rows, plan_slicing(rows, SERIES, ROW_ORDER, overlap=length - 1), folds)
+
+
 def smoothed_levels(amounts: DataFrame, span: int = FRAME) -> DataFrame:
     """The exponential moving average whose rows are on average as old as those of a ``span``-row frame."""
     rows = usable(amounts).select(*ROW)
@@ -106,3 +120,8 @@ def series_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_sum_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-row sums over the last-loaded row of each series and date."""
     return latest_version_sums(read_amounts(spark, data_dir))
+
+
+def trailing_sum_long_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount with the sum, low and high of its series' last 250 rows, about a year of workdays."""
+    return long_frames(read_amounts(spark, data_dir))
