@@ -22,7 +22,7 @@ from tallywalk.functions.text import identifier
 from tallywalk.session import map_concurrently, using_settings
 from tallywalk.sources.crawls import RUN, Crawls, Selection
 from tallywalk.sources.tables import SCHEMAS, read_table, table_path
-from tallywalk.workspace import new_folder
+from tallywalk.workspace import new_folder, pages
 
 TABLES_PER_CHUNK = 2_000
 
@@ -93,11 +93,18 @@ def crawl_catalog(
 
 
 def table_chunks(spark: SparkSession, selection: Selection = Selection()) -> Iterator[list[tuple[str, str]]]:
-    """The database and name of the selected tables, `TABLES_PER_CHUNK` at a time."""
+    """The database and name of the selected tables, `TABLES_PER_CHUNK` at a time.
+
+    Each listing is stored and then fetched page by page, so Python never holds a whole one.
+    """
+
+    def names(listing: DataFrame) -> Iterator[str]:
+        return itertools.chain.from_iterable(pages(listing, TABLES_PER_CHUNK))
+
     tables = (
-        (database, table["table_name"])
-        for (database,) in list_databases(spark, selection).collect()
-        for table in list_tables(spark, database, selection).collect()
+        (database, table)
+        for database in names(list_databases(spark, selection))
+        for table in names(list_tables(spark, database, selection).select("table_name"))
     )
     while chunk := list(itertools.islice(tables, TABLES_PER_CHUNK)):
         yield chunk
