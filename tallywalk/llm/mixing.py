@@ -4,10 +4,11 @@
 2. Its documents, in a seeded order, form a stream that repeats for every pass and is cut into blocks.
 3. The mix's blocks are seats, won by the highest quotients. A shard is a run of consecutive seats,
    so every shard has an integer quota per source, and each is a fair mix by itself.
-4. A source fills its seats with its blocks in a seeded order, one whole pass before the next.
+4. A source has as many blocks as seats, and a seeded draw selects the block for each seat, one whole
+   pass before the next. So a pass that is used in part is a random sample of whole documents.
 
-Texts are read once, to count their words. All else works on ids and counts, and a source of any
-size is laid out, ranked and permuted in parallel.
+The plan needs only ids and word counts, and a source of any size is laid out, ranked and permuted
+in parallel. Writing the mix sends the texts that it takes to their pieces, and these to their shards.
 """
 
 from __future__ import annotations
@@ -17,19 +18,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywalk.llm.apportionment import capped_shares, sainte_lague
 from tallywalk.llm.arrays import SPACED_WORD, byte_mask, bytes_of, text_chunks
-from tallywalk.llm.corpus import bind, numbered, one_row_per_id, ranked, texts_of
-from tallywalk.operators.joins import salted_lookup
+from tallywalk.llm.corpus import numbered, one_row_per_id, ranked
+from tallywalk.operators.joins import is_small, join_on, salted_lookup
 from tallywalk.operators.slicing import plan_slicing
 from tallywalk.operators.windows import running_sums
 from tallywalk.workspace import materialize, on_workers
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+TEXT_PIECES = "shard long, slot long, block_offset long, doc_id long, start long, length long, text string"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -76,7 +79,8 @@ class Mix:
 
     Attributes:
         sources: ``source_no, source, n_docs, source_size, weight, target, n_seats``.
-        documents: ``doc_id, size``, the ``offset`` of its first word in its source's stream, and its source's row.
+        documents: ``doc_id, size``, the ``draw`` that orders its source's stream, the ``offset`` of its
+            first word there, and its source's row.
         blocks: ``shard`` and ``slot`` there, both from 0, and the ``source_no`` and ``block`` that fill it.
     """
 
@@ -84,6 +88,7 @@ class Mix:
     documents: DataFrame
     blocks: DataFrame
     block_words: int
+    recipe: Recipe
 
     def quotas(self) -> DataFrame:
         """The ``n_blocks`` that each ``shard`` takes of each ``source``."""
@@ -111,29 +116,52 @@ class Mix:
             )
         )
 
-    def usage(self) -> DataFrame:
-        """Every document's ``size``, its source's size and target, and its words ``taken``, repeats counted."""
-        taken = self.pieces().groupBy("doc_id").agg(F.sum("length").alias("taken"))
+    def usage(self, texts: DataFrame | None = None) -> DataFrame:
+        """Every document's ``size``, its source's size and target, and its words ``taken``, repeats counted.
+
+        Given the mix's ``texts``, such as those of `read_mix`, the words are counted in them and not in the plan.
+        """
+        if texts is None:
+            sizes = self.pieces().select("doc_id", F.col("length").alias("size"))
+        else:
+            sizes = on_workers(texts).select("doc_id", "text").mapInArrow(_count_words, "doc_id long, size long")
+        taken = sizes.groupBy("doc_id").agg(F.sum("size").alias("taken"))
         used = self.documents.join(taken, "doc_id", "left").fillna(0, "taken")
         return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def texts(self, docs: DataFrame) -> DataFrame:
-        """`pieces` with their words, joined by one space, as ``text``. A document is split only once."""
+        """`pieces` with their ``text`` from the planned ``docs``.
+
+        White space stays with the word before it, so the pieces of one pass add up to the exact document.
+        """
         pieces = self.pieces()
         wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*pieces.columns)).alias("pieces"))
+        rows = self.candidates(docs).join(wanted.hint("merge"), "doc_id")
+        return on_workers(rows).select("text", "pieces").mapInArrow(_cut_pieces, TEXT_PIECES)
 
-        def with_text(words: Column, piece: Column) -> Column:
-            own = F.slice(words, (piece["start"] + 1).cast("int"), piece["length"].cast("int"))
-            return piece.withField("text", F.array_join(own, " "))
+    def candidates(self, docs: DataFrame) -> DataFrame:
+        """``doc_id, text`` of the documents that may have pieces.
 
-        all_words = F.regexp_extract_all("text", F.lit(f"{SPACED_WORD}+"), 0)
-        filled = bind(all_words, lambda words: F.transform("pieces", lambda piece: with_text(words, piece)))
-        return texts_of(docs).join(wanted, "doc_id").select(F.inline(filled))
+        The scan tells them by their source's last draw, unless the sources are too many to broadcast.
+        """
+        used = self.documents.where(F.col("offset") < F.col("n_seats") * self.block_words)
+        rows, ends = _sourced_texts(docs), materialize(used.groupBy("source").agg(F.max("draw").alias("last_draw")))
+        if is_small(ends):
+            rows = join_on(rows, F.broadcast(ends), ["source"]).where(self.recipe.draw("doc_id") <= F.col("last_draw"))
+        return rows.select("doc_id", "text")
 
     def write(self, docs: DataFrame, folder: str) -> None:
-        """Write the `texts` to one new folder per shard, in the order in which they are to be read."""
+        """Write the `texts` to one new folder per shard, in the order in which they are to be read.
+
+        The recipe bounds a shard, so one task writes it.
+        """
         in_order = self.texts(docs).repartition("shard").sortWithinPartitions("shard", "slot", "block_offset")
-        in_order.write.partitionBy("shard").parquet(folder)
+        in_order.write.partitionBy("shard").parquet(folder, compression="zstd")
+
+
+def read_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces that `Mix.write` wrote."""
+    return spark.read.schema(TEXT_PIECES).parquet(folder)
 
 
 def _divided(number: Column, divisor: Column | int) -> Column:
@@ -146,20 +174,45 @@ def _last_pass(n_blocks: Column, block_words: int) -> Column:
     return _divided(n_blocks * block_words - 1, F.col("source_size"))
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    inside = byte_mask(data, SPACED_WORD)
+    follows_word = np.concatenate([[False], inside])
+    follows_word[offsets] = False
+    return np.flatnonzero(inside & ~follows_word[:-1])
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         data, offsets = bytes_of(chunk["text"])
-        inside = byte_mask(data, SPACED_WORD)
-        follows_word = np.concatenate([[False], inside])
-        follows_word[offsets] = False
-        sizes = np.diff(np.searchsorted(np.flatnonzero(inside & ~follows_word[:-1]), offsets))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "source": chunk["source"], "size": sizes})
+        sizes = np.diff(np.searchsorted(_word_starts(data, offsets), offsets))
+        yield chunk.drop_columns("text").append_column("size", pa.array(sizes))
 
 
-def _document_sizes(docs: DataFrame) -> DataFrame:
+def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per piece. A document is split into words once, however many pieces it has."""
+    for chunk in text_chunks(batches):
+        data, offsets = bytes_of(chunk["text"])
+        starts = _word_starts(data, offsets)
+        bounds, owners = np.searchsorted(starts, offsets), chunk["pieces"].value_parent_indices().to_numpy()
+        pieces = pa.RecordBatch.from_struct_array(chunk["pieces"].flatten())
+        first = bounds[owners] + pieces["start"].to_numpy()
+        after = first + pieces["length"].to_numpy()
+        if (after > bounds[owners + 1]).any():
+            raise ValueError("A document has fewer words than when the mix was planned.")
+        begins = np.where(first == bounds[owners], offsets[owners], starts[first])
+        ends = np.where(after == bounds[owners + 1], offsets[owners + 1], starts.take(after, mode="clip"))
+        texts = [data[begin:end].tobytes() for begin, end in zip(begins.tolist(), ends.tolist())]
+        yield pieces.append_column("text", pa.array(texts, pa.binary()).view(pa.string()))
+
+
+def _sourced_texts(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    rows = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), text))
-    return materialize(on_workers(rows).mapInArrow(_count_words, "doc_id long, source string, size long"))
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), text))
+
+
+def _document_sizes(docs: DataFrame) -> DataFrame:
+    rows = on_workers(_sourced_texts(docs))
+    return materialize(rows.mapInArrow(_count_words, "doc_id long, source string, size long"))
 
 
 def _weighed_sources(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -172,17 +225,13 @@ def _lay_out(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Each document with its source's row and its ``offset`` in the source's seeded order."""
     rows = sizes.select("*", recipe.draw("doc_id"))
     summed = running_sums(rows, plan_slicing(rows, ["source"], ["draw", "doc_id"]), ["size"])
-    placed = summed.select("doc_id", "source", "size", (F.col("running_size") - F.col("size")).alias("offset"))
+    placed = summed.select(*rows.columns, (F.col("running_size") - F.col("size")).alias("offset"))
     return materialize(salted_lookup(placed, sources, ["source"], F.col("n_docs"), ["doc_id"]))
 
 
 def _draw_blocks(sources: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
-    """``source_no, block, nth``: the order in which a source spends the blocks of the passes that it begins.
-
-    A block belongs to the pass in which it ends.
-    """
-    n_blocks = _divided((_last_pass(F.col("n_seats"), block_words) + 1) * F.col("source_size"), block_words)
-    blocks = numbered(sources.where(F.col("n_seats") > 0), n_blocks, "block")
+    """``source_no, block, nth``: the block of a source's nth seat. A block belongs to the pass in which it ends."""
+    blocks = numbered(sources, F.col("n_seats"), "block")
     own_pass = _last_pass(F.col("block") + 1, block_words).alias("pass")
     drawn = blocks.select("source_no", "block", own_pass, recipe.draw("source_no", "block"))
     return ranked(drawn, ["pass", "draw", "block"], "nth", ["source_no"]).select("source_no", "block", "nth")
@@ -212,4 +261,4 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     shard, slot = _divided(F.col("seat"), recipe.blocks_per_shard), F.col("seat") % recipe.blocks_per_shard
     blocks = seats.join(_draw_blocks(sources, block_words, recipe), ["source_no", "nth"])
     blocks = materialize(blocks.select(shard.alias("shard"), slot.alias("slot"), "source_no", "block"))
-    return Mix(sources, _lay_out(sizes, sources, recipe), blocks, block_words)
+    return Mix(sources, _lay_out(sizes, sources, recipe), blocks, block_words, recipe)

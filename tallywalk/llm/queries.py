@@ -16,7 +16,7 @@ from tallywalk.llm.conversations import COUNTS, kept_steps, repair_conversations
 from tallywalk.llm.corpus import texts_of
 from tallywalk.llm.line_runs import remove_repeated_lines
 from tallywalk.llm.minhash import MinMaxHash, near_duplicate_classes
-from tallywalk.llm.mixing import Recipe, mix_sources
+from tallywalk.llm.mixing import Recipe, mix_sources, read_mix
 from tallywalk.llm.multi_index import near_duplicate_vectors
 from tallywalk.llm.orchard import IntegerKMeans, cluster_vectors
 from tallywalk.llm.packing import read_sequences, write_sequences
@@ -161,8 +161,11 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken of each document by a mix as large as the corpus, whose sources weigh 5, 2, 1 in turn."""
-    return mix_sources(read_table(spark, data_dir, "documents"), MIX).usage()
+    """Write a mix as large as the corpus, whose sources weigh 5, 2, 1 in turn, and count the words in its shards."""
+    docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "mix")
+    mix = mix_sources(docs, MIX)
+    mix.write(docs, folder)
+    return mix.usage(read_mix(spark, folder))
 
 
 def repair_digests(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallywalk.llm import corpus
+from tallywalk.llm import corpus, mixing
 from tallywalk.llm.apportionment import capped_shares, sainte_lague
-from tallywalk.llm.mixing import Recipe, mix_sources
+from tallywalk.llm.mixing import Recipe, mix_sources, read_mix
 from tallywalk.llm.queries import mixed_sources
 from tests.helpers import assert_same_rows, frame, rows_of, sample_dir
 from tests.llm.corpora import by_id, documents, odd_documents, spaced_words
@@ -81,6 +82,24 @@ def test_odd_documents_and_a_source_that_holds_nearly_all_words(spark):
     mix = mix_sources(docs.withColumns(dict.fromkeys(["size", "target", "draw"], F.lit("other"))), Recipe((5, 2, 1)))
     texts = by_id(rows)
     assert_mixed_to_weights(rows_of(mix.usage()), texts, {i: SOURCES[i % 7] for i in texts}, mix.block_words)
+    assert_same_rows(mix.usage(mix.texts(docs)), mix.usage())
+
+
+def test_a_partial_pass_takes_and_moves_only_whole_exact_documents(spark, monkeypatch):
+    texts = {i: "\t" * (i % 2) + f"é{i}  🙂\r\n" * (1 + i % 9) + "end" * (i % 3) for i in range(200)}
+    docs = frame(spark, [(*row, "web") for row in texts.items()], "doc_id bigint, text string, source string")
+    mix, joined = mix_sources(docs, Recipe([1], budget=0.5, block_words=7, min_blocks=1)), defaultdict(str)
+    pieces = sorted(rows_of(mix.texts(docs).select("doc_id", "start", "text")))
+    for doc_id, _, text in pieces:
+        joined[doc_id] += text
+    assert 70 < len(joined) < 130 and all(texts[doc_id].startswith(text) for doc_id, text in joined.items())
+    assert sum(texts[doc_id] != text for doc_id, text in joined.items()) <= 1
+    assert {doc_id for doc_id, _ in rows_of(mix.candidates(docs))} == set(joined)
+
+    monkeypatch.setattr(mixing, "is_small", lambda sources: False)
+    assert sorted(rows_of(mix.texts(docs).select("doc_id", "start", "text"))) == pieces
+    with pytest.raises(PySparkException, match="fewer words"):
+        mix.texts(docs.withColumn("text", F.lit("changed"))).collect()
 
 
 def test_shards_hold_full_blocks_in_proportion_and_reruns_agree(spark, tmp_path):
@@ -108,6 +127,9 @@ def test_shards_hold_full_blocks_in_proportion_and_reruns_agree(spark, tmp_path)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
-def test_no_words_give_an_empty_mix(spark, rows):
-    mix = mix_sources(frame(spark, rows, "doc_id bigint, text string, source string"), Recipe((5, 2, 1)))
-    assert_same_rows(mix.usage(), [(doc_id, 0, 0, 0.0, 0, source) for doc_id, _, source in rows])
+def test_no_words_give_an_empty_mix(spark, tmp_path, rows):
+    docs = frame(spark, rows, "doc_id bigint, text string, source string")
+    mix = mix_sources(docs, Recipe((5, 2, 1)))
+    mix.write(docs, f"{tmp_path}/mix")
+    for usage in (mix.usage(), mix.usage(read_mix(spark, f"{tmp_path}/mix"))):
+        assert_same_rows(usage, [(doc_id, 0, 0, 0.0, 0, source) for doc_id, _, source in rows])
