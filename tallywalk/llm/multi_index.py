@@ -14,7 +14,7 @@ a large family of near copies is never listed as pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -35,6 +35,8 @@ KMEANS_PASSES = 10
 MIN_POINTS_PER_CENTROID = 8
 CALIBRATION_PAIRS = 20_000
 MATRIX_CELLS = 2**20
+# With this many visitors sampled per tile, a cell of two tiles passes for calm with a chance under 1e-9.
+SAMPLED_PER_TILE = 64
 TILE_RESULT = "id long, n_links long, dst long"
 BLOCK = ("label", "size", "block")
 
@@ -193,11 +195,23 @@ def block_visits(placed: DataFrame, cells_per_block: int) -> DataFrame:
     )
 
 
-def _search(visits: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Verify all `block_visits`: cells with more than ``tile_rows`` visitors in tiles, and the others by block."""
-    crowded = visits.select(*BLOCK, F.explode("cells").alias("cell")).groupBy(*BLOCK, "cell").count()
-    crowded = crowded.where(F.col("count") > tile_rows).groupBy(*BLOCK)
-    crowded = materialize(crowded.agg(F.collect_list("cell").alias("crowded"), F.sum("count").alias("n_visits")))
+def _crowded_cells(sampled_visits: DataFrame, stride: int, tile_rows: int) -> DataFrame:
+    """Per block, the ``crowded`` cells with over ``tile_rows`` visitors, going by one vector in ``stride``."""
+    visitors = F.col("count") * stride
+    cells = sampled_visits.select(*BLOCK, F.explode("cells").alias("cell")).groupBy(*BLOCK, "cell").count()
+    blocks = cells.where(visitors > tile_rows).groupBy(*BLOCK)
+    return materialize(blocks.agg(F.collect_list("cell").alias("crowded"), F.sum(visitors).alias("n_visits")))
+
+
+def _search(rows: DataFrame, visit: Callable[[DataFrame], DataFrame], threshold: float, tile_rows: int) -> DataFrame:
+    """Verify all `block_visits` of ``rows``: crowded cells in tiles, and the others by block.
+
+    A sample tells which cells are crowded, so the vectors go from the scan straight to their blocks.
+    It decides only where a cell is compared, never what is found there.
+    """
+    stride = max(1, tile_rows // SAMPLED_PER_TILE)
+    sample = rows.where(F.pmod(F.xxhash64(F.lit("crowd"), "id"), F.lit(stride)) == 0)
+    visits, crowded = visit(rows), _crowded_cells(visit(sample), stride, tile_rows)
 
     def by_block(rows: DataFrame) -> DataFrame:
         return on_workers(rows).groupBy(*BLOCK).applyInArrow(lambda own: _verify_block(own, threshold), TILE_RESULT)
@@ -206,7 +220,8 @@ def _search(visits: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
         return by_block(visits)
     marked = salted_lookup(visits, crowded, BLOCK, F.col("n_visits"), ["id"], "left")
     calm = marked.withColumn("cells", F.coalesce(F.array_except("cells", "crowded"), "cells"))
-    busy = marked.withColumn("cell", F.explode(F.array_intersect("cells", "crowded")))
+    busy = marked.withColumn("cells", F.array_intersect("cells", "crowded")).where(F.size("cells") > 0)
+    busy = stored(busy.select(*visits.columns), "crowds").withColumn("cell", F.explode("cells"))
     at_home = (F.col("cell") == F.col("home")).alias("at_home")
     busy = busy.select("label", "size", "cell", "id", "copies", "vector", at_home)
     in_tiles = _compare(busy, busy.where("at_home"), ["label", "size", "cell"], threshold, tile_rows)
@@ -226,13 +241,15 @@ def _comparable(rows: DataFrame, by: str | None) -> DataFrame:
 
 
 def _fit(originals: DataFrame, threshold: float, target_recall: float, cell_rows: int, sample_rows: int) -> MultiIndex:
-    rows, width = originals.agg(F.count("*"), F.max("size")).first()
+    """Only vectors of one label and size meet in a cell, so the largest such group decides the size of the grid."""
+    groups = originals.groupBy("label", "size").count()
+    rows, largest, width = groups.agg(F.sum("count"), F.max("count"), F.max("size")).first()
     if not rows:
         return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))), 0.0)
     draw = F.xxhash64("id")
     likely = originals.where(F.pmod(draw, F.lit(max(1, rows // (2 * sample_rows)))) == 0)
     sample = unit_vectors(likely.orderBy(draw).limit(sample_rows).select("vector").toArrow()["vector"], max(width, 2))
-    centroids = max(1, min(math.ceil(math.sqrt(rows / cell_rows)), len(sample) // MIN_POINTS_PER_CENTROID))
+    centroids = max(1, min(math.ceil(math.sqrt(largest / cell_rows)), len(sample) // MIN_POINTS_PER_CENTROID))
     return MultiIndex.fit(sample, centroids, threshold, target_recall)
 
 
@@ -254,8 +271,8 @@ def near_duplicate_vectors(
     reachable, and that row is ``kept``. Ids follow the package's rule; other columns are ignored.
 
     The codebooks are fitted on at most ``sample_rows`` vectors, with about one cell per ``cell_rows``
-    vectors. Every row is indexed. A block holds at most ``cells_per_block * tile_rows`` vectors; larger
-    blocks take more memory and fewer copies of each vector, and give the same result.
+    vectors that can meet. Every row is indexed. A block holds up to about ``cells_per_block * tile_rows``
+    vectors; larger blocks take more memory and fewer copies of each vector, and give the same result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine.")
@@ -267,10 +284,13 @@ def near_duplicate_vectors(
     originals = salted_lookup(usable, repeated, ["digest"], F.col("copies"), ["id"], "left")
     originals = originals.where(F.coalesce("first", "id") == F.col("id")).fillna(1, "copies").drop("digest", "first")
     index = _fit(originals, threshold, target_recall, cell_rows, sample_rows)
-    placed = on_workers(originals).withColumn(
-        "cells", F.arrow_udf(lambda own: index.cells(own), "array<long>")("vector")
-    )
-    found = materialize(_search(block_visits(stored(placed, "cells"), cells_per_block), threshold, tile_rows))
+
+    def visit(own: DataFrame) -> DataFrame:
+        own = on_workers(own)
+        cells = F.arrow_udf(lambda batch: index.cells(batch), "array<long>")("vector")
+        return block_visits(own.withColumn("cells", cells), cells_per_block)
+
+    found = materialize(_search(originals, visit, threshold, tile_rows))
 
     components = connected_components(found.select(F.col("id").alias("src"), "dst")).withColumnRenamed("node", "id")
     linked = found.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(components, "id", "left")

@@ -53,7 +53,7 @@ def test_one_cell_in_many_tiles_is_exact(spark):
     assert_same_rows(classes, brute_force(matrix, labels))
 
 
-@pytest.mark.parametrize("tile_rows", [64, 4096])
+@pytest.mark.parametrize("tile_rows", [64, 192, 4096])
 def test_the_size_of_blocks_does_not_change_the_result(spark, tile_rows):
     rows = vectors(spark, *planted(300))
     by_cell = near_duplicate_vectors(rows, by="label", cell_rows=16, cells_per_block=1)
