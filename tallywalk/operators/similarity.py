@@ -125,5 +125,5 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
 def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "set_id")
-    labelled = rows.join(components, "set_id", "left")
+    labelled = rows.join(components.hint("merge"), "set_id", "left")
     return labelled.withColumn("group_id", F.coalesce("component", "set_id")).drop("component")

@@ -16,10 +16,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallywalk.llm import simple8b, tokenizing
-from tallywalk.llm.corpus import stored
 from tallywalk.llm.packing import decompose, pack_documents
 from tallywalk.llm.token_files import read_frames, read_token_files, write_token_files
 from tallywalk.llm.tokenizing import Encoder, tokenizer_path
+from tallywalk.workspace import stored
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import by_id, documents, odd_documents, sample_documents
 

@@ -108,3 +108,9 @@ def test_connected_components(spark):
     least = {node: min(distances(both_ways, node), default=node) for node in range(100)} | dict.fromkeys(shuffled, 100)
     components = connected_components(frame(spark, graph, "src long, dst long"))
     assert_same_rows(components, [(node, low) for node, low in least.items() if low < node])
+
+
+def test_the_estimated_size_of_components_does_not_grow_with_the_passes(spark):
+    components = connected_components(spark.range(40).selectExpr("id AS src", "id + 1 AS dst"))
+    assert_same_rows(components, [(node, 0) for node in range(1, 41)])
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
