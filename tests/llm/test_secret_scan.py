@@ -25,7 +25,7 @@ BASE = (
 
 def brute_force(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -50,6 +50,11 @@ def test_patterns_equal_brute_force(spark, tmp_path):
         assert hashlib.sha256(base.encode()).hexdigest() == digest
 
 
+def test_an_assignment_spans_its_key_word_and_its_value(spark):
+    found = find_secrets(documents(spark, [(1, "é Token = 'abcdef' and secret=short")]))
+    assert rows_of(found.select("kind", "start", "secret_start", "end")) == [("assign", 2, 11, 17)]
+
+
 def test_random_keys_are_added_and_long_words_are_not(spark):
     chooser = random.Random(1)
     sizes = [size for size in (32, 44, 90) for _ in range(9)]
