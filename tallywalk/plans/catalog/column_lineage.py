@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallywalk.operators.graphs import reachable_leaves
 from tallywalk.plans.catalog.descriptions import describe, detail, first_of_each_name, length_of, read_descriptions
-from tallywalk.plans.catalog.view_names import DESCRIBED, FOUND, INNER, name_graph
+from tallywalk.plans.catalog.view_names import DESCRIBED, FOUND, VIEW_ID, name_graph
 from tallywalk.plans.catalog.views import VIEW, VIEW_TEXT, object_name
 from tallywalk.sources.crawls import NEXT_RUN, RUN, with_neighbouring_runs
 from tallywalk.sources.tables import read_table
@@ -26,6 +26,7 @@ def catalog_entries(*descriptions: DataFrame) -> DataFrame:
     """One entry per run and lower-cased ``name``, with its ``columns``, their ``types`` and a view's ``text``.
 
     Of several with one name the first counts: by the order of the arguments, by database, by table.
+    A view is numbered, so that its many names and edges need not repeat its run and its name.
     """
     described = (describe(lines).withColumn("rank", F.lit(rank)) for rank, lines in enumerate(descriptions))
     lowered = F.transform("columns", lambda line: line.withField("col_name", F.lower(line["col_name"])))
@@ -43,6 +44,7 @@ def catalog_entries(*descriptions: DataFrame) -> DataFrame:
         .groupBy(RUN, object_name().alias("name"))
         .agg(F.min_by(entry, F.struct("rank", "owner", "table_name")).alias("entry"))
         .select(RUN, "name", "entry.*")
+        .withColumn(VIEW_ID, F.when(F.col("text").isNotNull(), F.monotonically_increasing_id()))
     )
 
 
@@ -55,18 +57,22 @@ def trace_entries(entries: DataFrame) -> DataFrame:
     cycle, has one row with the status ``none``.
     """
     views = entries.where(F.col("text").isNotNull()).withColumnRenamed("name", "view_name")
-    edges = name_graph(views, entries).withColumn("is_leaf", F.col("dst.status") != INNER)
-    status = F.when(F.col("is_doubtful"), "ambiguous").otherwise(F.col("dst.status"))
-    ends = reachable_leaves(edges, [RUN]).where(F.col("src.part") == DESCRIBED)
-    ends = ends.select(RUN, "src.owner", "src.column", "dst.owner", "dst.column", status)
-    columns = views.select(*VIEW, F.explode("columns").alias("column_name"))
-    ends = ends.toDF(*columns.columns, "source_name", "source_column", "status")
-    return columns.join(ends, columns.columns, "left").fillna("none", "status")
+    edges = name_graph(views, entries).withColumn("is_leaf", F.col("dst.end").isNotNull())
+    end, place = F.col("dst.end"), [VIEW_ID, "index"]
+    status = F.when(F.col("is_doubtful"), "ambiguous").otherwise(end[2])
+    ends = reachable_leaves(edges, starts=F.col("src.part") == DESCRIBED)
+    ends = ends.select("src.view", "src.column", end[0], end[1], status)
+    ends = ends.toDF(*place, "source_name", "source_column", "status")
+    columns = views.select(*VIEW, VIEW_ID, F.posexplode("columns").alias("index", "column_name"))
+    return columns.join(ends, place, "left").drop(*place).fillna("none", "status")
 
 
 def trace_columns(descriptions: DataFrame) -> DataFrame:
     """`trace_entries` for the tables and views of ``descriptions``."""
-    return trace_entries(catalog_entries(descriptions))
+    # Types and other details play no part in lineage. An empty one marks a header, and so stays.
+    is_unused = (F.col("col_name") != VIEW_TEXT) & (F.col("data_type") != "")
+    lines = descriptions.withColumn("data_type", F.when(is_unused, "?").otherwise(F.col("data_type")))
+    return trace_entries(catalog_entries(lines))
 
 
 def change_impact(descriptions: DataFrame, further: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The result is a graph. A view's column leads to an output of its query, that to the item or starred
 column at its place in every branch, and an item to what it mentions: an output of an inner query,
-or a column of a catalog entry. A node is the ``owner`` (a view or entry), a ``part`` of it (a query,
-an item or `DESCRIBED`), a ``column`` of that, and a ``status`` that says whether trails end there.
+or a column of a catalog entry. A node is three numbers: a ``view``, a ``part`` of it (a query, an item
+or `DESCRIBED`) and a ``column`` of that. Only where trails ``end`` does it hold names, and a status.
 """
 
 from __future__ import annotations
@@ -16,23 +16,29 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tallywalk.functions.view_text import ITEM, MENTION, NAME_COLUMNS, SOURCE, STAR, WHOLE_QUERY, WITH, names_in
 from tallywalk.operators.joins import join_on
-from tallywalk.plans.catalog.views import VIEW
 from tallywalk.sources.crawls import RUN
 from tallywalk.workspace import materialize, on_workers
 
-DESCRIBED = -1
-FOUND, MISSING, INNER = "found", "missing", "inner"
+DESCRIBED = WHOLE_ITEM = -1
+FOUND, MISSING = "found", "missing"
+# The number of a view, unique among all runs; null for a table.
+VIEW_ID = "view_id"
 
-_QUERY, _BRANCH, _INNER = ([*VIEW, name] for name in ("query", "branch", "inner"))
+_QUERY, _BRANCH, _INNER = ([VIEW_ID, name] for name in ("query", "branch", "inner"))
 
 
-def _node(owner: Column, part: Column | int, column: Column | str, status: Column | str = INNER) -> Column:
-    fields = {"owner": owner, "part": F.lit(part), "column": F.lit(column).cast("string"), "status": F.lit(status)}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _node(view: Column | int, part: Column | int, column: Column | int, end: Column | None = None) -> Column:
+    fields = {"view": view, "part": part, "column": column, "end": end}
+    node = F.struct(*(F.lit(value) for value in fields.values()))
+    return node.cast("struct<view: long, part: int, column: int, end: array<string>>")
 
 
-def _own(part: Column | int, column: Column | str = "") -> Column:
-    return _node(F.col("view_name"), part, column)
+def _own(part: Column | int, column: Column | int = WHOLE_ITEM) -> Column:
+    return _node(F.col(VIEW_ID), part, column)
+
+
+def _end(entry: Column, column: Column, status: str) -> Column:
+    return F.when(column.isNotNull(), _node(0, 0, 0, F.array(entry, column, F.lit(status))))
 
 
 def _cell(name: Column, node: Column) -> Column:
@@ -52,24 +58,23 @@ def _scan(views: DataFrame) -> DataFrame:
     rows = ArrayType(StructType.fromDDL(NAME_COLUMNS))
     views = on_workers(views)
     scan = F.arrow_udf(lambda texts: pa.array(map(names_in, texts.to_pylist()), to_arrow_type(rows)), rows)
-    return materialize(views.select(*VIEW, "database", F.inline_outer(scan("text"))))
+    return materialize(views.select(VIEW_ID, RUN, "database", F.inline_outer(scan("text"))))
 
 
 def _bind_sources(sources: DataFrame, definitions: DataFrame, entries: DataFrame) -> DataFrame:
     """Each source as an ``inner`` query, its own or that of the nearest WITH name, or else as an ``entry``."""
     parts, place = F.col("parts"), F.col("place")
-    scopes = definitions.groupBy(*VIEW, F.array("alias").alias("parts")).agg(
+    scopes = definitions.groupBy(VIEW_ID, F.array("alias").alias("parts")).agg(
         F.collect_list(F.struct(place, "until", "inner")).alias("scopes")
     )
     nearest = F.array_max(F.filter("scopes", lambda scope: place.between(scope["place"], scope["until"])))
     entry = F.array_join(F.slice(F.array_prepend(parts, F.col("database")), -2, 2), ".")
     bound = (
-        sources.join(scopes, [*VIEW, "parts"], "left")
+        sources.join(scopes, [VIEW_ID, "parts"], "left")
         .withColumn("inner", F.coalesce("inner", nearest["inner"]))
-        .select(*_BRANCH, place, "alias", "inner", F.when(F.col("inner").isNull(), entry).alias("entry"))
+        .select(*_BRANCH, RUN, place, "alias", "inner", F.when(F.col("inner").isNull(), entry).alias("entry"))
     )
-    status = F.when(F.col("text").isNull(), FOUND).otherwise(INNER).alias("status")
-    described = entries.select(RUN, F.col("name").alias("entry"), F.col("columns").alias("names"), status)
+    described = entries.select(RUN, "name", "columns", VIEW_ID).toDF(RUN, "entry", "names", "entry_view")
     from_catalog = join_on(bound.where(F.col("entry") != ""), described.hint("merge"), [RUN, "entry"], "left")
     return materialize(from_catalog.unionByName(bound.where(F.col("entry").isNull()), allowMissingColumns=True))
 
@@ -100,7 +105,12 @@ def _output_names(items: DataFrame, stars: DataFrame, sources: DataFrame) -> Dat
 
 def _with_cells(sources: DataFrame, outputs: DataFrame) -> DataFrame:
     """Add ``cells``: the name and the node of each column that a source offers."""
-    of_entry = F.transform("names", lambda name: _cell(name, _node(F.col("entry"), DESCRIBED, name, F.col("status"))))
+    entry, view = F.col("entry"), F.col("entry_view")
+
+    def described(name: Column, index: Column) -> Column:
+        return _cell(name, F.when(view.isNull(), _end(entry, name, FOUND)).otherwise(_node(view, DESCRIBED, index)))
+
+    of_entry = F.transform("names", described)
     of_query = F.transform("outputs", lambda name, index: _cell(name, _own(F.col("inner"), index)))
     joined = sources.join(outputs.toDF(*_INNER, "outputs"), _INNER, "left")
     return joined.withColumn("cells", F.coalesce(of_entry, of_query, F.array()))
@@ -112,10 +122,10 @@ def _column_edges(views: DataFrame, outputs: DataFrame) -> DataFrame:
     renames_all = F.size(F.array_intersect(names, columns)) == 0
     by_place = F.when((F.size(names) == F.size(columns)) & (F.col("renames_all") | F.get(names, index).isNull()), index)
     return (
-        views.join(outputs.where(F.col("query") == WHOLE_QUERY), list(VIEW))
+        views.join(outputs.where(F.col("query") == WHOLE_QUERY), VIEW_ID)
         .select("*", renames_all.alias("renames_all"))
         .select("*", F.posexplode(columns).alias("index", "column"))
-        .select(RUN, _own(DESCRIBED, column), _own(WHOLE_QUERY, F.coalesce(_index_of(names, column), by_place)))
+        .select(_own(DESCRIBED, index), _own(WHOLE_QUERY, F.coalesce(_index_of(names, column), by_place)))
     )
 
 
@@ -130,7 +140,7 @@ def _output_edges(items: DataFrame, stars: DataFrame, sources: DataFrame, output
     branches = segments.groupBy(*_QUERY, "branch").agg(_in_order("cells")).join(outputs, _QUERY)
     uneven = F.when(F.size("cells") != F.size("names"), F.col("names")).alias("uneven")
     index = F.when(F.col("uneven").isNull(), F.col("pos")).otherwise(_index_of(F.col("uneven"), F.col("col.name")))
-    return branches.select(*_QUERY, uneven, F.posexplode("cells")).select(RUN, _own(F.col("query"), index), "col.node")
+    return branches.select(*_QUERY, uneven, F.posexplode("cells")).select(_own(F.col("query"), index), "col.node")
 
 
 def _mention_edges(mentions: DataFrame, sources: DataFrame) -> DataFrame:
@@ -149,8 +159,8 @@ def _mention_edges(mentions: DataFrame, sources: DataFrame) -> DataFrame:
     at = F.col("at")
     matching = F.filter(F.flatten(addressed["cells"]), lambda cell: cell["name"] == column)
     only_entry = F.when(F.size(addressed) == 1, F.get(addressed, 0)["entry"])
-    otherwise = F.when(F.col("inner").isNotNull(), _own(F.col("inner"), "0")).when(
-        only_entry.isNotNull(), _node(only_entry, DESCRIBED, column, MISSING)
+    otherwise = F.when(F.col("inner").isNotNull(), _own(F.col("inner"), 0)).when(
+        only_entry.isNotNull(), _end(only_entry, column, MISSING)
     )
     return (
         mentions.join(visible, _BRANCH, "left")
@@ -159,7 +169,7 @@ def _mention_edges(mentions: DataFrame, sources: DataFrame) -> DataFrame:
         .withColumn("addressed", F.filter("sources", lambda own: (at == 0) | (own["alias"] == F.get(parts, at - 1))))
         .withColumn("found", F.array_distinct(matching["node"]))
         .withColumn("found", F.when(F.size(found) > 0, found).otherwise(F.array(otherwise)))
-        .select(RUN, _own(F.col("place")), F.explode_outer(found), F.size(found) > 1)
+        .select(_own(F.col("place")), F.explode_outer(found), F.size(found) > 1)
     )
 
 
@@ -174,4 +184,4 @@ def name_graph(views: DataFrame, entries: DataFrame) -> DataFrame:
     sources = _with_cells(sources, outputs)
     certain = _column_edges(views, outputs).union(_output_edges(items, stars, sources, outputs))
     edges = certain.select("*", F.lit(False)).union(_mention_edges(mentions, sources))
-    return materialize(edges.toDF(RUN, "src", "dst", "is_doubtful")).where(F.col("dst.column").isNotNull())
+    return edges.toDF("src", "dst", "is_doubtful").where(F.col("dst.column").isNotNull())

@@ -7,7 +7,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallywalk.operators.graphs import connected_components, count_reachable, dependency_levels, shortest_paths
+from tallywalk.operators.graphs import (
+    connected_components,
+    count_reachable,
+    dependency_levels,
+    reachable_leaves,
+    shortest_paths,
+)
+from tallywalk.workspace import materialize
 from tests.helpers import assert_same_rows, frame
 
 EDGES = "scope int, src int, dst int"
@@ -114,3 +121,26 @@ def test_the_estimated_size_of_components_does_not_grow_with_the_passes(spark):
     components = connected_components(spark.range(40).selectExpr("id AS src", "id + 1 AS dst"))
     assert_same_rows(components, [(node, 0) for node in range(1, 41)])
     assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
+def test_leaves_equal_brute_force(spark):
+    graph = random_edges(3)
+    ends = [(node, 1_000 + node % 7) for node in range(0, 100, 5)]
+    edges = [(src, dst, dst >= 1_000, (src + dst) % 4 == 0) for src, dst in graph + ends]
+    certain = [(src, dst) for src, dst, _, is_doubtful in edges if not is_doubtful]
+    expected = [
+        (node, leaf, leaf not in distances(certain, node))
+        for node in {src for src, *_ in edges if src % 3}
+        for leaf in distances(graph + ends, node)
+        if leaf >= 1_000
+    ]
+    rows = frame(spark, edges, "src int, dst int, is_leaf boolean, is_doubtful boolean")
+    assert_same_rows(reachable_leaves(rows, starts=F.col("src") % 3 != 0), expected)
+
+
+def test_one_long_chain_does_not_rewrite_the_leaves_of_all_other_nodes(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr("tallywalk.operators.graphs.materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    edges = spark.range(1, 5_001).selectExpr("id AS src", "IF(id <= 16, id - 1, 0) AS dst", "false AS is_doubtful")
+    assert reachable_leaves(edges.withColumn("is_leaf", F.col("dst") == 0)).count() == 5_000
+    assert sum(rows.count() for rows in kept) < 6_000
