@@ -48,16 +48,18 @@ def catalog_entries(*descriptions: DataFrame) -> DataFrame:
     )
 
 
-def trace_entries(entries: DataFrame) -> DataFrame:
+def trace_entries(entries: DataFrame, tables: DataFrame | None = None) -> DataFrame:
     """One row per view column and table column behind it, with a ``status``.
 
     It is ``found`` for a described column of a table, ``missing`` where the trail ends at a column
     that the crawl does not have, and ``ambiguous`` where every trail passes a bare name that could mean
     different columns. A view column with no source at all, such as a constant or one on a
-    cycle, has one row with the status ``none``.
+    cycle, has one row with the status ``none``. Given ``tables``, as ``run_ms, name``, the result
+    has the views that read any of them, directly or through other views, and all trails to them.
     """
     views = entries.where(F.col("text").isNotNull()).withColumnRenamed("name", "view_name")
-    edges = name_graph(views, entries).withColumn("is_leaf", F.col("dst.end").isNotNull())
+    views, edges = name_graph(views, entries, tables)
+    edges = edges.withColumn("is_leaf", F.col("dst.end").isNotNull())
     end, place = F.col("dst.end"), [VIEW_ID, "index"]
     status = F.when(F.col("is_doubtful"), "ambiguous").otherwise(end[2])
     ends = reachable_leaves(edges, starts=F.col("src.part") == DESCRIBED)
@@ -86,7 +88,7 @@ def change_impact(descriptions: DataFrame, further: DataFrame) -> DataFrame:
     tables = tables.select(RUN, F.col("name").alias("source_name"), "columns", "types")
     later = tables.toDF(NEXT_RUN, "source_name", "new_columns", "new_types")
     new_type = F.get("new_types", F.array_position("new_columns", F.col("source_column")).cast("int") - 1)
-    changes = (
+    changes = materialize(
         with_neighbouring_runs(tables, descriptions)
         .join(later.hint("merge"), [NEXT_RUN, "source_name"])
         .where((F.col("columns") != F.col("new_columns")) | (F.col("types") != F.col("new_types")))
@@ -94,9 +96,9 @@ def change_impact(descriptions: DataFrame, further: DataFrame) -> DataFrame:
         .select(RUN, NEXT_RUN, "source_name", "source_column", "old_type", new_type.alias("new_type"))
         .where(~F.col("old_type").eqNullSafe(F.col("new_type")))
     )
-    traced = trace_entries(entries).where(F.col("status") == FOUND)
+    traced = trace_entries(entries, changes.select(RUN, "source_name")).where(F.col("status") == FOUND)
     change = F.when(F.col("new_type").isNull(), "dropped").otherwise("retyped").alias("change")
-    return changes.join(traced, [RUN, "source_name", "source_column"]).select(
+    return changes.hint("merge").join(traced, [RUN, "source_name", "source_column"]).select(
         F.col(NEXT_RUN).alias(RUN),
         "source_name",
         "source_column",

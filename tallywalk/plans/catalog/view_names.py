@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from tallywalk.functions.view_text import ITEM, MENTION, NAME_COLUMNS, SOURCE, STAR, WHOLE_QUERY, WITH, names_in
-from tallywalk.operators.joins import join_on
+from tallywalk.operators.graphs import reachable_leaves
+from tallywalk.operators.joins import broadcast_if_small, join_on
 from tallywalk.sources.crawls import RUN
 from tallywalk.workspace import materialize, on_workers
 
@@ -173,15 +174,29 @@ def _mention_edges(mentions: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def name_graph(views: DataFrame, entries: DataFrame) -> DataFrame:
-    """The edges ``src, dst`` of all ``views``. One ``is_doubtful`` if its name could also mean another column."""
-    names = _scan(views)
-    definitions, sources, items, stars, mentions = (
-        names.where(F.col("kind") == kind) for kind in (WITH, SOURCE, ITEM, STAR, MENTION)
-    )
-    sources = _bind_sources(sources, definitions, entries)
+def _readers(sources: DataFrame, tables: DataFrame) -> DataFrame:
+    """The views that read one of ``tables`` at any depth. No column of another view can come from them."""
+    direct = sources.join(tables.toDF(RUN, "entry").hint("merge"), [RUN, "entry"], "left_semi")
+    onward = sources.where(F.col("entry_view").isNotNull()).select(VIEW_ID, "entry_view", F.lit(False))
+    edges = onward.union(direct.select(VIEW_ID, F.lit(-1), F.lit(True))).toDF("src", "dst", "is_leaf").distinct()
+    reached = reachable_leaves(edges.withColumn("is_doubtful", F.lit(False)))
+    return broadcast_if_small(materialize(reached.select(F.col("src").alias(VIEW_ID))))
+
+
+def name_graph(views: DataFrame, entries: DataFrame, tables: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The ``views``, or those that depend on ``tables``, and their edges ``src, dst``.
+
+    An edge ``is_doubtful`` if its name could also mean another column.
+    """
+    names, kind = _scan(views), F.col("kind")
+    sources = _bind_sources(names.where(kind == SOURCE), names.where(kind == WITH), entries)
+    if tables is not None:
+        readers = _readers(sources, tables)
+        parts = views.drop("text", "types"), names.where(kind.isin(ITEM, STAR, MENTION)), sources
+        views, names, sources = (materialize(rows.join(readers, VIEW_ID, "left_semi")) for rows in parts)
+    items, stars, mentions = (names.where(kind == own) for own in (ITEM, STAR, MENTION))
     outputs = _output_names(items, stars, sources)
     sources = _with_cells(sources, outputs)
     certain = _column_edges(views, outputs).union(_output_edges(items, stars, sources, outputs))
     edges = certain.select("*", F.lit(False)).union(_mention_edges(mentions, sources))
-    return edges.toDF("src", "dst", "is_doubtful").where(F.col("dst.column").isNotNull())
+    return views, edges.toDF("src", "dst", "is_doubtful").where(F.col("dst.column").isNotNull())
