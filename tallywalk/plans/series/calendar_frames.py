@@ -18,6 +18,7 @@ from tallywalk.plans.series.model import (
     PRECEDING,
     ROW,
     SERIES,
+    daily_series,
     daily_totals,
     month_start,
     read_amounts,
@@ -46,23 +47,30 @@ def monthly_sums(amounts: DataFrame, months: int = FRAME) -> DataFrame:
 
 
 def filled_calendar(amounts: DataFrame, days: int = FRAME) -> DataFrame:
-    """Every day from a series' first to its last, with its total and trailing sum."""
-    by_date = Window.partitionBy(*SERIES).orderBy(DATE)
-    days_until_next = F.coalesce(F.datediff(F.lead(DATE).over(by_date), DATE), F.lit(1))
-    has_rows = F.col("days_since_data") == 0
+    """Every day from a series' first to its last, with its total and trailing sum.
+
+    A date with rows carries the totals of its frame to the empty days after it, so the filled days are never sorted.
+    """
+    day, since = F.col("day"), F.col("days_since_data")
+    by_day = Window.partitionBy(*SERIES).orderBy(day)
+    days_until_next = F.coalesce(F.lead(day).over(by_day) - day, F.lit(1))
+    recent = F.collect_list(F.struct(day, "day_amt")).over(by_day.rowsBetween(1 - days, 0))
+    in_frame = F.filter("recent", lambda total: total["day"] > day + since - days)
+    trailing = F.aggregate(in_frame, F.lit(0.0), lambda so_far, total: so_far + total["day_amt"])
+    has_rows = since == 0
     return (
-        daily_totals(amounts)
-        .withColumn("days_covered", days_until_next)
+        daily_series(amounts)
+        .withColumn("day", F.unix_date(DATE))
+        .withColumns({"days_covered": days_until_next, "recent": recent})
         .withColumn("days_since_data", F.explode(F.sequence(F.lit(0), F.col("days_covered") - 1)))
         .select(
             *SERIES,
             F.date_add(DATE, "days_since_data").alias(DATE),
             F.when(has_rows, F.col("n_rows")).otherwise(0).alias("n_rows"),
             F.when(has_rows, F.col("day_amt")).otherwise(0.0).alias("day_amt"),
-            "days_since_data",
+            F.when(since < days, trailing).otherwise(0.0).alias("trailing_amt"),
+            since,
         )
-        .withColumn("trailing_amt", F.sum("day_amt").over(by_date.rowsBetween(1 - days, 0)))
-        .select(*DAY, "n_rows", "day_amt", "trailing_amt", "days_since_data")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywalk.functions.fields import is_finite
 from tallywalk.operators.joins import broadcast_if_small, join_on
+from tallywalk.operators.slicing import spread
 from tallywalk.operators.windows import rows_so_far
 from tallywalk.sources.tables import read_table
 from tallywalk.workspace import materialize
@@ -40,6 +41,11 @@ def daily_totals(amounts: DataFrame) -> DataFrame:
     return usable(amounts).groupBy(*DAY).agg(F.count("*").alias("n_rows"), F.sum(AMOUNT).alias("day_amt"))
 
 
+def daily_series(amounts: DataFrame) -> DataFrame:
+    """`daily_totals` for windows over whole series, in tasks whose size does not grow with the number of series."""
+    return spread(daily_totals(amounts), SERIES, amounts.count())
+
+
 def month_start() -> Column:
     return F.trunc(DATE, "month")
 

@@ -7,8 +7,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tallywalk.operators import slicing
-from tallywalk.plans.series import row_frames
-from tests.helpers import assert_same_rows, frame, largest_task, rows_of
+from tallywalk.plans.series import calendar_frames, row_frames
+from tests.helpers import assert_same_rows, executed_plan, frame, largest_task, rows_of
 
 N_ROWS, ROWS_PER_TASK = 4_000, 100
 
@@ -32,3 +32,9 @@ def in_small_tasks(job, amounts, monkeypatch):
 
 def test_long_frames(amounts, monkeypatch):
     assert largest_task(in_small_tasks(row_frames.long_frames, amounts, monkeypatch)) <= 3 * ROWS_PER_TASK
+
+
+def test_the_filled_calendar_sorts_only_the_days_with_rows(amounts, monkeypatch):
+    calendar = in_small_tasks(calendar_frames.filled_calendar, amounts, monkeypatch)
+    assert largest_task(calendar.where("n_rows > 0")) <= 3 * ROWS_PER_TASK
+    assert "Sort" not in executed_plan(calendar).split("Generate")[0]
