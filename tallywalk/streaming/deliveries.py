@@ -40,7 +40,7 @@ class DailyTotals(Upkeep):
             .agg(F.count("*").alias("n_rows"), F.count(AMOUNT).alias("n_amounts"), F.sum(AMOUNT).alias("day_amt"))
         )
         self.quarantine.commit(batch_id, rows.where(~is_dated))
-        add_to(self.totals, batch_id, days)
+        add_to(self.totals, batch_id, days, rows.count())
         # This goes last: a replay can only find the batch's new lines while they count as unseen.
         self.seen.commit(batch_id, rows)
 

@@ -74,7 +74,8 @@ class SlidingSums(Upkeep):
         is_late = days_late() > MAX_DAYS_LATE
         self.late_rows.commit(batch_id, usable(batch).where(is_late))
         days = daily_totals(batch.where(~is_late)).withColumnRenamed("day_amt", "trailing_amt")
-        add_to(self.windows, batch_id, days.withColumn("window_end", frame_ends(DATE, FRAME)).drop(DATE))
+        increments = days.withColumn("window_end", frame_ends(DATE, FRAME)).drop(DATE)
+        add_to(self.windows, batch_id, increments, FRAME * batch.count())
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywalk.operators.slicing import spread
 from tallywalk.sinks.keyed_table import KeyedTable
 
 
@@ -51,7 +52,11 @@ class Upkeep(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", key, columns)
 
 
-def add_to(table: KeyedTable, step: int, increments: DataFrame) -> None:
-    """Add ``increments`` to the stored rows with their keys, summing all other columns."""
+def add_to(table: KeyedTable, step: int, increments: DataFrame, n_rows: int) -> None:
+    """Add about ``n_rows`` ``increments`` to the stored rows with their keys, summing all other columns.
+
+    Combine them first, so that a key has only a few. They are dealt to tasks of bounded size before they are summed.
+    """
     sums = (F.sum(column).alias(column) for column in increments.columns if column not in table.key)
-    table.commit(step, increments.unionByName(table.matching(increments)).groupBy(*table.key).agg(*sums))
+    rows = increments.unionByName(table.matching(spread(increments, table.key, n_rows)))
+    table.commit(step, spread(rows, table.key, n_rows).groupBy(*table.key).agg(*sums))

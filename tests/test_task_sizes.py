@@ -8,6 +8,7 @@ import pytest
 
 from tallywalk.operators import slicing
 from tallywalk.plans.series import calendar_frames, row_frames
+from tallywalk.streaming.trailing_sums import SlidingSums
 from tests.helpers import assert_same_rows, executed_plan, frame, largest_task, rows_of
 
 N_ROWS, ROWS_PER_TASK = 4_000, 100
@@ -38,3 +39,16 @@ def test_the_filled_calendar_sorts_only_the_days_with_rows(amounts, monkeypatch)
     calendar = in_small_tasks(calendar_frames.filled_calendar, amounts, monkeypatch)
     assert largest_task(calendar.where("n_rows > 0")) <= 3 * ROWS_PER_TASK
     assert "Sort" not in executed_plan(calendar).split("Generate")[0]
+
+
+def test_sliding_sums(spark, amounts, monkeypatch, tmp_path):
+    def summed(batch):
+        job = SlidingSums(spark, str(tmp_path / str(slicing.ROWS_PER_TASK)))
+        job.apply(batch, 0)
+        job.apply(batch, 1)
+        return job.result()
+
+    assert in_small_tasks(summed, amounts.limit(800), monkeypatch).count() == 4_000
+    for step in (tmp_path / str(ROWS_PER_TASK) / "windows").iterdir():
+        files = spark.read.parquet(str(step)).groupBy("_metadata.file_path").count()
+        assert max(n_rows for _, n_rows in rows_of(files)) <= 2 * ROWS_PER_TASK
