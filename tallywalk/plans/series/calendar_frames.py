@@ -19,7 +19,6 @@ from tallywalk.plans.series.model import (
     ROW,
     SERIES,
     daily_series,
-    daily_totals,
     month_start,
     read_amounts,
     usable,
@@ -77,7 +76,7 @@ def filled_calendar(amounts: DataFrame, days: int = FRAME) -> DataFrame:
 def horizon_sums(amounts: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Per series and date, the sums over several numbers of days and over the year so far."""
     longest = max(horizons)
-    return daily_totals(amounts).select(
+    return daily_series(amounts).select(
         *DAY,
         *(F.sum("day_amt").over(last_days(SERIES, DATE, days)).alias(f"amt_{days}d") for days in horizons),
         F.sum("day_amt").over(rows_so_far([*SERIES, F.year(DATE)], [DATE])).alias("ytd_amt"),

@@ -13,7 +13,7 @@ from tallywalk.plans.series.model import (
     DAY,
     FRAME,
     SERIES,
-    daily_totals,
+    daily_series,
     month_start,
     read_amounts,
     usable,
@@ -27,7 +27,7 @@ SKETCH_BITS = 13
 
 
 def _series_sums(amounts: DataFrame, days: int) -> DataFrame:
-    return daily_totals(amounts).select(*DAY, F.sum("day_amt").over(last_days(SERIES, DATE, days)).alias("series_amt"))
+    return daily_series(amounts).select(*DAY, F.sum("day_amt").over(last_days(SERIES, DATE, days)).alias("series_amt"))
 
 
 def peak_windows(amounts: DataFrame, places: int = 3, days: int = FRAME) -> DataFrame:

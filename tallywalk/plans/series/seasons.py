@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywalk.functions.fields import is_finite
 from tallywalk.operators.clustering import MAX_PASSES, refine_clusters
-from tallywalk.plans.series.model import AMOUNT, DATE, DAY, SERIES, daily_totals, read_amounts, usable
+from tallywalk.plans.series.model import AMOUNT, DATE, DAY, SERIES, daily_series, read_amounts, usable
 from tallywalk.workspace import materialize
 
 MONTHS = [f"month_{month}" for month in range(1, 13)]
@@ -52,7 +52,7 @@ def adjust_for_weekdays(amounts: DataFrame) -> DataFrame:
     weekday = Window.partitionBy(*SERIES, F.dayofweek(DATE))
     actual, expected = F.sum("day_amt").over(weekday), F.sum("trend_amt").over(weekday)
     return (
-        daily_totals(amounts)
+        daily_series(amounts)
         .select(*DAY, "day_amt", F.avg("day_amt").over(week).alias("trend_amt"))
         .withColumn("weekday_factor", F.when((actual >= HALF_CENT) & (expected >= HALF_CENT), actual / expected))
         .withColumn("adjusted_amt", F.try_divide("day_amt", "weekday_factor"))

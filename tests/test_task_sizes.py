@@ -52,3 +52,7 @@ def test_sliding_sums(spark, amounts, monkeypatch, tmp_path):
     for step in (tmp_path / str(ROWS_PER_TASK) / "windows").iterdir():
         files = spark.read.parquet(str(step)).groupBy("_metadata.file_path").count()
         assert max(n_rows for _, n_rows in rows_of(files)) <= 2 * ROWS_PER_TASK
+
+
+def test_horizons(amounts, monkeypatch):
+    assert largest_task(in_small_tasks(calendar_frames.horizon_sums, amounts, monkeypatch)) <= 3 * ROWS_PER_TASK
