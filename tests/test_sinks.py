@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywalk.session import using_settings
+from tallywalk.sinks import csv_files
 from tallywalk.sinks.csv_files import read_archive, read_export, write_archive, write_export
 from tallywalk.sinks.keyed_table import KeyedTable
 from tallywalk.sinks.managed import Table
 from tallywalk.workspace import materialize_counted, pages, shared_folder
-from tests.helpers import assert_same_rows, executed_plan, frame
+from tests.helpers import assert_same_rows, executed_plan, frame, largest_task, rows_of
 from tests.odd_tables import AWKWARD_TEXTS
 
 PAIR = "k int, v string"
@@ -48,6 +49,20 @@ def test_an_export_loses_only_padding(spark, texts, tmp_path):
     assert_same_rows(read_export(spark, str(tmp_path), schema), expected)
 
 
+def test_many_tasks_read_a_large_export_and_keep_its_records_whole(spark, texts, tmp_path, monkeypatch):
+    schema = "a string, i int, part int, b string"
+    lookalikes = [("x\n" + "a;1;2;b\n\n" * 900 + "y", -1, 0, "\uffff%FFFF\uffff"), ("a", -2, 0, "b\\")]
+    plain = [(f"line {i}", i, 0, None) for i in range(5_000, 6_000)]
+    write_export(frame(spark, lookalikes + texts[-3_000:-30] + plain, schema), str(tmp_path), ["i"])
+    whole = rows_of(read_export(spark, str(tmp_path), schema))
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1_000, raising=False)
+    monkeypatch.setattr(csv_files, "CHUNK_LINES", 16, raising=False)
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        records = read_export(spark, str(tmp_path), schema)
+        assert_same_rows(records, whole)
+        assert len(whole) == 3_972 and largest_task(records) < len(whole) / 4
+
+
 def test_an_export_is_one_sorted_file_with_a_header(spark, tmp_path):
     write_export(frame(spark, [(3, None), (1, "a;b"), (2, 'q"r'), (4, "")], PAIR), str(tmp_path), ["k"])
     assert [part.read_text() for part in parts(tmp_path)] == ['k;v\n1;"a;b"\n2;"q\\"r"\n3;\n4;""\n']
