@@ -37,7 +37,8 @@ def live(spark):
     spark.sql(f"CREATE VIEW {name}.codes AS SELECT cd FROM {name}.booking")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW cached AS SELECT * FROM {name}.booking")
     spark.range(0).select().write.format("json").saveAsTable(f"{name}.no_columns")
-    return name
+    yield name
+    spark.catalog.dropTempView("cached")
 
 
 def exported(inventory, run_ms, name):
