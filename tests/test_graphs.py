@@ -141,6 +141,7 @@ def test_leaves_equal_brute_force(spark):
 def test_one_long_chain_does_not_rewrite_the_leaves_of_all_other_nodes(spark, monkeypatch):
     kept = []
     monkeypatch.setattr("tallywalk.operators.graphs.materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    monkeypatch.setattr("tallywalk.operators.graphs.stored", lambda df, _: kept.append(materialize(df)) or kept[-1])
     edges = spark.range(1, 5_001).selectExpr("id AS src", "IF(id <= 16, id - 1, 0) AS dst", "false AS is_doubtful")
     assert reachable_leaves(edges.withColumn("is_leaf", F.col("dst") == 0)).count() == 5_000
     assert sum(rows.count() for rows in kept) < 6_000
