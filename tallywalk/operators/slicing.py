Shuffle small series once in trailing_sum_as_known

Symptom: trailing_sum_as_known shuffled about eleven times the bytes that it read.
Evidence: each load was copied to its five frames before the shuffle, so 5.0 million rows became 26.1 million shuffled events, 473 of the 548 MB.
Fix: shuffle the rows of small series once, by series, and copy their loads to the frames inside the task; large series are still dealt out by frame and sliced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1019 -> 697 s, shuffle 8.41 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.52 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 5632 -> 2904 s, shuffle 50.03 -> 6.37 GB, spill 38.56 -> 0.00 GB, read 10.68 -> 9.15 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 996 -> 714 s, shuffle 7.31 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.59 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -70,13 +70,23 @@ class Slicing:
 
     def cut_groups(self, df: DataFrame) -> DataFrame:
         """The rows of the groups that are cut."""
-        if not self.keys:
-            return df
+        return self._join_cut_groups(df, "left_semi") if self.keys else df
+
+    def whole_groups(self, df: DataFrame) -> DataFrame:
+        """The rows that `cut_groups` leaves: those of the groups that are small enough for one slice."""
+        return self._join_cut_groups(df, "left_anti") if self.keys else df.limit(0)
+
+    def without_cuts(self, order: Sequence[str]) -> Slicing:
+        """One slice per group, in another ``order``, for groups known to be small."""
+        no_cuts = CutIndex(0, self.index.page_size, self.index.root.limit(0), 0)
+        return replace(self, order=tuple(order), index=no_cuts)
+
+    def _join_cut_groups(self, df: DataFrame, how: str) -> DataFrame:
         starts = self.index.cuts().select("start.*").select(*self.keys)
         if not self.index.levels:
-            return join_on(df, F.broadcast(starts), self.keys, "left_semi")
+            return join_on(df, F.broadcast(starts), self.keys, how)
         groups = materialize(starts.groupBy(*self.keys).agg(F.count("*").alias("_cuts")))
-        return salted_lookup(df, groups, self.keys, F.col("_cuts") * ROWS_PER_SLICE, self.order, "left_semi")
+        return salted_lookup(df, groups, self.keys, F.col("_cuts") * ROWS_PER_SLICE, self.order, how)
 
     def _searched(self, df: DataFrame) -> DataFrame:
         return self.index.search(df, F.struct(*self.keys, *self.order))
@@ -100,6 +110,11 @@ def spread(df: DataFrame, keys: Sequence[str], n_rows: int, by_range: bool = Fal
     return deal(max(tasks, usual), *keys)
 
 
+def spread_early(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """`spread` for rows that grow to ``n_rows`` afterwards. However few, they are shuffled here and not later."""
+    return spread(df.repartition(*keys), keys, n_rows)
+
+
 def choose_cuts(
     sample: DataFrame, keys: Sequence[str], order: Sequence[str], n_ranges: int, per_slice: int, overlap: int
 ) -> DataFrame:

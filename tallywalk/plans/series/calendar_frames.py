@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywalk.operators.medians import frame_ends, trailing_median
-from tallywalk.operators.slicing import plan_slicing
+from tallywalk.operators.slicing import plan_slicing, spread_early
 from tallywalk.operators.windows import last_days, rolling_sum_range, rows_so_far, running_sums
 from tallywalk.plans.series.model import (
     AMOUNT,
@@ -23,6 +23,7 @@ from tallywalk.plans.series.model import (
     read_amounts,
     usable,
 )
+from tallywalk.workspace import stored
 
 HORIZONS = (5, 30, 90, 365)
 
@@ -84,26 +85,45 @@ def horizon_sums(amounts: DataFrame, horizons: Sequence[int] = HORIZONS) -> Data
     )
 
 
+def _arrivals(rows: DataFrame, days: int, *extra: Column) -> DataFrame:
+    """What one load brought for one date, once for every frame that holds the date."""
+    return (
+        rows.groupBy(*DAY, "loaded_at")
+        .agg(F.count("*").alias("n"), F.sum(AMOUNT).alias("amt"), *extra)
+        .withColumn("frame_end", frame_ends(DATE, days))
+    )
+
+
 def sums_as_known(amounts: DataFrame, days: int = FRAME) -> DataFrame:
     """Each row's trailing sum as it stood when the row was loaded, beside its final value.
 
     What one load brought for one date is added to every frame that holds the date. A running
     sum in load order then replays each frame's history, and each row reads it off at its own time.
+
+    A small series is shuffled once, and its loads are copied to their frames within the task.
+    Only a large one is copied first, so that its frames can be dealt out and cut.
     """
-    rows, frame = usable(amounts), (*SERIES, "frame_end")
-    arrivals = (
-        rows.groupBy(*DAY, "loaded_at")
-        .agg(F.count("*").alias("n"), F.sum(AMOUNT).alias("amt"))
-        .withColumn("frame_end", frame_ends(DATE, days))
-    )
-    readings = rows.drop(AMOUNT).withColumns({"frame_end": F.col(DATE), "n": F.lit(0), "amt": F.lit(0.0)})
-    events = arrivals.unionByName(readings, allowMissingColumns=True)
+    rows, n_rows, frame = usable(amounts), amounts.count(), (*SERIES, "frame_end")
     # Arrivals have no row_id and nulls sort first, so a row sees all that came at its own instant.
     order = ("loaded_at", "row_id", DATE)
-    slicing = plan_slicing(events, frame, order, sample_by=(*SERIES, *order), n_rows=(days + 1) * amounts.count())
+    by_series = plan_slicing(rows, SERIES, order, n_rows=n_rows)
+
+    large = stored(by_series.cut_groups(rows), "large_series")
+    readings = large.drop(AMOUNT).withColumns({"frame_end": F.col(DATE), "n": F.lit(0), "amt": F.lit(0.0)})
+    events = _arrivals(large, days).unionByName(readings, allowMissingColumns=True)
+    slicing = plan_slicing(events, frame, order, sample_by=(*SERIES, *order), n_rows=(days + 1) * n_rows)
+    of_large = running_sums(events, slicing, ["n", "amt"]).where(F.col("row_id").isNotNull())
+
+    small = spread_early(by_series.whole_groups(rows), SERIES, (days + 1) * n_rows)
+    arrivals = _arrivals(small, days, F.collect_list("row_id").alias("row_ids"))
+    # Of one instant's arrivals, that for the frame's last day comes last, so its rows need no readings.
+    of_small = (
+        running_sums(arrivals, slicing.without_cuts(("loaded_at", DATE)), ["n", "amt"])
+        .where(F.col("frame_end") == F.col(DATE))
+        .withColumn("row_id", F.explode("row_ids"))
+    )
     return (
-        running_sums(events, slicing, ["n", "amt"])
-        .where(F.col("row_id").isNotNull())
+        of_large.unionByName(of_small.drop("row_ids"))
         .withColumnsRenamed({"running_amt": "known_amt", "total_amt": "final_amt"})
         .withColumn("n_later", F.col("total_n") - F.col("running_n"))
         .select("row_id", DATE, *SERIES, "known_amt", "final_amt", "n_later")

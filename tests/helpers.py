@@ -105,6 +105,19 @@ def executed_plan(df: DataFrame) -> str:
     return physical_plan(df)
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """The rows that all shuffles of the plan write when ``df`` is computed."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def largest_task(df: DataFrame) -> int:
     """The most rows that one task of the last stage gives, before Spark merges small tasks."""
     with using_settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -68,3 +68,11 @@ def test_pages_and_carries_that_are_too_large_to_broadcast(spark, nothing_is_sma
     frames = rows_so_far(["k"], ["id"]), Window.partitionBy("k")
     assert_same_rows(sums, rows.select("*", *(F.sum("v").over(frame) for frame in frames)))
     assert "BroadcastExchange" not in executed_plan(sums)
+
+
+@pytest.mark.parametrize("paging", [{}, TINY], ids=["one page", "many pages"])
+def test_a_row_is_either_of_a_cut_group_or_of_a_whole_one(spark, nothing_is_small, paging):
+    rows = hot_series(spark, 20_000)
+    slicing = plan_slicing(rows, ["k"], ["id"], **paging)
+    assert_same_rows(slicing.cut_groups(rows), rows.where("k IS NULL"))
+    assert_same_rows(slicing.whole_groups(rows), rows.where("k IS NOT NULL"))
