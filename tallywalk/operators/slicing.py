Sum large batches of stream_five_day_sums in bounded tasks

Symptom: the tasks of stream_five_day_sums grew with the batch, and spilled on large ones.
Evidence: the scans held 4.05 million daily totals for 5.0 million rows, and a fixed 12 tasks then copied them into 20.2 million rows for a 335 MB shuffle.
Fix: deal rows out by series, to a number of tasks that follows the batch, before they are summed by day and before the totals are copied to their windows; large series are still summed in the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 763 -> 595 s, shuffle 4.41 -> 1.15 GB, spill 3.54 -> 0.00 GB, read 2.65 -> 3.16 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 1007 -> 122 MB; at 6 GB of input CPU 3334 -> 2469 s, shuffle 27.64 -> 6.89 GB, spill 22.20 -> 0.00 GB, read 15.89 -> 18.98 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 1309 -> 403 MB; with hot keys, at 1 GB of input CPU 687 -> 573 s, shuffle 3.72 -> 0.97 GB, spill 2.99 -> 0.00 GB, read 2.54 -> 3.08 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 973 -> 117 MB.

@@ -97,6 +97,11 @@ def slice_count(spark: SparkSession, n_rows: int) -> int:
     return max(SLICES_PER_PARTITION * shuffle_partitions(spark), n_rows // ROWS_PER_SLICE)
 
 
+def fills_the_cores(spark: SparkSession, n_rows: int) -> bool:
+    """Whether `spread` deals out so many rows, and does not leave them to Spark."""
+    return n_rows > ROWS_PER_TASK * min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, keys: Sequence[str], n_rows: int, by_range: bool = False) -> DataFrame:
     """Shuffle about ``n_rows`` rows by ``keys`` to tasks of about `ROWS_PER_TASK`, for windows or sums on these keys.
 
@@ -115,6 +120,15 @@ def spread_early(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return spread(df.repartition(*keys), keys, n_rows)
 
 
+def spread_thinly(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """`spread` to half-full tasks, for an aggregate that holds most rows twice, as partial and as final sums.
+
+    Beyond a certain number of tasks, Spark buffers the rows that it deals out. So tasks fill up before they pass it.
+    """
+    unbuffered_tasks = int(df.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return spread(df, keys, max(n_rows, min(2 * n_rows, unbuffered_tasks * ROWS_PER_TASK)))
+
+
 def choose_cuts(
     sample: DataFrame, keys: Sequence[str], order: Sequence[str], n_ranges: int, per_slice: int, overlap: int
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywalk.operators.medians import frame_ends
+from tallywalk.operators.slicing import fills_the_cores, plan_slicing, spread, spread_thinly
 from tallywalk.operators.windows import top_per_group
 from tallywalk.plans.series.model import AMOUNT, DATE, FRAME, ROW_ORDER, SERIES, daily_totals, days_late, usable
 from tallywalk.sinks.keyed_table import KeyedTable
@@ -53,6 +54,19 @@ class LatestSums(Upkeep):
         return self.series.read().drop("tail")
 
 
+def _batch_totals(amounts: DataFrame, n_rows: int) -> DataFrame:
+    """`daily_totals` of about ``n_rows`` rows, in tasks that each hold a bounded number of them.
+
+    A small series has few rows a day, so a scan that summed them would keep most of its split in memory.
+    They are dealt out first. Large series are summed in the scan, where they shrink to their days.
+    """
+    if not fills_the_cores(amounts.sparkSession, n_rows):
+        return daily_totals(amounts)
+    by_series = plan_slicing(amounts, SERIES, ROW_ORDER, n_rows=n_rows)
+    small = spread_thinly(by_series.whole_groups(amounts), SERIES, n_rows)
+    return daily_totals(small).unionByName(daily_totals(by_series.cut_groups(amounts)))
+
+
 class SlidingSums(Upkeep):
     """Five-day sums ending on every day. A date closes to rows loaded over two weeks after it.
 
@@ -73,9 +87,11 @@ class SlidingSums(Upkeep):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_late = days_late() > MAX_DAYS_LATE
         self.late_rows.commit(batch_id, usable(batch).where(is_late))
-        days = daily_totals(batch.where(~is_late)).withColumnRenamed("day_amt", "trailing_amt")
-        increments = days.withColumn("window_end", frame_ends(DATE, FRAME)).drop(DATE)
-        add_to(self.windows, batch_id, increments, FRAME * batch.count())
+        n_rows = batch.count()
+        days = _batch_totals(batch.where(~is_late), n_rows).withColumnRenamed("day_amt", "trailing_amt")
+        # The calendar bounds a series' totals, so they are dealt by series and only then copied to their windows.
+        increments = spread(days, SERIES, FRAME * n_rows).withColumn("window_end", frame_ends(DATE, FRAME)).drop(DATE)
+        add_to(self.windows, batch_id, increments, FRAME * n_rows, deal_by=SERIES)
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +53,15 @@ class Upkeep(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", key, columns)
 
 
-def add_to(table: KeyedTable, step: int, increments: DataFrame, n_rows: int) -> None:
+def add_to(table: KeyedTable, step: int, increments: DataFrame, n_rows: int, deal_by: Sequence[str] = ()) -> None:
     """Add about ``n_rows`` ``increments`` to the stored rows with their keys, summing all other columns.
 
-    Combine them first, so that a key has only a few. They are dealt to tasks of bounded size before they are summed.
+    Combine them first, so that a key has only a few. They are dealt to tasks of bounded size before they are summed,
+    by their key or by its part ``deal_by``. Increments that are `spread` in this way already stay where they are.
     """
+    deal = partial(spread, keys=deal_by or table.key, n_rows=n_rows)
     sums = (F.sum(column).alias(column) for column in increments.columns if column not in table.key)
-    rows = increments.unionByName(table.matching(spread(increments, table.key, n_rows)))
-    table.commit(step, spread(rows, table.key, n_rows).groupBy(*table.key).agg(*sums))
+    increments = deal(increments)
+    # A union of sides that are dealt alike keeps their tasks, so the sums need no further shuffle.
+    rows = increments.unionByName(deal(table.matching(increments)))
+    table.commit(step, rows.groupBy(*table.key).agg(*sums))

@@ -56,3 +56,9 @@ def test_sliding_sums(spark, amounts, monkeypatch, tmp_path):
 
 def test_horizons(amounts, monkeypatch):
     assert largest_task(in_small_tasks(calendar_frames.horizon_sums, amounts, monkeypatch)) <= 3 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(("full_tasks", "tasks"), [(50, 100), (150, 200), (300, 300)])
+def test_half_full_tasks_fill_up_before_the_shuffle_is_buffered(spark, full_tasks, tasks):
+    rows = slicing.spread_thinly(spark.range(10), ["id"], full_tasks * slicing.ROWS_PER_TASK)
+    assert rows.rdd.getNumPartitions() == tasks
